@@ -21,8 +21,8 @@ def raw_fields(record: Column) -> Column:
 def field_value(fields: Column, index: int) -> Column:
     """The text of one of the :func:`raw_fields`, counted from 0; null if the record is too short."""
     field = F.get(fields, index)
-    unwrapped = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(unwrapped, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside, after = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED_TEXT})"?(.*)', group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
 
 def ends_inside_quotes(text: Column) -> Column:

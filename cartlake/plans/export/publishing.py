@@ -87,6 +87,8 @@ def publish_export(export_folder: str, topics: Topics) -> list[Entity]:
     for entity, outgoing in records.items():
         topics.write(entity, outgoing)
         log.info("Published %s to the topic %s", entity.file_name, entity.name)
+    for entity in set(ENTITIES) - set(records):
+        topics.create(entity)
     return list(records)
 
 
@@ -116,8 +118,6 @@ def publish_csv_export(spark: SparkSession, data_dir: str, output: str | None =
     with Scratch(spark, "export") as export:
         unpack_lines(read_lines_table(spark, data_dir), export.path)
         publish_export(export.path, topics)
-    for entity in ENTITIES:
-        topics.create(entity)
     records = stack(topics.read(entity).withColumn("topic", F.lit(entity.name)) for entity in ENTITIES)
     field_values = F.map_values(F.from_json("record_value", "map<string,string>"))
     return _with_record_text(records).select("topic", "record_key", "record_value", field_values.alias("field_values"))

@@ -23,6 +23,7 @@ LINES_SCHEMA = "line_id bigint, file_name string, line_text string"
 # Spark's CSV reader gives a file with quoted line breaks to one task. Larger files are read in blocks instead.
 WHOLE_FILE_BYTES = 256 * 2**20
 
+_LONGEST_HEADER_BYTES = 2**14
 _ROWS_PER_TASK = 2**33
 
 
@@ -60,7 +61,10 @@ class CsvFile:
         self.spark = spark
         self.path = path
         self.parts = [part for part in storage.entries(spark, path) if part.size > 0]
-        self.header = next(csv.reader([storage.first_line(spark, self.parts[0].path)])) if self.parts else []
+        opening = storage.first_bytes(spark, self.parts[0].path, _LONGEST_HEADER_BYTES) if self.parts else b""
+        header_line = opening.partition(b"\n")[0].decode("utf-8-sig")
+        self.header = next(csv.reader([header_line]))
+        self._line_break = "\r\n" if header_line.endswith("\r") else "\n"
         self._is_large = any(part.size > whole_file_bytes for part in self.parts)
 
     def rows(self) -> DataFrame:
@@ -73,8 +77,16 @@ class CsvFile:
             return split_lines(self.lines(), self.header)
         # The reader gives null for empty and missing fields alike, but hands over the text of ragged records.
         schema = StructType([StructField(name, TEXT) for name in (*self.header, "_ragged")])
-        reader = self.spark.read.schema(schema).options(header=True, enforceSchema=False, multiLine=True, escape='"')
-        records = reader.csv(self.path, columnNameOfCorruptRecord="_ragged").withColumn("_row", _row_in_task())
+        records = self.spark.read.csv(
+            self.path,
+            schema,
+            header=True,
+            enforceSchema=False,
+            multiLine=True,
+            escape='"',
+            lineSep=self._line_break,
+            columnNameOfCorruptRecord="_ragged",
+        ).withColumn("_row", _row_in_task())
         width = F.when(F.col("_ragged").isNull(), len(self.header)).otherwise(F.size(raw_fields(F.col("_ragged"))))
         fields = [F.when(width > at, F.coalesce(named(name), F.lit(""))).alias(name) for at, name in enumerate(self.header)]
         return self._with_part_start(records).select((F.col("_start") + F.col("_row")).alias("line_id"), *fields)

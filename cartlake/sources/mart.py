@@ -4,7 +4,7 @@ import math
 import sys
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -100,13 +100,15 @@ def embedded_mart(spark: SparkSession) -> Iterator[Mart]:
                 raise
 
 
-@contextmanager
-def open_mart(spark: SparkSession) -> Iterator[Mart]:
-    """The mart named by the session's ``spark.cartlake.mart.*`` settings, or else an embedded one."""
-    if spark.conf.get(f"{SETTING_PREFIX}url", None) is None:
-        with embedded_mart(spark) as mart:
-            yield mart
-        return
+def configured_mart(spark: SparkSession, url: str | None = None) -> Mart | None:
+    """The mart described by the session's ``spark.cartlake.mart.*`` settings, if they or ``url`` name one."""
     settings = spark.conf.getAll.items()
     options = {name.removeprefix(SETTING_PREFIX): value for name, value in settings if name.startswith(SETTING_PREFIX)}
-    yield Mart(spark, options.pop("url"), options)
+    configured_url = options.pop("url", None)
+    return Mart(spark, url or configured_url, options) if url or configured_url else None
+
+
+def open_mart(spark: SparkSession) -> AbstractContextManager[Mart]:
+    """The configured mart, or else an embedded one."""
+    mart = configured_mart(spark)
+    return nullcontext(mart) if mart else embedded_mart(spark)

@@ -49,12 +49,10 @@ def remove_own(spark: SparkSession, path: str) -> None:
     system.delete(location, True)
 
 
-def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a UTF-8 text file, without a byte order mark."""
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
     system, location = _locate(spark, path)
-    io = spark._jvm.java.io
-    with closing(io.BufferedReader(io.InputStreamReader(system.open(location), "UTF-8"))) as reader:
-        return (reader.readLine() or "").removeprefix("\ufeff")
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
 
 
 def total_size(spark: SparkSession, path: str) -> int:

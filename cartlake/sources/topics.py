@@ -63,6 +63,9 @@ class Topics(ABC):
     def write(self, entity: Entity, records: DataFrame) -> None:
         """Append records. Those with the same key go to one partition, in publish order."""
 
+    def create(self, entity: Entity) -> None:
+        """Make sure that the topic can be read before anything is published. A broker's operator sees to that."""
+
     def partition_of(self, entity: Entity) -> Column:
         """CRC-32 of the key modulo the partition count, as other senders place it; unkeyed records are dealt out."""
         choice = F.coalesce(F.crc32(F.col("record_key").cast("binary")), F.col("publish_position"))
@@ -96,7 +99,6 @@ class FolderTopics(Topics):
         return self._open(entity, lambda path, schema: stream_parquet(self.spark, path, schema, **self.options))
 
     def create(self, entity: Entity) -> None:
-        """Make sure that the topic exists, so that it can be read before anything is published."""
         if not storage.exists(self.spark, self._shared_path(entity) or self._own_path(entity)):
             storage.make_folder(self.spark, self._own_path(entity))
 

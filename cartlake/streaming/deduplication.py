@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from cartlake.entities import ORDER_ITEMS, ORDERS, WATERMARK_SECONDS
 from cartlake.jobs import job
 from cartlake.sources.merge_table import MergeTable
-from cartlake.streaming.runner import LiveTable
+from cartlake.streaming.runner import LiveTable, updates_into
 
 _COPY_SPREAD = 32
 
@@ -36,9 +36,9 @@ class DistinctItems(LiveTable):
         return MergeTable(self.spark, f"{self.folder}/items", ORDER_ITEMS.schema)
 
     def writer(self) -> DataStreamWriter:
-        items, table = with_batch_time(self.rows_of(ORDER_ITEMS)), self._table()
+        items = with_batch_time(self.rows_of(ORDER_ITEMS))
         new = items.groupBy(*ORDER_ITEMS.columns).agg(first_seen_now().alias("is_new")).where("is_new")
-        return new.writeStream.outputMode("update").foreachBatch(lambda rows, batch_id: table.apply(batch_id, rows))
+        return updates_into(self._table(), new)
 
     def read(self) -> DataFrame:
         return self._table().read()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import ClassVar
 
@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from cartlake.entities import Entity
 from cartlake.operators.cleaning import clean
 from cartlake.sources.lake import Lake
+from cartlake.sources.merge_table import MergeTable
 from cartlake.sources.storage import Scratch, output_folder
 from cartlake.sources.topics import FolderTopics, Topics
 
@@ -111,6 +112,21 @@ def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
+def updates_into(
+    table: MergeTable, aggregates: DataFrame, changes: Callable[[DataFrame, int], DataFrame] = with_batch_id
+) -> DataStreamWriter:
+    """Merge the groups that each batch of a streaming aggregation touches into a table."""
+
+    def update(rows: DataFrame, batch_id: int) -> None:
+        if table.has_batch(batch_id):
+            # The table is done with this batch, but the state only advances if the rows are computed.
+            rows.write.save(format="noop", mode="append")
+        else:
+            table.apply(batch_id, changes(rows, batch_id))
+
+    return aggregates.writeStream.outputMode("update").foreachBatch(update)
+
+
 @contextmanager
 def held(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute a micro-batch's rows once for several actions.

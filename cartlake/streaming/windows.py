@@ -10,7 +10,7 @@ from cartlake.jobs import job
 from cartlake.operators.reshape import newest_rows
 from cartlake.sources.merge_table import MergeTable
 from cartlake.streaming.deduplication import first_seen_now, with_batch_time
-from cartlake.streaming.runner import LiveTable, with_batch_id
+from cartlake.streaming.runner import LiveTable, updates_into
 
 WINDOW = ("window_start", "window_end")
 
@@ -47,9 +47,7 @@ class HourlyOrders(LiveTable):
             (is_order & first_seen_now()).cast("int").alias("order_count"),
             (is_order & first_seen_now(F.col("order_status") == CANCELED)).cast("int").alias("canceled_orders"),
         )
-        table = self._table()
-        writer = _with_window_bounds(touched).writeStream.outputMode("update")
-        return writer.foreachBatch(lambda rows, batch_id: table.apply(batch_id, self._per_hour(rows)))
+        return updates_into(self._table(), _with_window_bounds(touched), lambda rows, _: self._per_hour(rows))
 
     def read(self) -> DataFrame:
         return self._table().read()
@@ -76,9 +74,7 @@ class SlidingPayments(LiveTable):
             Money.of(value).sum().rounded().alias("total_payment_value"),
             F.max(value).alias("max_payment_value"),
         )
-        table = self._table()
-        writer = _with_window_bounds(totals).writeStream.outputMode("update")
-        return writer.foreachBatch(lambda rows, batch_id: table.apply(batch_id, with_batch_id(rows, batch_id)))
+        return updates_into(self._table(), _with_window_bounds(totals))
 
     def read(self) -> DataFrame:
         return self._table().read().drop("batch_id")

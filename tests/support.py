@@ -1,5 +1,7 @@
 """Building small data folders, and comparing tables."""
 
+import csv
+import io
 import json
 import math
 from collections import Counter
@@ -13,8 +15,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from cartlake.entities import ENTITIES
+from cartlake.entities import ENTITIES, Entity
 
 _RECORD = pa.schema(
     {
@@ -51,14 +54,39 @@ def record(offset: int, payload: dict | str | None, sent: str = "2024-01-01", pa
     return {"msg_offset": offset, "msg_partition": partition, "msg_time": at(sent), "msg_value": value, **more}
 
 
+def order_record(offset: int, order_id: str, purchased: str = "", sent: str = "2024-01-01", **members: str) -> dict:
+    payload = {"order_id": order_id, "customer_id": "c", "order_purchase_timestamp": purchased, **members}
+    return record(offset, payload, sent)
+
+
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
+
+
+def forget_last_commit(log: Path) -> None:
+    """Remove the newest entry of a streaming log, as if the job had died just before writing it."""
+    last = max(log.glob("[0-9]*"), key=lambda entry: int(entry.name.partition(".")[0])).name.partition(".")[0]
+    for name in (last, f"{last}.crc", f".{last}.crc", f".{last}.crc.crc"):
+        (log / name).unlink(missing_ok=True)
+
+
+def export_rows(folder: str, entity: Entity) -> list[dict]:
+    """The records of one file of the export in file order, as Python's CSV reader sees them."""
+    lines = sql(folder, f"SELECT line_text FROM csv_lines WHERE file_name = '{entity.file_name}' ORDER BY line_id")
+    records = csv.DictReader(io.StringIO("\n".join(lines[0].to_pylist()), newline=""), list(entity.columns))
+    return [{name: row[name] for name in entity.columns} for row in records]
+
+
 def add_rows(folder: Path | str, **tables: list[dict]) -> str:
     """Append a file of rows to each named table of a data folder, and create the other tables empty."""
     for name, schema in SCHEMAS.items():
         path = Path(folder) / f"{name}.parquet"
-        if name in tables or not path.exists():
-            path.mkdir(parents=True, exist_ok=True)
-            part = path / f"part-{len(list(path.iterdir())):03d}.parquet"
-            pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), part)
+        path.mkdir(parents=True, exist_ok=True)
+        if name in tables:
+            # A running stream must not see the file before it is complete.
+            pq.write_table(pa.Table.from_pylist(tables[name], schema), path / "_unfinished")
+            (path / "_unfinished").rename(path / f"part-{len(list(path.iterdir())):03d}.parquet")
     return str(folder)
 
 
@@ -66,9 +94,8 @@ def sql(folder: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for name, schema in SCHEMAS.items():
+            connection.register(name, pq.read_table(Path(folder) / f"{name}.parquet", schema=schema))
         return connection.sql(statement).to_arrow_table()
 
 
