@@ -149,10 +149,11 @@ def _parser() -> argparse.ArgumentParser:
     command("validate", _validate, "export")
     command("publish", _publish, "export", "topics", "--option", "--partitions")
     command("republish", _republish, "tables", "lake", "topics", "--option", "--partitions")
-    command("ingest", _ingest, "tables", "topics", "lake", "--option", "--checkpoints", "--history", "--every", "--once")
+    streaming = ("--option", "--every", "--once")
+    command("ingest", _ingest, "tables", "topics", "lake", "--checkpoints", "--history", *streaming)
     command("gold", _gold, "lake", "gold", "--mart")
     command("end-to-end", _end_to_end, "export", "folder", "--mart")
-    command("live", _live, "table", "topics", "lake", "folder", "--option", "--mart", "--every", "--once")
+    command("live", _live, "table", "topics", "lake", "folder", "--mart", *streaming)
     command("run", _run, "job", "data", "--output", "--save", "--rows")
     return parser
 

@@ -28,6 +28,7 @@ from cartlake.plans.views import (
     PROMISED_AT,
     PURCHASED_AT,
     SHIPPED_AT,
+    TRAINED_UNTIL,
     merged_orders,
     with_customer,
     with_product,
@@ -36,8 +37,6 @@ from cartlake.plans.views import (
 from cartlake.sources.lake import Lake
 from cartlake.sources.storage import Scratch, materialize, output_folder, overwrite
 
-TRAINED_UNTIL = date(2023, 7, 1)
-
 LABELS = ("route", "payment_type", "season")
 NUMBERS = ("promise", "heaviest", "sellers", "is_local", "slowest_seller")
 OUTCOMES = ("actual_delivery_days", "is_delayed")
@@ -151,13 +150,18 @@ class DeliveryModel:
         """Fit a model to delivered :func:`shipments` and save it in ``folder``."""
         spark = delivered.sparkSession
         delay = F.col("handover") - (delivered.agg(F.avg("handover")).first()[0] or 0.0)
-        records = delivered.groupBy("seller_id").agg(F.count(delay).alias("handovers"), F.sum(delay).alias("total_delay"))
+        records = delivered.groupBy("seller_id").agg(
+            F.count(delay).alias("handovers"), F.sum(delay).alias("total_delay")
+        )
         sellers = overwrite(records, f"{folder}/sellers")
-        labelled = _inputs(delivered, sellers, delay).select(*LABELS, *NUMBERS, target.label().alias("label"), F.lit(1.0).alias("weight"))
+        labelled = _inputs(delivered, sellers, delay).select(
+            *LABELS, *NUMBERS, target.label().alias("label"), F.lit(1.0).alias("weight")
+        )
         with Scratch(spark, "examples") as scratch:
             examples = scratch.hold(labelled.unionByName(_anchors(spark), allowMissingColumns=True))
             hasher = FeatureHasher(inputCols=[*LABELS, *NUMBERS], outputCol="features", numFeatures=_HASHED_FEATURES)
-            learner = target.learner(weightCol="weight", regParam=1 / examples.count(), standardization=False, maxIter=40, tol=1e-4)
+            penalty = 1 / examples.count()
+            learner = target.learner(weightCol="weight", regParam=penalty, standardization=False, maxIter=40, tol=1e-4)
             stages = Pipeline(stages=[hasher, learner]).fit(examples)
         stages.write().overwrite().save(f"{folder}/stages")
         return cls(target, stages, sellers)
@@ -175,7 +179,8 @@ class DeliveryModel:
 def backtest(lake: Lake, target: Target, folder: str, trained_until: date = TRAINED_UNTIL) -> DataFrame:
     """Train on the orders purchased and delivered before the date, and score the delivered ones purchased since."""
     delivered = materialize(shipments(lake).dropna(subset="delivered_on"), "shipments")
-    model = DeliveryModel.train(target, delivered.where(F.greatest("purchased_on", "delivered_on") < trained_until), folder)
+    past = delivered.where(F.greatest("purchased_on", "delivered_on") < trained_until)
+    model = DeliveryModel.train(target, past, folder)
     return model.score(delivered.where(F.col("purchased_on") >= trained_until))
 
 

@@ -45,7 +45,7 @@ def extend_volume(history: list[int], days: int) -> list[float]:
 
 
 def forecast(daily: DataFrame, start: date, days: int = HORIZON_DAYS) -> DataFrame:
-    """``predicted_orders`` for every state of :func:`daily_orders` and each date from ``start``, from earlier dates only."""
+    """``predicted_orders`` per state of :func:`daily_orders` and date from ``start``, learned from earlier dates."""
     age = F.datediff(F.lit(start), "forecast_date")
     is_recent = age.between(1, 7 * HISTORY_WEEKS)
     by_age = dict(daily.where(is_recent).groupBy(age).agg(F.sum("actual_orders")).collect())

@@ -1,93 +1,113 @@
 """Suggesting a product's category from its listing and size measures.
 
 The model is naive Bayes on the measures' logarithms, with one variance per measure. It is made of
-counts and sums, so one aggregation trains it, a missing measure simply casts no vote, and leaving
-some products out is a subtraction. Each product of known category is predicted by a model that
-leaves out its fold.
+counts and sums, so one aggregation trains it, a missing measure simply casts no vote, and leaving a
+product out is a subtraction. Each product is predicted by the model of all other products.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.entities import DOUBLE, PRODUCTS, UNSPECIFIED
 from cartlake.functions.numbers import finite, or_zero
 from cartlake.jobs import job
-from cartlake.operators.joins import join_null_safe
-from cartlake.operators.reshape import add_up
 from cartlake.plans.views import merged
 from cartlake.sources.lake import Lake
 from cartlake.sources.storage import materialize
 
 MEASURES = PRODUCTS.columns_of(DOUBLE)
-FOLDS = 20
+
+# Every task gets the model, which has 22 numbers per category. A column with more labels is no list of categories.
+MAX_CATEGORIES = 100_000
 
 _LEAST_VARIANCE = 1e-4
-# A category's mean leans on the overall one with the weight of this many products, so it exists without data.
-_MEAN_PRIOR = 0.01
+_SCORES_AT_ONCE = 2**22
+
+
+class Moments(NamedTuple):
+    """Per category: its products, and per measure the count, sum and sum of squares of their values."""
+
+    categories: list[str]
+    products: np.ndarray
+    counts: np.ndarray
+    sums: np.ndarray
+    squares: np.ndarray
 
 
 def _points(lake: Lake) -> DataFrame:
-    """Each product's ``known_category``, log ``measures`` and ``fold``. Those without a category are in an extra fold."""
+    """Each product's ``known_category`` and the logarithms of its measures, null where they have none."""
     name = F.col("product_category_name")
-    known = F.when(~name.isin("", UNSPECIFIED), name)
     return merged(lake, PRODUCTS).select(
         "product_id",
-        known.alias("known_category"),
-        F.when(known.isNull(), FOLDS).otherwise(F.pmod(F.hash("product_id"), FOLDS)).alias("fold"),
-        F.array(*(F.log(finite(measure)) for measure in MEASURES)).alias("measures"),
+        F.when(~name.isin("", UNSPECIFIED), name).alias("known_category"),
+        *(F.log(finite(measure)).alias(measure) for measure in MEASURES),
     )
 
 
-def _moments_without_each_fold(points: DataFrame) -> DataFrame:
-    """Per fold, category and measure: ``products``, and ``values``, ``total`` and ``squares`` over the other folds."""
-    value = F.col("value")
-    moments = (
+def _train(points: DataFrame) -> Moments | None:
+    """The moments of the products whose category is known, if there are any."""
+    values = [F.col(measure) for measure in MEASURES]
+    per_category = (
         points.dropna(subset="known_category")
-        .select(F.col("fold").alias("own_fold"), F.col("known_category").alias("category"), F.posexplode("measures").alias("measure", "value"))
-        .groupBy("own_fold", "category", "measure")
+        .groupBy("known_category")
         .agg(
             F.count("*").alias("products"),
-            F.count(value).alias("values"),
-            or_zero(F.sum(value)).alias("total"),
-            or_zero(F.sum(value * value)).alias("squares"),
+            F.array(*(F.count(value) for value in values)).alias("counts"),
+            F.array(*(or_zero(F.sum(value)) for value in values)).alias("sums"),
+            F.array(*(or_zero(F.sum(value * value)) for value in values)).alias("squares"),
         )
     )
-    offered = moments.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(FOLDS))))
-    return add_up(offered.where(F.col("fold") != F.col("own_fold")).drop("own_fold"), ["fold", "category", "measure"])
-
-
-def _models(points: DataFrame) -> DataFrame:
-    """One row per fold with its ``classes``: per category a log prior and, per measure, a linear log likelihood."""
-    values, total = F.col("values"), F.col("total")
-
-    def pooled(amount: Column) -> Column:
-        measure = Window.partitionBy("fold", "measure")
-        return or_zero(F.try_divide(F.sum(amount).over(measure), F.sum(values).over(measure)))
-
-    fitted = _moments_without_each_fold(points).withColumns(
-        {
-            "mean": (total + _MEAN_PRIOR * pooled(total)) / (values + _MEAN_PRIOR),
-            "variance": pooled(F.col("squares") - F.try_divide(total * total, values)) + _LEAST_VARIANCE,
-        }
-    )
-    slope = F.col("mean") / F.col("variance")
-    term = F.struct("measure", slope.alias("slope"), (-slope * F.col("mean") / 2).alias("offset"))
-    classes = fitted.groupBy("fold", "category").agg(F.log(F.max("products")).alias("prior"), F.sort_array(F.collect_list(term)).alias("terms"))
-    return classes.groupBy("fold").agg(F.collect_list(F.struct("category", "prior", "terms")).alias("classes"))
-
-
-def _scored(candidate: Column) -> Column:
-    terms, measures = candidate["terms"], F.col("measures")
-    votes = (or_zero(terms[at]["offset"] + terms[at]["slope"] * measures[at]) for at in range(len(MEASURES)))
-    return F.struct(sum(votes, candidate["prior"]).alias("score"), candidate["category"].alias("category"))
+    rows = per_category.orderBy("known_category").take(MAX_CATEGORIES + 1)
+    if len(rows) > MAX_CATEGORIES:
+        raise ValueError(f"The products have more than {MAX_CATEGORIES} different categories.")
+    if not rows:
+        return None
+    categories, *figures = zip(*rows)
+    return Moments(list(categories), *(np.array(figure, dtype=float) for figure in figures))
+
+
+def _most_likely_category(model: Moments) -> Column:
+    """The best category for a row of :func:`_points` once the row itself is taken out of the model."""
+    categories, products, counts, sums, squares = model
+    means = sums / np.maximum(counts, 1)
+    scatter = squares - sums * means
+
+    def predict(batch: pd.DataFrame) -> pd.Series:
+        has, value = batch[MEASURES].notna().to_numpy(), batch[MEASURES].fillna(0.0).to_numpy()
+        # A product without a category takes nothing out of the last one.
+        own = pd.Index(categories).get_indexer(batch["known_category"])
+        taken = has & (own >= 0)[:, None]
+        own_sums = sums[own] - taken * value
+        own_means = own_sums / np.maximum(counts[own] - taken, 1)
+        own_scatter = squares[own] - taken * value**2 - own_sums * own_means
+        own_products = products[own] - (own >= 0)
+
+        variance = (scatter.sum(axis=0) - scatter[own] + own_scatter) / np.maximum(counts.sum(axis=0) - taken, 1)
+        votes = has / (variance + _LEAST_VARIANCE)
+        scores = np.log(products) + (votes * value) @ means.T - votes @ (means**2).T / 2
+        own_score = np.log(np.maximum(own_products, 1)) + (votes * own_means * (value - own_means / 2)).sum(axis=1)
+        scores[np.arange(len(batch)), own] = np.where(own_products > 0, own_score, -np.inf)
+        best = np.array(categories, dtype=object)[scores.argmax(axis=1)]
+        return pd.Series(np.where(np.isfinite(scores.max(axis=1)), best, None))
+
+    @F.pandas_udf("string")
+    def predict_in_steps(batch: pd.DataFrame) -> pd.Series:
+        step = _SCORES_AT_ONCE // len(categories)
+        return pd.concat([predict(batch.iloc[start : start + step]) for start in range(0, len(batch), step)])
+
+    return predict_in_steps(F.struct("known_category", *MEASURES))
 
 
 def suggested_categories(lake: Lake) -> DataFrame:
-    """Each product's known category, if any, and the most likely one according to other products."""
+    """Each product's known category, if any, and the most likely one according to the other products."""
     points = materialize(_points(lake), "products")
-    paired = join_null_safe(points, materialize(_models(points), "category-models"), ["fold"], "left")
-    best = F.array_max(F.transform("classes", _scored))["category"]
-    return paired.select("product_id", "known_category", best.alias("predicted_category"))
+    model = _train(points)
+    predicted = _most_likely_category(model) if model else F.lit(None).cast("string")
+    return points.select("product_id", "known_category", predicted.alias("predicted_category"))
 
 
 @job

@@ -19,11 +19,10 @@ from cartlake.functions.times import utc_date, whole_quotient
 from cartlake.jobs import job
 from cartlake.operators.joins import count_copies, join_skewed
 from cartlake.operators.sequences import Sequences, position
-from cartlake.plans.views import PURCHASED_AT, buyer_orders, category, with_product
+from cartlake.plans.views import PURCHASED_AT, TRAINED_UNTIL, buyer_orders, category, with_product
 from cartlake.sources.lake import Lake
 from cartlake.sources.storage import materialize
 
-TRAINED_UNTIL = date(2023, 7, 1)
 CATEGORY_LOYALTY = 0.5
 
 BUYER = "customer_unique_id"
@@ -34,7 +33,8 @@ _EVERYTHING = "everything"
 def _shelved_purchases(lake: Lake, until: date) -> DataFrame:
     """Each buyer's different products, once on their category's ``shelf`` and once on that of everything."""
     orders = buyer_orders(lake).where(utc_date(PURCHASED_AT) < until)
-    bought = join_skewed(lake.order_items.where(F.col("product_id") != ""), orders, "order_id").select(BUYER, "product_id")
+    items = lake.order_items.where(F.col("product_id") != "")
+    bought = join_skewed(items, orders, "order_id").select(BUYER, "product_id")
     purchases = materialize(with_product(bought.distinct(), lake).select(BUYER, "product_id", category()), "purchases")
     shelves = F.array(F.lit(_EVERYTHING), F.concat(F.lit("category "), "category"))
     return purchases.select(BUYER, "product_id", F.explode(shelves).alias("shelf"))
@@ -46,30 +46,42 @@ def _places(purchases: DataFrame, page_size: int) -> DataFrame:
     shelves = Sequences.of(counts, ["shelf"], ["descending", "product_id"])
     totals = shelves.rows.groupBy("shelf").agg(F.sum("buyers").alias("total"))
     return join_skewed(shelves.scan(place=position()).rows, totals, "shelf").select(
-        "shelf", "product_id", whole_quotient(F.col("place") - 1, page_size).alias("page"), (F.col("buyers") / F.col("total")).alias("share")
+        "shelf",
+        "product_id",
+        whole_quotient(F.col("place") - 1, page_size).alias("page"),
+        (F.col("buyers") / F.col("total")).alias("share"),
     )
 
 
+def _pages(places: DataFrame) -> DataFrame:
+    """One row per page with its ``offers``: products with their share of their category and of all purchases."""
+    is_overall = F.col("shelf") == _EVERYTHING
+    overall_shares = places.where(is_overall).select("product_id", F.col("share").alias("overall_share"))
+    offer = F.struct("product_id", F.when(is_overall, 0.0).otherwise(F.col("share")).alias("share"), "overall_share")
+    return places.join(overall_shares, "product_id").groupBy("shelf", "page").agg(F.collect_list(offer).alias("offers"))
+
+
 def _open_pages(purchases: DataFrame, places: DataFrame, count: int) -> DataFrame:
     """The pages shown to each buyer, with what is ``owned`` on them and the buyer's ``interest`` in the shelf."""
     owned = join_skewed(purchases, places, ["product_id", "shelf"]).groupBy(BUYER, "shelf", "page")
     owned = materialize(owned.agg(F.collect_list("product_id").alias("owned")), "owned")
     per_shelf = owned.groupBy(BUYER, "shelf").agg(F.sum(F.size("owned")).alias("bought"))
     overall = per_shelf.where(F.col("shelf") == _EVERYTHING).select(BUYER, F.col("bought").alias("overall"))
-    interests = join_skewed(per_shelf, overall, BUYER).select(BUYER, "shelf", (F.col("bought") / F.col("overall")).alias("interest"))
+    interest = (F.col("bought") / F.col("overall")).alias("interest")
+    interests = join_skewed(per_shelf, overall, BUYER).select(BUYER, "shelf", interest)
     # A page holds twice the products wanted, so the next is needed only if more than half of it is owned.
     turned = owned.where(F.size("owned") > count).select(BUYER, "shelf", (F.col("page") + 1).alias("page"))
     pages = interests.withColumn("page", F.lit(0)).unionByName(join_skewed(turned, interests, [BUYER, "shelf"]))
     return pages.join(owned, [BUYER, "shelf", "page"], "left")
 
 
-def recommendations(lake: Lake, until: date = TRAINED_UNTIL, count: int = 10, loyalty: float = CATEGORY_LOYALTY) -> DataFrame:
+def recommendations(
+    lake: Lake, until: date = TRAINED_UNTIL, count: int = 10, loyalty: float = CATEGORY_LOYALTY
+) -> DataFrame:
     """Each buyer's ``count`` best products that are new to them, learned from the orders purchased before ``until``."""
     purchases = _shelved_purchases(lake, until)
     places = materialize(_places(purchases, 2 * count), "places")
-    overall_shares = places.where(F.col("shelf") == _EVERYTHING).select("product_id", F.col("share").alias("overall_share"))
-    offer = F.struct("product_id", F.when(F.col("shelf") != _EVERYTHING, F.col("share")).otherwise(0.0).alias("share"), "overall_share")
-    pages = places.join(overall_shares, "product_id").groupBy("shelf", "page").agg(F.collect_list(offer).alias("offers"))
+    pages = _pages(places)
 
     score = loyalty * F.col("interest") * F.col("share") + (1 - loyalty) * F.col("overall_share")
     candidates = (

@@ -20,9 +20,11 @@ def segmented(buyers: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     The model is fitted to the different points, weighted by their buyers, of which there are far fewer.
     """
     logs = {f"{name}_point": F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES}
-    spreads = buyers.agg(*(F.struct(F.avg(log), F.stddev_pop(log), F.min(log) < F.max(log)) for log in logs.values())).first()
+    summaries = [F.struct(F.avg(log), F.stddev_pop(log), F.min(log) < F.max(log)) for log in logs.values()]
     coordinates = {
-        name: (log - mean) / deviation for (name, log), (mean, deviation, varies) in zip(logs.items(), spreads) if varies
+        name: (log - mean) / deviation
+        for (name, log), (mean, deviation, varies) in zip(logs.items(), buyers.agg(*summaries).first())
+        if varies
     }
     if not coordinates:
         return buyers.withColumn("segment", F.lit(0))

@@ -17,9 +17,9 @@ def payload_text() -> Column:
     return F.col("msg_value").cast("string")
 
 
-def member_names() -> Column:
-    """The names of the payload's top-level members, or null if it is not a JSON object."""
-    return F.map_keys(F.from_json(payload_text(), "map<string,string>"))
+def all_members() -> Column:
+    """The payload's top-level members as a map of texts, or null if it is not a JSON object."""
+    return F.from_json(payload_text(), "map<string,string>")
 
 
 def with_members(records: DataFrame, names: Sequence[str]) -> DataFrame:

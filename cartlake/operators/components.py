@@ -32,7 +32,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    return ends.groupBy("node").agg(((F.max("is_high") == 1) & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
+    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("edges"))
+    return nodes.where((F.col("is_high") == 1) & (F.col("edges") > 1)).isEmpty()
 
 
 def component_roots(links: DataFrame) -> DataFrame:

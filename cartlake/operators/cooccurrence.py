@@ -40,7 +40,8 @@ def _pairs_between(visitors: DataFrame, tiles: DataFrame) -> DataFrame:
 def _pairs_inside(tiles: DataFrame) -> DataFrame:
     """Members ``a`` < ``b``, once for each basket that holds both."""
     later = F.slice("members", F.col("at") + 2, F.size("members"))
-    same_tile = tiles.select("members", F.posexplode("members").alias("at", "a")).select("a", F.explode(later).alias("b"))
+    firsts = tiles.select("members", F.posexplode("members").alias("at", "a"))
+    same_tile = firsts.select("a", F.explode(later).alias("b"))
     visitors = tiles.where(F.col("tile") > 0).withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tile") - 1)))
     return same_tile.unionByName(_pairs_between(visitors, tiles))
 
@@ -63,7 +64,7 @@ class Baskets:
         """Members ``a`` < ``b`` that share at least ``min_support`` baskets, and that number as ``support``."""
         listed = self._ordinary_pairs().select("a", "b", (F.col("ordinary") + F.col("wide")).alias("support"))
         if self._masks is not None:
-            implied = self._with_wide_count(self._pairs_of_wide_baskets(min_support)).withColumnRenamed("wide", "support")
+            implied = self._with_wide_count(self._pairs_of_wide_baskets(min_support)).toDF("a", "b", "support")
             listed = listed.unionByName(implied).groupBy("a", "b").agg(F.max("support").alias("support"))
         return listed.where(F.col("support") >= min_support)
 

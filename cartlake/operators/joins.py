@@ -2,8 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType
+
+
+def _in_another_form(key: str, kind: DataType) -> Column:
+    """A value that is equal exactly when the text or integer key is, but that Spark partitions by separately."""
+    return F.bitwise_not(key) if isinstance(kind, IntegralType) else F.col(key).cast("binary")
 
 
 def join_skewed(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -11,20 +17,26 @@ def join_skewed(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
 
     Spark splits an oversized join partition only if both inputs come straight from a shuffle and
     nothing later relies on the join's partitioning. Grouping by the join key just before or after
-    the join, which is the usual case, silently rules that out. Comparing the first key as bytes
+    the join, which is the usual case, silently rules that out. Comparing the first key in another form
     gives the join a partitioning of its own, at the price of not sharing a shuffle with its
     neighbours. Whether a side is small enough to broadcast is left to Spark's size checks.
 
-    The first key must be text. Where both sides have few rows per key, use a plain join.
+    Where both sides have few rows per key, use a plain join.
     """
     keys = [on] if isinstance(on, str) else list(on)
     others = {key: f"_other_{key}" for key in keys}
     first, *rest = keys
-    condition = [F.col(first).cast("binary") == F.col(others[first]).cast("binary")]
+    kind = left.schema[first].dataType
+    condition = [_in_another_form(first, kind) == _in_another_form(others[first], kind)]
     condition += [F.col(key) == F.col(others[key]) for key in rest]
     return left.join(right.withColumnsRenamed(others), condition, how).drop(*others.values())
 
 
+def among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key also occurs in ``others``. It may be hot on both sides."""
+    return join_skewed(rows, others.select(key).distinct(), key, "left_semi")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on group labels, among which null is a label like any other. Hot labels can be split here too."""
     others = {key: f"_other_{key}" for key in on}

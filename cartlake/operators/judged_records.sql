@@ -1,6 +1,6 @@
 -- All records, with the required members that each lacks; ingestion accepts those that lack none.
 -- uses: topic_records
-SELECT topic_records.*, [name FOR name IN required IF json_extract_string(doc, name) IS NULL] AS lacking
+SELECT topic_records.*, required, [name FOR name IN required IF json_extract_string(doc, name) IS NULL] AS lacking
 FROM topic_records
 JOIN (VALUES
     ('orders', ['order_id', 'customer_id']),

@@ -15,6 +15,9 @@ from cartlake.sources.storage import Scratch
 
 MAX_PASSES = 200
 
+# The share of one pass's least solution that the next pass is expected to stay above.
+_FLOOR_SHARE = 0.9
+
 
 def _spread(values: DataFrame, links: DataFrame, source: str, target: str) -> DataFrame:
     carried = join_skewed(links, values, source)
@@ -29,45 +32,54 @@ def _with_image(state: DataFrame, links: DataFrame) -> DataFrame:
     return returned.withColumn("image", F.col("diagonal") * F.col("guide") - F.col("value")).drop("value")
 
 
+def _advanced(state: DataFrame, turn: float, step: float) -> DataFrame:
+    """Head along the guide plus ``turn`` times the last heading, and move the solution ``step`` along that."""
+    heading = F.col("guide") + turn * F.col("heading")
+    heading_image = F.col("image") + turn * F.col("heading_image")
+    return state.withColumns(
+        {
+            "heading": heading,
+            "heading_image": heading_image,
+            "solution": F.col("solution") + step * heading,
+            "residual": F.col("residual") - step * heading_image,
+        }
+    )
+
+
 def solve_through_hubs(
-    nodes: DataFrame, links: DataFrame, tolerance: Callable[[DataFrame], Column], max_passes: int = MAX_PASSES
+    nodes: DataFrame, links: DataFrame, tolerance: Callable[[float], Column], max_passes: int = MAX_PASSES
 ) -> DataFrame:
     """Solve ``(D - L Lᵀ) x = target`` and return the nodes with ``x`` as ``solution``.
 
-    This is the variant of Chronopoulos and Gear (1989), which needs one written table and three
-    aggregates per pass. The matrix must be positive definite.
+    This is the variant of Chronopoulos and Gear (1989), which needs one written table and one
+    aggregation per pass. The matrix must be positive definite.
 
     Args:
         nodes: ``node``, its ``diagonal`` entry of D and ``target``, and ``scale``, a positive number
             close to the matrix's own diagonal entry. Every node must have a link.
         links: The entries of L, as ``node``, ``hub`` and ``weight``.
-        tolerance: Gives, for the current rows, the largest residual to accept in each.
+        tolerance: The largest residual to accept in a row, given a size that no entry of ``x`` is below.
     """
-    zero = F.lit(0.0)
-    state = nodes.withColumns({"solution": zero, "residual": F.col("target"), "heading": zero, "heading_image": zero})
     guide, image, residual = F.col("guide"), F.col("image"), F.col("residual")
-    earlier, last_progress, step = None, None, 1.0
+    start = dict.fromkeys(("solution", "heading", "heading_image"), F.lit(0.0))
+    scratch = Scratch(nodes.sparkSession, "gradients")
+    state = scratch.hold(_with_image(nodes.withColumns({**start, "residual": F.col("target")}), links))
+
+    floor, last_progress, step = 0.0, None, 1.0
     for _ in range(max_passes):
-        scratch = Scratch(nodes.sparkSession, "gradients")
-        state = scratch.hold(_with_image(state, links))
-        if earlier:
-            earlier.discard()
-        earlier = scratch
-
-        checked = state.withColumn("is_off", F.abs(residual) > tolerance(state))
-        progress, curvature, off = checked.agg(F.sum(residual * guide), F.sum(image * guide), F.count_if("is_off")).first()
-        if not off:
+        progress, curvature, rows_off, least = state.agg(
+            F.sum(residual * guide),
+            F.sum(image * guide),
+            F.count_if(F.abs(residual) > tolerance(floor)),
+            F.coalesce(F.min(F.abs("solution")), F.lit(0.0)),
+        ).first()
+        if not rows_off and least >= floor:
             return state.select(*nodes.columns, "solution")
-
-        turn = progress / last_progress if last_progress else 0.0
-        step, last_progress = progress / (curvature - turn * progress / step), progress
-        heading, heading_image = guide + turn * F.col("heading"), image + turn * F.col("heading_image")
-        state = state.withColumns(
-            {
-                "heading": heading,
-                "heading_image": heading_image,
-                "solution": F.col("solution") + step * heading,
-                "residual": residual - step * heading_image,
-            }
-        )
+        floor = _FLOOR_SHARE * least
+        if rows_off:
+            turn = progress / last_progress if last_progress else 0.0
+            step, last_progress = progress / (curvature - turn * progress / step), progress
+            with scratch:
+                scratch = Scratch(nodes.sparkSession, "gradients")
+                state = scratch.hold(_with_image(_advanced(state, turn, step), links))
     raise ArithmeticError(f"The system was not solved within {max_passes} passes.")

@@ -3,13 +3,18 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlake.functions.numbers import Money
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that joins and unions with it vanish from a plan."""
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables that have the same columns."""
     return reduce(DataFrame.unionByName, tables)

@@ -81,9 +81,15 @@ def following(value: Column) -> Scan:
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows that are grouped by ``keys`` and sorted by ``order``, which must not tie within a group."""
+    """Rows that are grouped by ``keys`` and sorted by ``order``, which must not tie within a group.
+
+    Attributes:
+        ranged: The rows with the number of their range.
+        last_groups: The keys of each range's last group, so one row per shuffle partition at most.
+    """
 
     ranged: DataFrame
+    last_groups: DataFrame | None
     keys: Sequence[str]
     order: Sequence[str]
 
@@ -93,7 +99,11 @@ class Sequences:
     ) -> Sequences:
         """Cut the rows into ranges. They are written down, since sampled boundaries differ from run to run."""
         ranged = rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id())
-        return cls((scratch or Scratch(rows.sparkSession, "ranges")).hold(ranged), keys, order)
+        ranged = (scratch or Scratch(rows.sparkSession, "ranges")).hold(ranged)
+        if not keys:
+            return cls(ranged, None, keys, order)
+        last_groups = ranged.groupBy(_RANGE).agg(F.max(F.struct(*keys)).alias("last")).select("last.*")
+        return cls(ranged, last_groups, keys, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -114,11 +124,13 @@ class Sequences:
         return replace(self, ranged=marked.where(~watched.eqNullSafe(F.col("_before"))).drop("_before"))
 
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
-        """What the other ranges contribute to a range's first and last group, the only ones that can reach them."""
+        """What the other ranges contribute to a range's first and last group, the only ones that can reach them.
+
+        That makes two rows per shuffle partition at most, which is why they may be broadcast.
+        """
         crossing = self.ranged
         if self.keys:
-            last_groups = crossing.groupBy(_RANGE).agg(F.max(F.struct(*self.keys)).alias("last")).select("last.*")
-            crossing = join_null_safe(crossing, F.broadcast(last_groups), self.keys, "left_semi")
+            crossing = join_null_safe(crossing, F.broadcast(self.last_groups), self.keys, "left_semi")
         summaries = crossing.groupBy(_RANGE, *self.keys).agg(
             *(scan.summary(scan.value, F.struct(*self.order)).alias(name) for name, scan in scans.items())
         )

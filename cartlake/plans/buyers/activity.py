@@ -17,7 +17,8 @@ PERIODS = (1, 7, 30)
 def cohort_retention(lake: Lake) -> DataFrame:
     """Per month of first purchase and months since, the cohort's buyers who ordered."""
     # A buyer's set has one entry per calendar month at most, however many orders there are.
-    months = buyer_orders(lake).groupBy("customer_unique_id").agg(F.collect_set(utc_month(PURCHASED_AT)).alias("months"))
+    active_months = F.collect_set(utc_month(PURCHASED_AT))
+    months = buyer_orders(lake).groupBy("customer_unique_id").agg(active_months.alias("months"))
     visits = months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
     since = (month_number("month") - month_number("cohort_month")).alias("months_since")
     cells = count_copies(visits.select("cohort_month", since), "active_buyers")

@@ -1,7 +1,11 @@
 -- uses: buyer_orders
 WITH cohorts AS (
     SELECT *, count(*) OVER (PARTITION BY cohort_month) AS cohort_size
-    FROM (SELECT customer_unique_id, date_trunc('month', min(sales_date))::DATE AS cohort_month FROM buyer_orders GROUP BY 1)
+    FROM (
+        SELECT customer_unique_id, date_trunc('month', min(sales_date))::DATE AS cohort_month
+        FROM buyer_orders
+        GROUP BY ALL
+    )
 )
 SELECT cohort_month, date_diff('month', cohort_month, sales_date)::INTEGER AS months_since,
     count(DISTINCT customer_unique_id) AS active_buyers, cohort_size, active_buyers / cohort_size AS retention

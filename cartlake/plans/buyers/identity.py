@@ -18,9 +18,12 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     among those ids alone, and every account then follows its least person id into a cluster.
     """
     claims = customers.select("customer_id", F.nullif("customer_unique_id", F.lit("")).alias("person"))
-    accounts = claims.groupBy("customer_id").agg(F.min("person").alias("node"), (F.min("person") < F.max("person")).alias("bridges"))
+    accounts = claims.groupBy("customer_id").agg(
+        F.min("person").alias("node"), (F.min("person") < F.max("person")).alias("bridges")
+    )
     accounts = materialize(accounts, "accounts")
-    roots = component_roots(join_skewed(claims, accounts.where("bridges"), "customer_id").select("person", "node").dropna())
+    links = join_skewed(claims, accounts.where("bridges"), "customer_id").select("person", "node").dropna()
+    roots = component_roots(links)
 
     known = join_skewed(accounts.dropna(subset="node"), roots, "node", "left")
     members = known.select("customer_id", F.coalesce("root", "node").alias("root"))
@@ -31,7 +34,10 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
         .select("root", "cluster_id", "account_count", (or_zero("other_ids") + 1).alias("person_id_count"))
     )
     anonymous = accounts.where(F.col("node").isNull()).select(
-        "customer_id", F.col("customer_id").alias("cluster_id"), F.lit(1).alias("account_count"), F.lit(0).alias("person_id_count")
+        "customer_id",
+        F.col("customer_id").alias("cluster_id"),
+        F.lit(1).alias("account_count"),
+        F.lit(0).alias("person_id_count"),
     )
     return join_skewed(members, clusters, "root").drop("root").unionByName(anonymous)
 

@@ -30,7 +30,8 @@ def buyer_measures(lake: Lake) -> DataFrame:
     )
     buyers = materialize(buyers, "buyers")
     latest_day = F.lit(buyers.agg(F.max("last_day")).first()[0]).cast("int")
-    return buyers.select("customer_unique_id", (latest_day - F.col("last_day")).alias("recency_days"), "order_count", "spend")
+    recency = (latest_day - F.col("last_day")).alias("recency_days")
+    return buyers.select("customer_unique_id", recency, "order_count", "spend")
 
 
 def _score_thresholds(buyers: DataFrame, merits: dict[str, Column]) -> dict[str, list[float]]:
@@ -44,17 +45,24 @@ def _score_thresholds(buyers: DataFrame, merits: dict[str, Column]) -> dict[str,
     with Scratch(buyers.sparkSession, "merits") as scratch:
         histogram = Sequences.of(count_copies(values, "buyers"), ["score"], ["value"], scratch)
         ranked = histogram.scan(worse=sum_before(F.col("buyers"))).rows
-        least = [F.min(F.when(BEST_SCORE * F.col("worse") >= step * everyone, F.col("value"))) for step in range(1, BEST_SCORE)]
+        earned = [BEST_SCORE * F.col("worse") >= step * everyone for step in range(1, BEST_SCORE)]
+        least = [F.min(F.when(is_earned, F.col("value"))) for is_earned in earned]
         return dict(ranked.groupBy("score").agg(F.array_compact(F.array(*least))).collect())
 
 
 def rfm_scores(buyers: DataFrame) -> DataFrame:
     """Add the three scores: 1, plus 1 for each full fifth of all buyers that is strictly worse."""
-    merits = {"recency_score": -F.col("recency_days"), "frequency_score": F.col("order_count"), "spend_score": F.col("spend")}
+    merits = {
+        "recency_score": -F.col("recency_days"),
+        "frequency_score": F.col("order_count"),
+        "spend_score": F.col("spend"),
+    }
     thresholds = _score_thresholds(buyers, merits)
-    return buyers.withColumns(
-        {name: sum(((merit >= least).cast("int") for least in thresholds.get(name, [])), F.lit(1)) for name, merit in merits.items()}
-    )
+
+    def score(name: str) -> Column:
+        return sum(((merits[name] >= least).cast("int") for least in thresholds.get(name, [])), F.lit(1))
+
+    return buyers.withColumns({name: score(name) for name in merits})
 
 
 @job

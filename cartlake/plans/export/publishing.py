@@ -10,7 +10,7 @@ from cartlake.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, Entity
 from cartlake.functions.casts import to_export_time, to_text
 from cartlake.functions.times import MICROS_PER_SECOND
 from cartlake.jobs import job
-from cartlake.operators.cleaning import clean, payload_text
+from cartlake.operators.cleaning import all_members, clean, payload_text
 from cartlake.operators.reshape import stack
 from cartlake.operators.sequences import Sequences, position
 from cartlake.sources.csv_export import CsvFile, list_export, named, read_lines_table, split_lines, unpack_lines
@@ -37,11 +37,16 @@ def warn_about_files(file_names: Iterable[str]) -> None:
         log.warning("The export has unexpected files, which are skipped: %s", ", ".join(sorted(unexpected)))
 
 
-def to_records(rows: DataFrame, entity: Entity, fields: Sequence[str], order: Column) -> DataFrame:
-    """Records whose value is a JSON object of the given text columns, nulls included."""
+def record_columns(entity: Entity, fields: Sequence[str] | None = None) -> tuple[Column, Column]:
+    """``record_key``, and as ``record_value`` a JSON object of the text columns ``fields``, nulls included."""
     key = F.col(entity.record_key) if entity.record_key else F.lit(None).cast("string")
-    value = F.to_json(F.struct(*map(named, fields)), {"ignoreNullFields": "false"})
-    return rows.select(order.alias("publish_position"), key.alias("record_key"), value.alias("record_value"))
+    value = F.to_json(F.struct(*map(named, fields or entity.columns)), {"ignoreNullFields": "false"})
+    return key.alias("record_key"), value.alias("record_value")
+
+
+def to_records(rows: DataFrame, entity: Entity, order: Column, fields: Sequence[str] | None = None) -> DataFrame:
+    """The rows as :meth:`Topics.write` takes them. ``fields`` are the entity's columns unless given."""
+    return rows.select(order.alias("publish_position"), *record_columns(entity, fields))
 
 
 def _event_time(entity: Entity) -> Column:
@@ -52,7 +57,8 @@ def check_event_times(rows: DataFrame, entity: Entity) -> int | None:
     """Raise unless every row has a valid event time. Returns the earliest, in microseconds since 1970."""
     times = rows.select(F.col(entity.event_time).alias("text"), F.unix_micros(_event_time(entity)).alias("micros"))
     invalid = F.col("micros").isNull()
-    count, example, earliest = times.agg(F.count_if(invalid), F.max(F.when(invalid, F.col("text"))), F.min("micros")).first()
+    summary = times.agg(F.count_if(invalid), F.max(F.when(invalid, F.col("text"))), F.min("micros"))
+    count, example, earliest = summary.first()
     if count:
         raise ExportError(
             f"{entity.file_name}: {count} of the {entity.event_time} values are not real times "
@@ -68,10 +74,10 @@ def _file_records(file: CsvFile, entity: Entity) -> DataFrame:
             raise ExportError(f"{entity.file_name} has no column {needed}. Nothing was published.")
     rows = file.rows()
     if not entity.event_time:
-        return to_records(rows, entity, file.header, F.col("line_id"))
+        return to_records(rows, entity, F.col("line_id"), file.header)
     check_event_times(rows, entity)
     # Valid export times have a fixed width, so their text sorts as the times do.
-    return to_records(rows.orderBy(entity.event_time, "line_id"), entity, file.header, F.monotonically_increasing_id())
+    return to_records(rows.orderBy(entity.event_time, "line_id"), entity, F.monotonically_increasing_id(), file.header)
 
 
 def publish_export(export_folder: str, topics: Topics) -> list[Entity]:
@@ -104,7 +110,7 @@ def republish(rows: DataFrame, entity: Entity, topics: Topics) -> None:
     """Publish typed lake rows in the form in which senders write them: all values as text, null as empty text."""
     ordered = rows.orderBy(entity.event_time, *entity.columns) if entity.event_time else rows
     as_text = ordered.select(*(to_text(F.col(name), kind).alias(name) for name, kind in entity.columns.items()))
-    topics.write(entity, to_records(as_text, entity, list(entity.columns), F.monotonically_increasing_id()))
+    topics.write(entity, to_records(as_text, entity, F.monotonically_increasing_id()))
 
 
 def _with_record_text(records: DataFrame) -> DataFrame:
@@ -119,7 +125,7 @@ def publish_csv_export(spark: SparkSession, data_dir: str, output: str | None =
         unpack_lines(read_lines_table(spark, data_dir), export.path)
         publish_export(export.path, topics)
     records = stack(topics.read(entity).withColumn("topic", F.lit(entity.name)) for entity in ENTITIES)
-    field_values = F.map_values(F.from_json("record_value", "map<string,string>"))
+    field_values = F.map_values(all_members())
     return _with_record_text(records).select("topic", "record_key", "record_value", field_values.alias("field_values"))
 
 
@@ -128,7 +134,7 @@ def publish_orders_in_time_order(spark: SparkSession, data_dir: str, output: str
     """Publish an export's orders by purchase time, and list when each is due in a replay at ten days per second."""
     lines = read_lines_table(spark, data_dir).where(F.col("file_name") == ORDERS.file_name)
     schedule = materialize(replay_schedule(split_lines(lines, list(ORDERS.columns))), "schedule")
-    records = to_records(schedule, ORDERS, list(ORDERS.columns), F.col("publish_position"))
+    records = to_records(schedule, ORDERS, F.col("publish_position"))
     FolderTopics(spark, output_folder(spark, output)).write(ORDERS, records)
     return schedule.select(
         "publish_position",

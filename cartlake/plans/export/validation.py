@@ -69,7 +69,8 @@ def validate_export(spark: SparkSession, export_folder: str) -> DataFrame:
     """:func:`validate_lines` for a folder of CSV files, each judged by its own header."""
     paths = list_export(spark, export_folder)
     warn_about_files(paths)
-    files = {entity.file_name: CsvFile(spark, paths[entity.file_name]) for entity in ENTITIES if entity.file_name in paths}
+    present = [entity.file_name for entity in ENTITIES if entity.file_name in paths]
+    files = {name: CsvFile(spark, paths[name]) for name in present}
     lines = [file.lines().withColumn("file_name", F.lit(name)) for name, file in files.items()]
     headers = {name: file.header for name, file in files.items()}
     return validate_lines(stack(lines) if lines else spark.createDataFrame([], LINES_SCHEMA), headers)

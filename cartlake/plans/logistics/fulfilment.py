@@ -49,7 +49,8 @@ def _backlog_changes(lake: Lake) -> DataFrame:
     """Per state and day, the orders ``placed`` and the net change in ``open_orders`` and ``overdue_orders``."""
     purchased, delivered, promised = map(F.col, ("purchased", "delivered", "promised"))
     days = {"purchased": PURCHASED_AT, "delivered": DELIVERED_AT, "promised": PROMISED_AT}
-    orders = with_customer(dated(standing_orders(lake)), lake).withColumns({name: utc_day_number(time) for name, time in days.items()})
+    orders = with_customer(dated(standing_orders(lake)), lake)
+    orders = orders.withColumns({name: utc_day_number(time) for name, time in days.items()})
 
     def change(day: Column, placed: int = 0, opened: int = 0, overdue: int = 0) -> Column:
         counts = {"placed": placed, "open_orders": opened, "overdue_orders": overdue}
@@ -77,7 +78,8 @@ def daily_backlog(lake: Lake) -> DataFrame:
     """
     changes = materialize(_backlog_changes(lake), "backlog")
     first, last = changes.where(F.col("placed") > 0).agg(or_zero(F.min("day")), or_zero(F.max("day"))).first()
-    calendar = changes.select("customer_state").distinct().withColumn("day", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    every_day = F.explode(F.sequence(F.lit(first), F.lit(last)))
+    calendar = changes.select("customer_state").distinct().withColumn("day", every_day)
     days = add_up(changes.where(F.col("day") <= last).unionByName(calendar, allowMissingColumns=True), calendar.columns)
     so_far = Window.partitionBy("customer_state").orderBy("day")
     return days.select(

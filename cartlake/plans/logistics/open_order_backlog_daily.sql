@@ -1,12 +1,14 @@
 -- uses: merged_orders, merged_customers
 WITH standing AS (
-    SELECT customer_state, order_purchase_timestamp::DATE AS purchased, order_delivered_customer_date::DATE AS delivered,
+    SELECT customer_state, order_purchase_timestamp::DATE AS purchased,
+        order_delivered_customer_date::DATE AS delivered,
         order_estimated_delivery_date::DATE AS promised
     FROM merged_orders LEFT JOIN merged_customers USING (customer_id)
     WHERE NOT is_canceled AND order_purchase_timestamp IS NOT NULL
 ), calendar AS (
     SELECT customer_state,
-        unnest((SELECT generate_series(min(purchased), max(purchased), INTERVAL 1 DAY) FROM standing))::DATE AS backlog_date
+        unnest((SELECT generate_series(min(purchased), max(purchased), INTERVAL 1 DAY) FROM standing))::DATE
+            AS backlog_date
     FROM (SELECT DISTINCT customer_state FROM standing)
 )
 SELECT c.customer_state, backlog_date, count(purchased) AS open_orders,

@@ -60,7 +60,8 @@ def freight_tariffs(lake: Lake) -> DataFrame:
 
 def _shipment_days(lake: Lake) -> DataFrame:
     """``shipments`` and their total delivery ``days`` per seller (``hub``) and customer state (``node``)."""
-    orders = with_customer(merged_orders(lake), lake, "inner").dropna(subset=[PURCHASED_AT, DELIVERED_AT, "customer_state"])
+    delivered = merged_orders(lake).dropna(subset=[PURCHASED_AT, DELIVERED_AT])
+    orders = with_customer(delivered, lake, "inner").dropna(subset="customer_state")
     shipments = join_skewed(lake.order_items.select("order_id", "seller_id").distinct(), orders, "order_id")
     return shipments.groupBy(F.col("seller_id").alias("hub"), F.col("customer_state").alias("node")).agg(
         F.count("*").alias("shipments"), F.sum(days_between(PURCHASED_AT, DELIVERED_AT)).alias("days")
@@ -78,7 +79,9 @@ def delivery_effects(lake: Lake, penalty: float = EFFECT_PENALTY) -> DataFrame:
     shipments, excess, mass = F.col("shipments"), F.col("excess"), F.col("mass")
     mean = cells.agg(F.sum("days") / F.sum(shipments)).first()[0] or 0.0
     cells = cells.select("hub", "node", shipments, (F.col("days") - mean * shipments).alias("excess"))
-    sellers = add_up(cells.drop("node"), ["hub"]).select("hub", (shipments + penalty).alias("mass"), excess.alias("seller_excess"))
+    sellers = add_up(cells.drop("node"), ["hub"]).select(
+        "hub", (shipments + penalty).alias("mass"), excess.alias("seller_excess")
+    )
     links = materialize(join_skewed(cells, sellers, "hub").withColumn("weight", shipments / F.sqrt(mass)), "links")
 
     equations = links.groupBy("node").agg(

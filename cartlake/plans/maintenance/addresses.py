@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.entities import CUSTOMERS
+from cartlake.entities import CUSTOMERS, ORDERS
 from cartlake.jobs import job
 from cartlake.operators.cleaning import clean
-from cartlake.operators.sequences import Sequences, following, position
-from cartlake.sources.storage import output_folder, overwrite
+from cartlake.operators.sequences import Sequences, following, max_before, position
+from cartlake.plans.views import PURCHASED_AT, dated
+from cartlake.sources.storage import materialize, output_folder, overwrite
 from cartlake.sources.topics import SEND_ORDER, FolderTopics
 
 ADDRESS = ("customer_zip_code_prefix", "customer_city", "customer_state")
@@ -27,8 +28,32 @@ def address_versions(records: DataFrame) -> DataFrame:
     )
 
 
+def addresses_at_purchase(orders: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each checkout with the one of its customer's :func:`address_versions` that was valid then, if any was.
+
+    This is an as-of join. Versions and checkouts go into one sequence per customer, along which the
+    newest version is carried forward, so a customer with many of both never has them paired.
+    """
+    version = F.struct("version", *ADDRESS, "is_current").alias("address")
+    moves = versions.select("customer_id", F.col("valid_from").alias("time"), "version", version)
+    checkouts = dated(orders.select("order_id", "customer_id", PURCHASED_AT).distinct())
+    events = checkouts.withColumn("time", F.col(PURCHASED_AT)).unionByName(moves, allowMissingColumns=True)
+    # Nulls sort first, so a move comes before a checkout of the same instant.
+    timeline = Sequences.of(events, ["customer_id"], ["time", "order_id", "version"])
+    placed = timeline.scan(valid=max_before(F.col("address"))).rows
+    return placed.dropna(subset="order_id").select(*checkouts.columns, "valid.*")
+
+
 @job
 def customer_address_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a history of each customer's addresses with validity periods, from the customers topic."""
     history = address_versions(FolderTopics(spark, data_dir).read(CUSTOMERS))
     return overwrite(history, f"{output_folder(spark, output)}/customer_address_history")
+
+
+@job
+def order_address_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each checkout in the orders topic the address that the customers topic held for its buyer at that time."""
+    topics = FolderTopics(spark, data_dir)
+    versions = materialize(address_versions(topics.read(CUSTOMERS)), "addresses")
+    return addresses_at_purchase(clean(topics.read(ORDERS), ORDERS), versions)

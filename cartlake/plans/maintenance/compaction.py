@@ -1,8 +1,9 @@
 """Rewriting the many small files that streaming leaves into monthly partitions of large ones."""
 
 import math
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.entities import ORDERS
@@ -14,6 +15,7 @@ from cartlake.sources.lake import table_path
 
 TARGET_FILE_BYTES = 512 * 2**20
 
+_MONTH = "purchase_month"
 _VERIFIED = "_VERIFIED"
 
 
@@ -22,7 +24,7 @@ class CompactionError(RuntimeError):
 
 
 def _open_copy(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ORDERS.schema.add("purchase_month", "string")).parquet(path)
+    return spark.read.schema(ORDERS.schema.add(_MONTH, "string")).parquet(path)
 
 
 def read_compacted(spark: SparkSession, path: str) -> DataFrame:
@@ -32,23 +34,31 @@ def read_compacted(spark: SparkSession, path: str) -> DataFrame:
     return _open_copy(spark, path)
 
 
+def _file_number(files_per_month: dict[str, int]) -> Column:
+    """The output file of a row. Its place in the source picks one of its month's, so even identical rows spread out."""
+    months, counts = F.lit(list(files_per_month)), list(files_per_month.values())
+    first_files = [0, *accumulate(counts[:-1])]
+    first, count = (F.map_from_arrays(months, F.lit(values))[F.col(_MONTH)] for values in (first_files, counts))
+    return first + F.pmod(F.hash("_metadata.file_path", "_metadata.row_index"), count)
+
+
 def compact_orders(spark: SparkSession, source: str, destination: str, file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Copy the orders into one partition per ``purchase_month``, in files of about ``file_bytes``.
 
-    Rows are cut into equal ranges of purchase time, so a busy month gets more tasks and files than a
-    quiet one, and each file covers a short period that readers can skip. The source is not changed.
+    Every file has a task of its own, and a busy month gets more of both than a quiet one. Files are
+    sorted by purchase time, so readers can skip most of one. The source is not changed.
     """
     if storage.overlap(spark, source, destination):
         raise ValueError(f"The destination {destination} overlaps the source {source}.")
-    orders = spark.read.schema(ORDERS.schema).parquet(source)
-    expected_rows = orders.count()
-    file_count = max(1, math.ceil(storage.total_size(spark, source) / file_bytes))
-
     month = F.coalesce(F.date_format(utc_date(PURCHASED_AT), "yyyy-MM"), F.lit("unknown"))
-    # A row's place in its source file breaks ties, so that even identical rows can go to different tasks.
-    placed = orders.withColumns({"purchase_month": month, "tie": F.xxhash64("_metadata.file_path", "_metadata.row_index")})
-    ranges = placed.repartitionByRange(file_count, PURCHASED_AT, "tie").drop("tie")
-    ranges.sortWithinPartitions("purchase_month", PURCHASED_AT).write.parquet(destination, "overwrite", "purchase_month")
+    orders = spark.read.schema(ORDERS.schema).parquet(source).withColumn(_MONTH, month)
+    rows_per_month = dict(orders.groupBy(_MONTH).count().collect())
+    expected_rows = sum(rows_per_month.values())
+    if expected_rows:
+        files_per_row = storage.total_size(spark, source) / file_bytes / expected_rows
+        files_per_month = {name: math.ceil(rows * files_per_row) for name, rows in rows_per_month.items()}
+        orders = orders.repartitionById(sum(files_per_month.values()), _file_number(files_per_month))
+    orders.sortWithinPartitions(_MONTH, PURCHASED_AT).write.parquet(destination, "overwrite", _MONTH)
 
     written_rows = _open_copy(spark, destination).count()
     if written_rows != expected_rows:

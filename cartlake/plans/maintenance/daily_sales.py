@@ -5,15 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.entities import ORDER_ITEMS, ORDERS
 from cartlake.functions.times import utc_date, utc_month
 from cartlake.jobs import job
 from cartlake.operators.cleaning import pending_rows
-from cartlake.operators.joins import count_copies, join_skewed
+from cartlake.operators.joins import among, count_copies, join_skewed
 from cartlake.plans.views import PURCHASED_AT, dated, item_price, standing_orders
 from cartlake.sources import storage
 from cartlake.sources.lake import Lake
 from cartlake.sources.topics import FolderTopics
 
+# The columns that the table is made of. All of an item's are needed to tell it from its copies.
+_INPUTS = {ORDERS: ("order_id", "order_status", PURCHASED_AT), ORDER_ITEMS: tuple(ORDER_ITEMS.columns)}
 _SCHEMA = "sales_date date, item_count long, order_count long, item_revenue double, sales_month date"
 
 
@@ -35,6 +38,7 @@ def daily_sales(lake: Lake, months: list[date] | None = None) -> DataFrame:
 
 
 def _months_in(rows: DataFrame) -> list[date]:
+    """The different calendar months, which are few however many rows there are."""
     return sorted(row.sales_month for row in rows.select("sales_month").distinct().collect())
 
 
@@ -57,12 +61,13 @@ class DailySales:
         Months in which an arriving order or item was purchased are derived again from the source, not
         adjusted. So a refresh may be repeated, and repeating one that stopped halfway repairs it.
         """
-        both = lake.plus(arrivals)
-        mentioned = arrivals.orders.select("order_id").union(arrivals.order_items.select("order_id")).distinct()
-        purchases = join_skewed(dated(both.orders), mentioned, "order_id", "left_semi")
-        candidates = _months_in(purchases.withColumn("sales_month", utc_month(PURCHASED_AT)))
-
         with storage.Scratch(self.spark, "daily-sales") as scratch:
+            arrivals = arrivals.narrowed(_INPUTS).held_in(scratch, *_INPUTS)
+            both = lake.narrowed(_INPUTS).plus(arrivals)
+            mentioned = arrivals.orders.select("order_id").union(arrivals.order_items.select("order_id"))
+            purchases = among(dated(both.orders), mentioned, "order_id")
+            candidates = _months_in(purchases.withColumn("sales_month", utc_month(PURCHASED_AT)))
+
             fresh = scratch.hold(daily_sales(both, candidates))
             stored = self.read().where(F.col("sales_month").isin(candidates))
             changed = _months_in(count_copies(fresh.unionByName(stored), "copies").where(F.col("copies") == 1))

@@ -7,18 +7,25 @@ what they contributed before, and adds what they contribute now.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from cartlake.functions.numbers import Money
 from cartlake.jobs import job
 from cartlake.operators.cleaning import pending_rows
-from cartlake.operators.joins import join_null_safe, join_skewed
+from cartlake.operators.joins import among, join_null_safe, join_skewed
 from cartlake.operators.reshape import add_up, newest_rows, stack
 from cartlake.plans.gold.revenue import AMOUNTS, FIGURES, GROUP, order_contributions, rounded_figures
-from cartlake.session import side_by_side
 from cartlake.sources.lake import Lake
 from cartlake.sources.merge_table import SEED, MergeTable
-from cartlake.sources.storage import Scratch, output_folder, overwrite
+from cartlake.sources.storage import Scratch, output_folder
 from cartlake.sources.topics import FolderTopics
 
+# The columns that the KPI is made of.
+_INPUTS = {
+    ORDERS: ("order_id", "customer_id", "order_status"),
+    ORDER_ITEMS: ("order_id", "product_id", "price", "freight_value"),
+    CUSTOMERS: ("customer_id", "customer_state"),
+    PRODUCTS: ("product_id", "product_category_name"),
+}
 _KINDS = tuple(f"{name}_kind" for name in AMOUNTS)
 _LABELS_AND_COUNTS = "customer_state string, category string, total_items_sold long, total_orders long"
 
@@ -48,36 +55,34 @@ def _figures(totals: DataFrame) -> DataFrame:
     return rounded_figures(add_up(totals.where(F.col("total_orders") > 0).withColumns(whole).drop(*_KINDS), GROUP))
 
 
-def _among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    return join_skewed(rows, others.select(key).distinct(), key, "left_semi")
+def _affected_orders(lake: Lake, arrivals: Lake) -> DataFrame:
+    """The ids of the orders that have a new row or item, or whose customer or one of whose products has a new row."""
+    touched = [
+        arrivals.orders,
+        arrivals.order_items,
+        among(lake.orders, arrivals.customers, "customer_id"),
+        among(lake.order_items, arrivals.products, "product_id"),
+    ]
+    return stack(rows.select("order_id") for rows in touched).distinct()
 
 
 def _affected_rows(lake: Lake, arrivals: Lake, scratch: Scratch) -> Lake:
-    """All old and new rows of the orders that the arrivals can affect, told apart by ``is_new``."""
-    spark = lake.orders.sparkSession
-    everything = Lake(
-        lambda entity: lake.table(entity).withColumn("is_new", F.lit(False)).unionByName(arrivals.table(entity).withColumn("is_new", F.lit(True)))
-    )
+    """All old and new rows that make up the affected orders' figures, told apart by ``is_new``."""
 
-    def keep(**tables: DataFrame) -> dict[str, DataFrame]:
-        return dict(zip(tables, side_by_side(spark, lambda name: overwrite(tables[name], f"{scratch.path}/{name}"), list(tables))))
+    def marked(tables: Lake, is_new: bool) -> Lake:
+        return Lake(lambda entity: tables.table(entity).withColumn("is_new", F.lit(is_new)))
 
-    touched = [
-        arrivals.orders,
-        arrivals.order_items,
-        _among(lake.orders, arrivals.customers, "customer_id"),
-        _among(lake.order_items, arrivals.products, "product_id"),
-    ]
-    affected = scratch.hold(stack(rows.select("order_id") for rows in touched).distinct())
-    events = keep(
-        orders=join_skewed(everything.orders.select("order_id", "customer_id", "order_status", "is_new"), affected, "order_id", "left_semi"),
-        order_items=join_skewed(everything.order_items.select("order_id", "product_id", "price", "freight_value", "is_new"), affected, "order_id", "left_semi"),
-    )
-    listings = keep(
-        customers=_among(everything.customers.select("customer_id", "customer_state", "is_new"), events["orders"], "customer_id"),
-        products=_among(everything.products.select("product_id", "product_category_name", "is_new"), events["order_items"], "product_id"),
-    )
-    return everything.replacing(**events, **listings)
+    arrivals = arrivals.narrowed(_INPUTS).held_in(scratch, *_INPUTS)
+    affected = scratch.hold(_affected_orders(lake, arrivals))
+    rows = marked(lake.narrowed(_INPUTS), False).plus(marked(arrivals, True))
+    rows = rows.replacing(
+        orders=join_skewed(rows.orders, affected, "order_id", "left_semi"),
+        order_items=join_skewed(rows.order_items, affected, "order_id", "left_semi"),
+    ).held_in(scratch, ORDERS, ORDER_ITEMS)
+    return rows.replacing(
+        customers=among(rows.customers, rows.orders, "customer_id"),
+        products=among(rows.products, rows.order_items, "product_id"),
+    ).held_in(scratch, CUSTOMERS, PRODUCTS)
 
 
 class StoredRevenue:
@@ -121,12 +126,20 @@ class StoredRevenue:
         return self._gold.read().where(F.col("change_kind") != "deleted")
 
     def _changed_groups(self) -> DataFrame:
-        current = _figures(self._totals.read())
+        """The groups in which the totals differ from the stored KPI, with their new figures."""
+        current = _figures(self._totals.read()).select(*GROUP, F.struct(*FIGURES).alias("current"))
         stored = self._standing().select(*GROUP, F.struct(*FIGURES).alias("stored"))
-        kind = F.when(F.col("stored").isNull(), "inserted").when(F.col("stored") != F.struct(*FIGURES), "updated")
-        written = join_null_safe(current, stored, GROUP, "left").withColumn("change_kind", kind).dropna(subset="change_kind")
-        deleted = join_null_safe(stored, current.select(*GROUP), GROUP, "left_anti").withColumn("change_kind", F.lit("deleted"))
-        return written.unionByName(deleted, allowMissingColumns=True)
+        both = (
+            current.unionByName(stored, allowMissingColumns=True)
+            .groupBy(*GROUP)
+            .agg(F.max("current").alias("current"), F.max("stored").alias("stored"))
+        )
+        kind = (
+            F.when(F.col("stored").isNull(), "inserted")
+            .when(F.col("current").isNull(), "deleted")
+            .when(F.col("stored") != F.col("current"), "updated")
+        )
+        return both.select(*GROUP, "current.*", kind.alias("change_kind")).dropna(subset="change_kind")
 
     def read(self, since: int = 0) -> DataFrame:
         """The KPI. ``change_kind`` is a group's last change in refresh ``since`` or later, else ``unchanged``."""

@@ -61,7 +61,8 @@ def orphan_keys(lake: Lake) -> DataFrame:
     """The ids that rows refer to but that have no row of their own. Both sides shrink to one row per id first."""
 
     def orphans(relation: str, child: Entity, parent: Entity) -> DataFrame:
-        referred, known = (lake.table(table).select(F.col(parent.id_column).alias("missing_id")) for table in (child, parent))
+        key = F.col(parent.id_column).alias("missing_id")
+        referred, known = lake.table(child).select(key), lake.table(parent).select(key)
         missing = count_copies(referred, "row_count").join(known.distinct(), "missing_id", "left_anti")
         return missing.select(F.lit(relation).alias("relation"), "*")
 
@@ -93,7 +94,12 @@ def unreconciled_orders(lake: Lake) -> DataFrame:
     owed = cents_per_order(lake.order_items, price + freight, "due")
     settled = cents_per_order(lake.order_payments, payment, "paid")
     due, paid = F.col("due"), F.col("paid")
-    finding = F.when(due.isNull(), "no_items").when(paid.isNull(), "no_payment").when(paid > due, "overpaid").otherwise("underpaid")
+    finding = (
+        F.when(due.isNull(), "no_items")
+        .when(paid.isNull(), "no_payment")
+        .when(paid > due, "overpaid")
+        .otherwise("underpaid")
+    )
     return (
         owed.join(settled, "order_id", "full")
         .where(~due.eqNullSafe(paid))

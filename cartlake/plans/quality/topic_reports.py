@@ -3,16 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlake.entities import DOUBLE, ENTITIES, EVENT_ENTITIES, INTEGER, ORDERS, TIME, WATERMARK_SECONDS, Entity
+from cartlake.entities import DOUBLE, ENTITIES, EVENT_ENTITIES, INTEGER, TIME, Entity
 from cartlake.functions.casts import from_text
 from cartlake.functions.numbers import is_finite
-from cartlake.functions.times import seconds_between
 from cartlake.jobs import job
-from cartlake.operators.cleaning import accepted_members, clean, member_names, with_members
-from cartlake.operators.joins import join_skewed
+from cartlake.operators.cleaning import accepted_members, all_members, with_members
 from cartlake.operators.reshape import stack
-from cartlake.operators.sequences import Sequences, max_before
-from cartlake.plans.views import PURCHASED_AT, dated
 from cartlake.sources.topics import FolderTopics, Topics
 
 
@@ -47,7 +43,8 @@ def cast_outcomes(topics: Topics) -> DataFrame:
 
 def member_usage(topics: Topics) -> DataFrame:
     """Per topic and top-level JSON member: whether the schema declares it, how many records carry it, and when."""
-    members = _labelled_records(topics, ENTITIES).withColumn("member_name", F.explode(F.array_distinct(member_names())))
+    names = F.array_distinct(F.map_keys(all_members()))
+    members = _labelled_records(topics, ENTITIES).withColumn("member_name", F.explode(names))
     declared = [f"{entity.name}.{name}" for entity in ENTITIES for name in entity.columns]
     return members.groupBy("topic", "member_name").agg(
         F.concat_ws(".", "topic", "member_name").isin(declared).alias("declared"),
@@ -84,22 +81,6 @@ def partition_findings(topics: Topics) -> DataFrame:
     )
 
 
-def late_orders(topics: Topics, allowed_seconds: int = WATERMARK_SECONDS) -> DataFrame:
-    """Order records whose purchase time lags too far behind the greatest one before them in their partition."""
-    position = ["msg_partition", "msg_offset"]
-    orders = dated(clean(topics.read(ORDERS), ORDERS, position)).select(*position, "order_id", PURCHASED_AT)
-    arrivals = Sequences.of(orders, ["msg_partition"], ["msg_offset"])
-    late = (
-        arrivals.scan(mark=max_before(F.col(PURCHASED_AT)))
-        .rows.withColumn("seconds_behind", seconds_between(PURCHASED_AT, "mark"))
-        .where(F.col("seconds_behind") > allowed_seconds)
-    )
-    first_offsets = arrivals.rows.groupBy("order_id", "msg_partition").agg(F.min("msg_offset").alias("first_offset"))
-    return join_skewed(late, first_offsets, ["order_id", "msg_partition"]).select(
-        *orders.columns, "seconds_behind", (F.col("first_offset") < F.col("msg_offset")).alias("seen_before")
-    )
-
-
 @job
 def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per typed column, the values that ingestion turns into null or a non-finite number."""
@@ -116,9 +97,3 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the keyed topics for offset gaps and for orders whose records do not share a partition."""
     return partition_findings(FolderTopics(spark, data_dir))
-
-
-@job
-def order_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the order records that arrive behind the one-hour watermark, which a stateful job could lose."""
-    return late_orders(FolderTopics(spark, data_dir))

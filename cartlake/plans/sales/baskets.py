@@ -23,13 +23,20 @@ def product_pairs(items: DataFrame, min_orders: int = 2) -> DataFrame:
     """The pairs of products that share at least ``min_orders`` baskets, with their lift over independence."""
     memberships = materialize(_memberships(items), "memberships")
     # A product that is in fewer baskets than that cannot be part of any such pair.
-    frequent = materialize(count_copies(memberships.select("member"), "orders").where(F.col("orders") >= min_orders), "frequent")
+    frequent = count_copies(memberships.select("member"), "orders").where(F.col("orders") >= min_orders)
+    frequent = materialize(frequent, "frequent")
     baskets = Baskets(join_skewed(memberships, frequent, "member", "left_semi"))
     pairs = baskets.frequent_pairs(min_orders).toDF("product_a", "product_b", "pair_orders")
     for side in ("a", "b"):
         pairs = join_skewed(pairs, frequent.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
     basket_count = memberships.agg(F.count_distinct("basket").cast("double")).scalar()
-    return pairs.withColumn("lift", F.col("pair_orders") * basket_count / (F.col("orders_a").cast("double") * F.col("orders_b")))
+    lift = F.col("pair_orders") * basket_count / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.withColumn("lift", lift)
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Give each row a number of its own, which is far cheaper than its id to shuffle on every pass."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()), name)
 
 
 def copurchase_rank(items: DataFrame, damping: float = DAMPING, accuracy: float = SCORE_ACCURACY) -> DataFrame:
@@ -44,21 +51,24 @@ def copurchase_rank(items: DataFrame, damping: float = DAMPING, accuracy: float
     residuals that are accepted below into errors of at most ``accuracy / 2 * (x + min(x))``.
     """
     baskets = Baskets(_memberships(items))
-    links = baskets.rows.select(F.col("member").alias("node"), F.col("basket").alias("hub"), F.lit(damping**0.5).alias("weight"))
     total_weight = F.sum(F.col("size") - 1)
     # The restart term is scaled by the number of products here, and the scores are scaled back below.
-    products = baskets.rows.groupBy(F.col("member").alias("node")).agg(
-        total_weight.alias("scale"), (total_weight + damping * F.count("*")).alias("diagonal"), F.lit(1 - damping).alias("target")
+    products = baskets.rows.groupBy("member").agg(
+        total_weight.alias("scale"),
+        (total_weight + damping * F.count("*")).alias("diagonal"),
+        F.lit(1 - damping).alias("target"),
     )
+    products, hubs = _numbered(products, "node"), _numbered(baskets.rows.select("basket").distinct(), "hub")
+    links = join_skewed(join_skewed(baskets.rows, products, "member"), hubs, "basket").select("node", "hub")
+    links = materialize(links, "links").withColumn("weight", F.lit(damping**0.5))
 
-    def tolerance(state: DataFrame) -> Column:
-        least = F.greatest(state.agg(F.min("solution")).scalar(), F.lit(0.0))
+    def tolerance(least: float) -> Column:
         return accuracy / 2 * (1 - damping) * (1 + least * F.col("scale"))
 
-    solved = solve_through_hubs(products, links, tolerance)
-    score = F.col("solution") * F.col("scale") / solved.agg(F.count("*")).scalar()
-    scores = solved.select(F.col("node").alias("product_id"), score.alias("score"))
-    return baskets.neighbour_counts().toDF("product_id", "neighbour_count").join(scores, "product_id")
+    solved = solve_through_hubs(products.drop("member"), links, tolerance).select("node", "solution")
+    score = F.col("solution") * F.col("scale") / products.agg(F.count("*")).scalar()
+    ranked = products.join(solved, "node").join(baskets.neighbour_counts(), "member")
+    return ranked.select("member", "neighbours", score).toDF("product_id", "neighbour_count", "score")
 
 
 @job

@@ -48,7 +48,8 @@ def leading_products(lake: Lake, count: int = 10) -> DataFrame:
     )
     rank = F.row_number().over(Window.partitionBy("category").orderBy(F.desc("revenue"), "product_id"))
     labelled = with_product(products, lake).select(category(), *products.columns)
-    return labelled.select("category", rank.alias("product_rank"), *products.columns).where(F.col("product_rank") <= count)
+    ranked = labelled.select("category", rank.alias("product_rank"), *products.columns)
+    return ranked.where(F.col("product_rank") <= count)
 
 
 @job

@@ -12,7 +12,7 @@ from cartlake.sources.lake import Lake
 
 
 def payment_mix(lake: Lake) -> DataFrame:
-    """Distinct payments per purchase month and type, whatever the order's status, with each type's share of the value."""
+    """Distinct payments per purchase month and type, for orders of any status, with the type's share of the value."""
     payments = join_skewed(lake.order_payments.distinct(), dated(merged_orders(lake)), "order_id")
     totals = payments.groupBy(utc_month(PURCHASED_AT).alias("sales_month"), "payment_type").agg(
         F.count("*").alias("payment_count"),

@@ -33,8 +33,12 @@ def price_outliers(items: DataFrame, factor: float = 4, min_items: int = 5) -> D
     priced = items.where(is_finite(price))
     judged = median_prices(priced.distinct()).where((F.col("product_items") >= min_items) & (median > 0))
     # Copies are removed after the filter, when few rows are left.
-    outliers = join_skewed(priced, judged, "product_id").where((price > median * factor) | (price < median / factor)).distinct()
-    return outliers.select("order_id", "order_item_id", "product_id", "seller_id", "price", "median_price", "product_items")
+    return (
+        join_skewed(priced, judged, "product_id")
+        .where((price > median * factor) | (price < median / factor))
+        .distinct()
+        .select("order_id", "order_item_id", "product_id", "seller_id", "price", "median_price", "product_items")
+    )
 
 
 @job

@@ -78,7 +78,8 @@ def scorecards(lake: Lake) -> DataFrame:
             F.count_if(stands & (days_between(PROMISED_AT, DELIVERED_AT) > 0)).alias("late_deliveries"),
         )
     )
-    return cards.join(merged(lake, SELLERS), "seller_id", "left").select("seller_id", "seller_state", *cards.columns[1:])
+    placed = cards.join(merged(lake, SELLERS), "seller_id", "left")
+    return placed.select("seller_id", "seller_state", *cards.columns[1:])
 
 
 @job

@@ -4,6 +4,8 @@ The lake is append-only, so ids repeat. The KPIs count every copy, and use the *
 here. Most other reports count each thing once, and use the *merged* ones.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ SHIPPED_AT = "order_delivered_carrier_date"
 DELIVERED_AT = "order_delivered_customer_date"
 PROMISED_AT = "order_estimated_delivery_date"
 
+# Unless told otherwise, backtests learn from the orders before this date and are judged on those since.
+TRAINED_UNTIL = date(2023, 7, 1)
+
 
 def category() -> Column:
     """The product's category, or ``unspecified`` if it is null. An empty one stays empty."""
@@ -47,8 +52,9 @@ def weighted_orders(orders: DataFrame, lake: Lake, *columns: str) -> DataFrame:
 
 def merged(lake: Lake, entity: Entity, *more: Column) -> DataFrame:
     """One row per id with each column's greatest non-null value, and any ``more`` aggregates."""
-    greatest = [F.max(name).alias(name) for name in entity.attributes]
-    return lake.table(entity).groupBy(entity.id_column).agg(*greatest, *more)
+    rows = lake.table(entity)
+    greatest = [F.max(name).alias(name) for name in rows.columns if name != entity.id_column]
+    return rows.groupBy(entity.id_column).agg(*greatest, *more)
 
 
 def merged_orders(lake: Lake) -> DataFrame:

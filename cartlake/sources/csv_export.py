@@ -88,7 +88,9 @@ class CsvFile:
             columnNameOfCorruptRecord="_ragged",
         ).withColumn("_row", _row_in_task())
         width = F.when(F.col("_ragged").isNull(), len(self.header)).otherwise(F.size(raw_fields(F.col("_ragged"))))
-        fields = [F.when(width > at, F.coalesce(named(name), F.lit(""))).alias(name) for at, name in enumerate(self.header)]
+        fields = [
+            F.when(width > at, F.coalesce(named(name), F.lit(""))).alias(name) for at, name in enumerate(self.header)
+        ]
         return self._with_part_start(records).select((F.col("_start") + F.col("_row")).alias("line_id"), *fields)
 
     def lines(self) -> DataFrame:
@@ -122,12 +124,15 @@ class CsvFile:
         scanned = self.spark.read.text(self.path, lineSep="\n").withColumns(
             {"block": F.col("_metadata.file_block_start"), "row": _row_in_task()}
         )
-        lines = self._with_part_start(scanned).withColumns({"opens": if_closed.cast("int"), "resets": if_closed == if_open})
+        lines = self._with_part_start(scanned).withColumns(
+            {"opens": if_closed.cast("int"), "resets": if_closed == if_open}
+        )
         opens, resets, row = F.col("opens"), F.col("resets"), F.col("row")
         block = ["_start", "block"]
 
         # Each block is summed up like one long line, which tells the next block the state it starts in.
-        openers = lines.groupBy(*block, F.when(opens == 1, row).alias("row")).agg(F.max(F.when(resets, row)).alias("reset"))
+        last_reset = F.max(F.when(resets, row)).alias("reset")
+        openers = lines.groupBy(*block, F.when(opens == 1, row).alias("row")).agg(last_reset)
         blocks = (
             openers.withColumn("reset", F.max("reset").over(Window.partitionBy(*block)))
             .groupBy(*block)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +40,16 @@ class Lake:
         """The lake as it will be once the arrivals are appended."""
         return Lake(lambda entity: self.table(entity).unionByName(arrivals.table(entity)))
 
+    def narrowed(self, columns: Mapping[Entity, Sequence[str]]) -> Lake:
+        """The given tables with only the given columns."""
+        return Lake(lambda entity: self.table(entity).select(*columns[entity]))
+
+    def held_in(self, scratch: storage.Scratch, *entities: Entity) -> Lake:
+        """The same lake with these tables computed once, for plans that read them several times."""
+        tables = [self.table(entity) for entity in entities]
+        written = side_by_side(tables[0].sparkSession, scratch.hold, tables)
+        return self.replacing(**{entity.name: rows for entity, rows in zip(entities, written)})
+
     def check_readable(self) -> None:
         """Raise unless all six tables exist and can be read."""
         side_by_side(self.orders.sparkSession, DataFrame.isEmpty, [self.table(entity) for entity in ENTITIES])

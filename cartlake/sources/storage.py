@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from contextlib import closing
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,12 +43,6 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, True).close()
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a file or folder. Only for one that the caller itself wrote in this run."""
-    system, location = _locate(spark, path)
-    system.delete(location, True)
-
-
 def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
     system, location = _locate(spark, path)
     with closing(system.open(location)) as stream:
@@ -87,24 +81,35 @@ def _scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-class Scratch:
-    """A new folder under ``spark.checkpoint.dir`` that lasts until it is discarded or the application ends."""
+class NewFolder:
+    """A folder that is made here, under a name nothing else has. The library removes no other kind."""
 
-    def __init__(self, spark: SparkSession, label: str):
-        self.path = f"{_scratch_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
+
+    def discard(self) -> None:
+        self._system.delete(self._location, True)
+
+
+class Scratch(NewFolder):
+    """A new folder under ``spark.checkpoint.dir`` that lasts until it is discarded or the application ends."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        super().__init__(spark, _scratch_root(spark), label)
         self._system.deleteOnExit(self._location)
 
     def hold(self, rows: DataFrame) -> DataFrame:
-        """Write the rows here and return them as read from here."""
-        return overwrite(rows, f"{self.path}/rows")
+        """Write the rows to a table of their own in here, and return them as read from it."""
+        return overwrite(rows, f"{self.path}/rows-{uuid.uuid4().hex}")
 
     def discard(self) -> None:
         self._system.cancelDeleteOnExit(self._location)
-        self._system.delete(self._location, True)
+        super().discard()
 
-    def __enter__(self) -> "Scratch":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error) -> None:

@@ -129,12 +129,14 @@ class FolderTopics(Topics):
 class KafkaTopics(Topics):
     """Topics on a broker. Needs Spark's ``spark-sql-kafka-0-10`` package."""
 
+    connector = "kafka"
+
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.location, **self.options}
 
     def _open(self, entity: Entity, reader) -> DataFrame:
         options = {"subscribe": entity.name, "startingOffsets": "earliest", **self._connection()}
-        return reader.load(format="kafka", **options).select(
+        return reader.load(format=self.connector, **options).select(
             F.col("offset").alias("msg_offset"),
             F.col("partition").cast("bigint").alias("msg_partition"),
             F.col("timestamp").alias("msg_time"),
@@ -158,7 +160,7 @@ class KafkaTopics(Topics):
         elif entity.record_key:
             placed = placed.repartition("record_key").sortWithinPartitions("publish_position")
         outgoing = placed.select(F.col("record_key").alias("key"), F.col("record_value").alias("value"), "partition")
-        outgoing.write.save(format="kafka", mode="append", topic=entity.name, **self._connection())
+        outgoing.write.save(format=self.connector, mode="append", topic=entity.name, **self._connection())
 
 
 def open_topics(

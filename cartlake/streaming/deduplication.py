@@ -18,7 +18,7 @@ def with_batch_time(stream: DataFrame) -> DataFrame:
 
 
 def first_seen_now(condition: Column | None = None) -> Column:
-    """Aggregate in update mode: whether this batch brings the group's first row, or its first that meets the condition."""
+    """Aggregate in update mode: whether this batch brings the group's first row, or first to meet the condition."""
     seen = F.col("batch_time") if condition is None else F.when(condition, F.col("batch_time"))
     return F.min(seen).eqNullSafe(F.max("batch_time"))
 
@@ -55,11 +55,15 @@ class RecentlyDistinctOrders(LiveTable):
 
     def writer(self) -> DataStreamWriter:
         orders = self.rows_of(ORDERS, keep=["msg_offset", "msg_time"]).withColumns(
-            {"event_time": F.coalesce(ORDERS.event_time, "msg_time"), "salt": F.pmod(F.hash("msg_offset"), _COPY_SPREAD)}
+            {
+                "event_time": F.coalesce(ORDERS.event_time, "msg_time"),
+                "salt": F.pmod(F.hash("msg_offset"), _COPY_SPREAD),
+            }
         )
         spread = orders.withWatermark("event_time", f"{WATERMARK_SECONDS} seconds")
         # The salted step leaves a handful of an id's copies, so a flood of them never meets in one task.
-        distinct = spread.dropDuplicatesWithinWatermark(["order_id", "salt"]).dropDuplicatesWithinWatermark(["order_id"])
+        thinned = spread.dropDuplicatesWithinWatermark(["order_id", "salt"])
+        distinct = thinned.dropDuplicatesWithinWatermark(["order_id"])
         return distinct.select(*ORDERS.columns).writeStream.format("parquet").option("path", f"{self.folder}/orders")
 
     def read(self) -> DataFrame:

@@ -28,7 +28,8 @@ class BestSellers(LiveTable):
         self.listed = listed
 
     def _summary(self) -> MergeTable:
-        return MergeTable(self.spark, f"{self.folder}/summary", "product_id string, estimated_items long, total_items long")
+        schema = "product_id string, estimated_items long, total_items long"
+        return MergeTable(self.spark, f"{self.folder}/summary", schema)
 
     @staticmethod
     def _leading(counts: DataFrame, size: int) -> DataFrame:
@@ -46,7 +47,8 @@ class BestSellers(LiveTable):
             )
             with held(merged) as counts:
                 total = counts.agg(F.max("total_items") + F.sum("new_items")).scalar()
-                first_cut = self._leading(counts, self.counters + 1).offset(self.counters).select("estimated_items").scalar()
+                runner_up = self._leading(counts, self.counters + 1).offset(self.counters)
+                first_cut = runner_up.select("estimated_items").scalar()
                 lowered = {"estimated_items": F.col("estimated_items") - or_zero(first_cut), "total_items": total}
                 summary.replace(batch_id, self._leading(counts, self.counters).withColumns(lowered))
 

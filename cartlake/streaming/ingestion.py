@@ -90,7 +90,7 @@ class Ingestion:
         return start_query(writer, entity.name, checkpoint, interval)
 
     def _check_continuable(self, path: str, checkpoint: str) -> None:
-        """A table with rows needs its log and its checkpoint, or Spark would silently hide old rows or skip new ones."""
+        """A table with rows needs its log and its checkpoint, or Spark would hide old rows or skip new ones."""
         if not storage.exists(self.spark, path) or not storage.entries(self.spark, path):
             return
         needed = (f"{checkpoint}/offsets", f"{path}/_spark_metadata")

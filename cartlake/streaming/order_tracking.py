@@ -1,7 +1,5 @@
 """Following single orders through the streams: their statuses, their payments and their deadlines."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,19 +7,19 @@ from pyspark.sql.streaming import DataStreamWriter
 from cartlake.entities import CANCELED, DELIVERED, ORDER_PAYMENTS, ORDERS
 from cartlake.functions.times import MICROS_PER_DAY, seconds_between, utc_date, utc_day_number
 from cartlake.jobs import job
-from cartlake.operators.joins import join_skewed
+from cartlake.operators.joins import among, join_skewed
 from cartlake.operators.reshape import newest_rows
 from cartlake.operators.sequences import Sequences, position, previous
 from cartlake.plans.views import DELIVERED_AT, PROMISED_AT, PURCHASED_AT, dated
-from cartlake.sources.merge_table import MergeTable
+from cartlake.sources.merge_table import MergeTable, Transform
 from cartlake.sources.storage import Scratch
 from cartlake.sources.topics import SEND_ORDER
 from cartlake.streaming.runner import LiveTable, held, with_batch_id
 
 
-def of_orders_in(batch: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def of_orders_in(batch: DataFrame) -> Transform:
     """Narrows a stored table to the orders that the batch mentions."""
-    return lambda stored: join_skewed(stored, batch.select("order_id").distinct(), "order_id", "left_semi")
+    return lambda stored: among(stored, batch, "order_id")
 
 
 class StatusHistory(LiveTable):
@@ -45,7 +43,9 @@ class StatusHistory(LiveTable):
     @staticmethod
     def _changes(statuses: Sequences) -> DataFrame:
         status, sent_at = F.col("order_status"), F.col("msg_time")
-        changes = statuses.changes_of("order_status").scan(number=position(), from_status=previous(status), since=previous(sent_at))
+        changes = statuses.changes_of("order_status").scan(
+            number=position(), from_status=previous(status), since=previous(sent_at)
+        )
         return changes.rows.select(
             "order_id",
             F.col("number").cast("int").alias("change_number"),
@@ -56,12 +56,13 @@ class StatusHistory(LiveTable):
         )
 
     def writer(self) -> DataStreamWriter:
-        records = self.rows_of(ORDERS, SEND_ORDER).select("order_id", "order_status", *SEND_ORDER).dropna(subset="order_status")
+        records = self.rows_of(ORDERS, SEND_ORDER).select("order_id", "order_status", *SEND_ORDER)
+        records = records.dropna(subset="order_status")
         statuses, history = MergeTable(self.spark, f"{self.folder}/statuses", records.schema), self._history()
 
         def update(rows: DataFrame, batch_id: int) -> None:
-            with held(rows) as batch, Scratch(self.spark, "statuses") as scratch:
-                statuses.apply(batch_id, batch)
+            batch = statuses.apply(batch_id, rows)
+            with Scratch(self.spark, "statuses") as scratch:
                 touched = Sequences.of(statuses.read(of_orders_in(batch)), ["order_id"], SEND_ORDER, scratch)
                 history.apply(batch_id, with_batch_id(self._changes(touched), batch_id))
 
@@ -101,7 +102,8 @@ class PaymentMatches(LiveTable):
         """The result rows that this batch's checkouts and payments bring about."""
         # A payment can only belong to a checkout of the same or the previous day, which narrows the join key.
         sent_on = utc_day_number("payment_time")
-        payments = payments.withColumnRenamed("batch_id", "paid_in").withColumn("day", F.explode(F.array(sent_on - 1, sent_on)))
+        possible_days = F.explode(F.array(sent_on - 1, sent_on))
+        payments = payments.withColumnRenamed("batch_id", "paid_in").withColumn("day", possible_days)
         wait = F.unix_micros("payment_time") - F.unix_micros(PURCHASED_AT)
         matches = (
             join_skewed(payments, checkouts.withColumn("day", utc_day_number(PURCHASED_AT)), ["order_id", "day"])
@@ -109,14 +111,17 @@ class PaymentMatches(LiveTable):
             .select(*self._CHECKOUT, F.lit(True).alias("is_paid"), *self._PAYMENT, *self._POSITION)
         )
         new = checkouts.where(F.col("batch_id") == batch_id).select(*self._CHECKOUT, F.lit(False).alias("is_paid"))
-        flags = new.unionByName(matches.select(*new.columns)).groupBy(*self._CHECKOUT).agg(F.max("is_paid").alias("is_paid"))
+        touched = new.unionByName(matches.select(*new.columns))
+        flags = touched.groupBy(*self._CHECKOUT).agg(F.max("is_paid").alias("is_paid"))
         return matches.unionByName(flags, allowMissingColumns=True)
 
     def writer(self) -> DataStreamWriter:
         checkout_stream = dated(self.rows_of(ORDERS)).select(*self._CHECKOUT)
         payment_stream = self.rows_of(ORDER_PAYMENTS, SEND_ORDER).withColumnRenamed("msg_time", "payment_time")
         payment_stream = payment_stream.select("order_id", *self._PAYMENT, *self._POSITION)
-        checkouts = MergeTable(self.spark, f"{self.folder}/checkouts", with_batch_id(checkout_stream, 0).schema, self._first_sightings)
+        checkouts = MergeTable(
+            self.spark, f"{self.folder}/checkouts", with_batch_id(checkout_stream, 0).schema, self._first_sightings
+        )
         payments = MergeTable(self.spark, f"{self.folder}/payments", with_batch_id(payment_stream, 0).schema)
         results = self._results()
 

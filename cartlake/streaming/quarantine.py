@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cartlake.entities import ENTITIES, Entity
 from cartlake.jobs import job
-from cartlake.operators.cleaning import is_complete, member_names, payload_text, with_members
+from cartlake.operators.cleaning import all_members, is_complete, payload_text, with_members
 from cartlake.operators.reshape import stack
 from cartlake.sources.topics import RECORD_SCHEMA
 from cartlake.streaming.runner import LiveTable
@@ -17,7 +17,7 @@ def rejected_records(records: DataFrame, entity: Entity) -> DataFrame:
     rejected = with_members(records, entity.required).where(~is_complete(entity))
     reason = (
         F.when(F.col("msg_value").isNull() | (F.length("msg_value") == 0), "empty")
-        .when(member_names().isNull(), "malformed")
+        .when(all_members().isNull(), "malformed")
         .otherwise("missing_required")
     )
     missing = F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in entity.required))

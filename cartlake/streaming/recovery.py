@@ -56,5 +56,5 @@ def rehearse_restart(topics: Topics, lake_folder: str) -> DataFrame:
 
 @job
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continue a copy of the lake across a stop and two restarts, and count rows to show that each record landed once."""
+    """Continue a copy of the lake across a stop and two restarts, and show by row counts that no record is lost."""
     return rehearse_restart(FolderTopics(spark, data_dir), data_dir)

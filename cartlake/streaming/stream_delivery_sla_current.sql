@@ -6,7 +6,9 @@ WITH delivery_days_per_order AS (
         order_delivered_customer_date::DATE - order_estimated_delivery_date::DATE AS delay_days
     FROM (
         FROM typed_orders
-        QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY msg_time DESC, msg_partition DESC, msg_offset DESC) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY order_id ORDER BY msg_time DESC, msg_partition DESC, msg_offset DESC
+        ) = 1
     )
     JOIN (
         SELECT customer_id, max(customer_state) AS customer_state

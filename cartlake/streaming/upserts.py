@@ -23,7 +23,8 @@ SENT = StructType([StructField(name, kind) for name, kind in zip(SEND_ORDER, (TI
 def newest_orders(orders: DataFrame) -> DataFrame:
     """Each order's row with the greatest ``sent``, and ``in_lake`` if any of its rows has that."""
     newest = F.max(F.struct("sent", *ORDERS.attributes)).alias("newest")
-    return orders.groupBy("order_id").agg(newest, F.bool_or("in_lake").alias("in_lake")).select("order_id", "newest.*", "in_lake")
+    per_order = orders.groupBy("order_id").agg(newest, F.bool_or("in_lake").alias("in_lake"))
+    return per_order.select("order_id", "newest.*", "in_lake")
 
 
 class CurrentOrders(LiveTable):
@@ -59,7 +60,9 @@ class Catalogue(LiveTable):
 
     @staticmethod
     def _newest_values(products: DataFrame) -> DataFrame:
-        candidates = {name: F.when(F.col(name).isNotNull(), F.struct(f"{name}_sent", name)) for name in PRODUCTS.attributes}
+        candidates = {
+            name: F.when(F.col(name).isNotNull(), F.struct(f"{name}_sent", name)) for name in PRODUCTS.attributes
+        }
         newest = products.groupBy("product_id").agg(
             F.max("updated_at").alias("updated_at"), *(F.max(value).alias(name) for name, value in candidates.items())
         )

@@ -35,12 +35,15 @@ class HourlyOrders(LiveTable):
         return counts.groupBy(*WINDOW).agg(F.max("record_count").alias("record_count"), *increments)
 
     def _table(self) -> MergeTable:
-        schema = "window_start timestamp, window_end timestamp, record_count long, order_count long, canceled_orders long"
+        schema = (
+            "window_start timestamp, window_end timestamp, record_count long, order_count long, canceled_orders long"
+        )
         return MergeTable(self.spark, f"{self.folder}/hours", schema, self._per_hour)
 
     def writer(self) -> DataStreamWriter:
         # Each record also counts under a null order id, which stands for the whole hour.
-        orders = with_batch_time(self.rows_of(ORDERS)).withColumn("order_id", F.explode(F.array("order_id", F.lit(None))))
+        orders = with_batch_time(self.rows_of(ORDERS))
+        orders = orders.withColumn("order_id", F.explode(F.array("order_id", F.lit(None))))
         is_order = F.col("order_id").isNotNull()
         touched = orders.groupBy(F.window(ORDERS.event_time, "1 hour"), "order_id").agg(
             F.count("*").alias("record_count"),

@@ -29,7 +29,13 @@ _AMOUNTS = [0.0, -0.005, 0.005, 1.005, 2.675, -10.01, 0.1, 0.2, 19.99, 19.99, 79
 _SPELLINGS = {
     INTEGER: ["2.0", "2.7", "+02", " 3 ", "2x", "1e2", "99999999999", " "],
     DOUBLE: [" 1.5 ", "1250e-2", "12,50", "$12.50", "9 units", "n/a"],
-    TIME: ["2024-01-05T10:00:00Z", "2024-01-05T23:30:00-03:00", "2024-01-06", "06/01/2024 10:00", "2024-02-30 00:00:00"],
+    TIME: [
+        "2024-01-05T10:00:00Z",
+        "2024-01-05T23:30:00-03:00",
+        "2024-01-06",
+        "06/01/2024 10:00",
+        "2024-02-30 00:00:00",
+    ],
 }
 _BROKEN = [None, "", "  ", "gateway timeout", '{"order_id": "cut', '[{"order_id": "o1"}]', "null", "{}"]
 
@@ -39,7 +45,8 @@ def _value(random: Random, name: str, kind, start: datetime):
         number = 0 if random.random() < 0.3 else random.randrange(_POOLS[name])
         return "" if number == 1 else f"{name[0]}{number}"
     if kind == TIME:
-        return start + timedelta(days=random.choice([0, 0, 1, 1, 2, 5, 29, 30, 62, 366]), hours=random.choice([0, 0, 1, 2, 23]))
+        days, hours = random.choice([0, 0, 1, 1, 2, 5, 29, 30, 62, 366]), random.choice([0, 0, 1, 2, 23])
+        return start + timedelta(days=days, hours=hours)
     if kind == INTEGER:
         return random.randrange(4)
     if kind == DOUBLE:
@@ -82,7 +89,8 @@ def _records(random: Random, entity: Entity) -> list[dict]:
             {
                 "msg_offset": 2**32 + 3 * number + random.randrange(3),
                 "msg_partition": random.randrange(entity.topic_partitions),
-                "msg_time": _value(random, "msg_time", TIME, at("2024-01-05")) + timedelta(microseconds=random.choice([0, 0, 1])),
+                "msg_time": _value(random, "msg_time", TIME, at("2024-01-05"))
+                + timedelta(microseconds=random.choice([0, 0, 1])),
                 "msg_key": None if key is None else key.encode(),
                 "msg_value": None if payload is None else payload.encode(),
                 "topic": entity.name,
@@ -114,5 +122,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         name = f"topic_{entity.name}" if entity in EVENT_ENTITIES else "topic_reference"
         tables.setdefault(name, []).extend(_records(random, entity))
     lines = [("notes.csv", "not,published")] + [(e.file_name, line) for e in ENTITIES for line in _lines(random, e)]
-    tables["csv_lines"] = [{"line_id": 7 * n, "file_name": name, "line_text": text} for n, (name, text) in enumerate(lines)]
+    tables["csv_lines"] = [
+        {"line_id": 7 * n, "file_name": name, "line_text": text} for n, (name, text) in enumerate(lines)
+    ]
     return tables

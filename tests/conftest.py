@@ -11,6 +11,7 @@ from tests.support import LIKE_A_CLUSTER, add_rows, settings
 def spark():
     """A session far from UTC, since no result may depend on its time zone."""
     options = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",

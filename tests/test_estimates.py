@@ -85,16 +85,22 @@ def test_identity_clusters(spark, folder):
 
 
 def test_copurchase_rank(spark, folder):
-    baskets = "SELECT list(DISTINCT product_id) FROM lake_order_items WHERE order_id <> '' AND product_id <> '' GROUP BY order_id"
+    baskets = """
+        SELECT list(DISTINCT product_id) FROM lake_order_items
+        WHERE order_id <> '' AND product_id <> '' GROUP BY order_id
+    """
     edges = Counter(pair for (basket,) in rows_of(sql(folder, baskets)) for pair in permutations(basket, 2))
     neighbours = Counter(product for product, _ in edges)
     index = {product: number for number, product in enumerate(neighbours)}
     weights = np.zeros((len(index), len(index)))
     for (one, other), weight in edges.items():
         weights[index[one], index[other]] = weight
-    scores = np.linalg.solve(np.eye(len(index)) - 0.85 * weights / weights.sum(axis=0), np.full(len(index), 0.15) / len(index))
+    restart = np.full(len(index), 0.15) / len(index)
+    scores = np.linalg.solve(np.eye(len(index)) - 0.85 * weights / weights.sum(axis=0), restart)
 
-    expected = {(product, neighbours[product]): (pytest.approx(score, rel=1e-3),) for product, score in zip(index, scores)}
+    expected = {
+        (product, neighbours[product]): (pytest.approx(score, rel=1e-3),) for product, score in zip(index, scores)
+    }
     assert keyed(rows_of(product_copurchase_rank(spark, folder)), 2) == expected
 
 
@@ -105,12 +111,17 @@ def test_delivery_time_attribution(spark, folder):
         FROM lake_order_items JOIN ({definition("order_fact_table")}) USING (order_id)
         WHERE days IS NOT NULL AND customer_state IS NOT NULL
     """
-    shipments = [((("seller", seller), ("state", state)), days) for _, seller, state, days in rows_of(sql(folder, timed))]
+    shipments = [
+        ((("seller", seller), ("state", state)), days) for _, seller, state, days in rows_of(sql(folder, timed))
+    ]
     counts = Counter(factor for factors, _ in shipments for factor in factors)
-    design = np.array([[factor in factors for factor in counts] for factors, _ in shipments], float).reshape(len(shipments), len(counts))
+    design = np.array([[factor in factors for factor in counts] for factors, _ in shipments], float)
+    design = design.reshape(len(shipments), len(counts))
     days = np.array([days for _, days in shipments], float)
     mean = days.sum() / max(len(days), 1)
     effects = np.linalg.solve(design.T @ design + 10 * np.eye(len(counts)), design.T @ (days - mean))
 
-    expected = {factor: (counts[factor], pytest.approx(mean + effect, abs=1e-4)) for factor, effect in zip(counts, effects)}
+    expected = {
+        factor: (counts[factor], pytest.approx(mean + effect, abs=1e-4)) for factor, effect in zip(counts, effects)
+    }
     assert keyed(rows_of(delivery_time_attribution(spark, folder)), 2) == expected

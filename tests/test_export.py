@@ -46,8 +46,9 @@ def python_rows(text: str) -> list[tuple]:
 
 
 def tricky_text(ending: str, *more: str) -> str:
-    records = ["1,,", "", '2,""', "   ", '""', ",", '3,"x\ny","q""r",z', '4,"gap\n\n\nhere"', '5,a\\,"b\\"', '#6, x ," y "']
-    records += ['7,"' + "long\n" * 90 + '",é\U0001f600', '"a\n","b\n","c\n"', '8,"""",""""""', '9,5" disk,e', '10,"x\r\ny",c', *more]
+    records = ["1,,", "", '2,""', "   ", '""', ",", '3,"x\ny","q""r",z', '4,"gap\n\n\nhere"', '5,a\\,"b\\"']
+    records += ['#6, x ," y "', '7,"' + "long\n" * 90 + '",é\U0001f600', '"a\n","b\n","c\n"', '8,"""",""""""']
+    records += ['9,5" disk,e', '10,"x\r\ny",c', *more]
     return ending.join(["a,b.c,d", *Random(5).choices(records, k=120)])
 
 
@@ -76,7 +77,8 @@ def test_parts_are_read_in_name_order(spark, tmp_path):
 
 def test_an_unclosed_quote_spoils_only_its_own_line(spark, tmp_path):
     data = add_rows(tmp_path, csv_lines=lines_of("customers.csv", 'c1,"open', "c2,p2"))
-    assert_same_rows(csv_read_customers(spark, data), [("c1", "open", None, None, None), ("c2", "p2", None, None, None)])
+    expected = [("c1", "open", None, None, None), ("c2", "p2", None, None, None)]
+    assert_same_rows(csv_read_customers(spark, data), expected)
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
@@ -88,7 +90,8 @@ def test_published_records_hold_the_lines_fields(spark, request, data):
         for entity in ENTITIES
         for row in export_rows(folder, entity)
     ]
-    assert_same_rows([(topic, key, tuple(json.loads(value).items()), fields) for topic, key, value, fields in published], expected)
+    found = [(topic, key, tuple(json.loads(value).items()), fields) for topic, key, value, fields in published]
+    assert_same_rows(found, expected)
 
 
 @pytest.mark.usefixtures("like_a_cluster")
@@ -105,7 +108,8 @@ def test_each_partition_holds_its_keys_in_publish_order(spark, awkward, tmp_path
         assert len({(record.msg_partition, record.msg_offset) for record in records}) == len(records)
         if entity.record_key:
             rows = sorted(export_rows(awkward, entity), key=lambda row: row.get(entity.event_time, ""))
-            assert partitions == {n: [row for row in rows if zlib.crc32(row["order_id"].encode()) % 3 == n] for n in range(3)}
+            for number, placed in partitions.items():
+                assert placed == [row for row in rows if zlib.crc32(row["order_id"].encode()) % 3 == number]
     assert sorted(sent_at, key=sent_at.get) == sorted(sent_at)
 
 
@@ -114,13 +118,20 @@ def test_publishing_again_appends_at_higher_offsets(spark, tmp_path):
     for text in ("seller_id\ns1\ns2\n", "seller_state,seller_id,rating\nAA,s3,5\n"):
         publish_export(write_files(tmp_path / "export", sellers=text), topics)
     values = [json.loads(record.msg_value) for record in topics.read(SELLERS).orderBy("msg_offset").collect()]
-    assert values == [{"seller_id": "s1"}, {"seller_id": "s2"}, {"seller_state": "AA", "seller_id": "s3", "rating": "5"}]
+    assert values == [
+        {"seller_id": "s1"},
+        {"seller_id": "s2"},
+        {"seller_state": "AA", "seller_id": "s3", "rating": "5"},
+    ]
 
 
-@pytest.mark.parametrize("line", ["o2,c,shipped,2024-04-01T10:00:00", "o2,c,shipped,", "o2,c", "o2,c,x,2024-04-31 10:00:00"])
+@pytest.mark.parametrize(
+    "line", ["o2,c,shipped,2024-04-01T10:00:00", "o2,c,shipped,", "o2,c", "o2,c,x,2024-04-31 10:00:00"]
+)
 def test_a_bad_purchase_time_stops_everything(spark, tmp_path, line):
     lines = lines_of("orders.csv", "o1,c,shipped,2024-04-01 10:00:00", line)
-    data = add_rows(tmp_path / "data", csv_lines=[*lines, {"line_id": 9, "file_name": "customers.csv", "line_text": "c"}])
+    lines.append({"line_id": 9, "file_name": "customers.csv", "line_text": "c"})
+    data = add_rows(tmp_path / "data", csv_lines=lines)
     for publish in (publish_csv_export, publish_orders_in_time_order):
         with pytest.raises(ExportError, match="1 of the order_purchase_timestamp"):
             publish(spark, data, str(tmp_path / "topics"))
@@ -136,7 +147,8 @@ def test_missing_folders_and_files_are_reported(spark, tmp_path, caplog):
     topics = FolderTopics(spark, str(tmp_path / "topics"))
     with pytest.raises(FileNotFoundError):
         publish_export(str(tmp_path / "nowhere"), topics)
-    assert publish_export(write_files(tmp_path / "export", customers="customer_id\nc\n", notes="a\nb\n"), topics) == [CUSTOMERS]
+    export = write_files(tmp_path / "export", customers="customer_id\nc\n", notes="a\nb\n")
+    assert publish_export(export, topics) == [CUSTOMERS]
     assert "lacks 5 of its 6 files" in caplog.text
     assert "skipped: notes.csv" in caplog.text
 
@@ -158,7 +170,8 @@ def test_republished_items_come_back_unchanged(spark, request, data):
     records = republish_lake_order_items(spark, folder)
     assert_same_rows(records.drop("record_value"), sql(folder, "SELECT order_id AS key, * FROM lake_order_items"))
     for (value,) in rows_of(records.select("record_value")):
-        assert [(name, type(member)) for name, member in json.loads(value).items()] == [(name, str) for name in ORDER_ITEMS.columns]
+        members = [(name, type(member)) for name, member in json.loads(value).items()]
+        assert members == [(name, str) for name in ORDER_ITEMS.columns]
 
 
 def test_republished_orders_keep_their_times(spark, awkward, tmp_path):

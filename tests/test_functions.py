@@ -84,7 +84,8 @@ def test_integers_are_read_like_sparks_lenient_cast(spark):
 
 
 def test_export_times_have_one_spelling(spark):
-    invalid = ["2024-01-05T10:11:12", "2024-1-5 10:11:12", "2024-01-05", " 2024-01-05 10:11:12", "2024-01-05 10:11:12\n"]
+    invalid = ["2024-01-05T10:11:12", "2024-1-5 10:11:12", "2024-01-05"]
+    invalid += [" 2024-01-05 10:11:12", "2024-01-05 10:11:12\n"]
     invalid += ["2024-01-05 24:00:00", "2023-02-29 00:00:00", "0000-01-01 00:00:00", "", None]
     assert evaluate(spark, to_export_time, invalid) == [None] * len(invalid)
     assert evaluate(spark, to_export_time, ["2024-02-29 23:59:59"]) == [at("2024-02-29 23:59:59")]
@@ -97,8 +98,9 @@ def test_times_are_written_in_utc_with_their_fraction(spark):
 
 def test_calendar_follows_utc(spark):
     times = [at("2024-03-01 00:00:00"), at("2024-02-29 23:59:59.999999"), at("1969-12-31 23:59:59"), None]
-    assert evaluate(spark, utc_date, times, "timestamp") == [date(2024, 3, 1), date(2024, 2, 29), date(1969, 12, 31), None]
-    assert evaluate(spark, utc_month, times, "timestamp") == [date(2024, 3, 1), date(2024, 2, 1), date(1969, 12, 1), None]
+    dates, months = (evaluate(spark, function, times, "timestamp") for function in (utc_date, utc_month))
+    assert dates == [date(2024, 3, 1), date(2024, 2, 29), date(1969, 12, 31), None]
+    assert months == [date(2024, 3, 1), date(2024, 2, 1), date(1969, 12, 1), None]
     assert evaluate(spark, lambda time: days_between(time, F.lit(times[0])), times[:2], "timestamp") == [0, 1]
 
 

@@ -49,7 +49,10 @@ def shop(tmp_path) -> str:
             order("no customer", "unknown", "delivered"),
         ],
         lake_customers=[{"customer_id": account, "customer_state": "AA"} for account in ("once", "twice", "twice")],
-        lake_products=[{"product_id": "toy", "product_category_name": "toys"}, {"product_id": "blank", "product_category_name": ""}],
+        lake_products=[
+            {"product_id": "toy", "product_category_name": "toys"},
+            {"product_id": "blank", "product_category_name": ""},
+        ],
         lake_order_items=[
             item("on time", "toy", 1.005, 1.0),
             item("on time", "toy", 2.0, None),
@@ -57,7 +60,11 @@ def shop(tmp_path) -> str:
             item("late", "unknown", 10.0, 0.5),
             *(item(left_out, "toy", 99.0, 9.0) for left_out in ("canceled", "no status", "no customer", "no order")),
         ],
-        lake_order_payments=[payment("on time", "card", 1.0, 1), payment("canceled", "card", 1.01, 2), payment("late", None, None, 3)],
+        lake_order_payments=[
+            payment("on time", "card", 1.0, 1),
+            payment("canceled", "card", 1.01, 2),
+            payment("late", None, None, 3),
+        ],
     )
 
 
@@ -74,7 +81,10 @@ def test_deliveries_by_hand(spark, shop):
 
 
 def test_payments_by_hand(spark, shop):
-    assert rows_of(kpi_payment_type_breakdown(spark, shop)) == [("AA", "card", 2, 2.01, 1.01, 1.5), ("AA", None, 2, None, None, 3.0)]
+    assert rows_of(kpi_payment_type_breakdown(spark, shop)) == [
+        ("AA", "card", 2, 2.01, 1.01, 1.5),
+        ("AA", None, 2, None, None, 3.0),
+    ]
 
 
 def test_copies_multiply_figures_but_not_work(spark, tmp_path):
@@ -86,7 +96,8 @@ def test_copies_multiply_figures_but_not_work(spark, tmp_path):
         lake_order_items=[item("", "", 0.01, 0.0)] * copies,
     )
     total = copies**3 / 100
-    assert rows_of(revenue_by_state_category(Lake.open(spark, data))) == [(None, "unspecified", copies**3, 1, total, 0.0, total)]
+    revenue = revenue_by_state_category(Lake.open(spark, data))
+    assert rows_of(revenue) == [(None, "unspecified", copies**3, 1, total, 0.0, total)]
 
 
 def test_a_rerun_replaces_both_targets_even_after_a_failed_write(spark, awkward, shop, tmp_path):
@@ -131,6 +142,7 @@ def test_an_export_gives_the_kpis_of_its_records(spark, request, tmp_path, data)
     folder = request.getfixturevalue(data)
     for entity in ENTITIES:
         table = f"topic_{entity.name}" if entity in EVENT_ENTITIES else "topic_reference"
-        add_rows(tmp_path, **{table: [record(n, row, topic=entity.name) for n, row in enumerate(export_rows(folder, entity))]})
-        add_rows(tmp_path, **{f"lake_{entity.name}": sql(tmp_path, definition(f"stream_clean_{entity.name}")).to_pylist()})
+        records = [record(n, row, topic=entity.name) for n, row in enumerate(export_rows(folder, entity))]
+        cleaned = sql(add_rows(tmp_path, **{table: records}), definition(f"stream_clean_{entity.name}"))
+        add_rows(tmp_path, **{f"lake_{entity.name}": cleaned.to_pylist()})
     assert_same_rows(csv_to_gold_end_to_end(spark, folder), sql(tmp_path, definition("kpi_metrics")))

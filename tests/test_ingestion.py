@@ -49,7 +49,12 @@ def test_every_record_is_either_accepted_or_quarantined(spark, tmp_path):
 
 def test_late_repeated_and_undated_records_pass_the_watermark(spark, tmp_path):
     data, lake = tmp_path / "data", str(tmp_path / "lake")
-    waves = [[("new", "2024-03-01")], [("newer", "2024-03-02")], [("old", "2010-01-01"), ("new", "2024-03-01"), ("undated", "")], []]
+    waves = [
+        [("new", "2024-03-01")],
+        [("newer", "2024-03-02")],
+        [("old", "2010-01-01"), ("new", "2024-03-01"), ("undated", "")],
+        [],
+    ]
     for wave in waves:
         add_rows(data, topic_orders=[order_record(0, order, purchased) for order, purchased in wave])
         orders = stream_clean_orders(spark, str(data), lake)

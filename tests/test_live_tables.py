@@ -20,7 +20,16 @@ from cartlake.streaming.runner import STATE_SETTINGS
 from cartlake.streaming.upserts import Catalogue, CurrentOrders
 from cartlake.streaming.windows import HourlyOrders, SlidingPayments
 from tests.awkward import awkward_tables
-from tests.support import TOPIC_SCHEMAS, add_rows, assert_same_rows, forget_last_commit, order_record, record, rows_of, sql
+from tests.support import (
+    TOPIC_SCHEMAS,
+    add_rows,
+    assert_same_rows,
+    forget_last_commit,
+    order_record,
+    record,
+    rows_of,
+    sql,
+)
 
 DEFINITIONS = {
     Catalogue: "products_upsert",
@@ -84,8 +93,8 @@ def test_a_stop_between_the_writes_of_one_batch_loses_nothing(tmp_path, open_tab
     data = deliver(tmp_path / "data", [0, 1], of=2)
     commit, commits = MergeTable._commit, Counter()
 
-    def commit_and_die(table, span, rows):
-        commit(table, span, rows)
+    def commit_and_die(table, *changes):
+        commit(table, *changes)
         commits[table.path.rpartition("/")[2]] += 1
         if commits[written_first] == 2:
             raise RuntimeError("the machine is gone")
@@ -112,8 +121,12 @@ def test_an_order_falls_due_without_a_record_of_its_own_and_stays_closed(spark,
 
 def test_repeated_orders_are_dropped_only_within_the_watermark(spark, tmp_path):
     def orders_after(*arriving: tuple[str, str]) -> Counter:
-        records = [order_record(n, order, time and f"2024-01-01 {time}", "2024-01-01 10:00") for n, (order, time) in enumerate(arriving)]
-        kept = stream_dedup_orders_within_watermark(spark, add_rows(tmp_path / "data", topic_orders=records), str(tmp_path))
+        records = [
+            order_record(n, order, time and f"2024-01-01 {time}", "2024-01-01 10:00")
+            for n, (order, time) in enumerate(arriving)
+        ]
+        data = add_rows(tmp_path / "data", topic_orders=records)
+        kept = stream_dedup_orders_within_watermark(spark, data, str(tmp_path))
         return Counter(order for (order,) in rows_of(kept.select("order_id")))
 
     assert orders_after(*[("a", "10:00")] * 100, ("undated", ""), ("undated", "")) == {"a": 1, "undated": 1}
@@ -131,7 +144,8 @@ def test_one_batch_keeps_one_accepted_record_of_every_order(spark, sample):
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 def test_best_sellers_are_exact_while_all_products_fit(spark, request, data):
     folder = request.getfixturevalue(data)
-    counts = f"SELECT product_id, count(*) AS n, (sum(n) OVER ())::BIGINT FROM ({definition('stream_clean_order_items')}) GROUP BY 1"
+    items = definition("stream_clean_order_items")
+    counts = f"SELECT product_id, count(*) AS n, (sum(n) OVER ())::BIGINT FROM ({items}) GROUP BY 1"
     assert_same_rows(stream_heavy_hitter_products(spark, folder), sql(folder, f"{counts} ORDER BY 2 DESC, 1 LIMIT 20"))
 
 
@@ -140,7 +154,7 @@ def test_best_sellers_keep_their_error_bound_with_few_counters(tmp_path, open_ta
     for wave in range(3):
         products = [f"p{int(random.paretovariate(0.6)) + wave}" for _ in range(600)]
         sold.update(products)
-        items = [record(n, {"order_id": "o", "product_id": product, "seller_id": "s"}) for n, product in enumerate(products)]
+        items = [record(n, {"order_id": "o", "product_id": name, "seller_id": "s"}) for n, name in enumerate(products)]
         add_rows(tmp_path / "data", topic_order_items=items)
         summary = rows_of(open_table(BestSellers, counters=counters, listed=1000).catch_up())
         forget_last_commit(tmp_path / "table/checkpoint/commits")

@@ -1,4 +1,4 @@
-"""Compaction, incremental refreshes and sampling."""
+"""Compaction, incremental refreshes, sampling and address history."""
 
 import math
 from collections import Counter
@@ -8,17 +8,23 @@ import pytest
 
 from cartlake.definitions import definition
 from cartlake.plans.gold.revenue import revenue_by_state_category
+from cartlake.plans.maintenance.addresses import order_address_at_purchase
 from cartlake.plans.maintenance.compaction import CompactionError, compact_orders, read_compacted
 from cartlake.plans.maintenance.daily_sales import DailySales, daily_sales
 from cartlake.plans.maintenance.revenue_refresh import StoredRevenue
 from cartlake.plans.maintenance.sampling import draw_orders, order_sample_by_state
 from cartlake.sources import storage
 from cartlake.sources.lake import Lake
-from tests.support import add_rows, assert_same_rows, at, rows_of, sql
+from tests.support import add_rows, assert_same_rows, at, order_record, record, rows_of, sql
 
 
 def order(order_id: str, purchased: str = "2023-01-01", status: str = "delivered", customer_id: str = "c") -> dict:
-    return {"order_id": order_id, "customer_id": customer_id, "order_status": status, "order_purchase_timestamp": at(purchased)}
+    return {
+        "order_id": order_id,
+        "customer_id": customer_id,
+        "order_status": status,
+        "order_purchase_timestamp": at(purchased),
+    }
 
 
 def item(order_id: str, product_id: str = "p", price: float | None = 1.0) -> dict:
@@ -64,7 +70,12 @@ def test_late_rows_move_revenue_between_groups(spark, tmp_path):
         lake_orders=[order("o1"), order("o2"), order("waiting", customer_id="late")],
         lake_customers=[{"customer_id": "c"}],
         lake_products=listed("steady"),
-        lake_order_items=[item("o1", "steady"), item("o1", "broken", math.nan), item("o2", "free", None), item("waiting", "free")],
+        lake_order_items=[
+            item("o1", "steady"),
+            item("o1", "broken", math.nan),
+            item("o2", "free", None),
+            item("waiting", "free"),
+        ],
     )
     table = StoredRevenue(spark, str(tmp_path / "gold"))
     table.start(lake)
@@ -73,7 +84,11 @@ def test_late_rows_move_revenue_between_groups(spark, tmp_path):
     first = lake_of("first", lake_products=listed("broken"))
     for _ in range(2):
         table.refresh(0, lake, first)
-        assert summary(0) == [("broken", "NaN", "inserted"), ("steady", 1.0, "unchanged"), ("unspecified", None, "updated")]
+        assert summary(0) == [
+            ("broken", "NaN", "inserted"),
+            ("steady", 1.0, "unchanged"),
+            ("unspecified", None, "updated"),
+        ]
 
     second = lake_of("second", lake_products=listed("free"), lake_customers=[{"customer_id": "late"}])
     table.refresh(1, lake.plus(first), second)
@@ -82,14 +97,25 @@ def test_late_rows_move_revenue_between_groups(spark, tmp_path):
 
 
 def test_only_changed_months_are_rewritten(spark, tmp_path):
-    months = {"untouched": "2023-01-31", "resent": "2023-02-01", "extended": "2023-03-01", "canceled": "2023-04-01", "moved": "2023-05-01"}
-    stored = add_rows(tmp_path / "lake", lake_orders=[order(*pair) for pair in months.items()], lake_order_items=list(map(item, months)))
+    months = {
+        "untouched": "2023-01-31",
+        "resent": "2023-02-01",
+        "extended": "2023-03-01",
+        "canceled": "2023-04-01",
+        "moved": "2023-05-01",
+    }
+    stored = add_rows(
+        tmp_path / "lake",
+        lake_orders=[order(*pair) for pair in months.items()],
+        lake_order_items=list(map(item, months)),
+    )
     arrived = add_rows(
         tmp_path / "arrivals",
         lake_orders=[order("canceled", "2023-04-01", "canceled"), order("moved", "2023-06-01")],
         lake_order_items=[item("resent"), item("extended", price=2.0)],
     )
-    lake, arrivals, table = Lake.open(spark, stored), Lake.open(spark, arrived), DailySales(spark, str(tmp_path / "daily"))
+    lake, arrivals = Lake.open(spark, stored), Lake.open(spark, arrived)
+    table = DailySales(spark, str(tmp_path / "daily"))
 
     def files(pattern: str) -> set:
         return set((tmp_path / "daily").glob(f"sales_month={pattern}/*.parquet"))
@@ -108,11 +134,11 @@ def test_only_changed_months_are_rewritten(spark, tmp_path):
 def test_a_tenth_of_each_state_is_drawn_with_all_its_rows(spark, request, tmp_path, data):
     folder = request.getfixturevalue(data)
     drawn = order_sample_by_state(spark, folder, str(tmp_path)).collect()
-    population = rows_of(
-        sql(folder, f"SELECT order_id, customer_state, strftime(order_purchase_timestamp, '%Y-%m') FROM ({definition('order_fact_table')})")
-    )
+    columns = "order_id, customer_state, strftime(order_purchase_timestamp, '%Y-%m')"
+    population = rows_of(sql(folder, f"SELECT {columns} FROM ({definition('order_fact_table')})"))
     sizes, ids = Counter(state for _, state, _ in population), {row.order_id for row in drawn}
-    assert Counter(row.customer_state for row in drawn) == {state: math.ceil(size / 10) for state, size in sizes.items()}
+    quotas = {state: math.ceil(size / 10) for state, size in sizes.items()}
+    assert Counter(row.customer_state for row in drawn) == quotas
     assert sorted(row[:2] for row in drawn) == sorted(row[:2] for row in population if row[0] in ids)
     assert sum(row.sample_weight for row in drawn) == pytest.approx(len(population))
 
@@ -134,3 +160,16 @@ def test_the_sample_depends_on_the_seed_alone(spark, awkward):
     drawn = rows_of(draw_orders(lake, one_in=3))
     assert_same_rows(draw_orders(repeated, one_in=3, bucket_bits=2), drawn)
     assert set(rows_of(draw_orders(lake, one_in=3, seed=1))) != set(drawn)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_checkout_gets_the_address_of_its_time(spark, tmp_path):
+    moves = [("2024-01-10", "old"), ("2024-01-20", "overtaken"), ("2024-01-20", "new")]
+    customers = [
+        record(n, {"customer_id": "c", "customer_city": city}, sent, topic="customers")
+        for n, (sent, city) in enumerate(moves)
+    ]
+    orders = [order_record(day, str(day), f"2024-01-{day:02d}") for day in range(1, 31)]
+    placed = order_address_at_purchase(spark, add_rows(tmp_path, topic_reference=customers, topic_orders=orders))
+    expected = [(str(day), None if day < 10 else "old" if day < 20 else "new") for day in range(1, 31)]
+    assert_same_rows(placed.select("order_id", "customer_city"), expected)

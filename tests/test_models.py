@@ -24,7 +24,8 @@ DELIVERED_ORDERS = f"""
 """
 
 PURCHASES = f"""
-    SELECT DISTINCT customer_unique_id, product_id, coalesce(product_category_name, 'unspecified'), sales_date < '2023-07-01'
+    SELECT DISTINCT customer_unique_id, product_id, coalesce(product_category_name, 'unspecified'),
+        sales_date < '2023-07-01'
     FROM lake_order_items JOIN ({definition("buyer_orders")}) USING (order_id)
     LEFT JOIN ({definition("merged_products")}) USING (product_id)
     WHERE product_id <> ''
@@ -51,9 +52,11 @@ def test_late_orders_get_higher_risks(spark, sample):
 def test_predicted_days_beat_the_median(spark, sample):
     scored = checkout.delivery_days_prediction(spark, sample).toArrow()
     assert_same_rows(scored.drop("predicted_days"), held_out(sample, "days"))
-    ((usual,),) = rows_of(sql(sample, f"SELECT median(days) FROM ({DELIVERED_ORDERS}) WHERE greatest(purchased, delivered) < '2023-07-01'"))
+    past_median = f"SELECT median(days) FROM ({DELIVERED_ORDERS}) WHERE greatest(purchased, delivered) < '2023-07-01'"
+    ((usual,),) = rows_of(sql(sample, past_median))
     days = scored.to_pandas()
-    assert (days.actual_delivery_days - days.predicted_days).abs().mean() <= 0.8 * (days.actual_delivery_days - usual).abs().mean()
+    actual = days.actual_delivery_days
+    assert (actual - days.predicted_days).abs().mean() <= 0.8 * (actual - usual).abs().mean()
 
 
 def test_a_saved_model_scores_orders_the_same_without_knowing_their_outcome(spark, awkward, tmp_path):
@@ -62,15 +65,17 @@ def test_a_saved_model_scores_orders_the_same_without_knowing_their_outcome(spar
     assert sorted(tested) == sorted(held_out(awkward, "days")["order_id"].to_pylist()) != []
 
     later = ("order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date")
-    at_checkout = lake.orders.withColumns({"order_status": F.lit("created"), **dict.fromkeys(later, F.lit(None).cast("timestamp"))})
+    unknown = dict.fromkeys(later, F.lit(None).cast("timestamp"))
+    at_checkout = lake.replacing(orders=lake.orders.withColumns({"order_status": F.lit("created"), **unknown}))
     model = checkout.DeliveryModel.load(spark, checkout.RISK, str(tmp_path))
-    risks = dict(rows_of(model.score(checkout.shipments(lake.replacing(orders=at_checkout))).select("order_id", "risk")))
+    risks = dict(rows_of(model.score(checkout.shipments(at_checkout)).select("order_id", "risk")))
     assert {order: risks[order] for order in tested} == pytest.approx(tested)
 
 
 def test_an_order_is_scored_without_items_customer_or_history(spark, tmp_path):
     times = ("order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date")
-    data = add_rows(tmp_path, lake_orders=[{"order_id": "o", "customer_id": "c", **dict.fromkeys(times, at("2023-08-01"))}])
+    order = {"order_id": "o", "customer_id": "c", **dict.fromkeys(times, at("2023-08-01"))}
+    data = add_rows(tmp_path, lake_orders=[order])
     assert 0 <= checkout.late_delivery_risk(spark, data).first().risk <= 1
     assert 0 <= checkout.delivery_days_prediction(spark, data).first().predicted_days < np.inf
 
@@ -79,7 +84,8 @@ def test_an_order_is_scored_without_items_customer_or_history(spark, tmp_path):
 def test_categories_are_predicted_from_the_known_ones(spark, request, data, accuracy):
     folder = request.getfixturevalue(data)
     products = rows_of(product_category_imputation(spark, folder))
-    known = f"SELECT product_id, nullif(nullif(product_category_name, ''), 'unspecified') FROM ({definition('merged_products')})"
+    category = "nullif(nullif(product_category_name, ''), 'unspecified')"
+    known = f"SELECT product_id, {category} FROM ({definition('merged_products')})"
     assert_same_rows([row[:2] for row in products], sql(folder, known))
     labelled = [(known, predicted) for _, known, predicted in products if known]
     assert {predicted for *_, predicted in products} <= set(dict(labelled))
@@ -87,24 +93,43 @@ def test_categories_are_predicted_from_the_known_ones(spark, request, data, accu
 
 
 def test_no_product_is_predicted_by_a_model_that_saw_it(spark, tmp_path):
-    products = [{"product_id": str(n), "product_category_name": f"only {n}", "product_weight_g": 2.0**n} for n in range(40)]
+    products = [
+        {"product_id": str(n), "product_category_name": f"only {n}", "product_weight_g": 2.0**n} for n in range(40)
+    ]
     suggested = suggested_categories(Lake.open(spark, add_rows(tmp_path, lake_products=products)))
     assert suggested.where("known_category <> predicted_category").count() == len(products)
 
 
+def test_leaving_a_product_out_equals_training_without_it(spark, awkward):
+    lake = Lake.open(spark, awkward)
+    suggested = sorted(row for row in rows_of(suggested_categories(lake)) if row[1])
+    for product, _, predicted in suggested[::4]:
+        category = F.when(F.col("product_id") != product, F.col("product_category_name"))
+        unlabelled = lake.replacing(products=lake.products.withColumn("product_category_name", category))
+        assert (product, None, predicted) in rows_of(suggested_categories(unlabelled))
+
+
+def test_the_only_known_product_teaches_all_but_itself(spark, tmp_path):
+    products = [{"product_id": "known", "product_category_name": "toys"}, {"product_id": "new"}]
+    suggested = product_category_imputation(spark, add_rows(tmp_path, lake_products=products))
+    assert_same_rows(suggested, [("known", "toys", None), ("new", None, "toys")])
+
+
 def test_segments_are_tight(spark, sample):
     buyers = table(buyer_segments(spark, sample))
     logs = np.log1p(buyers[list(MEASURES)].clip(lower=0))
     points = (logs - logs.mean()) / logs.std(ddof=0)
     assert set(buyers.segment) == set(range(5))
-    assert ((points - points.groupby(buyers.segment).transform("mean")) ** 2).sum().sum() <= 0.4 * (points**2).sum().sum()
+    within = points - points.groupby(buyers.segment).transform("mean")
+    assert (within**2).sum().sum() <= 0.4 * (points**2).sum().sum()
 
 
 @pytest.mark.parametrize("data", ["awkward", "empty"])
 def test_every_buyer_has_a_segment(spark, request, data):
     folder = request.getfixturevalue(data)
     buyers = rows_of(buyer_segments(spark, folder))
-    assert_same_rows([row[:4] for row in buyers], [row[:4] for row in rows_of(sql(folder, definition("buyer_rfm_scores")))])
+    scored = rows_of(sql(folder, definition("buyer_rfm_scores")))
+    assert_same_rows([row[:4] for row in buyers], [row[:4] for row in scored])
     assert {row[4] for row in buyers} <= set(range(5))
 
 
@@ -130,8 +155,9 @@ def test_recommendations_are_the_best_of_all_products(spark, request, data, coun
     assert set(found) <= set(owned)
     for buyer, products in owned.items():
         interest = Counter(categories[product] for product in products)
+        pull = {category: count / len(products) / per_category[category] for category, count in interest.items()}
         scores = {
-            product: (interest[categories[product]] / len(products) * size / per_category[categories[product]] + size / total) / 2
+            product: (pull.get(categories[product], 0) * size + size / total) / 2
             for product, size in buyers.items()
             if product not in products
         }
@@ -163,13 +189,15 @@ def test_the_forecast_beats_repeating_last_week(spark, large_sample):
 
     rows = rows_of(forecast.daily_order_forecast(spark, large_sample))
     assert_same_rows([row[:3] for row in rows], [(*cell, orders[cell]) for cell in grid])
-    repeated = sum((actual - orders[state, start + timedelta((day - start).days % 7 - 7)]) ** 2 for state, day, actual, _ in rows)
+    last_week = {day: start + timedelta((day - start).days % 7 - 7) for _, day in grid}
+    repeated = sum((actual - orders[state, last_week[day]]) ** 2 for state, day, actual, _ in rows)
     assert sum((actual - predicted) ** 2 for *_, actual, predicted in rows) < repeated
 
 
 def test_the_forecast_ignores_its_own_period(spark, sample):
     daily, start = forecast.daily_orders(Lake.open(spark, sample)), date(2023, 10, 1)
-    inflated = daily.withColumn("actual_orders", F.when(F.col("forecast_date") < start, F.col("actual_orders")).otherwise(999))
+    is_past = F.col("forecast_date") < start
+    inflated = daily.withColumn("actual_orders", F.when(is_past, F.col("actual_orders")).otherwise(999))
     assert_same_rows(forecast.forecast(inflated, start), forecast.forecast(daily, start))
 
 

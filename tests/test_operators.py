@@ -14,7 +14,7 @@ from cartlake.operators.cooccurrence import Baskets
 from cartlake.operators.joins import join_null_safe, join_skewed
 from cartlake.operators.linear import solve_through_hubs
 from cartlake.operators.sequences import Sequences, following, max_before, position, previous, sum_before
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import LIKE_A_CLUSTER, assert_same_rows, frame, rows_of, settings
 
 
 @pytest.fixture
@@ -22,7 +22,8 @@ def events(spark):
     """Groups of very different sizes, one of them under a null key."""
     random = Random(2)
     keys = ["hot"] * 150 + [None] * 60 + [f"k{random.randrange(40)}" for _ in range(90)]
-    return frame(spark, [(key, n, random.choice([None, 1, 1, 2, -5])) for n, key in enumerate(keys)], "key string, n int, x int")
+    rows = [(key, n, random.choice([None, 1, 1, 2, -5])) for n, key in enumerate(keys)]
+    return frame(spark, rows, "key string, n int, x int")
 
 
 @pytest.mark.usefixtures("like_a_cluster")
@@ -52,10 +53,32 @@ def test_changes_are_numbered_across_ranges_without_any(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_skew_proof_join_equals_a_plain_one(spark, events, how):
-    other = frame(spark, [("hot", 1, "a"), ("hot", 1, "b"), ("HOT", 2, "c"), (None, 1, "d")], "key string, x int, y string")
-    joined = join_skewed(events, other, ["key", "x"], how)
-    assert_same_rows(joined, events.join(other, ["key", "x"], how).select(*joined.columns))
+@pytest.mark.parametrize("keys", [["key", "x"], ["x", "key"]])
+def test_skew_proof_join_equals_a_plain_one(spark, events, keys, how):
+    rows = [("hot", 1, "a"), ("hot", 1, "b"), ("HOT", 2, "c"), (None, 1, "d")]
+    other = frame(spark, rows, "key string, x int, y string")
+    joined = join_skewed(events, other, keys, how)
+    assert_same_rows(joined, events.join(other, keys, how).select(*joined.columns))
+
+
+@pytest.mark.parametrize("key_type", ["string", "bigint"])
+def test_a_hot_key_is_split_where_a_plain_join_would_not_be(spark, key_type):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).cast(key_type).alias("key")
+    facts = spark.range(60_000, numPartitions=8).select(key, F.xxhash64("id").alias("value"))
+
+    def is_split(join) -> bool:
+        totals = join(facts, facts.groupBy("key").count(), "key").groupBy("key").agg(F.max("value"), F.max("count"))
+        totals.toArrow()
+        return "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
+
+    small_limits = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, LIKE_A_CLUSTER | small_limits):
+        assert is_split(join_skewed)
+        assert not is_split(lambda left, right, on: left.join(right, on))
 
 
 def test_null_safe_join_keeps_null_and_empty_labels_apart(spark):
