@@ -10,19 +10,20 @@ from cartlake.plans.views import merged_orders, with_customer
 from cartlake.sources.lake import Lake
 from cartlake.sources.storage import materialize, output_folder, overwrite
 
-_BUCKET_BITS = 16
 
-
-def draw_orders(lake: Lake, one_in: int = 10, seed: int = 0, bucket_bits: int = _BUCKET_BITS) -> DataFrame:
+def draw_orders(lake: Lake, one_in: int = 10, seed: int = 0, bucket_bits: int | None = None) -> DataFrame:
     """Exactly one in ``one_in`` of each state's orders, rounded up, with the ``sample_weight`` that scales them back.
 
     The orders with the least seeded hashes are drawn. No state is sorted for that: a histogram of the
     hashes' leading bits shows which buckets are drawn whole, and only the bucket in which a state's
-    quota runs out is ranked.
+    quota runs out is ranked. By default, both the histogram and a bucket have about the square root of
+    the number of orders as their size.
     """
     ticket = F.xxhash64(F.lit(seed), "order_id")
     orders = with_customer(merged_orders(lake), lake).select("order_id", "customer_state")
-    tickets = materialize(orders, "strata").withColumn("bucket", F.shiftright(ticket, 64 - bucket_bits))
+    orders = materialize(orders, "strata")
+    bucket_bits = bucket_bits or orders.count().bit_length() // 2 + 1
+    tickets = orders.withColumn("bucket", F.shiftright(ticket, 64 - bucket_bits))
 
     state = Window.partitionBy("customer_state")
     population, size = F.sum("size").over(state), F.col("size")
