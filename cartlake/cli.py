@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from cartlake.entities import ENTITIES, EVENT_ENTITIES, REFERENCE_ENTITIES
-from cartlake.jobs import all_jobs
+from cartlake.jobs import Job, all_jobs
 from cartlake.plans.export.publishing import ExportError, publish_export, republish
 from cartlake.plans.export.validation import validate_export
 from cartlake.plans.gold.refresh import export_to_gold, refresh_gold
@@ -93,12 +93,22 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     supervise([table.start(None if args.once else args.every)], until_all_end=True)
 
 
+def _job_arguments(job: Job, args: argparse.Namespace) -> dict[str, str | int]:
+    """The job's ``output`` and the whole-number settings given with ``--set``."""
+    parameters = inspect.signature(job).parameters
+    if args.output and "output" not in parameters:
+        raise UsageError(f"{args.job} stores nothing by itself. Use --save to keep its result.")
+    settable = [name for name, parameter in parameters.items() if isinstance(parameter.default, int)]
+    for name, value in args.set:
+        if name not in settable or not value.isdecimal():
+            raise UsageError(f"Cannot set {name} to {value}. {args.job} takes whole numbers for: {settable}")
+    return {name: int(value) for name, value in args.set} | ({"output": args.output} if args.output else {})
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a job on a data folder and show its result."""
     job = all_jobs()[args.job]
-    if args.output and "output" not in inspect.signature(job).parameters:
-        raise UsageError(f"{args.job} stores nothing by itself. Use --save to keep its result.")
-    result = job(spark, args.data, **({"output": args.output} if args.output else {}))
+    result = job(spark, args.data, **_job_arguments(job, args))
     (overwrite(result, args.save) if args.save else result).show(args.rows, truncate=False)
 
 
@@ -130,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
         "--once": {"action": "store_true", "help": "process what has arrived, then stop"},
         "--mart": {"metavar": "URL", "help": "JDBC URL; other options come from spark.cartlake.mart.* settings"},
         "--output": {"help": "folder for the tables, checkpoints and models that the job stores"},
+        "--set": {**pairs, "metavar": "NAME=NUMBER", "help": "a setting of the job, such as seed or file_bytes"},
         "--save": {"help": "Parquet folder to overwrite with the result"},
         "--rows": {"type": int, "default": 20, "help": "rows to show"},
         "--master": {"help": "Spark master, unless spark-submit names one"},
@@ -154,7 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     command("gold", _gold, "lake", "gold", "--mart")
     command("end-to-end", _end_to_end, "export", "folder", "--mart")
     command("live", _live, "table", "topics", "lake", "folder", "--mart", *streaming)
-    command("run", _run, "job", "data", "--output", "--save", "--rows")
+    command("run", _run, "job", "data", "--output", "--set", "--save", "--rows")
     return parser
 
 

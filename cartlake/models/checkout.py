@@ -18,10 +18,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.entities import ORDER_ITEMS, ORDER_PAYMENTS, ORDERS
 from cartlake.functions.numbers import finite, or_zero
 from cartlake.functions.times import days_between, seconds_between, utc_date
 from cartlake.jobs import job
-from cartlake.operators.joins import join_skewed
+from cartlake.operators.cleaning import pending_rows
+from cartlake.operators.joins import among, join_skewed
 from cartlake.plans.views import (
     APPROVED_AT,
     DELIVERED_AT,
@@ -35,17 +37,21 @@ from cartlake.plans.views import (
     with_seller,
 )
 from cartlake.sources.lake import Lake
-from cartlake.sources.storage import Scratch, materialize, output_folder, overwrite
+from cartlake.sources.storage import Scratch, exists, materialize, output_folder, overwrite, touch
+from cartlake.sources.topics import FolderTopics
 
 LABELS = ("route", "payment_type", "season")
 NUMBERS = ("promise", "heaviest", "sellers", "is_local", "slowest_seller")
 OUTCOMES = ("actual_delivery_days", "is_delayed")
 
+_ORDER_PARTS = (ORDER_ITEMS, ORDER_PAYMENTS)
 # Labels are hashed, so the model's size does not depend on how many there are.
 _HASHED_FEATURES = 2**13
 # A seller's own record weighs as much as the average once it has this many handovers.
 _SELLER_PRIOR = 3
 _LONGEST_PREDICTION_DAYS = 3650.0
+# Written last, into the folder that training replaces first.
+_SAVED = "sellers/_SAVED"
 
 
 @dataclass(frozen=True)
@@ -108,6 +114,10 @@ def shipments(lake: Lake) -> DataFrame:
     )
 
 
+def _delivered_shipments(lake: Lake) -> DataFrame:
+    return materialize(shipments(lake).dropna(subset="delivered_on"), "shipments")
+
+
 def _inputs(parts: DataFrame, sellers: DataFrame, own_delay: Column) -> DataFrame:
     """One row of ``LABELS`` and ``NUMBERS`` per order. ``own_delay`` is taken out of its sellers' records."""
     others = F.col("handovers") - own_delay.isNotNull().cast("int")
@@ -164,6 +174,7 @@ class DeliveryModel:
             learner = target.learner(weightCol="weight", regParam=penalty, standardization=False, maxIter=40, tol=1e-4)
             stages = Pipeline(stages=[hasher, learner]).fit(examples)
         stages.write().overwrite().save(f"{folder}/stages")
+        touch(spark, f"{folder}/{_SAVED}")
         return cls(target, stages, sellers)
 
     @classmethod
@@ -178,12 +189,25 @@ class DeliveryModel:
 
 def backtest(lake: Lake, target: Target, folder: str, trained_until: date = TRAINED_UNTIL) -> DataFrame:
     """Train on the orders purchased and delivered before the date, and score the delivered ones purchased since."""
-    delivered = materialize(shipments(lake).dropna(subset="delivered_on"), "shipments")
+    delivered = _delivered_shipments(lake)
     past = delivered.where(F.greatest("purchased_on", "delivered_on") < trained_until)
     model = DeliveryModel.train(target, past, folder)
     return model.score(delivered.where(F.col("purchased_on") >= trained_until))
 
 
+def score_arrivals(lake: Lake, arrivals: Lake, target: Target, folder: str) -> DataFrame:
+    """Score the arriving orders with the model saved in ``folder``. If there is none, train one on the whole lake."""
+    spark = lake.orders.sparkSession
+    if exists(spark, f"{folder}/{_SAVED}"):
+        model = DeliveryModel.load(spark, target, folder)
+    else:
+        model = DeliveryModel.train(target, _delivered_shipments(lake), folder)
+    scratch = Scratch(spark, "arrivals")
+    known = lake.plus(arrivals).replacing(orders=arrivals.orders).held_in(scratch, ORDERS)
+    parts = {entity.name: among(known.table(entity), known.orders, "order_id") for entity in _ORDER_PARTS}
+    return model.score(shipments(known.replacing(**parts).held_in(scratch, *_ORDER_PARTS)))
+
+
 @job
 def late_delivery_risk(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and save a model of the risk of missing the promised day, and score the orders that came after."""
@@ -196,3 +220,11 @@ def delivery_days_prediction(spark: SparkSession, data_dir: str, output: str | N
     """Train and save a model of the days until delivery, and score the orders that came after."""
     scored = backtest(Lake.open(spark, data_dir), DAYS, f"{output_folder(spark, output)}/delivery_days_model")
     return scored.select("order_id", "actual_delivery_days", DAYS.name)
+
+
+@job
+def incoming_order_risk(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Score the orders in the topics with the saved risk model, which is first trained on the lake if there is none."""
+    lake, arrivals = Lake.open(spark, data_dir), pending_rows(FolderTopics(spark, data_dir))
+    scored = score_arrivals(lake, arrivals, RISK, f"{output_folder(spark, output)}/late_delivery_model")
+    return scored.select("order_id", "is_delayed", RISK.name)

@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.numbers import or_zero
-from cartlake.functions.times import utc_date
 from cartlake.jobs import job
-from cartlake.operators.joins import count_copies, join_null_safe
-from cartlake.plans.views import PURCHASED_AT, dated, merged_orders, with_customer
+from cartlake.operators.joins import join_null_safe
+from cartlake.plans.views import daily_orders
 from cartlake.sources.lake import Lake
 from cartlake.sources.storage import materialize
 
@@ -23,12 +22,6 @@ HORIZON_DAYS = 28
 HISTORY_WEEKS = 26
 
 
-def daily_orders(lake: Lake) -> DataFrame:
-    """Orders of any status per customer state and purchase date."""
-    orders = with_customer(dated(merged_orders(lake)), lake)
-    return count_copies(orders.select("customer_state", utc_date(PURCHASED_AT).alias("forecast_date")), "actual_orders")
-
-
 def extend_volume(history: list[int], days: int) -> list[float]:
     """The next days' volumes after a gapless daily history.
 
@@ -46,12 +39,12 @@ def extend_volume(history: list[int], days: int) -> list[float]:
 
 def forecast(daily: DataFrame, start: date, days: int = HORIZON_DAYS) -> DataFrame:
     """``predicted_orders`` per state of :func:`daily_orders` and date from ``start``, learned from earlier dates."""
-    age = F.datediff(F.lit(start), "forecast_date")
+    age = F.datediff(F.lit(start), "sales_date")
     is_recent = age.between(1, 7 * HISTORY_WEEKS)
-    by_age = dict(daily.where(is_recent).groupBy(age).agg(F.sum("actual_orders")).collect())
+    by_age = dict(daily.where(is_recent).groupBy(age).agg(F.sum("order_count")).collect())
     history = [by_age.get(days_ago, 0) for days_ago in range(max(by_age, default=0), 0, -1)]
 
-    share = or_zero(F.sum(F.when(is_recent, F.col("actual_orders")))) / max(sum(history), 1)
+    share = or_zero(F.sum(F.when(is_recent, F.col("order_count")))) / max(sum(history), 1)
     states = daily.groupBy("customer_state").agg(share.alias("share"))
     return states.select("*", F.posexplode(F.lit(extend_volume(history, days))).alias("day", "volume")).select(
         "customer_state",
@@ -63,10 +56,11 @@ def forecast(daily: DataFrame, start: date, days: int = HORIZON_DAYS) -> DataFra
 def backtest(lake: Lake, days: int = HORIZON_DAYS) -> DataFrame:
     """The forecast for the lake's last days, next to what happened."""
     daily = materialize(daily_orders(lake), "daily-orders")
-    last = daily.agg(F.max("forecast_date")).first()[0] or date.max
+    last = daily.agg(F.max("sales_date")).first()[0] or date.max
     predicted = forecast(daily, last - timedelta(days=days - 1), days)
-    return join_null_safe(predicted, daily, ["customer_state", "forecast_date"], "left").select(
-        "customer_state", "forecast_date", or_zero("actual_orders").alias("actual_orders"), "predicted_orders"
+    actual = daily.withColumnRenamed("sales_date", "forecast_date")
+    return join_null_safe(predicted, actual, ["customer_state", "forecast_date"], "left").select(
+        "customer_state", "forecast_date", or_zero("order_count").alias("actual_orders"), "predicted_orders"
     )
 
 

@@ -15,9 +15,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
-def stack(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of tables that have the same columns."""
-    return reduce(DataFrame.unionByName, tables)
+def stack(tables: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
+    """All rows of the tables. They must have the same columns, unless missing ones are allowed to be null."""
+    return reduce(lambda above, below: above.unionByName(below, allow_missing), tables)
 
 
 def newest_rows(rows: DataFrame, keys: Sequence[str], age: Column | str) -> DataFrame:

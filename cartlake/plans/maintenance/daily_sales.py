@@ -18,6 +18,7 @@ from cartlake.sources.topics import FolderTopics
 # The columns that the table is made of. All of an item's are needed to tell it from its copies.
 _INPUTS = {ORDERS: ("order_id", "order_status", PURCHASED_AT), ORDER_ITEMS: tuple(ORDER_ITEMS.columns)}
 _SCHEMA = "sales_date date, item_count long, order_count long, item_revenue double, sales_month date"
+_BUILT = "_BUILT"
 
 
 def daily_sales(lake: Lake, months: list[date] | None = None) -> DataFrame:
@@ -52,8 +53,12 @@ class DailySales:
     def read(self) -> DataFrame:
         return self.spark.read.schema(_SCHEMA).parquet(self.path)
 
+    def is_built(self) -> bool:
+        return storage.exists(self.spark, f"{self.path}/{_BUILT}")
+
     def rebuild(self, lake: Lake) -> None:
         self._write(daily_sales(lake), "static")
+        storage.touch(self.spark, f"{self.path}/{_BUILT}")
 
     def refresh(self, lake: Lake, arrivals: Lake) -> list[date]:
         """Make the table cover the lake and the arrivals, and return the months that were rewritten.
@@ -89,6 +94,7 @@ def daily_sales_partition_refresh(spark: SparkSession, data_dir: str, output: st
     """Store daily sales over the lake, then take in the topics' orders and items by rewriting only changed months."""
     lake = Lake.open(spark, data_dir)
     table = DailySales(spark, f"{storage.output_folder(spark, output)}/daily_sales")
-    table.rebuild(lake)
+    if not table.is_built():
+        table.rebuild(lake)
     rewritten = table.refresh(lake, pending_rows(FolderTopics(spark, data_dir)))
     return table.read().withColumn("month_rewritten", F.col("sales_month").isin(rewritten)).drop("sales_month")

@@ -4,30 +4,35 @@ Every figure is a sum over orders. So a refresh finds the orders that new rows c
 what they contributed before, and adds what they contribute now.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from cartlake.functions.numbers import Money
-from cartlake.jobs import job
-from cartlake.operators.cleaning import pending_rows
 from cartlake.operators.joins import among, join_null_safe, join_skewed
 from cartlake.operators.reshape import add_up, newest_rows, stack
 from cartlake.plans.gold.revenue import AMOUNTS, FIGURES, GROUP, order_contributions, rounded_figures
 from cartlake.sources.lake import Lake
 from cartlake.sources.merge_table import SEED, MergeTable
-from cartlake.sources.storage import Scratch, output_folder
-from cartlake.sources.topics import FolderTopics
+from cartlake.sources.storage import Scratch
 
 # The columns that the KPI is made of.
-_INPUTS = {
+INPUTS = {
     ORDERS: ("order_id", "customer_id", "order_status"),
     ORDER_ITEMS: ("order_id", "product_id", "price", "freight_value"),
     CUSTOMERS: ("customer_id", "customer_state"),
     PRODUCTS: ("product_id", "product_category_name"),
 }
 _KINDS = tuple(f"{name}_kind" for name in AMOUNTS)
-_LABELS_AND_COUNTS = "customer_state string, category string, total_items_sold long, total_orders long"
+
+_LABELS, _COUNTS = "customer_state string, category string", "total_items_sold long, total_orders long"
+_UNROUNDED = ", ".join(f"{name} struct<units double, grains double>, {name}_kind double" for name in AMOUNTS)
+_ROUNDED = ", ".join(f"{name} double" for name in AMOUNTS)
+_TOTALS = f"{_LABELS}, {_COUNTS}, {_UNROUNDED}"
+_GOLD = (
+    f"{_LABELS}, figures struct<{_COUNTS}, {_ROUNDED}>, first_figures struct<{_COUNTS}, {_ROUNDED}>, "
+    "last_change string, refresh_id int"
+)
 
 
 def _signed_totals(lake: Lake, sign: int) -> DataFrame:
@@ -47,12 +52,13 @@ def _signed_totals(lake: Lake, sign: int) -> DataFrame:
 
 
 def _figures(totals: DataFrame) -> DataFrame:
-    """The KPI's rows from :func:`_signed_totals`."""
+    """Each group's rounded ``figures`` from :func:`_signed_totals`."""
     whole = {
         name: (Money.stored(name).or_zero() + Money.of(kind) * F.col("total_orders")).alias(name)
         for name, kind in zip(AMOUNTS, _KINDS)
     }
-    return rounded_figures(add_up(totals.where(F.col("total_orders") > 0).withColumns(whole).drop(*_KINDS), GROUP))
+    groups = add_up(totals.where(F.col("total_orders") > 0).withColumns(whole).drop(*_KINDS), GROUP)
+    return rounded_figures(groups).select(*GROUP, F.struct(*FIGURES).alias("figures"))
 
 
 def _affected_orders(lake: Lake, arrivals: Lake) -> DataFrame:
@@ -70,11 +76,10 @@ def _affected_rows(lake: Lake, arrivals: Lake, scratch: Scratch) -> Lake:
     """All old and new rows that make up the affected orders' figures, told apart by ``is_new``."""
 
     def marked(tables: Lake, is_new: bool) -> Lake:
-        return Lake(lambda entity: tables.table(entity).withColumn("is_new", F.lit(is_new)))
+        return Lake(lambda entity: tables.table(entity).select(*INPUTS[entity], F.lit(is_new).alias("is_new")))
 
-    arrivals = arrivals.narrowed(_INPUTS).held_in(scratch, *_INPUTS)
     affected = scratch.hold(_affected_orders(lake, arrivals))
-    rows = marked(lake.narrowed(_INPUTS), False).plus(marked(arrivals, True))
+    rows = marked(lake, False).plus(marked(arrivals, True))
     rows = rows.replacing(
         orders=join_skewed(rows.orders, affected, "order_id", "left_semi"),
         order_items=join_skewed(rows.order_items, affected, "order_id", "left_semi"),
@@ -85,27 +90,25 @@ def _affected_rows(lake: Lake, arrivals: Lake, scratch: Scratch) -> Lake:
     ).held_in(scratch, CUSTOMERS, PRODUCTS)
 
 
+def _change(earlier: str) -> Column:
+    """How a group's ``figures`` differ from those in the column ``earlier``. Null stands for no such group."""
+    before, after = F.col(earlier), F.col("figures")
+    kind = F.when(after.eqNullSafe(before), "unchanged").when(before.isNull(), "inserted")
+    return kind.when(after.isNull(), "deleted").otherwise("updated")
+
+
 class StoredRevenue:
     """The revenue KPI in ``folder``, together with the unrounded totals that a refresh builds on."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        amounts = ", ".join(f"{name} struct<units double, grains double>, {name}_kind double" for name in AMOUNTS)
-        self._totals = MergeTable(
-            spark, f"{folder}/totals", f"{_LABELS_AND_COUNTS}, {amounts}", lambda rows: add_up(rows, [*GROUP, *_KINDS])
-        )
-        figures = ", ".join(f"{name} double" for name in AMOUNTS)
-        self._gold = MergeTable(
-            spark,
-            f"{folder}/gold",
-            f"{_LABELS_AND_COUNTS}, {figures}, change_kind string, refresh_id int",
-            lambda rows: newest_rows(rows, GROUP, "refresh_id"),
-        )
+        self._totals = MergeTable(spark, f"{folder}/totals", _TOTALS, lambda rows: add_up(rows, [*GROUP, *_KINDS]))
+        self._gold = MergeTable(spark, f"{folder}/gold", _GOLD, lambda rows: newest_rows(rows, GROUP, "refresh_id"))
 
     def start(self, lake: Lake) -> None:
         """Store the KPI over the lake, unless the table exists."""
         self._totals.seed(lambda: _signed_totals(lake, 1))
-        marks = {"change_kind": F.lit("inserted"), "refresh_id": F.lit(SEED)}
+        marks = {"first_figures": F.col("figures"), "last_change": F.lit("inserted"), "refresh_id": F.lit(SEED)}
         self._gold.seed(lambda: _figures(self._totals.read()).withColumns(marks))
 
     def refresh(self, refresh_id: int, lake: Lake, arrivals: Lake) -> None:
@@ -122,36 +125,21 @@ class StoredRevenue:
                 self._totals.apply(refresh_id, self._totals.merge(difference))
         self._gold.apply(refresh_id, self._changed_groups().withColumn("refresh_id", F.lit(refresh_id)))
 
-    def _standing(self) -> DataFrame:
-        return self._gold.read().where(F.col("change_kind") != "deleted")
+    def read(self, since: int | None = None) -> DataFrame:
+        """The KPI, with each group's ``change_kind``.
+
+        That is how it differs from the starting table or, if ``since`` is given, its last change in that
+        refresh or a later one.
+        """
+        if since is None:
+            kind = _change("first_figures")
+        else:
+            kind = F.when(F.col("refresh_id") >= since, F.col("last_change")).otherwise("unchanged")
+        return self._gold.read().dropna(subset="figures").select(*GROUP, "figures.*", kind.alias("change_kind"))
 
     def _changed_groups(self) -> DataFrame:
         """The groups in which the totals differ from the stored KPI, with their new figures."""
-        current = _figures(self._totals.read()).select(*GROUP, F.struct(*FIGURES).alias("current"))
-        stored = self._standing().select(*GROUP, F.struct(*FIGURES).alias("stored"))
-        both = (
-            current.unionByName(stored, allowMissingColumns=True)
-            .groupBy(*GROUP)
-            .agg(F.max("current").alias("current"), F.max("stored").alias("stored"))
-        )
-        kind = (
-            F.when(F.col("stored").isNull(), "inserted")
-            .when(F.col("current").isNull(), "deleted")
-            .when(F.col("stored") != F.col("current"), "updated")
-        )
-        return both.select(*GROUP, "current.*", kind.alias("change_kind")).dropna(subset="change_kind")
-
-    def read(self, since: int = 0) -> DataFrame:
-        """The KPI. ``change_kind`` is a group's last change in refresh ``since`` or later, else ``unchanged``."""
-        kind = F.when(F.col("refresh_id") >= since, F.col("change_kind")).otherwise("unchanged")
-        return self._standing().select(*GROUP, *FIGURES, kind.alias("change_kind"))
-
-
-@job
-def revenue_incremental_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the revenue KPI over the lake, then merge in only the groups that the topics' rows change."""
-    lake = Lake.open(spark, data_dir)
-    table = StoredRevenue(spark, f"{output_folder(spark, output)}/stored_revenue")
-    table.start(lake)
-    table.refresh(0, lake, pending_rows(FolderTopics(spark, data_dir)))
-    return table.read()
+        stored = self._gold.read().select(*GROUP, F.col("figures").alias("stored_figures"), "first_figures")
+        both = stack([_figures(self._totals.read()), stored], allow_missing=True).groupBy(*GROUP)
+        paired = both.agg(*(F.max(name).alias(name) for name in ("figures", "stored_figures", "first_figures")))
+        return paired.withColumn("last_change", _change("stored_figures")).where(F.col("last_change") != "unchanged")

@@ -21,7 +21,7 @@ from cartlake.functions.sketches import distinct_estimate, distinct_sketch
 from cartlake.jobs import job
 from cartlake.operators.joins import count_copies
 from cartlake.operators.reshape import stack
-from cartlake.plans.gold.revenue import GROUP, revenue_by_state_category
+from cartlake.plans.gold.revenue import GROUP, weighted_items
 from cartlake.plans.views import APPROVED_AT, DELIVERED_AT, PROMISED_AT, PURCHASED_AT, SHIPPED_AT, any_canceled, merged
 from cartlake.sources.lake import Lake
 
@@ -122,14 +122,19 @@ def duplicate_inflation(lake: Lake) -> DataFrame:
         products=merged(lake, PRODUCTS),
     )
     readings = {"reported": lake, "deduplicated": deduplicated}
-    both = stack(revenue_by_state_category(rows).withColumn("reading", F.lit(name)) for name, rows in readings.items())
+    gross = (Money.of("price") + Money.of("freight_value")) * F.col("copies")
+
+    def totals(reading: str) -> DataFrame:
+        groups = weighted_items(readings[reading]).groupBy(*GROUP, F.lit(reading).alias("reading"))
+        return groups.agg(F.sum("copies").alias("items"), gross.sum().rounded().alias("revenue"))
 
     def figure(reading: str, name: str) -> Column:
         return F.max(F.when(F.col("reading") == reading, F.col(name)))
 
+    both = stack(map(totals, readings))
     return both.groupBy(*GROUP).agg(
-        *(or_zero(figure(reading, "total_items_sold")).alias(f"{reading}_items") for reading in readings),
-        *(figure(reading, "total_gross_revenue").alias(f"{reading}_revenue") for reading in readings),
+        *(or_zero(figure(reading, "items")).alias(f"{reading}_items") for reading in readings),
+        *(figure(reading, "revenue").alias(f"{reading}_revenue") for reading in readings),
     )
 
 

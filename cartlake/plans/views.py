@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cartlake.entities import CANCELED, CUSTOMERS, ORDERS, PRODUCTS, SELLERS, UNSPECIFIED, Entity
 from cartlake.functions.numbers import Money, finite
+from cartlake.functions.times import utc_date
 from cartlake.operators.joins import count_copies, join_skewed
 from cartlake.sources.lake import Lake
 
@@ -93,3 +94,9 @@ def buyer_orders(lake: Lake) -> DataFrame:
     """The standing, dated orders whose buyer is known. A buyer is a person, who may have many accounts."""
     orders = with_customer(dated(standing_orders(lake)), lake, "inner")
     return orders.where(F.col("customer_unique_id") != "").select("order_id", "customer_unique_id", PURCHASED_AT)
+
+
+def daily_orders(lake: Lake) -> DataFrame:
+    """The ``order_count`` of any status per customer state and ``sales_date``."""
+    orders = with_customer(dated(merged_orders(lake)), lake)
+    return count_copies(orders.select("customer_state", utc_date(PURCHASED_AT).alias("sales_date")), "order_count")

@@ -5,18 +5,18 @@ An export can also be kept as one table of lines, with ``file_name``, ``line_id`
 """
 
 import csv
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from cartlake.entities import ENTITIES, TEXT, Entity
 from cartlake.functions.csv_text import ends_inside_quotes, field_value, raw_fields
-from cartlake.functions.numbers import or_zero
-from cartlake.operators.sequences import Sequences, max_before
 from cartlake.session import side_by_side
 from cartlake.sources import storage
+from cartlake.sources.csv_blocks import join_records
 
 LINES_SCHEMA = "line_id bigint, file_name string, line_text string"
 
@@ -42,16 +42,9 @@ def split_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     return split.select("line_id", *(field_value(F.col("fields"), at).alias(name) for at, name in enumerate(header)))
 
 
-def _quote_is_open(opens: Column, resets: Column, order: WindowSpec, at_start: Column) -> Column:
-    """Whether a quoted field is open before each of some ordered stretches of text.
-
-    ``opens`` is 1 if the stretch leaves a quote open when none was. ``resets`` is true if it ends the
-    same way even when one was. Any other stretch toggles the state by ``opens``, so the state is the
-    parity of ``opens`` since the last reset.
-    """
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    opened = or_zero(F.sum(opens).over(earlier))
-    return (opened - F.coalesce(F.max(F.when(resets, opened)).over(earlier), -at_start)) % 2 == 1
+def _name_order(part: storage.Entry) -> list[str | int]:
+    """Sorts numbers in names by value, so that ``part-99999`` comes before ``part-100000``."""
+    return [int(piece) if at % 2 else piece for at, piece in enumerate(re.split("([0-9]+)", part.name))]
 
 
 class CsvFile:
@@ -60,9 +53,9 @@ class CsvFile:
     def __init__(self, spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
         self.spark = spark
         self.path = path
-        self.parts = [part for part in storage.entries(spark, path) if part.size > 0]
-        opening = storage.first_bytes(spark, self.parts[0].path, _LONGEST_HEADER_BYTES) if self.parts else b""
-        header_line = opening.partition(b"\n")[0].decode("utf-8-sig")
+        self.parts = sorted((part for part in storage.entries(spark, path) if part.size > 0), key=_name_order)
+        opening = storage.first_line(spark, self.parts[0].path, _LONGEST_HEADER_BYTES) if self.parts else b""
+        header_line = opening.decode("utf-8-sig")
         self.header = next(csv.reader([header_line]))
         self._line_break = "\r\n" if header_line.endswith("\r") else "\n"
         self._is_large = any(part.size > whole_file_bytes for part in self.parts)
@@ -95,16 +88,10 @@ class CsvFile:
 
     def lines(self) -> DataFrame:
         """``line_id`` and ``line_text`` of every record and empty line after the header, read in parallel blocks."""
-        marked = storage.materialize(self._physical_lines(), "csv-lines")
-        is_whole = ~F.col("continues") & ~F.col("goes_on")
-        record_start = F.when(~F.col("continues"), F.col("line_id"))
-        pieces = Sequences.of(marked.where(~is_whole), [], ["line_id"]).scan(opened_at=max_before(record_start)).rows
-        # A group is the lines of one record.
-        joined = pieces.groupBy(F.coalesce(record_start, "opened_at").alias("line_id")).agg(
-            F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "value")))["value"], "\n").alias("value")
+        physical = self.spark.read.text(self.path, lineSep="\n").withColumns(
+            {"block": F.col("_metadata.file_block_start"), "row": _row_in_task()}
         )
-        records = marked.where(is_whole).select("line_id", "value").unionByName(joined)
-        return records.select("line_id", F.regexp_replace("value", r"\r\z", "").alias("line_text"))
+        return join_records(self._with_part_start(physical).withColumnRenamed("_start", "part_start"))
 
     def _with_part_start(self, scanned: DataFrame) -> DataFrame:
         """Add ``_start``, a number for the row's part that lies beyond all positions in earlier parts."""
@@ -117,44 +104,6 @@ class CsvFile:
         part = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
         return scanned.withColumn("_part", part).join(F.broadcast(starts), "_part")
 
-    def _physical_lines(self) -> DataFrame:
-        """The text between line breaks, marked where it ``continues`` a record and where the record ``goes_on``."""
-        text = F.col("value")
-        if_closed, if_open = ends_inside_quotes(text), ends_inside_quotes(F.concat(F.lit('"'), text))
-        scanned = self.spark.read.text(self.path, lineSep="\n").withColumns(
-            {"block": F.col("_metadata.file_block_start"), "row": _row_in_task()}
-        )
-        lines = self._with_part_start(scanned).withColumns(
-            {"opens": if_closed.cast("int"), "resets": if_closed == if_open}
-        )
-        opens, resets, row = F.col("opens"), F.col("resets"), F.col("row")
-        block = ["_start", "block"]
-
-        # Each block is summed up like one long line, which tells the next block the state it starts in.
-        last_reset = F.max(F.when(resets, row)).alias("reset")
-        openers = lines.groupBy(*block, F.when(opens == 1, row).alias("row")).agg(last_reset)
-        blocks = (
-            openers.withColumn("reset", F.max("reset").over(Window.partitionBy(*block)))
-            .groupBy(*block)
-            .agg(F.count_if(row >= or_zero("reset")).alias("opens"), (F.count("reset") > 0).alias("resets"))
-        )
-        starts_open = _quote_is_open(opens, resets, Window.partitionBy("_start").orderBy("block"), F.lit(0))
-        states = blocks.select(*block, starts_open.cast("int").alias("starts_open"))
-
-        in_block = Window.partitionBy(*block).orderBy("row")
-        placed = lines.join(F.broadcast(states), block).withColumns(
-            {
-                "position": F.col("block") + F.row_number().over(in_block),
-                "continues": _quote_is_open(opens, resets, in_block, F.col("starts_open")),
-            }
-        )
-        return placed.where(F.col("position") > 1).select(
-            (F.col("_start") + F.col("position")).alias("line_id"),
-            "value",
-            "continues",
-            ((opens == 1) != (F.col("continues") & ~resets)).alias("goes_on"),
-        )
-
 
 def list_export(spark: SparkSession, folder: str) -> dict[str, str]:
     """The paths of a folder's CSV files by file name, in name order."""

@@ -6,14 +6,12 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, closing, contextmanager, nullcontext
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 # Session settings under this prefix are JDBC options: url, user, password and so on.
 SETTING_PREFIX = "spark.cartlake.mart."
 
 _MAX_CONNECTIONS = "8"
-_DATABASE_DROPPED = "08006"
 
 
 class Mart:
@@ -40,7 +38,7 @@ class Mart:
         """
         staging = f"{table}_staging"
         self.replace(staging, rows, key)
-        with self._transaction(table) as (statement, dialect):
+        with self._transaction() as (statement, dialect):
             match = dialect.quoteIdentifier(key)
             columns = ", ".join(dialect.quoteIdentifier(name) for name in rows.columns)
             statement.executeUpdate(f"DELETE FROM {table} WHERE {match} IN (SELECT {match} FROM {staging})")
@@ -48,12 +46,13 @@ class Mart:
             statement.executeUpdate(f"DROP TABLE {staging}")
 
     @contextmanager
-    def _transaction(self, table: str):
+    def _transaction(self):
         """A statement on a connection opened the way Spark opens its own, committed if the block succeeds."""
         jvm = self.spark._jvm
         dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        # The options must name a table, but opening a connection makes no use of it.
         options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(
-            self.url, table, jvm.PythonUtils.toScalaMap(self.options)
+            self.url, "unused", jvm.PythonUtils.toScalaMap(self.options)
         )
         with closing(dialect.createConnectionFactory(options).apply(-1)) as connection:
             connection.setAutoCommit(False)
@@ -80,24 +79,27 @@ class _DerbyMart(Mart):
     def replace(self, table: str, rows: DataFrame, key: str | None = None) -> None:
         super().replace(table, rows.replace(dict(self._STAND_INS)), key)
 
+    def drop_tables(self) -> None:
+        """Drop the tables of the connection's own schema."""
+        own = "SELECT tablename FROM sys.systables JOIN sys.sysschemas USING (schemaid) WHERE schemaname = CURRENT_USER"
+        with self._transaction() as (statement, dialect):
+            listing, names = statement.executeQuery(own), []
+            while listing.next():
+                names.append(listing.getString(1))
+            for name in names:
+                statement.executeUpdate(f"DROP TABLE {dialect.quoteIdentifier(name)}")
+
 
 @contextmanager
 def embedded_mart(spark: SparkSession) -> Iterator[Mart]:
-    """An in-memory Derby database that is dropped on exit. Only this process sees it, so it suits local mode alone."""
-    jvm = spark._jvm
-    url = f"jdbc:derby:memory:mart{uuid.uuid4().hex}"
+    """A new schema of an in-memory Derby database, emptied on exit. Only this process sees it: it suits local mode."""
     # Without this, Derby leaves a log file in the working directory.
-    jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    jvm.java.sql.DriverManager.getConnection(f"{url};create=true").close()
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    mart = _DerbyMart(spark, f"jdbc:derby:memory:cartlake;create=true;user=mart{uuid.uuid4().hex}")
     try:
-        yield _DerbyMart(spark, url)
+        yield mart
     finally:
-        try:
-            jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
-        except Py4JJavaError as outcome:
-            # Derby reports even a successful drop by raising.
-            if outcome.java_exception.getSQLState() != _DATABASE_DROPPED:
-                raise
+        mart.drop_tables()
 
 
 def configured_mart(spark: SparkSession, url: str | None = None) -> Mart | None:

@@ -43,10 +43,16 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, True).close()
 
 
-def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+def first_line(spark: SparkSession, path: str, limit: int) -> bytes:
+    """A file's bytes up to its first line feed. Raises if there are more than ``limit`` of them."""
     system, location = _locate(spark, path)
+    opening = b""
     with closing(system.open(location)) as stream:
-        return bytes(stream.readNBytes(count))
+        while b"\n" not in opening and (more := stream.readNBytes(256)):
+            opening += more
+            if len(opening) > limit:
+                raise ValueError(f"The first line of {path} is longer than {limit} bytes.")
+    return opening.partition(b"\n")[0]
 
 
 def total_size(spark: SparkSession, path: str) -> int:

@@ -70,7 +70,7 @@ class LiveTable(ABC):
     """A table that one streaming query keeps up to date.
 
     Everything it stores, the checkpoint included, lies in ``folder``. A new object on the same folder
-    carries on where the last one stopped.
+    carries on where the last one stopped. ``lake`` is the history from before the topics' records.
     """
 
     name: ClassVar[str]

@@ -34,6 +34,7 @@ def test_the_stages_one_by_one(spark, tmp_path, run):
             f"gold @lake @gold --mart {mart.url}",
             "live hourly_orders @topics @lake @live --once",
             "run stream_hourly_orders @topics --output @live --save @hours",
+            "run lake_orders_compaction @lake --output @compacted --set file_bytes=1000000",
             "republish order_items @lake @refilled",
             "run stream_clean_order_items @refilled --save @items",
         ):
@@ -53,6 +54,7 @@ def test_all_stages_at_once(spark, tmp_path, run):
     [
         ("publish @nowhere @topics", "no export folder"),
         ("run revenue_cube @lake --output @cube", "Use --save"),
+        ("run order_sample_by_state @lake --set size=3", "['one_in', 'seed']"),
         ("live mart_payments @topics @lake @live", "needs --mart"),
     ],
 )

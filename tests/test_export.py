@@ -71,7 +71,7 @@ def test_a_large_file_is_read_in_blocks_that_may_start_inside_quotes(spark, tmp_
 
 
 def test_parts_are_read_in_name_order(spark, tmp_path):
-    folder = write_files(tmp_path / "any.csv", p1="n\n1\n", p2="n\n2\n3\n4\n5\n", p3="", p4="n\n6\n7\n")
+    folder = write_files(tmp_path / "any.csv", p1="n\n1\n", p2="n\n2\n3\n4\n5\n", p3="", p10="n\n6\n7\n")
     assert [n for _, n in sorted(rows_of(CsvFile(spark, folder).rows()))] == list("1234567")
 
 

@@ -128,12 +128,12 @@ def test_a_failed_upsert_changes_nothing(spark):
         assert_same_rows(mart.read("counts"), [("a", 1), ("b", 3), ("c", 4)])
 
 
-def test_the_session_can_name_the_mart_and_an_embedded_one_is_dropped(spark):
+def test_the_session_can_name_the_mart_and_an_embedded_one_is_emptied(spark):
     with embedded_mart(spark) as embedded:
         with settings(spark, {f"{SETTING_PREFIX}url": embedded.url}), open_mart(spark) as configured:
             configured.replace("numbers", spark.range(3))
         assert embedded.read("numbers").count() == 3
-    with pytest.raises(Py4JJavaError, match="not found"):
+    with pytest.raises(Py4JJavaError, match="does not exist"):
         embedded.read("numbers")
 
 

@@ -13,7 +13,7 @@ from cartlake.sources.topics import FolderTopics
 from cartlake.streaming.deduplication import DistinctItems, stream_dedup_orders_within_watermark
 from cartlake.streaming.enrichment import EnrichedItems
 from cartlake.streaming.heavy_hitters import BestSellers, stream_heavy_hitter_products
-from cartlake.streaming.live_kpis import CurrentDeliveries, MartPayments
+from cartlake.streaming.live_kpis import CurrentDeliveries, CurrentRevenue, MartPayments
 from cartlake.streaming.order_tracking import OverdueOrders, PaymentMatches, StatusHistory, stream_overdue_orders
 from cartlake.streaming.quarantine import Quarantine
 from cartlake.streaming.runner import STATE_SETTINGS
@@ -163,3 +163,11 @@ def test_best_sellers_keep_their_error_bound_with_few_counters(tmp_path, open_ta
     assert len(estimates) == counters < len(sold)
     assert {total for _, _, total in summary} == {sold.total()}
     assert all(0 <= count - estimates.get(product, 0) <= allowed for product, count in sold.items())
+
+
+def test_revenue_takes_in_what_arrived_since_the_last_run(tmp_path, open_table):
+    deliver(tmp_path / "data", [0], of=2)
+    open_table(CurrentRevenue).catch_up()
+    forget_last_commit(tmp_path / "table/checkpoint/commits")
+    expected = sql(deliver(tmp_path / "data", [1], of=2), definition("revenue_incremental_refresh"))
+    assert_same_rows(open_table(CurrentRevenue).catch_up(), expected)

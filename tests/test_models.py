@@ -40,13 +40,29 @@ def held_out(folder: str, outcome: str):
     return sql(folder, f"SELECT order_id, {outcome} FROM ({DELIVERED_ORDERS}) WHERE purchased >= '2023-07-01'")
 
 
+def area_under_roc(risks: pd.DataFrame) -> float:
+    late, on_time = (risks.risk[risks.is_delayed == outcome].to_numpy() for outcome in (1, 0))
+    return (late[:, None] > on_time).mean()
+
+
 def test_late_orders_get_higher_risks(spark, sample):
     scored = checkout.late_delivery_risk(spark, sample).toArrow()
     assert_same_rows(scored.drop("risk"), held_out(sample, "is_delayed"))
     risks = scored.to_pandas()
-    late, on_time = (risks.risk[risks.is_delayed == outcome].to_numpy() for outcome in (1, 0))
     assert risks.risk.between(0, 1).all()
-    assert (late[:, None] > on_time).mean() >= 0.75
+    assert area_under_roc(risks) >= 0.75
+
+
+def test_incoming_orders_are_scored_by_a_model_of_the_lake_that_is_trained_once(spark, sample, tmp_path):
+    scored = checkout.incoming_order_risk(spark, sample, str(tmp_path)).toArrow()
+    promised = "count(order_purchase_timestamp) > 0 AND count(order_estimated_delivery_date) > 0"
+    orders = sql(sample, f"SELECT order_id FROM ({definition('stream_clean_orders')}) GROUP BY 1 HAVING {promised}")
+    assert_same_rows(scored.select(["order_id"]), orders)
+    assert area_under_roc(scored.to_pandas()) >= 0.75
+
+    saved = set(tmp_path.rglob("*"))
+    assert_same_rows(checkout.incoming_order_risk(spark, sample, str(tmp_path)), scored)
+    assert set(tmp_path.rglob("*")) == saved
 
 
 def test_predicted_days_beat_the_median(spark, sample):
@@ -196,8 +212,8 @@ def test_the_forecast_beats_repeating_last_week(spark, large_sample):
 
 def test_the_forecast_ignores_its_own_period(spark, sample):
     daily, start = forecast.daily_orders(Lake.open(spark, sample)), date(2023, 10, 1)
-    is_past = F.col("forecast_date") < start
-    inflated = daily.withColumn("actual_orders", F.when(is_past, F.col("actual_orders")).otherwise(999))
+    is_past = F.col("sales_date") < start
+    inflated = daily.withColumn("order_count", F.when(is_past, F.col("order_count")).otherwise(999))
     assert_same_rows(forecast.forecast(inflated, start), forecast.forecast(daily, start))
 
 
