@@ -15,6 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartlake.functions.numbers import or_zero
 from cartlake.functions.times import utc_date, whole_quotient
 from cartlake.jobs import job
 from cartlake.operators.joins import count_copies, join_skewed
@@ -48,17 +49,19 @@ def _places(purchases: DataFrame, page_size: int) -> DataFrame:
     return join_skewed(shelves.scan(place=position()).rows, totals, "shelf").select(
         "shelf",
         "product_id",
+        "place",
         whole_quotient(F.col("place") - 1, page_size).alias("page"),
         (F.col("buyers") / F.col("total")).alias("share"),
     )
 
 
 def _pages(places: DataFrame) -> DataFrame:
-    """One row per page with its ``offers``: products with their share of their category and of all purchases."""
+    """Each page's ``offers``, best first: products with their share of their category and of all purchases."""
     is_overall = F.col("shelf") == _EVERYTHING
     overall_shares = places.where(is_overall).select("product_id", F.col("share").alias("overall_share"))
-    offer = F.struct("product_id", F.when(is_overall, 0.0).otherwise(F.col("share")).alias("share"), "overall_share")
-    return places.join(overall_shares, "product_id").groupBy("shelf", "page").agg(F.collect_list(offer).alias("offers"))
+    category_share = F.when(is_overall, 0.0).otherwise(F.col("share")).alias("share")
+    offers = F.sort_array(F.collect_list(F.struct("place", "product_id", category_share, "overall_share")))
+    return places.join(overall_shares, "product_id").groupBy("shelf", "page").agg(offers.alias("offers"))
 
 
 def _open_pages(purchases: DataFrame, places: DataFrame, count: int) -> DataFrame:
@@ -84,9 +87,11 @@ def recommendations(
     pages = _pages(places)
 
     score = loyalty * F.col("interest") * F.col("share") + (1 - loyalty) * F.col("overall_share")
+    # The best new products of a page cannot lie further down than by the number that are owned.
+    within_reach = F.slice("offers", 1, count + or_zero(F.array_size("owned")))
     candidates = (
         join_skewed(_open_pages(purchases, places, count), pages, ["shelf", "page"])
-        .select(BUYER, "interest", "owned", F.inline("offers"))
+        .select(BUYER, "interest", "owned", F.inline(within_reach))
         .where(F.col("owned").isNull() | ~F.array_contains("owned", F.col("product_id")))
         .select(BUYER, "product_id", score.alias("score"))
     )

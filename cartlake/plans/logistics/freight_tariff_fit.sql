@@ -7,6 +7,6 @@ SELECT customer_state, count(*) AS item_count,
 FROM distinct_items
 JOIN merged_orders USING (order_id)
 JOIN merged_customers USING (customer_id)
-JOIN (SELECT product_id, product_weight_g / 1000 AS kg FROM merged_products) USING (product_id)
-WHERE isfinite(freight_value) AND freight_value > 0 AND isfinite(kg) AND kg > 0
+JOIN (SELECT product_id, product_weight_g, product_weight_g / 1000 AS kg FROM merged_products) USING (product_id)
+WHERE isfinite(freight_value) AND freight_value > 0 AND isfinite(kg) AND product_weight_g > 0
 GROUP BY customer_state

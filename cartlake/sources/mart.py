@@ -5,89 +5,133 @@ import sys
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, closing, contextmanager, nullcontext
+from threading import RLock
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 # Session settings under this prefix are JDBC options: url, user, password and so on.
 SETTING_PREFIX = "spark.cartlake.mart."
 
 _MAX_CONNECTIONS = "8"
+_LOAD_ATTEMPTS = 3
 
 
 class Mart:
-    """Tables in one database. ``options`` are Spark's JDBC options, such as ``user`` and ``password``."""
+    """Tables in one database. ``options`` are Spark's JDBC options, such as ``user`` and ``password``.
+
+    Executors load a staging table, and the database swaps it or its rows in within one transaction.
+    So dashboards never see half a load, and a load that fails leaves the old rows.
+    """
+
+    _RENAME = "ALTER TABLE {} RENAME TO {}"
 
     def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None):
         self.spark = spark
         self.url = url
         self.options = {"numPartitions": _MAX_CONNECTIONS, **(options or {})}
+        self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+        # Connections are opened the way Spark opens its own. Its options must name a table, but any will do.
+        self._settings = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(
+            url, "any", spark._jvm.PythonUtils.toScalaMap(self.options)
+        )
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.jdbc(self.url, table, properties=self.options)
 
     def replace(self, table: str, rows: DataFrame, key: str | None = None) -> None:
         """Replace the table. ``key`` names a text column of up to 64 characters that :meth:`upsert` will match on."""
-        types = {"createTableColumnTypes": f"{key} VARCHAR(64)"} if key else {}
-        rows.write.jdbc(self.url, table, mode="overwrite", properties={**self.options, **types})
+        staging = self._stage(table, rows, key)
+        removal = [f"DROP TABLE {table}"] if self._has(table) else []
+        self._commit(*removal, self._RENAME.format(staging, table))
 
     def upsert(self, table: str, rows: DataFrame, key: str) -> None:
-        """Insert the rows, replacing those with the same key.
+        """Insert the rows, replacing those with the same key. Repeating it does no harm."""
+        staging = self._stage(table, rows, key)
+        match = self._dialect.quoteIdentifier(key)
+        columns = ", ".join(self._dialect.quoteIdentifier(name) for name in rows.columns)
+        self._commit(
+            f"DELETE FROM {table} WHERE {match} IN (SELECT {match} FROM {staging})",
+            f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}",
+            f"DROP TABLE {staging}",
+        )
+
+    def _stage(self, table: str, rows: DataFrame, key: str | None) -> str:
+        """Load the rows into the table's staging table and return its name.
 
-        Executors load a staging table, and the database swaps the rows in within one transaction,
-        so readers see all of the change or none, and repeating it does no harm.
+        A task whose executor is lost just after it has committed is run again and inserts its rows
+        twice. So the rows are counted, and loaded afresh if there are too many.
         """
-        staging = f"{table}_staging"
-        self.replace(staging, rows, key)
-        with self._transaction() as (statement, dialect):
-            match = dialect.quoteIdentifier(key)
-            columns = ", ".join(dialect.quoteIdentifier(name) for name in rows.columns)
-            statement.executeUpdate(f"DELETE FROM {table} WHERE {match} IN (SELECT {match} FROM {staging})")
-            statement.executeUpdate(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
-            statement.executeUpdate(f"DROP TABLE {staging}")
-
-    @contextmanager
-    def _transaction(self):
-        """A statement on a connection opened the way Spark opens its own, committed if the block succeeds."""
-        jvm = self.spark._jvm
-        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        # The options must name a table, but opening a connection makes no use of it.
-        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(
-            self.url, "unused", jvm.PythonUtils.toScalaMap(self.options)
-        )
-        with closing(dialect.createConnectionFactory(options).apply(-1)) as connection:
+        staging, expected = f"{table}_staging", rows.count()
+        types = {"createTableColumnTypes": f"{key} VARCHAR(64)"} if key else {}
+        for _ in range(_LOAD_ATTEMPTS):
+            with self._turn():
+                rows.write.jdbc(self.url, staging, mode="overwrite", properties={**self.options, **types})
+            if self._values(f"SELECT COUNT(*) FROM {staging}") == [str(expected)]:
+                return staging
+        raise RuntimeError(f"{staging} does not hold the {expected} rows that were sent. {table} is unchanged.")
+
+    def _has(self, table: str) -> bool:
+        """Whether the table can be queried, which is the one test that works in every database."""
+        try:
+            self._values(self._dialect.getTableExistsQuery(table))
+        except Py4JJavaError:
+            return False
+        return True
+
+    def _values(self, query: str) -> list[str]:
+        """The first column of a query's few rows, as text."""
+        with self._turn(), self._connection() as connection:
+            found, values = connection.createStatement().executeQuery(query), []
+            while found.next():
+                values.append(found.getString(1))
+        return values
+
+    def _commit(self, *statements: str) -> None:
+        """Run all of the statements or none."""
+        with self._turn(), self._connection() as connection:
             connection.setAutoCommit(False)
             try:
-                yield connection.createStatement(), dialect
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
                 connection.commit()
             except BaseException:
                 connection.rollback()
                 raise
 
+    def _connection(self) -> AbstractContextManager:
+        return closing(self._dialect.createConnectionFactory(self._settings).apply(-1))
+
+    def _turn(self) -> AbstractContextManager:
+        """Held while the database is used, for one that cannot serve several threads."""
+        return nullcontext()
+
 
 class _DerbyMart(Mart):
     """Derby has no NaN or infinities, so there the most extreme doubles stand for them."""
 
+    _RENAME = "RENAME TABLE {} TO {}"
     _STAND_INS = (
         (math.nan, sys.float_info.max),
         (math.inf, math.nextafter(sys.float_info.max, 0)),
         (-math.inf, -sys.float_info.max),
     )
+    # Derby can deadlock on its catalogue when tables are created, dropped or renamed at the same time.
+    _CATALOGUE = RLock()
 
     def read(self, table: str) -> DataFrame:
         return super().read(table).replace({stand_in: value for value, stand_in in self._STAND_INS})
 
-    def replace(self, table: str, rows: DataFrame, key: str | None = None) -> None:
-        super().replace(table, rows.replace(dict(self._STAND_INS)), key)
-
     def drop_tables(self) -> None:
         """Drop the tables of the connection's own schema."""
         own = "SELECT tablename FROM sys.systables JOIN sys.sysschemas USING (schemaid) WHERE schemaname = CURRENT_USER"
-        with self._transaction() as (statement, dialect):
-            listing, names = statement.executeQuery(own), []
-            while listing.next():
-                names.append(listing.getString(1))
-            for name in names:
-                statement.executeUpdate(f"DROP TABLE {dialect.quoteIdentifier(name)}")
+        self._commit(*(f"DROP TABLE {name}" for name in self._values(own)))
+
+    def _stage(self, table: str, rows: DataFrame, key: str | None) -> str:
+        return super()._stage(table, rows.replace(dict(self._STAND_INS)), key)
+
+    def _turn(self) -> AbstractContextManager:
+        return self._CATALOGUE
 
 
 @contextmanager
@@ -107,7 +151,9 @@ def configured_mart(spark: SparkSession, url: str | None = None) -> Mart | None:
     settings = spark.conf.getAll.items()
     options = {name.removeprefix(SETTING_PREFIX): value for name, value in settings if name.startswith(SETTING_PREFIX)}
     configured_url = options.pop("url", None)
-    return Mart(spark, url or configured_url, options) if url or configured_url else None
+    if not (url := url or configured_url):
+        return None
+    return (_DerbyMart if url.startswith("jdbc:derby:") else Mart)(spark, url, options)
 
 
 def open_mart(spark: SparkSession) -> AbstractContextManager[Mart]:

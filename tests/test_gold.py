@@ -5,6 +5,7 @@ import math
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 
 from cartlake.definitions import definition
 from cartlake.entities import ENTITIES, EVENT_ENTITIES
@@ -128,6 +129,28 @@ def test_a_failed_upsert_changes_nothing(spark):
         assert_same_rows(mart.read("counts"), [("a", 1), ("b", 3), ("c", 4)])
 
 
+def test_a_failed_load_leaves_the_old_table(spark):
+    with embedded_mart(spark) as mart:
+        mart.replace("numbers", spark.range(2))
+        with pytest.raises(Exception, match="halfway"):
+            mart.replace("numbers", spark.range(9).selectExpr("if(id < 5, id, raise_error('halfway')) AS id"))
+        assert_same_rows(mart.read("numbers"), [(0,), (1,)])
+
+
+def test_rows_that_a_repeated_task_inserted_twice_never_reach_the_table(spark, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice_at_first(writer, url, table, mode, properties):
+        monkeypatch.undo()
+        write(writer, url, table, mode, properties)
+        write(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
+    with embedded_mart(spark) as mart:
+        mart.replace("numbers", spark.range(2))
+        assert_same_rows(mart.read("numbers"), [(0,), (1,)])
+
+
 def test_the_session_can_name_the_mart_and_an_embedded_one_is_emptied(spark):
     with embedded_mart(spark) as embedded:
         with settings(spark, {f"{SETTING_PREFIX}url": embedded.url}), open_mart(spark) as configured:
