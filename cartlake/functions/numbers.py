@@ -44,7 +44,8 @@ class Money:
 
     Both parts are doubles that hold integers. Their sums are therefore exact in any order, like
     those of decimals, but run at the speed of doubles, never overflow, and carry NaN and the
-    infinities along in the usual way.
+    infinities along in the usual way. For amounts in cents that holds up to ten billion rows in a group
+    and totals of 10^13; beyond that, precision fades as it does for any double.
     """
 
     units: Column

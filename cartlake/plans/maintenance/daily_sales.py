@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.entities import ORDER_ITEMS, ORDERS
-from cartlake.functions.times import utc_date, utc_month
+from cartlake.functions.numbers import Money
+from cartlake.functions.times import utc_date
 from cartlake.jobs import job
 from cartlake.operators.cleaning import pending_rows
-from cartlake.operators.joins import among, count_copies, join_skewed
-from cartlake.plans.views import PURCHASED_AT, dated, item_price, standing_orders
+from cartlake.operators.joins import join_skewed
+from cartlake.operators.reshape import add_up, stack
+from cartlake.plans.views import PURCHASED_AT, dated, item_price, sold_items
 from cartlake.sources import storage
 from cartlake.sources.lake import Lake
 from cartlake.sources.topics import FolderTopics
@@ -21,34 +23,44 @@ _SCHEMA = "sales_date date, item_count long, order_count long, item_revenue doub
 _BUILT = "_BUILT"
 
 
-def daily_sales(lake: Lake, months: list[date] | None = None) -> DataFrame:
-    """Distinct items, orders and revenue per purchase date of standing orders, in all months or the given ones."""
-    orders = dated(standing_orders(lake)).select(
-        "order_id", utc_date(PURCHASED_AT).alias("sales_date"), utc_month(PURCHASED_AT).alias("sales_month")
-    )
-    if months is not None:
-        orders = orders.where(F.col("sales_month").isin(months))
-    # Joining first spares deduplicating the items of other months.
-    items = join_skewed(lake.order_items, orders, "order_id").distinct()
-    days = items.groupBy("sales_date", "sales_month").agg(
+def _daily_totals(lake: Lake) -> DataFrame:
+    """Unrounded totals per date. An order has one date, so the totals of separate orders add up."""
+    days = dated(sold_items(lake)).groupBy(utc_date(PURCHASED_AT).alias("sales_date"))
+    return days.agg(
         F.count("*").alias("item_count"),
         F.count_distinct("order_id").alias("order_count"),
-        item_price().sum().rounded().alias("item_revenue"),
+        item_price().sum().alias("item_revenue"),
+    )
+
+
+def _figures(totals: DataFrame) -> DataFrame:
+    return totals.where(F.col("item_count") > 0).withColumns(
+        {"item_revenue": Money.stored("item_revenue").rounded(), "sales_month": F.trunc("sales_date", "month")}
     )
-    return days.select("sales_date", "item_count", "order_count", "item_revenue", "sales_month")
 
 
-def _months_in(rows: DataFrame) -> list[date]:
-    """The different calendar months, which are few however many rows there are."""
-    return sorted(row.sales_month for row in rows.select("sales_month").distinct().collect())
+def daily_sales(lake: Lake) -> DataFrame:
+    """Distinct items, orders and revenue per purchase date of standing orders."""
+    return _figures(_daily_totals(lake))
+
+
+def _corrections(lake: Lake, arrivals: Lake, scratch: storage.Scratch) -> DataFrame:
+    """The totals of the orders that the arrivals mention: as they were with ``sign`` -1, and as they are now with 1."""
+    lake, arrivals = lake.narrowed(_INPUTS), arrivals.narrowed(_INPUTS).held_in(scratch, *_INPUTS)
+    mentioned = scratch.hold(stack(arrivals.table(entity).select("order_id") for entity in _INPUTS).distinct())
+    before = Lake(lambda entity: join_skewed(lake.table(entity), mentioned, "order_id", "left_semi"))
+    before = before.held_in(scratch, *_INPUTS)
+    signs = {before: -1, before.plus(arrivals): 1}
+    return stack(_daily_totals(rows).withColumn("sign", F.lit(sign)) for rows, sign in signs.items())
 
 
 class DailySales:
-    """The table in the Parquet folder ``path``."""
+    """The table in the Parquet folder ``path``. The lake's unrounded totals lie beside it in ``<path>_totals``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
+        self._totals_path = f"{self.path}_totals"
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(_SCHEMA).parquet(self.path)
@@ -57,32 +69,34 @@ class DailySales:
         return storage.exists(self.spark, f"{self.path}/{_BUILT}")
 
     def rebuild(self, lake: Lake) -> None:
-        self._write(daily_sales(lake), "static")
+        self._write(_figures(storage.overwrite(_daily_totals(lake), self._totals_path)), "static")
         storage.touch(self.spark, f"{self.path}/{_BUILT}")
 
     def refresh(self, lake: Lake, arrivals: Lake) -> list[date]:
-        """Make the table cover the lake and the arrivals, and return the months that were rewritten.
+        """Cover the lake of the last rebuild and all rows that have arrived since. Returns the months rewritten.
 
-        Months in which an arriving order or item was purchased are derived again from the source, not
-        adjusted. So a refresh may be repeated, and repeating one that stopped halfway repairs it.
+        Only the orders that the arrivals mention are totalled again. The lake's totals are never changed,
+        so a refresh may be repeated, and repeating one that stopped halfway repairs it.
         """
         with storage.Scratch(self.spark, "daily-sales") as scratch:
-            arrivals = arrivals.narrowed(_INPUTS).held_in(scratch, *_INPUTS)
-            both = lake.narrowed(_INPUTS).plus(arrivals)
-            mentioned = arrivals.orders.select("order_id").union(arrivals.order_items.select("order_id"))
-            purchases = among(dated(both.orders), mentioned, "order_id")
-            candidates = _months_in(purchases.withColumn("sales_month", utc_month(PURCHASED_AT)))
-
-            fresh = scratch.hold(daily_sales(both, candidates))
-            stored = self.read().where(F.col("sales_month").isin(candidates))
-            changed = _months_in(count_copies(fresh.unionByName(stored), "copies").where(F.col("copies") == 1))
-            replacements = fresh.where(F.col("sales_month").isin(changed))
-            if changed:
-                self._write(replacements, "dynamic")
+            of_lake = self.spark.read.parquet(self._totals_path).withColumn("sign", F.lit(1))
+            totals = add_up(of_lake.unionByName(_corrections(lake, arrivals, scratch)), ["sales_date"], times="sign")
+            fresh = scratch.hold(_figures(totals))
+
+            has_rows = self._changed_months(fresh)
+            if any(has_rows.values()):
+                self._write(fresh.where(F.col("sales_month").isin(list(has_rows))), "dynamic")
             # A dynamic overwrite leaves alone the months for which it gets no rows.
-            for month in set(changed) - set(_months_in(replacements)):
+            for month in (month for month in has_rows if not has_rows[month]):
                 fresh.limit(0).drop("sales_month").write.parquet(f"{self.path}/sales_month={month}", mode="overwrite")
-        return changed
+        return sorted(has_rows)
+
+    def _changed_months(self, fresh: DataFrame) -> dict[date, bool]:
+        """The calendar months in which the fresh rows differ from the stored ones, and whether any rows are left."""
+        both = fresh.withColumn("is_fresh", F.lit(True)).unionByName(self.read().withColumn("is_fresh", F.lit(False)))
+        days = both.groupBy(*fresh.columns).agg(F.count("*").alias("copies"), F.bool_or("is_fresh").alias("is_fresh"))
+        months = days.groupBy("sales_month").agg(F.bool_or("is_fresh"), F.min("copies").alias("copies"))
+        return dict(months.where(F.col("copies") == 1).drop("copies").collect())
 
     def _write(self, days: DataFrame, overwrite_mode: str) -> None:
         writer = days.repartition("sales_month").write.option("partitionOverwriteMode", overwrite_mode)

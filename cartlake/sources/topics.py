@@ -21,6 +21,9 @@ SEND_ORDER = ("msg_time", "msg_partition", "msg_offset")
 
 KAFKA_SCHEME = "kafka://"
 
+# A backlog is read in slices of this size, so a topic with few partitions still keeps a large cluster busy.
+_RECORDS_PER_TASK = 1_000_000
+
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
     """A Parquet folder or single file as a stream. Spark takes a single file only in the form of a pattern."""
@@ -135,7 +138,12 @@ class KafkaTopics(Topics):
         return {"kafka.bootstrap.servers": self.location, **self.options}
 
     def _open(self, entity: Entity, reader) -> DataFrame:
-        options = {"subscribe": entity.name, "startingOffsets": "earliest", **self._connection()}
+        options = {
+            "subscribe": entity.name,
+            "startingOffsets": "earliest",
+            "maxRecordsPerPartition": str(_RECORDS_PER_TASK),
+            **self._connection(),
+        }
         return reader.load(format=self.connector, **options).select(
             F.col("offset").alias("msg_offset"),
             F.col("partition").cast("bigint").alias("msg_partition"),

@@ -17,9 +17,9 @@ from cartlake.sources.topics import SEND_ORDER
 from cartlake.streaming.runner import LiveTable, held, with_batch_id
 
 
-def of_orders_in(batch: DataFrame) -> Transform:
-    """Narrows a stored table to the orders that the batch mentions."""
-    return lambda stored: among(stored, batch, "order_id")
+def of_orders_in(batch: DataFrame, batch_id: int) -> Transform:
+    """Narrows a stored table to the orders that the batch mentions. In the first batch, there are no others."""
+    return lambda stored: among(stored, batch, "order_id") if batch_id else stored
 
 
 class StatusHistory(LiveTable):
@@ -63,7 +63,7 @@ class StatusHistory(LiveTable):
         def update(rows: DataFrame, batch_id: int) -> None:
             batch = statuses.apply(batch_id, rows)
             with Scratch(self.spark, "statuses") as scratch:
-                touched = Sequences.of(statuses.read(of_orders_in(batch)), ["order_id"], SEND_ORDER, scratch)
+                touched = Sequences.of(statuses.read(of_orders_in(batch, batch_id)), ["order_id"], SEND_ORDER, scratch)
                 history.apply(batch_id, with_batch_id(self._changes(touched), batch_id))
 
         return records.writeStream.foreachBatch(update)
@@ -129,7 +129,7 @@ class PaymentMatches(LiveTable):
             with held(with_batch_id(rows, batch_id)) as batch:
                 checkouts.apply(batch_id, self._first_sightings(dated(batch)))
                 payments.apply(batch_id, batch.dropna(subset="payment_time"))
-                touched = of_orders_in(batch)
+                touched = of_orders_in(batch, batch_id)
                 results.apply(batch_id, self._news(checkouts.read(touched), payments.read(touched), batch_id))
 
         return checkout_stream.unionByName(payment_stream, allowMissingColumns=True).writeStream.foreachBatch(update)

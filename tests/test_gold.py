@@ -1,7 +1,5 @@
 """The KPI tables: figures worked out by hand, both targets, and the whole way from an export."""
 
-import math
-
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException

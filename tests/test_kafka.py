@@ -61,6 +61,7 @@ def test_a_topic_is_read_from_its_earliest_record(spark, topics):
         "kafka.client.id": "test",
         "subscribe": "sellers",
         "startingoffsets": "earliest",
+        "maxrecordsperpartition": "1000000",
     }
 
 
