@@ -13,6 +13,7 @@ from cartlake.jobs import job
 from cartlake.operators.cleaning import all_members, clean, payload_text
 from cartlake.operators.reshape import stack
 from cartlake.operators.sequences import Sequences, position
+from cartlake.session import side_by_side
 from cartlake.sources.csv_export import CsvFile, list_export, named, read_lines_table, split_lines, unpack_lines
 from cartlake.sources.lake import Lake
 from cartlake.sources.storage import Scratch, materialize, output_folder
@@ -87,9 +88,14 @@ def publish_export(export_folder: str, topics: Topics) -> list[Entity]:
     """
     paths = list_export(topics.spark, export_folder)
     warn_about_files(paths)
-    by_file_name = {entity.file_name: entity for entity in ENTITIES}
-    files = {by_file_name[name]: CsvFile(topics.spark, path) for name, path in paths.items() if name in by_file_name}
-    records = {entity: _file_records(file, entity) for entity, file in files.items() if file.header}
+    entities = [entity for name in paths for entity in ENTITIES if entity.file_name == name]
+
+    def prepare(entity: Entity) -> DataFrame | None:
+        file = CsvFile(topics.spark, paths[entity.file_name])
+        return _file_records(file, entity) if file.header else None
+
+    prepared = zip(entities, side_by_side(topics.spark, prepare, entities))
+    records = {entity: outgoing for entity, outgoing in prepared if outgoing is not None}
     for entity, outgoing in records.items():
         topics.write(entity, outgoing)
         log.info("Published %s to the topic %s", entity.file_name, entity.name)

@@ -16,7 +16,7 @@ from cartlake.entities import (
     TEXT,
     Entity,
 )
-from cartlake.functions.numbers import Money, finite, is_finite, or_zero
+from cartlake.functions.numbers import Money, finite, or_zero
 from cartlake.functions.sketches import distinct_estimate, distinct_sketch
 from cartlake.jobs import job
 from cartlake.operators.joins import count_copies
@@ -142,16 +142,16 @@ def column_profile(lake: Lake) -> DataFrame:
     """Per column: exact counts of nulls, empty strings and non-finite numbers, and an estimate of distinct values."""
 
     def profile(entity: Entity, name: str) -> Column:
-        value, kind, never = F.col(name), entity.columns[name], F.lit(False)
-        return F.struct(
-            _table_name(entity),
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            F.count_if(value == "" if kind == TEXT else never).alias("empty_count"),
-            F.count_if(~is_finite(value) if kind == DOUBLE else never).alias("non_finite_count"),
-            distinct_estimate(distinct_sketch(value)).alias("approx_distinct"),
+        is_empty = f"{name} = ''" if entity.columns[name] == TEXT else "false"
+        is_not_finite = f"abs({name}) >= double('inf')" if entity.columns[name] == DOUBLE else "false"
+        counts = F.expr(
+            f"""struct(
+                'lake_{entity.name}' AS table_name, '{name}' AS column_name, count(*) AS row_count,
+                count_if({name} IS NULL) AS null_count, count_if({is_empty}) AS empty_count,
+                count_if({is_not_finite}) AS non_finite_count
+            )"""
         )
+        return counts.withField("approx_distinct", distinct_estimate(distinct_sketch(F.col(name))))
 
     def report(entity: Entity) -> DataFrame:
         columns = F.array(*(profile(entity, name) for name in entity.columns))

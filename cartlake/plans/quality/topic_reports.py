@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from cartlake.entities import DOUBLE, ENTITIES, EVENT_ENTITIES, INTEGER, TIME, Entity
 from cartlake.functions.casts import from_text
-from cartlake.functions.numbers import is_finite
 from cartlake.jobs import job
 from cartlake.operators.cleaning import accepted_members, all_members, with_members
 from cartlake.operators.reshape import stack
@@ -20,16 +19,14 @@ def cast_outcomes(topics: Topics) -> DataFrame:
     """Per typed column, how many accepted records have it missing, empty, unreadable, not finite, or fine."""
 
     def outcomes(entity: Entity, name: str) -> Column:
-        text, value = F.col(name), F.col(f"typed_{name}")
-        not_finite = F.count_if(~is_finite(value)) if entity.columns[name] == DOUBLE else F.lit(0).cast("bigint")
-        return F.struct(
-            F.lit(entity.name).alias("topic"),
-            F.lit(name).alias("column_name"),
-            F.count_if(text.isNull()).alias("missing_count"),
-            F.count_if(text == "").alias("empty_count"),
-            (F.count_if(text != "") - F.count(value)).alias("failed_count"),
-            not_finite.alias("non_finite_count"),
-            (F.count(value) - not_finite).alias("typed_count"),
+        typed = f"typed_{name}"
+        not_finite = f"count_if(abs({typed}) >= double('inf'))" if entity.columns[name] == DOUBLE else "0L"
+        return F.expr(
+            f"""struct(
+                '{entity.name}' AS topic, '{name}' AS column_name, count_if({name} IS NULL) AS missing_count,
+                count_if({name} = '') AS empty_count, count_if({name} <> '') - count({typed}) AS failed_count,
+                {not_finite} AS non_finite_count, count({typed}) - {not_finite} AS typed_count
+            )"""
         )
 
     def report(entity: Entity, names: list[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reading, checking and publishing CSV exports."""
+"""Reading, checking and publishing CSV exports. The broken lines are made up for the tests."""
 
 import csv
 import io
@@ -75,6 +75,14 @@ def test_parts_are_read_in_name_order(spark, tmp_path):
     assert [n for _, n in sorted(rows_of(CsvFile(spark, folder).rows()))] == list("1234567")
 
 
+def test_a_long_header_is_read_whole_and_an_endless_one_refused(spark, tmp_path):
+    names = [f"column_{n}" for n in range(100)]
+    folder = write_files(tmp_path, long=",".join(names) + "\n", endless="x" * 100_000)
+    assert CsvFile(spark, f"{folder}/long.csv").header == names
+    with pytest.raises(ValueError, match="first line"):
+        CsvFile(spark, f"{folder}/endless.csv")
+
+
 def test_an_unclosed_quote_spoils_only_its_own_line(spark, tmp_path):
     data = add_rows(tmp_path, csv_lines=lines_of("customers.csv", 'c1,"open', "c2,p2"))
     expected = [("c1", "open", None, None, None), ("c2", "p2", None, None, None)]

@@ -35,6 +35,7 @@ DEFINITIONS = {
     Catalogue: "products_upsert",
     CurrentDeliveries: "stream_delivery_sla_current",
     CurrentOrders: "orders_upsert",
+    CurrentRevenue: "revenue_incremental_refresh",
     DistinctItems: "stream_dedup_order_items",
     EnrichedItems: "stream_enrich_items",
     HourlyOrders: "stream_hourly_orders",
@@ -83,6 +84,7 @@ def test_batches_a_restart_and_a_replay_change_nothing(tmp_path, open_table, kin
     ("kind", "written_first"),
     [
         (CurrentDeliveries, "totals"),
+        (CurrentRevenue, "totals"),
         (MartPayments, "payments"),
         (OverdueOrders, "open"),
         (PaymentMatches, "checkouts"),
@@ -163,11 +165,3 @@ def test_best_sellers_keep_their_error_bound_with_few_counters(tmp_path, open_ta
     assert len(estimates) == counters < len(sold)
     assert {total for _, _, total in summary} == {sold.total()}
     assert all(0 <= count - estimates.get(product, 0) <= allowed for product, count in sold.items())
-
-
-def test_revenue_takes_in_what_arrived_since_the_last_run(tmp_path, open_table):
-    deliver(tmp_path / "data", [0], of=2)
-    open_table(CurrentRevenue).catch_up()
-    forget_last_commit(tmp_path / "table/checkpoint/commits")
-    expected = sql(deliver(tmp_path / "data", [1], of=2), definition("revenue_incremental_refresh"))
-    assert_same_rows(open_table(CurrentRevenue).catch_up(), expected)
