@@ -1,4 +1,4 @@
-"""Typing, exact money, UTC calendars, CSV fields and sketches."""
+"""Typing, exact money, UTC calendars, CSV fields and sketches. The malformed values are made up for the tests."""
 
 import csv
 import io
