@@ -13,11 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BITS = 16
-_DIGITS = _BITS // 4
-# A term's rank is below 64, so that with this many binary places it fits a long together with the sample's bits.
-_RANK_PLACES = 63 - 6 - _BITS
-
+_DIGITS = 4
 _SPACE = r"[\x09-\x0D]"
 _RUN_OF_EQUAL_WORDS = r"([^ ]++)(?: \1(?![^ ]))*+"
 
@@ -40,31 +36,21 @@ def _term_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return listed.select(*keys, F.xxhash64(term).alias("term"), count.alias("count"))
 
 
-def _uniform_pair(bits: Column) -> tuple[Column, Column]:
-    high, low = F.shiftrightunsigned(bits, 32), bits.bitwiseAND(0xFFFFFFFF)
-    return (high + 0.5) * 2.0**-32, (low + 0.5) * 2.0**-32
-
-
 def _bid(term: Column, weight: Column, salts: random.Random) -> Column:
-    """A term's bid for one sample: its rank in the high bits, and a hash of term and grid cell in the low ones.
+    """A term's bid for one sample: ``1 - exp(-scale / upper grid point)``, which tells term and grid cell apart.
 
-    The grid points around weight 1 lie at ``below`` and ``1 / above``. On the logarithmic scale these are two
-    exponential distances, whose sum is the Gamma(2, 1) step and whose proportion is the uniform shift. Most
-    weights fall into that cell, which saves them all logarithms but one.
+    The Gamma(2, 1) scale is drawn as two exponentials. The share of the first is uniform and independent of their
+    sum, so it can place the grid point above weight 1. Another uniform places the one below. The logarithms of the
+    two are again exponentials, whose sum is the Gamma(2, 1) step and whose proportion is the uniform shift.
+    Drawn this way, the bid within that first cell is the first uniform itself, and most terms need no logarithm.
     """
-    grid_bits, scale_bits = (F.xxhash64(term.bitwiseXOR(salts.getrandbits(63))) for _ in range(2))
-    below, above = _uniform_pair(grid_bits)
-    one, other = _uniform_pair(scale_bits)
-    first_rank = -F.log(one * other) * above
-
-    def packed(rank: Column, cell_hash: Column) -> Column:
-        high = F.shiftleft(F.floor(rank * 2.0**_RANK_PLACES), _BITS)
-        return high.bitwiseOR(cell_hash.bitwiseAND((1 << _BITS) - 1))
-
-    step = -F.log(below * above)
+    hashes = (F.xxhash64(term.bitwiseXOR(salts.getrandbits(63))) for _ in range(3))
+    first, second, below = ((F.shiftrightunsigned(bits, 12) + 0.5) * 2.0**-52 for bits in hashes)
+    first_part = F.when(weight > 1, -F.log1p(-first))
+    above = 1 - F.log(second) / first_part
+    step = F.when(above <= weight, F.log(above / below))
     cell = F.floor(F.log(weight / below) / step)
-    elsewhere = packed(first_rank * F.exp(-step * cell), F.xxhash64(scale_bits, cell))
-    return F.when(weight * above < 1, packed(first_rank, scale_bits)).otherwise(elsewhere)
+    return F.coalesce(-F.expm1(F.exp(-step * cell) * -first_part), first)
 
 
 def fingerprint_texts(
@@ -97,12 +83,13 @@ def fingerprint_texts(
 
     salts = random.Random(seed)
     bids = {f"bid_{number}": _bid(F.col("term"), F.col("weight"), salts) for number in range(samples)}
-    winners = terms.groupBy(*keys).agg(*(F.min(bid).alias(name) for name, bid in bids.items()))
+    winners = terms.groupBy(*keys).agg(F.count("count").alias("terms"), *(F.min(bids[n]).alias(n) for n in bids))
 
     def digits(bid: Column) -> Column:
-        return F.lpad(F.hex(bid.bitwiseAND((1 << _BITS) - 1)), _DIGITS, "0")
+        return F.lpad(F.hex(F.pmod(F.xxhash64(bid), 16**_DIGITS)), _DIGITS, "0")
 
-    fingerprint = F.array_join(F.transform(F.array(*bids), digits), "", "-" * _DIGITS)
+    fingerprint = F.array_join(F.transform(F.array(*bids), digits), "")
+    fingerprint = F.when(F.col("terms") > 0, fingerprint).otherwise("-" * _DIGITS * samples)
     carried = (F.col(key).alias(name) for key, name in zip(keys, carry))
     return winners.select(*carried, fingerprint.alias("fingerprint"))
 
