@@ -1,4 +1,4 @@
-"""Cumulative-link ordinal regression on sparse binary features.
+"""Cumulative-link ordinal regression on sparse features.
 
 After McCullagh, "Regression Models for Ordinal Data", 1980. An example has one score, the sum of its features'
 weights, and the chance that its grade is above k is the logistic function of that score less the k-th threshold.
@@ -17,7 +17,7 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 
 class Examples(NamedTuple):
-    """Example ``rows[i]`` has feature ``features[i]``. Each example has a rank from 0 and a count of copies."""
+    """Feature ``features[i]`` occurs in example ``rows[i]``. Each example has a rank from 0 and a count of copies."""
 
     rows: np.ndarray
     features: np.ndarray

@@ -1,6 +1,6 @@
 """Grading how toxic documents are, by ordinal regression on the words they contain.
 
-A text's features are the hashes of its distinct lower-cased words and of their stems. Spark counts them over the
+A text's features are its lower-cased words and their stems of several lengths. Spark counts them over the
 labelled sample and keeps the markers, those found significantly more often in toxic documents. Only markers get a
 weight (see ``ordinal``), and none is negative, so no amount of harmless text hides a toxic passage or adds up to one.
 """
@@ -15,11 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.batches import Texts, bounds_of, opens_run, span_hashes
+from cartlake.llm.batches import Texts, bounds_of, opens_run, overlapping, span_hashes
 from cartlake.llm.ordinal import Examples, OrdinalModel, fit_ordinal
 from cartlake.llm.tables import Workspace, spare_name
 
-_STEM_BYTES = 5
+_STEM_BYTES = (4, 6)
 # A marker is at least this many times as frequent in toxic documents as in the others.
 _MIN_LIFT = 8
 _WIDE_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN]"
@@ -33,18 +33,28 @@ def _features(text: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         data = texts.data
         starts, ends = texts.runs((data > 127) | (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10))
         counts = np.diff(np.searchsorted(starts, texts.bounds))
-        rows, long = np.repeat(np.arange(len(counts)) + done, counts), ends - starts > _STEM_BYTES
-        words, stems = span_hashes(data, starts, ends), ~span_hashes(data, starts[long], starts[long] + _STEM_BYTES)
-        yield np.concatenate([rows, rows[long]]), np.concatenate([words, stems]).view(np.int64)
+        rows = np.repeat(np.arange(len(counts)) + done, counts)
+        owners, features = [rows], [span_hashes(data, starts, ends)]
+        openings, lengths = overlapping(data, "<u8")[starts], ends - starts
+        for size in _STEM_BYTES:
+            long = np.flatnonzero(lengths > size)
+            rows, openings, lengths = rows[long], openings[long], lengths[long]
+            owners.append(rows)
+            features.append(openings << 64 - 8 * size)
+        yield np.concatenate(owners), np.concatenate(features).view(np.int64)
         done += len(counts)
 
 
 def _markers_in(text: pa.Array, markers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a row and the number of a marker in its text, sorted."""
+    """The pairs of a row and the number of a marker in its text, sorted.
+
+    One occurrence may be chance, so a marker that recurs is listed twice. Further repeats add nothing.
+    """
     pairs = [np.empty(0, np.int64)]
     for rows, features in _features(text):
         numbers = pc.index_in(features, pa.array(markers)).fill_null(-1).to_numpy()
-        pairs.append(np.unique((rows * len(markers) + numbers)[numbers >= 0]))
+        found, counts = np.unique((rows * len(markers) + numbers)[numbers >= 0], return_counts=True)
+        pairs.append(np.repeat(found, np.minimum(counts, 2)))
     return np.divmod(np.concatenate(pairs), max(len(markers), 1))
 
 
@@ -132,7 +142,7 @@ def train_severity_model(
         labels: Rows with ``doc_id`` and the grade column.
         grade: The column of whole severity grades, in which 0 means clean.
         flag_levels: For labels that only say toxic or not: into how many grades the toxic examples are split, by
-            the number of different markers they hold.
+            the number of markers they hold.
         max_examples: The bound on the sample of labelled documents that is trained on.
         max_markers: The bound on the size of the model.
         seed: Chooses the sample.
