@@ -4,24 +4,35 @@ How often a line occurs says little, since one site may repeat it endlessly. How
 estimated with one HyperLogLog sketch per line hash. Sketches merge before the shuffle and have a bounded
 size, so the most common line costs little more than any other. Only lines whose estimate is too near the
 threshold to be trusted have their sites counted exactly.
+
+Boilerplate is a tiny part of all lines. If a count shows that its hashes are few enough, they go to every task, and
+no text is shuffled. Otherwise each document is joined with the positions of the lines that it loses.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.tables import Workspace, bind, document_key, lasting, with_facts
+from cartlake.llm.batches import bounds_of
+from cartlake.llm.tables import Workspace, bind, document_key, lasting, spare_name, with_facts
 from cartlake.operators.joins import join_skewed
 
-_PADDING = " \t\x0b\x0c\r"
+_PADDING = b" \t\x0b\x0c\r"
 _STANDARD_ERRORS = 6
 
 
-def _occurrences(documents: DataFrame, site: str) -> DataFrame:
-    """The ``key``, ``site`` hash, ``position`` and ``line`` hash of every line that is not blank."""
-    keyed = documents.select(document_key().alias("key"), F.xxhash64(site).alias("site"), "text")
-    lines = keyed.select("key", "site", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    bare = F.btrim(F.col("line").cast("binary"), F.lit(_PADDING.encode()))
-    return lines.where(F.length(bare) > 0).withColumn("line", F.xxhash64(bare))
+def _line_hash(line: Column) -> Column:
+    """The hash of a line without the white space around it; null for a blank one."""
+    bare = F.btrim(line.cast("binary"), F.lit(_PADDING))
+    return F.when(F.length(bare) > 0, F.xxhash64(bare))
+
+
+def _occurrences(documents: DataFrame, owner: Column) -> DataFrame:
+    """The ``owner``, ``position`` and ``line`` hash of every line that is not blank."""
+    lines = documents.select(owner, "text").select("*", F.posexplode(F.split("text", "\n")).alias("position", "line"))
+    return lines.withColumn("line", _line_hash(F.col("line"))).drop("text").dropna(subset="line")
 
 
 def _widespread(occurrences: DataFrame, min_sites: int, precision: int, work: Workspace) -> DataFrame:
@@ -32,11 +43,35 @@ def _widespread(occurrences: DataFrame, min_sites: int, precision: int, work: Wo
     suspects = work.hold(estimates.where(F.col("sites") >= min_sites - margin))
     certain = F.col("sites") > min_sites + margin
 
-    doubtful = join_skewed(occurrences.select("line", "site"), suspects.where(~certain), "line", "left_semi")
+    doubtful = join_skewed(occurrences, suspects.where(~certain), "line", "left_semi")
     confirmed = doubtful.distinct().groupBy("line").count().where(F.col("count") >= min_sites)
     return work.hold(suspects.where(certain).select("line").union(confirmed.select("line")))
 
 
+def _positions_by_broadcast(documents: DataFrame, boilerplate: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with one more column, a struct of the ``positions`` of their boilerplate, and its name."""
+    hashes = documents.sparkSession.sparkContext.broadcast(np.sort(boilerplate.toArrow()["line"].to_numpy()))
+
+    @F.arrow_udf("positions array<int>")
+    def find(lines: pa.Array) -> pa.Array:
+        bounds, flat = bounds_of(pc.list_value_length(lines).fill_null(0).to_numpy()), lines.flatten()
+        first, stop = (np.searchsorted(hashes.value, flat.fill_null(0), side) for side in ("left", "right"))
+        hits = np.flatnonzero((stop > first) & np.asarray(flat.is_valid()))
+        per_text = np.searchsorted(hits, bounds)
+        positions = (hits - np.repeat(bounds[:-1], np.diff(per_text))).astype(np.int32)
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(per_text, positions)], ["positions"])
+
+    name = spare_name(documents, "removal")
+    return documents.withColumn(name, find(F.transform(F.split("text", "\n"), _line_hash))), name
+
+
+def _positions_by_join(documents: DataFrame, boilerplate: DataFrame) -> tuple[DataFrame, str]:
+    """The same for any amount of boilerplate."""
+    unwanted = join_skewed(_occurrences(documents, document_key().alias("key")), boilerplate, "line", "left_semi")
+    removals = lasting(unwanted.groupBy("key").agg(F.collect_set("position").alias("positions")), "boilerplate")
+    return with_facts(documents, document_key(), removals)
+
+
 def _without_lines(text: Column, positions: Column) -> Column:
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
@@ -46,7 +81,7 @@ def _without_lines(text: Column, positions: Column) -> Column:
 
 
 def remove_boilerplate(
-    documents: DataFrame, site: str = "source", min_sites: int = 10, precision: int = 12
+    documents: DataFrame, site: str = "source", min_sites: int = 10, precision: int = 12, max_broadcast: int = 1 << 23
 ) -> DataFrame:
     """Remove from every text the lines that occur on at least ``min_sites`` different sites.
 
@@ -60,20 +95,21 @@ def remove_boilerplate(
         site: The column that names where a document comes from.
         min_sites: On how many sites a line becomes boilerplate.
         precision: The sketches have ``2 ** precision`` registers. With fewer, more lines are counted exactly.
+        max_broadcast: The most hashes, of 8 bytes each, that are sent to every task. It does not change the result.
 
     Returns:
         Every row with all its columns, the new ``text``, and ``n_lines_removed``, which replaces a column of
         that name.
     """
     with Workspace(documents.sparkSession, "lines") as work:
-        occurrences = work.hold(_occurrences(documents, site))
-        unwanted = join_skewed(occurrences, _widespread(occurrences, min_sites, precision, work), "line", "left_semi")
-        removals = lasting(unwanted.groupBy("key").agg(F.collect_set("position").alias("positions")), "boilerplate")
+        occurrences = work.hold(_occurrences(documents, F.xxhash64(site).alias("site")).drop("position"))
+        boilerplate = _widespread(occurrences, min_sites, precision, work)
+        locate = _positions_by_broadcast if boilerplate.count() <= max_broadcast else _positions_by_join
+        joined, removal = locate(documents, boilerplate)
 
-    joined, removal = with_facts(documents, document_key(), removals)
     positions = F.col(removal)["positions"]
     cleaned = {
-        "text": F.when(positions.isNull(), F.col("text")).otherwise(_without_lines(F.col("text"), positions)),
+        "text": F.when(F.array_size(positions) > 0, _without_lines(F.col("text"), positions)).otherwise(F.col("text")),
         "n_lines_removed": F.coalesce(F.array_size(positions), F.lit(0)).cast("long"),
     }
     return joined.withColumns(cleaned).drop(removal)
