@@ -16,11 +16,6 @@ from cartlake.sources.lake import table_path
 TARGET_FILE_BYTES = 512 * 2**20
 
 _MONTH = "purchase_month"
-_VERIFIED = "_VERIFIED"
-
-
-class CompactionError(RuntimeError):
-    """The copy cannot be trusted to hold the source's rows."""
 
 
 def _open_copy(spark: SparkSession, path: str) -> DataFrame:
@@ -29,8 +24,8 @@ def _open_copy(spark: SparkSession, path: str) -> DataFrame:
 
 def read_compacted(spark: SparkSession, path: str) -> DataFrame:
     """A compacted copy of the orders, provided that its run got as far as checking it."""
-    if not storage.exists(spark, f"{path}/{_VERIFIED}"):
-        raise CompactionError(f"{path} is not a verified copy. Run the compaction again.")
+    if not storage.exists(spark, f"{path}/{storage.VERIFIED}"):
+        raise storage.UnverifiedTable(f"{path} is not a verified copy. Run the compaction again.")
     return _open_copy(spark, path)
 
 
@@ -48,8 +43,7 @@ def compact_orders(spark: SparkSession, source: str, destination: str, file_byte
     Every file has a task of its own, and a busy month gets more of both than a quiet one. Files are
     sorted by purchase time, so readers can skip most of one. The source is not changed.
     """
-    if storage.overlap(spark, source, destination):
-        raise ValueError(f"The destination {destination} overlaps the source {source}.")
+    storage.require_apart(spark, source, destination)
     month = F.coalesce(F.date_format(utc_date(PURCHASED_AT), "yyyy-MM"), F.lit("unknown"))
     orders = spark.read.schema(ORDERS.schema).parquet(source).withColumn(_MONTH, month)
     rows_per_month = dict(orders.groupBy(_MONTH).count().collect())
@@ -59,11 +53,7 @@ def compact_orders(spark: SparkSession, source: str, destination: str, file_byte
         files_per_month = {name: math.ceil(rows * files_per_row) for name, rows in rows_per_month.items()}
         orders = orders.repartitionById(sum(files_per_month.values()), _file_number(files_per_month))
     orders.sortWithinPartitions(_MONTH, PURCHASED_AT).write.parquet(destination, "overwrite", _MONTH)
-
-    written_rows = _open_copy(spark, destination).count()
-    if written_rows != expected_rows:
-        raise CompactionError(f"{destination} has {written_rows} rows, but {source} had {expected_rows}.")
-    storage.touch(spark, f"{destination}/{_VERIFIED}")
+    storage.verify(spark, destination, _open_copy(spark, destination).count(), expected_rows)
 
 
 @job

@@ -1,16 +1,16 @@
 """Keeping the stored revenue KPI up to date without computing all of it again.
 
 Every figure is a sum over orders. So a refresh finds the orders that new rows can affect, withdraws
-what they contributed before, and adds what they contribute now.
+what they contributed before, and adds what they contribute now. It never reads the lake for that: the few
+columns it needs are kept in a table of their own, filed under the ids by which they are looked up.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
+from cartlake.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Entity
 from cartlake.functions.numbers import Money
-from cartlake.operators.joins import among, join_skewed
-from cartlake.operators.reshape import add_up, newest_rows, stack
+from cartlake.operators.reshape import add_up, newest_rows, no_rows, stack
 from cartlake.plans.gold.revenue import AMOUNTS, FIGURES, GROUP, order_contributions, rounded_figures
 from cartlake.sources.lake import Lake
 from cartlake.sources.merge_table import SEED, MergeTable
@@ -23,6 +23,8 @@ INPUTS = {
     CUSTOMERS: ("customer_id", "customer_state"),
     PRODUCTS: ("product_id", "product_category_name"),
 }
+# Which table refers to the ids of which. A new row of the one referred to changes those orders' figures.
+_REFERENCES = {ORDERS: CUSTOMERS, ORDER_ITEMS: PRODUCTS}
 _KINDS = tuple(f"{name}_kind" for name in AMOUNTS)
 
 _LABELS, _COUNTS = "customer_state string, category string", "total_items_sold long, total_orders long"
@@ -61,33 +63,44 @@ def _figures(totals: DataFrame) -> DataFrame:
     return rounded_figures(groups).select(*GROUP, F.struct(*FIGURES).alias("figures"))
 
 
-def _affected_orders(lake: Lake, arrivals: Lake) -> DataFrame:
-    """The ids of the orders that have a new row or item, or whose customer or one of whose products has a new row."""
-    touched = [
-        arrivals.orders,
-        arrivals.order_items,
-        among(lake.orders, arrivals.customers, "customer_id"),
-        among(lake.order_items, arrivals.products, "product_id"),
-    ]
-    return stack(rows.select("order_id") for rows in touched).distinct()
+def in_one_table(lake: Lake) -> DataFrame:
+    """The ``INPUTS`` of all four tables, each row with the name of its ``table``."""
+    named = (lake.table(entity).select(F.lit(entity.name).alias("table"), *INPUTS[entity]) for entity in INPUTS)
+    return stack(named, allow_missing=True)
 
 
-def _affected_rows(lake: Lake, arrivals: Lake, scratch: Scratch) -> Lake:
-    """All old and new rows that make up the affected orders' figures, told apart by ``is_new``."""
+def by_table(rows: DataFrame) -> Lake:
+    """The reverse of :func:`in_one_table`."""
+    return Lake(lambda entity: rows.where(F.col("table") == entity.name)).narrowed(INPUTS)
 
-    def marked(tables: Lake, is_new: bool) -> Lake:
-        return Lake(lambda entity: tables.table(entity).select(*INPUTS[entity], F.lit(is_new).alias("is_new")))
 
-    affected = scratch.hold(_affected_orders(lake, arrivals))
-    rows = marked(lake, False).plus(marked(arrivals, True))
-    rows = rows.replacing(
-        orders=join_skewed(rows.orders, affected, "order_id", "left_semi"),
-        order_items=join_skewed(rows.order_items, affected, "order_id", "left_semi"),
-    ).held_in(scratch, ORDERS, ORDER_ITEMS)
-    return rows.replacing(
-        customers=among(rows.customers, rows.orders, "customer_id"),
-        products=among(rows.products, rows.order_items, "product_id"),
-    ).held_in(scratch, CUSTOMERS, PRODUCTS)
+def _own_rows(entity: Entity) -> Column:
+    """The key under which the rows with an id are filed. An order's items are filed with the order."""
+    return F.concat(F.lit(f"{entity.id_column} "), entity.id_column).alias("key")
+
+
+def _orders_using(entity: Entity) -> Column:
+    """The key under which the ids of the orders that refer to a customer or product are filed."""
+    return F.concat(F.lit(f"orders with {entity.id_column} "), entity.id_column).alias("key")
+
+
+def _filed(lake: Lake) -> DataFrame:
+    key = F.coalesce(*(F.when(F.col("table") == entity.name, _own_rows(entity)) for entity in INPUTS))
+    uses = (lake.table(entity).select(_orders_using(used), "order_id") for entity, used in _REFERENCES.items())
+    return stack([in_one_table(lake).withColumn("key", key), *uses], allow_missing=True)
+
+
+def _affected_rows(known: MergeTable, arrivals: Lake, scratch: Scratch) -> Lake:
+    """The known rows that make up the figures of every order that the arrivals can change."""
+
+    def looked_up(*keys: DataFrame) -> DataFrame:
+        return scratch.hold(known.lookup(stack(keys)))
+
+    using = looked_up(*(arrivals.table(used).select(_orders_using(used)) for used in _REFERENCES.values()))
+    orders = looked_up(*(rows.select(_own_rows(ORDERS)) for rows in (using, arrivals.orders, arrivals.order_items)))
+    both = by_table(orders).plus(arrivals)
+    used_rows = looked_up(*(both.table(entity).select(_own_rows(used)) for entity, used in _REFERENCES.items()))
+    return by_table(orders.union(used_rows))
 
 
 def _change(earlier: str) -> Column:
@@ -98,31 +111,35 @@ def _change(earlier: str) -> Column:
 
 
 class StoredRevenue:
-    """The revenue KPI in ``folder``, together with the unrounded totals that a refresh builds on."""
+    """The revenue KPI in ``folder``, together with the unrounded totals and the rows that a refresh builds on."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._totals = MergeTable(spark, f"{folder}/totals", _TOTALS, lambda rows: add_up(rows, [*GROUP, *_KINDS]))
         self._gold = MergeTable(spark, f"{folder}/gold", _GOLD, lambda rows: newest_rows(rows, GROUP, "refresh_id"))
+        no_lake = Lake(lambda entity: no_rows(spark, entity.schema))
+        self._known = MergeTable(spark, f"{folder}/rows", _filed(no_lake).schema, key="key")
 
     def start(self, lake: Lake) -> None:
         """Store the KPI over the lake, unless the table exists."""
-        self._totals.seed(lambda: _signed_totals(lake, 1))
+        self._known.seed(lambda: _filed(lake))
+        self._totals.seed(lambda: _signed_totals(by_table(self._known.read()), 1))
         marks = {"first_figures": F.col("figures"), "last_change": F.lit("inserted"), "refresh_id": F.lit(SEED)}
         self._gold.seed(lambda: _figures(self._totals.read()).withColumns(marks))
 
-    def refresh(self, refresh_id: int, lake: Lake, arrivals: Lake) -> None:
-        """Account for the arrivals, given the ``lake`` that the table covers so far.
+    def refresh(self, refresh_id: int, arrivals: Lake) -> None:
+        """Account for newly arrived rows.
 
         Only groups that are inserted, updated or deleted are written. Ids must rise from 0, and a refresh
         whose id has been applied changes nothing.
         """
+        arrivals = arrivals.narrowed(INPUTS)
         if not self._totals.has_batch(refresh_id):
             with Scratch(self.spark, "affected") as scratch:
-                after = _affected_rows(lake, arrivals, scratch)
-                before = Lake(lambda entity: after.table(entity).where(~F.col("is_new")))
-                difference = _signed_totals(after, 1).unionByName(_signed_totals(before, -1))
-                self._totals.apply(refresh_id, self._totals.merge(difference))
+                before = _affected_rows(self._known, arrivals, scratch)
+                difference = _signed_totals(before.plus(arrivals), 1).unionByName(_signed_totals(before, -1))
+                self._totals.apply(refresh_id, difference)
+        self._known.apply(refresh_id, _filed(arrivals))
         self._gold.apply(refresh_id, self._changed_groups().withColumn("refresh_id", F.lit(refresh_id)))
 
     def read(self, since: int | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.entities import CANCELED, CUSTOMERS, ORDERS, PRODUCTS, SELLERS, UNSPECIFIED, Entity
+from cartlake.entities import CANCELED, CUSTOMERS, ORDERS, PRODUCTS, SELLERS, TIME, UNSPECIFIED, Entity
 from cartlake.functions.numbers import Money, finite
 from cartlake.functions.times import utc_date
 from cartlake.operators.joins import count_copies, join_skewed
@@ -40,6 +40,12 @@ def any_canceled() -> Column:
     return F.bool_or(F.col("order_status").eqNullSafe(CANCELED))
 
 
+def progress(entity: Entity) -> Column:
+    """Orders an id's rows, of which the lake does not know the sequence: by the stages reached, then by value."""
+    stages = sum((F.col(name).isNotNull().cast("int") for name in entity.columns_of(TIME)), F.lit(0))
+    return F.struct(stages.alias("stages"), *entity.attributes)
+
+
 def weighted_customers(lake: Lake, *columns: str) -> DataFrame:
     """Each account's distinct values of ``columns``, with the number of rows behind them in ``copies``."""
     return count_copies(lake.customers.select("customer_id", *columns), "copies")

@@ -7,6 +7,12 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+VERIFIED = "_VERIFIED"
+
+
+class UnverifiedTable(RuntimeError):
+    """A rewritten table cannot be trusted to hold its source's rows."""
+
 
 class Entry(NamedTuple):
     """A file or folder."""
@@ -43,6 +49,22 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, True).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small file. A stop can leave it incomplete."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file; empty if there is none."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return ""
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def first_line(spark: SparkSession, path: str, limit: int) -> bytes:
     """A file's bytes up to its first line feed. Raises if there are more than ``limit`` of them."""
     system, location = _locate(spark, path)
@@ -61,11 +83,19 @@ def total_size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def overlap(spark: SparkSession, first: str, second: str) -> bool:
-    """Whether the two paths are the same or one lies inside the other."""
-    located = (_locate(spark, path) for path in (first, second))
+def require_apart(spark: SparkSession, source: str, destination: str) -> None:
+    """Raise if the two paths are the same or one lies inside the other."""
+    located = (_locate(spark, path) for path in (source, destination))
     one, other = (system.makeQualified(location).toString().rstrip("/") + "/" for system, location in located)
-    return one.startswith(other) or other.startswith(one)
+    if one.startswith(other) or other.startswith(one):
+        raise ValueError(f"The destination {destination} overlaps the source {source}.")
+
+
+def verify(spark: SparkSession, path: str, written_rows: int, source_rows: int) -> None:
+    """Mark a rewritten table as fit for use, or raise if it does not account for all rows of its source."""
+    if written_rows != source_rows:
+        raise UnverifiedTable(f"{path} accounts for {written_rows} rows, but its source had {source_rows}.")
+    touch(spark, f"{path}/{VERIFIED}")
 
 
 def entries(spark: SparkSession, path: str) -> list[Entry]:

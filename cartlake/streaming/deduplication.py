@@ -6,6 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cartlake.entities import ORDER_ITEMS, ORDERS, WATERMARK_SECONDS
 from cartlake.jobs import job
+from cartlake.operators.reshape import newest_rows
+from cartlake.plans.views import PURCHASED_AT, dated
 from cartlake.sources.merge_table import MergeTable
 from cartlake.streaming.runner import LiveTable, updates_into
 
@@ -48,26 +50,29 @@ class RecentlyDistinctOrders(LiveTable):
     """Orders without repeats of an id that arrive within the watermark, so that state stays bounded.
 
     An id is forgotten once the watermark is an hour past its purchase time, and records behind the
-    watermark are dropped. A record without a purchase time goes by the time it was sent.
+    watermark are dropped. A record without a purchase time takes a way of its own, so that it never moves the
+    watermark or stays in the state. It is dropped only if its batch keeps another record of the same order.
     """
 
     name = "recently_distinct_orders"
 
+    def _table(self) -> MergeTable:
+        return MergeTable(self.spark, f"{self.folder}/orders", ORDERS.schema)
+
     def writer(self) -> DataStreamWriter:
-        orders = self.rows_of(ORDERS, keep=["msg_offset", "msg_time"]).withColumns(
-            {
-                "event_time": F.coalesce(ORDERS.event_time, "msg_time"),
-                "salt": F.pmod(F.hash("msg_offset"), _COPY_SPREAD),
-            }
-        )
-        spread = orders.withWatermark("event_time", f"{WATERMARK_SECONDS} seconds")
+        orders = self.rows_of(ORDERS, ["msg_offset"]).withColumn("salt", F.pmod(F.hash("msg_offset"), _COPY_SPREAD))
+        spread = dated(orders).withWatermark(PURCHASED_AT, f"{WATERMARK_SECONDS} seconds")
         # The salted step leaves a handful of an id's copies, so a flood of them never meets in one task.
         thinned = spread.dropDuplicatesWithinWatermark(["order_id", "salt"])
-        distinct = thinned.dropDuplicatesWithinWatermark(["order_id"])
-        return distinct.select(*ORDERS.columns).writeStream.format("parquet").option("path", f"{self.folder}/orders")
+        passed = thinned.dropDuplicatesWithinWatermark(["order_id"]).union(orders.where(F.isnull(PURCHASED_AT)))
+
+        def one_per_order(rows: DataFrame, batch_id: int) -> DataFrame:
+            return newest_rows(rows, ["order_id"], F.struct(PURCHASED_AT, "msg_offset"))
+
+        return updates_into(self._table(), passed, one_per_order)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(ORDERS.schema).parquet(f"{self.folder}/orders")
+        return self._table().read()
 
 
 @job

@@ -1,5 +1,7 @@
 """Following single orders through the streams: their statuses, their payments and their deadlines."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,21 +9,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from cartlake.entities import CANCELED, DELIVERED, ORDER_PAYMENTS, ORDERS
 from cartlake.functions.times import MICROS_PER_DAY, seconds_between, utc_date, utc_day_number
 from cartlake.jobs import job
-from cartlake.operators.joins import among, join_skewed
+from cartlake.operators.joins import join_skewed
 from cartlake.operators.reshape import newest_rows
 from cartlake.operators.sequences import Sequences, position, previous
 from cartlake.plans.views import DELIVERED_AT, PROMISED_AT, PURCHASED_AT, dated
-from cartlake.sources.merge_table import MergeTable, Transform
-from cartlake.sources.storage import Scratch
+from cartlake.sources.merge_table import MergeTable
+from cartlake.sources.storage import Scratch, read_text, write_text
 from cartlake.sources.topics import SEND_ORDER
 from cartlake.streaming.runner import LiveTable, held, with_batch_id
 
 
-def of_orders_in(batch: DataFrame, batch_id: int) -> Transform:
-    """Narrows a stored table to the orders that the batch mentions. In the first batch, there are no others."""
-    return lambda stored: among(stored, batch, "order_id") if batch_id else stored
-
-
 class StatusHistory(LiveTable):
     """Each change of an order's status, in the order the records were sent.
 
@@ -37,8 +34,8 @@ class StatusHistory(LiveTable):
             "order_id string, change_number int, from_status string, to_status string, changed_at timestamp, "
             "seconds_in_previous double, batch_id long"
         )
-        key = ["order_id", "change_number"]
-        return MergeTable(self.spark, f"{self.folder}/history", schema, lambda rows: newest_rows(rows, key, "batch_id"))
+        newest = partial(newest_rows, keys=["order_id", "change_number"], age="batch_id")
+        return MergeTable(self.spark, f"{self.folder}/history", schema, newest, "order_id")
 
     @staticmethod
     def _changes(statuses: Sequences) -> DataFrame:
@@ -58,13 +55,14 @@ class StatusHistory(LiveTable):
     def writer(self) -> DataStreamWriter:
         records = self.rows_of(ORDERS, SEND_ORDER).select("order_id", "order_status", *SEND_ORDER)
         records = records.dropna(subset="order_status")
-        statuses, history = MergeTable(self.spark, f"{self.folder}/statuses", records.schema), self._history()
+        statuses = MergeTable(self.spark, f"{self.folder}/statuses", records.schema, key="order_id")
 
         def update(rows: DataFrame, batch_id: int) -> None:
-            batch = statuses.apply(batch_id, rows)
             with Scratch(self.spark, "statuses") as scratch:
-                touched = Sequences.of(statuses.read(of_orders_in(batch, batch_id)), ["order_id"], SEND_ORDER, scratch)
-                history.apply(batch_id, with_batch_id(self._changes(touched), batch_id))
+                batch = scratch.hold(rows)
+                statuses.apply(batch_id, batch)
+                touched = Sequences.of(statuses.lookup(batch), ["order_id"], SEND_ORDER, scratch)
+                self._history().apply(batch_id, scratch.hold(with_batch_id(self._changes(touched), batch_id)))
 
         return records.writeStream.foreachBatch(update)
 
@@ -92,10 +90,10 @@ class PaymentMatches(LiveTable):
             "order_id string, order_purchase_timestamp timestamp, is_paid boolean, payment_time timestamp, "
             "payment_sequential int, payment_type string, payment_value double, msg_partition long, msg_offset long"
         )
-        key = [*self._CHECKOUT, *self._POSITION]
-        return MergeTable(self.spark, f"{self.folder}/matches", schema, lambda rows: newest_rows(rows, key, "is_paid"))
+        paid_first = partial(newest_rows, keys=[*self._CHECKOUT, *self._POSITION], age="is_paid")
+        return MergeTable(self.spark, f"{self.folder}/matches", schema, paid_first, "order_id")
 
-    def _first_sightings(self, checkouts: DataFrame) -> DataFrame:
+    def _earliest(self, checkouts: DataFrame) -> DataFrame:
         return checkouts.groupBy(*self._CHECKOUT).agg(F.min("batch_id").alias("batch_id"))
 
     def _news(self, checkouts: DataFrame, payments: DataFrame, batch_id: int) -> DataFrame:
@@ -119,18 +117,16 @@ class PaymentMatches(LiveTable):
         checkout_stream = dated(self.rows_of(ORDERS)).select(*self._CHECKOUT)
         payment_stream = self.rows_of(ORDER_PAYMENTS, SEND_ORDER).withColumnRenamed("msg_time", "payment_time")
         payment_stream = payment_stream.select("order_id", *self._PAYMENT, *self._POSITION)
-        checkouts = MergeTable(
-            self.spark, f"{self.folder}/checkouts", with_batch_id(checkout_stream, 0).schema, self._first_sightings
-        )
-        payments = MergeTable(self.spark, f"{self.folder}/payments", with_batch_id(payment_stream, 0).schema)
-        results = self._results()
+        checkout_schema, payment_schema = (with_batch_id(rows, 0).schema for rows in (checkout_stream, payment_stream))
+        checkouts = MergeTable(self.spark, f"{self.folder}/checkouts", checkout_schema, self._earliest, "order_id")
+        payments = MergeTable(self.spark, f"{self.folder}/payments", payment_schema, key="order_id")
 
         def update(rows: DataFrame, batch_id: int) -> None:
             with held(with_batch_id(rows, batch_id)) as batch:
-                checkouts.apply(batch_id, self._first_sightings(dated(batch)))
+                checkouts.apply(batch_id, self._earliest(dated(batch)))
                 payments.apply(batch_id, batch.dropna(subset="payment_time"))
-                touched = of_orders_in(batch, batch_id)
-                results.apply(batch_id, self._news(checkouts.read(touched), payments.read(touched), batch_id))
+                with held(self._news(checkouts.lookup(batch), payments.lookup(batch), batch_id)) as news:
+                    self._results().apply(batch_id, news)
 
         return checkout_stream.unionByName(payment_stream, allowMissingColumns=True).writeStream.foreachBatch(update)
 
@@ -143,14 +139,20 @@ class OverdueOrders(LiveTable):
     """Orders that are neither delivered nor canceled although their promised day has passed.
 
     Today is the date of the newest record, not the wall clock. State remembers every order, so that a
-    late record cannot reopen a closed one; only the open ones are looked at again as days go by.
+    late record cannot reopen a closed one. The stored list holds the open orders. A batch writes the orders
+    it changes, and the whole list is aged only when the date changes.
     """
 
     name = "overdue_orders"
 
-    def _overdue(self) -> MergeTable:
-        schema = "order_id string, promised_date date, days_overdue int, last_seen timestamp"
-        return MergeTable(self.spark, f"{self.folder}/overdue", schema)
+    def _open(self) -> MergeTable:
+        """An order that closes stays until the list is next aged."""
+        schema = (
+            "order_id string, is_closed boolean, promised_date date, days_overdue int, last_seen timestamp, "
+            "batch_id long"
+        )
+        newest = partial(newest_rows, keys=["order_id"], age="batch_id")
+        return MergeTable(self.spark, f"{self.folder}/open", schema, newest, "order_id")
 
     def writer(self) -> DataStreamWriter:
         closes = F.col(DELIVERED_AT).isNotNull() | F.col("order_status").isin(DELIVERED, CANCELED)
@@ -161,22 +163,27 @@ class OverdueOrders(LiveTable):
             utc_date(F.max(PROMISED_AT)).alias("promised_date"),
             F.max("msg_time").alias("last_seen"),
         )
-        waiting, overdue = MergeTable(self.spark, f"{self.folder}/open", orders.schema), self._overdue()
+        waiting, aged_on = self._open(), f"{self.folder}/aged_on"
 
         def update(rows: DataFrame, batch_id: int) -> None:
-            with held(rows) as changed:
-                clock = changed.where(F.col("order_id").isNull()).select(utc_day_number("last_seen")).first()
+            with held(with_batch_id(rows, batch_id)) as batch:
+                clock = batch.where(F.col("order_id").isNull()).select(utc_day_number("last_seen")).first()
                 if clock is None:
                     return
-                still_open = changed.where(~F.col("is_closed")).dropna(subset=["order_id", "promised_date"])
-                waiting.replace(batch_id, waiting.read().join(changed, "order_id", "left_anti").unionByName(still_open))
-            aged = waiting.read().withColumn("days_overdue", clock[0] - F.unix_date("promised_date"))
-            overdue.replace(batch_id, aged.where(F.col("days_overdue") > 0))
+                age = clock[0] - F.unix_date("promised_date")
+                changed = batch.dropna(subset=["order_id", "promised_date"]).withColumn("days_overdue", age)
+                if read_text(self.spark, aged_on) == str(clock[0]):
+                    waiting.apply(batch_id, changed)
+                else:
+                    still_open = waiting.merge(waiting.read().unionByName(changed)).where(~F.col("is_closed"))
+                    waiting.replace(batch_id, still_open.withColumn("days_overdue", age))
+                    write_text(self.spark, aged_on, str(clock[0]))
 
         return orders.writeStream.outputMode("update").foreachBatch(update)
 
     def read(self) -> DataFrame:
-        return self._overdue().read()
+        overdue = self._open().read().where(~F.col("is_closed") & (F.col("days_overdue") > 0))
+        return overdue.drop("is_closed", "batch_id")
 
 
 @job

@@ -1,60 +1,54 @@
-"""A rehearsal of stopping and restarting ingestion, on working copies of the lake and the topics."""
+"""Continuing a lake from the topics across a stop and a restart."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.entities import ENTITIES, Entity
 from cartlake.functions.numbers import or_zero
 from cartlake.jobs import job
 from cartlake.operators.reshape import stack
-from cartlake.session import side_by_side
 from cartlake.sources.lake import Lake
-from cartlake.sources.storage import Scratch
+from cartlake.sources.storage import output_folder
 from cartlake.sources.topics import FolderTopics, Topics
 from cartlake.streaming.ingestion import Ingestion
+from cartlake.streaming.runner import supervise
 
 
-def _halves(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The earlier and the later records of every partition."""
-    middles = records.groupBy("msg_partition").agg(F.avg("msg_offset").alias("middle"))
-    placed = records.join(F.broadcast(middles), "msg_partition")
-    is_early = F.col("msg_offset") <= F.col("middle")
-    return placed.where(is_early).select(*records.columns), placed.where(~is_early).select(*records.columns)
+def ingest_across_a_stop(topics: Topics, history_folder: str, lake_folder: str) -> DataFrame:
+    """Ingest the topics on top of an existing lake's rows, stop halfway, finish, and start again with nothing new.
 
+    The stop comes as soon as one topic is done, wherever the others are in their batches. The continued lake stays in
+    ``lake_folder``. Returns each table's row counts, by which a lost or repeated record would show.
+    """
+    ingestion = Ingestion(topics, lake_folder, history_folder=history_folder)
+    supervise(ingestion.start(ENTITIES), until_all_end=False)
+    finished = ingestion.catch_up(ENTITIES)
+    # Opening a table fixes its files, so these do not see what the last start may add.
+    when_finished = {entity: finished.table(entity) for entity in ENTITIES}
+    history, final = Lake.open(topics.spark, history_folder), ingestion.catch_up(ENTITIES)
 
-def rehearse_restart(topics: Topics, lake_folder: str) -> DataFrame:
-    """Ingest half of each topic on top of the lake, stop, ingest the rest, then start once more with nothing new.
+    def row_count(rows: DataFrame) -> Column:
+        return rows.agg(F.count("*")).scalar()
 
-    Returns each table's row counts, by which a lost or repeated record would show.
-    """
-    spark = topics.spark
-    lake, work = Lake.open(spark, lake_folder), Scratch(spark, "rehearsal")
-    mirror = FolderTopics(spark, f"{work.path}/topics")
-    ingestion = Ingestion(mirror, f"{work.path}/lake", history_folder=lake_folder)
-
-    def rehearse(entity: Entity) -> DataFrame:
-        for arrived in _halves(topics.read(entity)):
-            mirror.append(entity, arrived)
-            finished = ingestion.catch_up([entity]).table(entity)
-        rows_when_finished = finished.count()
-        final = ingestion.catch_up([entity]).table(entity)
+    def counts(entity: Entity) -> DataFrame:
         rows_after = or_zero(F.sum("count"))
         return (
-            final.groupBy(entity.id_column)
+            final.table(entity)
+            .groupBy(entity.id_column)
             .count()
-            .agg(
+            .agg(rows_after.alias("rows_after"), F.count("*").alias("distinct_ids"))
+            .select(
                 F.lit(entity.name).alias("table_name"),
-                F.lit(lake.table(entity).count()).cast("bigint").alias("rows_before"),
-                rows_after.alias("rows_after"),
-                F.count("*").alias("distinct_ids"),
-                (rows_after - rows_when_finished).alias("idle_run_rows"),
+                row_count(history.table(entity)).alias("rows_before"),
+                "*",
+                (F.col("rows_after") - row_count(when_finished[entity])).alias("idle_run_rows"),
             )
         )
 
-    return stack(side_by_side(spark, rehearse, ENTITIES))
+    return stack(map(counts, ENTITIES))
 
 
 @job
-def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_resume_after_stop(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Continue a copy of the lake across a stop and two restarts, and show by row counts that no record is lost."""
-    return rehearse_restart(FolderTopics(spark, data_dir), data_dir)
+    return ingest_across_a_stop(FolderTopics(spark, data_dir), data_dir, output_folder(spark, output))

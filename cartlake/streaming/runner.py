@@ -117,7 +117,7 @@ def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
 def updates_into(
     table: MergeTable, aggregates: DataFrame, changes: Callable[[DataFrame, int], DataFrame] = with_batch_id
 ) -> DataStreamWriter:
-    """Merge the groups that each batch of a streaming aggregation touches into a table."""
+    """Merge what each batch of a stateful query gives, such as the groups it touches, into a table."""
 
     def update(rows: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):

@@ -11,15 +11,23 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from cartlake.entities import ORDERS, PRODUCTS, TIME
 from cartlake.jobs import job
-from cartlake.plans.views import merged
+from cartlake.plans.views import merged, progress
 from cartlake.sources.merge_table import MergeTable
 from cartlake.sources.topics import SEND_ORDER
-from cartlake.streaming.runner import LiveTable
+from cartlake.streaming.runner import LiveTable, held
 
 # When a value was sent. Null marks a value from the lake, and sorts before any record.
 SENT = StructType([StructField(name, kind) for name, kind in zip(SEND_ORDER, (TIME, LongType(), LongType()))])
 
 
+def _merging_into(table: MergeTable, records: DataFrame) -> DataStreamWriter:
+    def update(rows: DataFrame, batch_id: int) -> None:
+        with held(table.merge(rows)) as changes:
+            table.apply(batch_id, changes)
+
+    return records.writeStream.foreachBatch(update)
+
+
 def newest_orders(orders: DataFrame) -> DataFrame:
     """Each order's row with the greatest ``sent``, and ``in_lake`` if any of its rows has that."""
     newest = F.max(F.struct("sent", *ORDERS.attributes)).alias("newest")
@@ -34,19 +42,18 @@ class CurrentOrders(LiveTable):
 
     def _table(self) -> MergeTable:
         schema = ORDERS.schema.add("sent", SENT).add("in_lake", "boolean")
-        return MergeTable(self.spark, f"{self.folder}/orders", schema, newest_orders)
+        return MergeTable(self.spark, f"{self.folder}/orders", schema, newest_orders, "order_id")
 
     def _furthest_lake_rows(self) -> DataFrame:
         """The lake keeps no order of arrival, so the row that has reached the most stages stands for an order."""
-        stages = sum(F.col(name).isNotNull().cast("int") for name in ORDERS.columns_of(TIME))
-        furthest = self.lake.orders.groupBy("order_id").agg(F.max(F.struct(stages, *ORDERS.attributes)).alias("row"))
+        furthest = self.lake.orders.groupBy("order_id").agg(F.max(progress(ORDERS)).alias("row"))
         return furthest.select("order_id", "row.*", F.lit(None).cast(SENT).alias("sent"), F.lit(True).alias("in_lake"))
 
     def writer(self) -> DataStreamWriter:
         table = self._table()
         table.seed(self._furthest_lake_rows)
         records = self.rows_of(ORDERS, SEND_ORDER).withColumns({"sent": F.struct(*SEND_ORDER), "in_lake": F.lit(False)})
-        return records.writeStream.foreachBatch(lambda rows, batch_id: table.apply(batch_id, newest_orders(rows)))
+        return _merging_into(table, records)
 
     def read(self) -> DataFrame:
         origin = F.when(F.col("sent").isNull(), "lake").when(F.col("in_lake"), "updated").otherwise("inserted")
@@ -71,7 +78,7 @@ class Catalogue(LiveTable):
     def _table(self) -> MergeTable:
         stamps = [StructField(f"{name}_sent", SENT) for name in PRODUCTS.attributes]
         schema = StructType([*PRODUCTS.schema, StructField("updated_at", TIME), *stamps])
-        return MergeTable(self.spark, f"{self.folder}/products", schema, self._newest_values)
+        return MergeTable(self.spark, f"{self.folder}/products", schema, self._newest_values, "product_id")
 
     def writer(self) -> DataStreamWriter:
         def stamped(products: DataFrame, sent) -> DataFrame:
@@ -81,7 +88,7 @@ class Catalogue(LiveTable):
         table = self._table()
         table.seed(lambda: stamped(merged(self.lake, PRODUCTS), F.lit(None).cast(SENT)))
         changes = stamped(self.rows_of(PRODUCTS, SEND_ORDER), F.struct(*SEND_ORDER))
-        return changes.writeStream.foreachBatch(lambda rows, batch_id: table.apply(batch_id, self._newest_values(rows)))
+        return _merging_into(table, changes)
 
     def read(self) -> DataFrame:
         return self._table().read().select(*PRODUCTS.columns, "updated_at")

@@ -1,6 +1,8 @@
 """Live tables end up the same however records are batched, reordered, replayed or interrupted."""
 
+import time
 from collections import Counter
+from contextlib import ExitStack
 from random import Random
 
 import pytest
@@ -28,6 +30,7 @@ from tests.support import (
     order_record,
     record,
     rows_of,
+    settings,
     sql,
 )
 
@@ -107,6 +110,44 @@ def test_a_stop_between_the_writes_of_one_batch_loses_nothing(tmp_path, open_tab
     assert_same_rows(open_table(kind).catch_up(), sql(data, definition(DEFINITIONS[kind])))
 
 
+@pytest.mark.parametrize(
+    "kind", [Catalogue, CurrentDeliveries, CurrentOrders, CurrentRevenue, OverdueOrders, PaymentMatches, StatusHistory]
+)
+def test_a_batch_of_one_record_opens_and_replaces_few_files(spark, tmp_path, open_table, monkeypatch, kind):
+    def arrive(*numbers: int) -> None:
+        promised = {"order_status": "created", "order_estimated_delivery_date": "2024-01-10"}
+        orders = [order_record(n, f"o{n}", "2024-01-01", **promised) for n in numbers]
+        products = [record(n, {"product_id": f"p{n}"}, topic="products") for n in numbers if kind is Catalogue]
+        add_rows(tmp_path / "data", topic_orders=orders, topic_reference=products)
+        time.sleep(0.3)
+        query.processAllAvailable()
+
+    def stored() -> set[str]:
+        return {f"file://{path}" for path in tmp_path.glob("table/**/*.parquet")}
+
+    def noted_scan(table, folders):
+        rows = scan(table, folders)
+        opened.update(rows.inputFiles() if table.key else [])
+        return rows
+
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}), ExitStack() as cleanup:
+        query = open_table(kind).start("100 milliseconds")
+        cleanup.callback(query.stop)
+        arrive(*range(200))
+        before, scan, opened = stored(), MergeTable._scan, set()
+        monkeypatch.setattr(MergeTable, "_scan", noted_scan)
+        arrive(7)
+    assert 0 < len(opened & before) <= len(before) / 8
+    assert len(before - stored()) <= len(before) / 8 and len(stored()) <= len(before) + 2
+
+
+def test_an_upserted_table_is_plain_parquet(spark, tmp_path, open_table):
+    deliver(tmp_path / "data", [0, 1], of=2)
+    orders = open_table(CurrentOrders).catch_up().drop("origin")
+    assert "Exchange" not in orders._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/table/orders").select(orders.columns), orders)
+
+
 def test_an_order_falls_due_without_a_record_of_its_own_and_stays_closed(spark, tmp_path):
     def overdue_after(arriving: dict) -> list[tuple]:
         listed = stream_overdue_orders(spark, add_rows(tmp_path / "data", topic_orders=[arriving]), str(tmp_path))
@@ -124,7 +165,7 @@ def test_an_order_falls_due_without_a_record_of_its_own_and_stays_closed(spark,
 def test_repeated_orders_are_dropped_only_within_the_watermark(spark, tmp_path):
     def orders_after(*arriving: tuple[str, str]) -> Counter:
         records = [
-            order_record(n, order, time and f"2024-01-01 {time}", "2024-01-01 10:00")
+            order_record(n, order, time and f"2024-01-01 {time}", sent="2030-01-01")
             for n, (order, time) in enumerate(arriving)
         ]
         data = add_rows(tmp_path / "data", topic_orders=records)
