@@ -7,7 +7,8 @@ from cartlake.entities import CUSTOMERS, ORDERS
 from cartlake.jobs import job
 from cartlake.operators.cleaning import clean
 from cartlake.operators.sequences import Sequences, following, max_before, position
-from cartlake.plans.views import PURCHASED_AT, dated
+from cartlake.plans.views import PURCHASED_AT, dated, merged
+from cartlake.sources.lake import Lake
 from cartlake.sources.storage import materialize, output_folder, overwrite
 from cartlake.sources.topics import SEND_ORDER, FolderTopics
 
@@ -28,6 +29,13 @@ def address_versions(records: DataFrame) -> DataFrame:
     )
 
 
+def with_lake_versions(versions: DataFrame, lake: Lake) -> DataFrame:
+    """Add each customer's address in the lake as version 0, which holds from the beginning until its first record."""
+    first = versions.where(F.col("version") == 1).select("customer_id", F.col("valid_from").alias("valid_to"))
+    known = merged(lake, CUSTOMERS).select("customer_id", *ADDRESS).join(first, "customer_id", "left")
+    return versions.unionByName(known.withColumns({"version": F.lit(0), "is_current": F.isnull("valid_to")}), True)
+
+
 def addresses_at_purchase(orders: DataFrame, versions: DataFrame) -> DataFrame:
     """Each checkout with the one of its customer's :func:`address_versions` that was valid then, if any was.
 
@@ -53,7 +61,7 @@ def customer_address_history(spark: SparkSession, data_dir: str, output: str | N
 
 @job
 def order_address_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each checkout in the orders topic the address that the customers topic held for its buyer at that time."""
-    topics = FolderTopics(spark, data_dir)
+    """Give each checkout in the orders topic the address that its customer had at that time."""
+    topics, lake = FolderTopics(spark, data_dir), Lake.open(spark, data_dir)
     versions = materialize(address_versions(topics.read(CUSTOMERS)), "addresses")
-    return addresses_at_purchase(clean(topics.read(ORDERS), ORDERS), versions)
+    return addresses_at_purchase(clean(topics.read(ORDERS), ORDERS), with_lake_versions(versions, lake))

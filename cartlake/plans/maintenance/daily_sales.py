@@ -1,5 +1,6 @@
 """A daily sales table, partitioned by month, of which a refresh rewrites only the months that change."""
 
+import json
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from cartlake.sources.topics import FolderTopics
 _INPUTS = {ORDERS: ("order_id", "order_status", PURCHASED_AT), ORDER_ITEMS: tuple(ORDER_ITEMS.columns)}
 _SCHEMA = "sales_date date, item_count long, order_count long, item_revenue double, sales_month date"
 _BUILT = "_BUILT"
+_COVERED = "_lake_files.json"
 
 
 def _daily_totals(lake: Lake) -> DataFrame:
@@ -54,8 +56,21 @@ def _corrections(lake: Lake, arrivals: Lake, scratch: storage.Scratch) -> DataFr
     return stack(_daily_totals(rows).withColumn("sign", F.lit(sign)) for rows, sign in signs.items())
 
 
+def _added(totals: DataFrame, lake: Lake, arrivals: Lake, scratch: storage.Scratch) -> DataFrame:
+    """The totals of the lake and the arrivals together, given those of the lake."""
+    signed = totals.withColumn("sign", F.lit(1)).unionByName(_corrections(lake, arrivals, scratch))
+    return add_up(signed, ["sales_date"], times="sign")
+
+
+def _files_of(lake: Lake) -> dict[str, list[str]]:
+    return {entity.name: sorted(lake.table(entity).inputFiles()) for entity in _INPUTS}
+
+
 class DailySales:
-    """The table in the Parquet folder ``path``. The lake's unrounded totals lie beside it in ``<path>_totals``."""
+    """The table in the Parquet folder ``path``.
+
+    Beside it, ``<path>_totals`` holds the lake's unrounded totals and the names of the lake files they cover.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -69,20 +84,17 @@ class DailySales:
         return storage.exists(self.spark, f"{self.path}/{_BUILT}")
 
     def rebuild(self, lake: Lake) -> None:
-        self._write(_figures(storage.overwrite(_daily_totals(lake), self._totals_path)), "static")
+        self._write(_figures(self._store_totals(_daily_totals(lake), lake)), "static")
         storage.touch(self.spark, f"{self.path}/{_BUILT}")
 
     def refresh(self, lake: Lake, arrivals: Lake) -> list[date]:
-        """Cover the lake of the last rebuild and all rows that have arrived since. Returns the months rewritten.
+        """Cover the lake as it is now and the arrivals, which may be in it already. Returns the months rewritten.
 
-        Only the orders that the arrivals mention are totalled again. The lake's totals are never changed,
-        so a refresh may be repeated, and repeating one that stopped halfway repairs it.
+        Only the orders that the arrivals or new lake files mention are totalled again. Arrivals never enter the
+        lake's totals, so a refresh may be repeated, and repeating one that stopped halfway repairs it.
         """
         with storage.Scratch(self.spark, "daily-sales") as scratch:
-            of_lake = self.spark.read.parquet(self._totals_path).withColumn("sign", F.lit(1))
-            totals = add_up(of_lake.unionByName(_corrections(lake, arrivals, scratch)), ["sales_date"], times="sign")
-            fresh = scratch.hold(_figures(totals))
-
+            fresh = scratch.hold(_figures(_added(self._lake_totals(lake, scratch), lake, arrivals, scratch)))
             has_rows = self._changed_months(fresh)
             if any(has_rows.values()):
                 self._write(fresh.where(F.col("sales_month").isin(list(has_rows))), "dynamic")
@@ -91,6 +103,25 @@ class DailySales:
                 fresh.limit(0).drop("sales_month").write.parquet(f"{self.path}/sales_month={month}", mode="overwrite")
         return sorted(has_rows)
 
+    def _store_totals(self, totals: DataFrame, lake: Lake) -> DataFrame:
+        """Replace the totals. The list of files goes with the old ones and returns only once the new ones are whole."""
+        stored = storage.overwrite(totals, self._totals_path)
+        storage.write_text(self.spark, f"{self._totals_path}/{_COVERED}", json.dumps(_files_of(lake)))
+        return stored
+
+    def _lake_totals(self, lake: Lake, scratch: storage.Scratch) -> DataFrame:
+        """The stored totals, after taking in new lake files. If files have gone, the lake is totalled anew."""
+        note, files = storage.read_text(self.spark, f"{self._totals_path}/{_COVERED}"), _files_of(lake)
+        covered = json.loads(note) if note.endswith("]}") else None
+        if covered is None or any(set(covered[name]) - set(files[name]) for name in files):
+            return self._store_totals(_daily_totals(lake), lake)
+        totals = self.spark.read.parquet(self._totals_path)
+        if covered == files:
+            return totals
+        added = {name: sorted(set(files[name]) - set(covered[name])) for name in files}
+        old, new = (Lake.of_files(self.spark, some) for some in (covered, added))
+        return self._store_totals(scratch.hold(_added(totals, old, new, scratch)), lake)
+
     def _changed_months(self, fresh: DataFrame) -> dict[date, bool]:
         """The calendar months in which the fresh rows differ from the stored ones, and whether any rows are left."""
         both = fresh.withColumn("is_fresh", F.lit(True)).unionByName(self.read().withColumn("is_fresh", F.lit(False)))

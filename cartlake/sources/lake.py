@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import cache
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,11 @@ class Lake:
     def open(cls, spark: SparkSession, folder: str) -> Lake:
         return cls(lambda entity: spark.read.schema(entity.schema).parquet(table_path(spark, folder, entity)))
 
+    @classmethod
+    def of_files(cls, spark: SparkSession, files: Mapping[str, Sequence[str]]) -> Lake:
+        """Part of a lake, given by table name as the addresses that ``DataFrame.inputFiles`` lists."""
+        return cls(lambda entity: spark.read.schema(entity.schema).parquet(*map(unquote, files[entity.name])))
+
     def replacing(self, **tables: DataFrame) -> Lake:
         """The same lake with other rows in the named tables."""
         return Lake(lambda entity: tables[entity.name] if entity.name in tables else self.table(entity))

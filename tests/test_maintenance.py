@@ -9,8 +9,8 @@ import pytest
 from cartlake.definitions import definition
 from cartlake.plans.gold.revenue import revenue_by_state_category
 from cartlake.plans.maintenance.addresses import order_address_at_purchase
-from cartlake.plans.maintenance.compaction import CompactionError, compact_orders, read_compacted
-from cartlake.plans.maintenance.daily_sales import DailySales, daily_sales
+from cartlake.plans.maintenance.compaction import compact_orders, read_compacted
+from cartlake.plans.maintenance.daily_sales import DailySales, daily_sales, daily_sales_partition_refresh
 from cartlake.plans.maintenance.revenue_refresh import StoredRevenue
 from cartlake.plans.maintenance.sampling import draw_orders, order_sample_by_state
 from cartlake.sources import storage
@@ -45,7 +45,7 @@ def test_compaction_splits_a_busy_month_and_can_be_repeated(spark, tmp_path):
     assert storage.entries(spark, source) == source_files
 
     (copy / "_VERIFIED").unlink()
-    with pytest.raises(CompactionError):
+    with pytest.raises(storage.UnverifiedTable):
         read_compacted(spark, str(copy))
 
 
@@ -83,7 +83,7 @@ def test_late_rows_move_revenue_between_groups(spark, tmp_path):
 
     first = lake_of("first", lake_products=listed("broken"))
     for _ in range(2):
-        table.refresh(0, lake, first)
+        table.refresh(0, first)
         assert summary(0) == [
             ("broken", "NaN", "inserted"),
             ("steady", 1.0, "unchanged"),
@@ -91,7 +91,7 @@ def test_late_rows_move_revenue_between_groups(spark, tmp_path):
         ]
 
     second = lake_of("second", lake_products=listed("free"), lake_customers=[{"customer_id": "late"}])
-    table.refresh(1, lake.plus(first), second)
+    table.refresh(1, second)
     assert summary(1) == [("broken", "NaN", "unchanged"), ("free", 1.0, "inserted"), ("steady", 1.0, "unchanged")]
     assert_same_rows(table.read().drop("change_kind"), revenue_by_state_category(lake.plus(first).plus(second)))
 
@@ -130,6 +130,20 @@ def test_only_changed_months_are_rewritten(spark, tmp_path):
     assert_same_rows(table.read(), daily_sales(lake.plus(arrivals)))
 
 
+def test_daily_sales_follow_a_lake_that_grows_or_is_rewritten(spark, tmp_path):
+    def figures(**arriving) -> list[tuple]:
+        days = daily_sales_partition_refresh(spark, add_rows(data, **arriving), str(tmp_path))
+        return rows_of(days.select("item_count", "item_revenue", "month_rewritten"))
+
+    data, late = tmp_path / "the data", item("o", price=5.0)
+    first = {"lake_orders": [order("o")], "lake_order_items": [item("o")], "topic_order_items": [record(0, late)]}
+    assert figures(**first) == [(2, 6.0, True)]
+    assert figures(lake_order_items=[late]) == [(2, 6.0, False)]
+    assert figures(lake_order_items=[item("o", price=2.0)]) == [(3, 8.0, True)]
+    min((data / "lake_order_items.parquet").iterdir()).unlink()
+    assert figures() == [(2, 7.0, True)]
+
+
 @pytest.mark.parametrize("data", ["large_sample", "awkward", "empty"])
 def test_a_tenth_of_each_state_is_drawn_with_all_its_rows(spark, request, tmp_path, data):
     folder = request.getfixturevalue(data)
@@ -173,3 +187,13 @@ def test_a_checkout_gets_the_address_of_its_time(spark, tmp_path):
     placed = order_address_at_purchase(spark, add_rows(tmp_path, topic_reference=customers, topic_orders=orders))
     expected = [(str(day), None if day < 10 else "old" if day < 20 else "new") for day in range(1, 31)]
     assert_same_rows(placed.select("order_id", "customer_city"), expected)
+
+
+def test_before_any_move_a_checkout_gets_the_address_in_the_lake(spark, tmp_path):
+    known = [{"customer_id": account, "customer_city": "home"} for account in ("mover", "stayer")]
+    move = record(0, {"customer_id": "mover", "customer_city": "away"}, "2024-01-10", topic="customers")
+    checkouts = [("mover", 5), ("mover", 15), ("stayer", 15), ("stranger", 15)]
+    orders = [order_record(n, str(n), f"2024-01-{day}", customer_id=who) for n, (who, day) in enumerate(checkouts)]
+    data = add_rows(tmp_path, lake_customers=known, topic_reference=[move], topic_orders=orders)
+    placed = order_address_at_purchase(spark, data).orderBy("order_id").select("version", "customer_city", "is_current")
+    assert rows_of(placed) == [(0, "home", False), (1, "away", True), (0, "home", True), (None, None, None)]
