@@ -18,7 +18,7 @@ def raw_fields(record: Column) -> Column:
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
-def field_value(fields: Column, index: int) -> Column:
+def field_value(fields: Column, index: Column | int) -> Column:
     """The text of one of the :func:`raw_fields`, counted from 0; null if the record is too short."""
     field = F.get(fields, index)
     inside, after = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED_TEXT})"?(.*)', group) for group in (1, 2))

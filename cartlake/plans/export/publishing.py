@@ -14,6 +14,7 @@ from cartlake.operators.cleaning import all_members, clean, payload_text
 from cartlake.operators.reshape import stack
 from cartlake.operators.sequences import Sequences, position
 from cartlake.session import side_by_side
+from cartlake.sources.csv_blocks import ExportError
 from cartlake.sources.csv_export import CsvFile, list_export, named, read_lines_table, split_lines, unpack_lines
 from cartlake.sources.lake import Lake
 from cartlake.sources.storage import Scratch, materialize, output_folder
@@ -25,17 +26,18 @@ log = logging.getLogger(__name__)
 REPLAY_SPEED = 864_000
 
 
-class ExportError(ValueError):
-    """The export cannot be published as it is."""
+def warn_about_files(file_names: Iterable[str], total: int | None = None) -> None:
+    """Log a warning unless the names are exactly those of the six entities.
 
-
-def warn_about_files(file_names: Iterable[str]) -> None:
-    """Log a warning unless the names are exactly those of the six entities."""
+    Where there are too many files to name, pass the expected ones, some of the others, and the ``total`` number.
+    """
     expected, found = {entity.file_name for entity in ENTITIES}, set(file_names)
     if missing := expected - found:
         log.warning("The export lacks %d of its %d files: %s", len(missing), len(expected), ", ".join(sorted(missing)))
-    if unexpected := found - expected:
-        log.warning("The export has unexpected files, which are skipped: %s", ", ".join(sorted(unexpected)))
+    if unexpected := sorted(found - expected):
+        unnamed = (total or len(found)) - len(found)
+        names = ", ".join(unexpected) + (f" and {unnamed} more" if unnamed else "")
+        log.warning("The export has %d unexpected files, which are skipped: %s", len(unexpected) + unnamed, names)
 
 
 def record_columns(entity: Entity, fields: Sequence[str] | None = None) -> tuple[Column, Column]:

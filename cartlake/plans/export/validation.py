@@ -13,6 +13,7 @@ from cartlake.jobs import job
 from cartlake.operators.reshape import stack
 from cartlake.plans.export.publishing import warn_about_files
 from cartlake.sources.csv_export import LINES_SCHEMA, CsvFile, list_export, read_lines_table
+from cartlake.sources.storage import materialize
 
 COUNTS = (
     "record_count",
@@ -81,6 +82,7 @@ def csv_export_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count an export's ragged lines, empty ids and malformed times, and warn about missing or unexpected files."""
     lines = read_lines_table(spark, data_dir)
     is_expected = F.col("file_name").isin([entity.file_name for entity in ENTITIES])
-    names = lines.select("file_name").distinct().orderBy(is_expected.desc(), "file_name")
-    warn_about_files(row.file_name for row in names.take(_MOST_NAMES_IN_A_WARNING))
+    names = materialize(lines.select("file_name").distinct(), "file-names")
+    examples = names.orderBy(is_expected.desc(), "file_name").take(_MOST_NAMES_IN_A_WARNING)
+    warn_about_files((row.file_name for row in examples), names.count())
     return validate_lines(lines)

@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.csv_text import ends_inside_quotes
 from cartlake.functions.numbers import or_zero
-from cartlake.operators.sequences import Sequences, max_before
 from cartlake.sources.storage import materialize
 
 _BLOCK = ["part_start", "block"]
 
 
+class ExportError(ValueError):
+    """The export cannot be published as it is."""
+
+
 def _quote_is_open(order: WindowSpec, at_start: Column) -> Column:
     """The state before each of some ordered lines or blocks: the parity of ``opens`` since the last reset."""
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
@@ -29,56 +32,64 @@ def _quote_is_open(order: WindowSpec, at_start: Column) -> Column:
     return (opened - opened_before_reset) % 2 == 1
 
 
+def _described_lines(physical: DataFrame) -> DataFrame:
+    """The lines with ``opens`` and ``resets``. They are stored, so that their row numbers stay fixed."""
+    text = F.col("value")
+    if_closed = ends_inside_quotes(text)
+    if_open = ~text.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), text))
+    described = physical.withColumns({"opens": if_closed.cast("int"), "resets": if_closed == if_open})
+    return materialize(described, "csv-lines")
+
+
 def _block_states(lines: DataFrame) -> DataFrame:
-    """One row per block with ``starts_open``. Only the lines that open a quote are shuffled singly."""
-    row = F.col("row")
-    last_reset = F.max(F.when(F.col("resets"), row)).alias("reset")
+    """Each block's ``first_row`` and if it ``starts_open``. Only the lines that open a quote are shuffled singly."""
+    row, opener = F.col("row"), F.col("opener")
     blocks = (
-        lines.groupBy(*_BLOCK, F.when(F.col("opens") == 1, row).alias("row"))
-        .agg(last_reset)
+        lines.groupBy(*_BLOCK, F.when(F.col("opens") == 1, row).alias("opener"))
+        .agg(F.max(F.when(F.col("resets"), row)).alias("reset"), F.min(row).alias("first_row"))
         .withColumn("reset", F.max("reset").over(Window.partitionBy(*_BLOCK)))
         .groupBy(*_BLOCK)
-        .agg(F.count_if(row >= or_zero("reset")).alias("opens"), (F.count("reset") > 0).alias("resets"))
+        .agg(
+            F.min("first_row").alias("first_row"),
+            F.count_if(opener >= or_zero("reset")).alias("opens"),
+            (F.count("reset") > 0).alias("resets"),
+        )
     )
     starts_open = _quote_is_open(Window.partitionBy("part_start").orderBy("block"), F.lit(0))
-    return blocks.select(*_BLOCK, starts_open.cast("int").alias("starts_open"))
+    return materialize(blocks.select(*_BLOCK, "first_row", starts_open.cast("int").alias("starts_open")), "csv-blocks")
 
 
-def _marked_lines(physical: DataFrame) -> DataFrame:
-    """The lines after the header, marked where one ``continues`` a record and where the record ``goes_on``."""
-    text = F.col("value")
-    if_closed, if_open = ends_inside_quotes(text), ends_inside_quotes(F.concat(F.lit('"'), text))
-    lines = physical.withColumns({"opens": if_closed.cast("int"), "resets": if_closed == if_open})
-
+def _joined_lines(lines: DataFrame, max_record_bytes: int) -> DataFrame:
+    """One ``value`` per record, at the ``position`` of its first line."""
     in_block = Window.partitionBy(*_BLOCK).orderBy("row")
-    placed = lines.join(F.broadcast(_block_states(lines)), _BLOCK).withColumns(
-        {
-            "position": F.col("block") + F.row_number().over(in_block),
-            "continues": _quote_is_open(in_block, F.col("starts_open")),
-        }
-    )
-    return placed.where(F.col("position") > 1).select(
-        (F.col("part_start") + F.col("position")).alias("line_id"),
-        "value",
-        "continues",
-        ((F.col("opens") == 1) != (F.col("continues") & ~F.col("resets"))).alias("goes_on"),
-    )
+    marked = lines.withColumn("continues", _quote_is_open(in_block, F.col("starts_open")))
+    began = F.max(F.when(~F.col("continues"), F.col("position"))).over(in_block).alias("began")
+    is_whole = (~F.col("continues") & (F.col("opens") == 0)).alias("is_whole")
+    marked = materialize(marked.select(*_BLOCK, "position", "value", began, is_whole), "csv-lines")
 
+    # Lines before a block's first record belong to the last record that an earlier block began.
+    pieces, earlier = marked.where(~F.col("is_whole")), Window.partitionBy("part_start").orderBy("block")
+    carried = F.max(F.max("began")).over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("carried")
+    pieces = pieces.join(pieces.groupBy(*_BLOCK).agg(carried), _BLOCK)
+    records = pieces.groupBy("part_start", F.coalesce("began", "carried").alias("start"))
+    if not records.agg(F.sum(F.octet_length("value") + 1).alias("size")).where(f"size > {max_record_bytes}").isEmpty():
+        raise ExportError(f"A quoted field runs on for more than {max_record_bytes} bytes. Is a quote left open?")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("position", "value")))["value"], "\n")
+    return marked.where("is_whole").select("part_start", "position", "value").union(records.agg(text))
 
-def join_records(physical: DataFrame) -> DataFrame:
-    """``line_id`` and ``line_text`` of every record and empty line after each part's header.
+
+def join_records(physical: DataFrame, max_record_bytes: int) -> DataFrame:
+    """The ``part_start``, ``position`` and ``line_text`` of every record and empty line. Headers have position 0.
 
     Args:
         physical: The text between line breaks as ``value``, with its part's ``part_start``, the byte at
-            which its ``block`` starts, and a ``row`` number that rises within the block.
+            which its ``block`` starts, and a ``row`` number that counts up within the block.
+        max_record_bytes: A record over several lines that is longer raises an error before it is put together.
     """
-    marked = materialize(_marked_lines(physical), "csv-lines")
-    is_whole = ~F.col("continues") & ~F.col("goes_on")
-    record_start = F.when(~F.col("continues"), F.col("line_id"))
-    pieces = Sequences.of(marked.where(~is_whole), [], ["line_id"]).scan(opened_at=max_before(record_start)).rows
-    # A group is the lines of one record.
-    joined = pieces.groupBy(F.coalesce(record_start, "opened_at").alias("line_id")).agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "value")))["value"], "\n").alias("value")
-    )
-    records = marked.where(is_whole).select("line_id", "value").unionByName(joined)
-    return records.select("line_id", F.regexp_replace("value", r"\r\z", "").alias("line_text"))
+    lines = _described_lines(physical)
+    has_quoted_breaks = not lines.where(F.col("opens") == 1).isEmpty()
+    position = F.col("block") + F.col("row") - F.col("first_row")
+    lines = lines.join(_block_states(lines), _BLOCK).withColumn("position", position)
+    records = _joined_lines(lines, max_record_bytes) if has_quoted_breaks else lines
+    text = F.when(F.col("value").endswith("\r"), F.regexp_replace("value", r"\r\z", "")).otherwise(F.col("value"))
+    return records.select("part_start", "position", text.alias("line_text"))

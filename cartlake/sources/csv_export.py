@@ -7,21 +7,22 @@ An export can also be kept as one table of lines, with ``file_name``, ``line_id`
 import csv
 import re
 from collections.abc import Sequence
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from cartlake.entities import ENTITIES, TEXT, Entity
+from cartlake.entities import ENTITIES, Entity
 from cartlake.functions.csv_text import ends_inside_quotes, field_value, raw_fields
 from cartlake.session import side_by_side
 from cartlake.sources import storage
-from cartlake.sources.csv_blocks import join_records
+from cartlake.sources.csv_blocks import ExportError, join_records
 
 LINES_SCHEMA = "line_id bigint, file_name string, line_text string"
 
-# Spark's CSV reader gives a file with quoted line breaks to one task. Larger files are read in blocks instead.
-WHOLE_FILE_BYTES = 256 * 2**20
+# A quote that is left open would make one record of the rest of a file. Beyond this size, that is an error.
+MAX_RECORD_BYTES = 64 * 2**20
 
 _LONGEST_HEADER_BYTES = 2**14
 _ROWS_PER_TASK = 2**33
@@ -48,17 +49,15 @@ def _name_order(part: storage.Entry) -> list[str | int]:
 
 
 class CsvFile:
-    """One file of an export, read with every field as text."""
+    """One file of an export, read in parallel blocks with every field as text. Lines end in LF or CRLF."""
 
-    def __init__(self, spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
+    def __init__(self, spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES):
         self.spark = spark
         self.path = path
+        self.max_record_bytes = max_record_bytes
         self.parts = sorted((part for part in storage.entries(spark, path) if part.size > 0), key=_name_order)
         opening = storage.first_line(spark, self.parts[0].path, _LONGEST_HEADER_BYTES) if self.parts else b""
-        header_line = opening.decode("utf-8-sig")
-        self.header = next(csv.reader([header_line]))
-        self._line_break = "\r\n" if header_line.endswith("\r") else "\n"
-        self._is_large = any(part.size > whole_file_bytes for part in self.parts)
+        self.header = next(csv.reader([opening.decode("utf-8-sig")]))
 
     def rows(self) -> DataFrame:
         """One row per record: ``line_id``, which rises in file order, and the header's fields.
@@ -66,43 +65,33 @@ class CsvFile:
         An empty field is an empty string, a field that a short line lacks is null, and surplus
         fields and empty lines are left out.
         """
-        if self._is_large:
-            return split_lines(self.lines(), self.header)
-        # The reader gives null for empty and missing fields alike, but hands over the text of ragged records.
-        schema = StructType([StructField(name, TEXT) for name in (*self.header, "_ragged")])
-        records = self.spark.read.csv(
-            self.path,
-            schema,
-            header=True,
-            enforceSchema=False,
-            multiLine=True,
-            escape='"',
-            lineSep=self._line_break,
-            columnNameOfCorruptRecord="_ragged",
-        ).withColumn("_row", _row_in_task())
-        width = F.when(F.col("_ragged").isNull(), len(self.header)).otherwise(F.size(raw_fields(F.col("_ragged"))))
-        fields = [
-            F.when(width > at, F.coalesce(named(name), F.lit(""))).alias(name) for at, name in enumerate(self.header)
-        ]
-        return self._with_part_start(records).select((F.col("_start") + F.col("_row")).alias("line_id"), *fields)
+        return split_lines(self.lines(), self.header)
 
     def lines(self) -> DataFrame:
-        """``line_id`` and ``line_text`` of every record and empty line after the header, read in parallel blocks."""
+        """``line_id`` and ``line_text`` of every record and empty line. Raises if the parts' headers differ."""
         physical = self.spark.read.text(self.path, lineSep="\n").withColumns(
             {"block": F.col("_metadata.file_block_start"), "row": _row_in_task()}
         )
-        return join_records(self._with_part_start(physical).withColumnRenamed("_start", "part_start"))
+        records = join_records(self._with_part_start(physical), self.max_record_bytes)
+        if len(self.parts) > 1:
+            self._check_headers(records.where(F.col("position") == 0))
+        line_id = (F.col("part_start") + F.col("position")).alias("line_id")
+        return records.where(F.col("position") > 0).select(line_id, "line_text")
+
+    def _check_headers(self, headers: DataFrame) -> None:
+        fields = raw_fields(F.col("line_text"))
+        names = F.transform(fields, lambda _, at: field_value(fields, at))
+        if other := headers.where(names != F.lit(self.header)).first():
+            raise ExportError(f"A part of {self.path} has another header than the first: {other.line_text[:200]!r}")
 
     def _with_part_start(self, scanned: DataFrame) -> DataFrame:
-        """Add ``_start``, a number for the row's part that lies beyond all positions in earlier parts."""
+        """Add ``part_start``, the bytes in all parts before the row's own."""
         if len(self.parts) <= 1:
-            return scanned.withColumn("_start", F.lit(0))
-        stride = max(_ROWS_PER_TASK, *(part.size + 1 for part in self.parts))
-        names = F.split(F.lit("/".join(part.name for part in self.parts)), "/")
-        listing = self.spark.range(1, numPartitions=1).select(F.posexplode(names).alias("number", "_part"))
-        starts = listing.select("_part", (F.col("number") * stride).alias("_start"))
+            return scanned.withColumn("part_start", F.lit(0))
+        starts = [0, *accumulate(part.size for part in self.parts[:-1])]
+        listing = pa.table({"part": [part.name for part in self.parts], "part_start": starts})
         part = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-        return scanned.withColumn("_part", part).join(F.broadcast(starts), "_part")
+        return scanned.withColumn("part", part).join(self.spark.createDataFrame(listing), "part").drop("part")
 
 
 def list_export(spark: SparkSession, folder: str) -> dict[str, str]:

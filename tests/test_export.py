@@ -12,7 +12,6 @@ import pytest
 from cartlake.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, SELLERS
 from cartlake.operators.cleaning import pending_rows
 from cartlake.plans.export.publishing import (
-    ExportError,
     csv_read_customers,
     publish_csv_export,
     publish_export,
@@ -21,6 +20,7 @@ from cartlake.plans.export.publishing import (
     republish_lake_order_items,
 )
 from cartlake.plans.export.validation import csv_export_validation, validate_export
+from cartlake.sources.csv_blocks import ExportError
 from cartlake.sources.csv_export import CsvFile, read_lines_table, unpack_lines
 from cartlake.sources.lake import Lake
 from cartlake.sources.topics import FolderTopics
@@ -66,10 +66,47 @@ def test_a_large_file_is_read_in_blocks_that_may_start_inside_quotes(spark, tmp_
     text = tricky_text(ending, '11,"never closed')
     folder = write_files(tmp_path / "any.csv", **{"part 1+": text, "part 2": "a,b.c,d\nlast\n"})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
-        rows = CsvFile(spark, folder, whole_file_bytes=0).rows()
+        rows = CsvFile(spark, folder).rows()
     assert rows_of(rows.orderBy("line_id").drop("line_id")) == [*python_rows(text), ("last", None, None)]
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "a,b,c\r\n1,2,SP\n3,4,RJ\n5,6,MG\n",
+        "a,b,c\n1,2,SP\r\n3,4,RJ\r\n",
+        'a,b,c\n2,"p" ,q\n1,"x"y,z\n',
+        "a,b,c",
+    ],
+    ids=["CRLF header", "CRLF records", "text after a quote", "no records"],
+)
+def test_publishing_and_validation_read_the_records_that_pythons_reader_does(spark, tmp_path, text):
+    export, topics = write_files(tmp_path / "export", sellers=text), FolderTopics(spark, str(tmp_path))
+    publish_export(export, topics)
+    published = topics.read(SELLERS).orderBy("msg_offset").collect()
+    assert [tuple(json.loads(record.msg_value).values()) for record in published] == python_rows(text)
+    assert sum(row.record_count for row in validate_export(spark, export).collect()) == len(published)
+
+
+def test_parts_must_have_the_same_header(spark, tmp_path):
+    folder = write_files(tmp_path / "any.csv", p1="a,b\n1,2\n", p2='\ufeff"a",b\r\n3,4\n')
+    assert CsvFile(spark, folder).rows().count() == 2
+    with pytest.raises(ExportError, match="another header than the first: 'b,a'"):
+        CsvFile(spark, write_files(tmp_path / "any.csv", p3="b,a\n5,6\n")).rows()
+
+
+def test_a_quote_that_is_left_open_does_not_gather_a_large_file(spark, tmp_path):
+    folder = write_files(tmp_path, any='a,b\n1,"open\n' + "2,3\n" * 1000)
+    with pytest.raises(ExportError, match="quote left open"):
+        CsvFile(spark, f"{folder}/any.csv", max_record_bytes=2000).rows()
+
+
+def test_every_unexpected_file_counts_in_the_warning(spark, tmp_path, caplog):
+    lines = [{"line_id": n, "file_name": f"stray{n}.csv", "line_text": "x"} for n in range(250)]
+    csv_export_validation(spark, add_rows(tmp_path, csv_lines=lines + lines_of("sellers.csv", "s")))
+    assert "lacks 5 of its 6" in caplog.text and "has 250 unexpected files" in caplog.text
+
+
 def test_parts_are_read_in_name_order(spark, tmp_path):
     folder = write_files(tmp_path / "any.csv", p1="n\n1\n", p2="n\n2\n3\n4\n5\n", p3="", p10="n\n6\n7\n")
     assert [n for _, n in sorted(rows_of(CsvFile(spark, folder).rows()))] == list("1234567")
