@@ -9,6 +9,8 @@ from cartlake.functions.times import utc_instant, utc_text
 
 _PADDING = r"[\x00-\x20]*"
 _NUMBER_WITH_FRACTION = rf"\A{_PADDING}([+-]?)([0-9]*)\.[0-9]*{_PADDING}\z"
+_DECIMAL = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?[dDfF]?"
+_DOUBLE = rf"\A{_PADDING}[+-]?(?:{_DECIMAL}|NaN|Infinity){_PADDING}\z"
 _DATE_AND_MINUTE = rf"\A{_PADDING}([0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}[ T][0-9]{{1,2}}:[0-9]{{1,2}})"
 _TIME_WITH_ZONE = rf"{_DATE_AND_MINUTE}(?::[0-9.]+)? *[-+A-Za-z]"
 _ZONE_AFTER_MINUTE = rf"{_DATE_AND_MINUTE}(?= *[-+A-Za-z])"
@@ -22,8 +24,8 @@ def to_integer(text: Column) -> Column:
 
 
 def to_double(text: Column) -> Column:
-    """A double in point or exponent notation, NaN or Infinity."""
-    return text.try_cast("double")
+    """A double in point or exponent notation, NaN or Infinity. A plain cast would also take ``0x1p3`` and ``inf``."""
+    return F.when(text.rlike(_DOUBLE), text.try_cast("double"))
 
 
 def to_time(text: Column) -> Column:

@@ -12,6 +12,9 @@ from cartlake.functions.casts import from_text
 from cartlake.sources.lake import Lake
 from cartlake.sources.topics import Topics
 
+# Spark would also take single quotes, which JSON does not have.
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
 
 def payload_text() -> Column:
     return F.col("msg_value").cast("string")
@@ -19,12 +22,12 @@ def payload_text() -> Column:
 
 def all_members() -> Column:
     """The payload's top-level members as a map of texts, or null if it is not a JSON object."""
-    return F.from_json(payload_text(), "map<string,string>")
+    return F.from_json(payload_text(), "map<string,string>", STRICT_JSON)
 
 
 def with_members(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the named members of the payload as text columns; all are null if it is not a JSON object."""
-    members = F.from_json(payload_text(), ", ".join(f"{name} string" for name in names))
+    members = F.from_json(payload_text(), ", ".join(f"{name} string" for name in names), STRICT_JSON)
     # Filters are not pushed below a generator. Below a projection, each would parse the payload again.
     return records.select("*", F.inline(F.array(members)))
 

@@ -53,7 +53,9 @@ DOUBLES = {
     "NaN": "NaN",
     "-Infinity": -math.inf,
     "1e400": math.inf,
-    **dict.fromkeys(["", " ", "12,50", "$12.50", "9 units", "n/a", None]),
+    "+.5": 0.5,
+    "1.": 1.0,
+    **dict.fromkeys(["", " ", "12,50", "$12.50", "9 units", "n/a", "0x1p3", "inf", "-INF", "nan", ".", None]),
 }
 
 TIMES = {

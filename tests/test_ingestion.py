@@ -6,12 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
-from cartlake.entities import EVENT_ENTITIES, ORDER_ITEMS, ORDERS, SELLERS
+from cartlake.entities import ENTITIES, EVENT_ENTITIES, ORDER_ITEMS, ORDERS, SELLERS
 from cartlake.operators.cleaning import pending_rows
 from cartlake.sources.lake import Lake
 from cartlake.sources.topics import FolderTopics
 from cartlake.streaming.ingestion import Ingestion, stream_clean_orders
 from cartlake.streaming.quarantine import rejected_records_quarantine
+from cartlake.streaming.recovery import ingest_resume_after_stop
 from cartlake.streaming.runner import supervise
 from tests.support import add_rows, assert_same_rows, at, forget_last_commit, order_record, record, rows_of
 
@@ -30,6 +31,7 @@ REJECTED = {
     " ": ("malformed", None),
     "null": ("malformed", None),
     "plain text": ("malformed", None),
+    "{'seller_id': 'single'}": ("malformed", None),
     '{"seller_id": "cut", "seller_state": "A': ("malformed", None),
     '[{"seller_id": "listed"}]': ("malformed", None),
     "{}": ("missing_required", "seller_id"),
@@ -83,6 +85,14 @@ def test_a_table_is_not_continued_from_another_checkpoint(spark, tmp_path):
             ingestion.catch_up([ORDERS])
 
 
+def test_the_lake_that_is_continued_across_a_stop_stays_and_no_topic_is_copied(spark, awkward, tmp_path):
+    first = rows_of(ingest_resume_after_stop(spark, awkward, str(tmp_path)))
+    assert {path.name for path in tmp_path.iterdir()} == {"checkpoints", *(entity.name for entity in ENTITIES)}
+    expected = Lake.open(spark, awkward).plus(pending_rows(FolderTopics(spark, awkward)))
+    assert_same_rows(Lake.open(spark, str(tmp_path)).orders, expected.orders)
+    assert_same_rows(ingest_resume_after_stop(spark, awkward, str(tmp_path)), first)
+
+
 def test_no_stream_is_left_running_if_one_cannot_start(spark, tmp_path):
     topics = FolderTopics(spark, str(tmp_path))
     topics.create(ORDERS)
