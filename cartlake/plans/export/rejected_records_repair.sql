@@ -9,5 +9,6 @@ FROM (
         coalesce(given, CASE WHEN column_name = 'order_id' THEN record_key END) AS restored
     FROM rejected_objects JOIN lake_columns USING (topic)
 )
-GROUP BY ALL
+GROUP BY topic, msg_time, msg_partition, msg_offset, element
 HAVING count(given) > 0 AND NOT bool_or(list_contains(required, column_name) AND restored IS NULL)
+QUALIFY element = min(element) OVER (PARTITION BY topic, msg_time, msg_partition, msg_offset, record_value)

@@ -2,15 +2,24 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from cartlake.entities import ENTITIES, Entity
 from cartlake.jobs import job
-from cartlake.operators.cleaning import all_members, is_complete, payload_text
-from cartlake.operators.reshape import stack
+from cartlake.operators.cleaning import STRICT_JSON, all_members, is_complete, payload_text
+from cartlake.operators.reshape import newest_rows, stack
 from cartlake.plans.export.publishing import record_columns
-from cartlake.sources.storage import materialize, output_folder
+from cartlake.sources.lake import Lake
+from cartlake.sources.merge_table import MergeTable
+from cartlake.sources.storage import output_folder
 from cartlake.sources.topics import SEND_ORDER, FolderTopics, Topics
 from cartlake.streaming.quarantine import rejected_records
+from cartlake.streaming.runner import LiveTable, held
+
+_SCHEMA = (
+    "topic string, msg_time timestamp, msg_partition long, msg_offset long, element int, id_from_key boolean, "
+    "record_key string, record_value string"
+)
 
 
 def _member_in_any_case(name: str) -> Column:
@@ -24,7 +33,7 @@ def repaired_records(rejected: DataFrame, entity: Entity) -> DataFrame:
     An array of objects gives one record per ``element``, member names may be in any case, and a missing
     order id is taken from the record's key (``id_from_key``). Nothing else is guessed.
     """
-    objects = F.coalesce(F.from_json(payload_text(), "array<map<string,string>>"), F.array(all_members()))
+    objects = F.coalesce(F.from_json(payload_text(), "array<map<string,string>>", STRICT_JSON), F.array(all_members()))
     rows = rejected.select(*SEND_ORDER, "msg_key", F.posexplode(objects).alias("element", "members"))
     rows = rows.withColumns({name: _member_in_any_case(name) for name in entity.columns})
     rows = rows.dropna(how="all", subset=list(entity.columns)).withColumn("id_from_key", F.lit(False))
@@ -37,17 +46,43 @@ def repaired_records(rejected: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def resend_repaired(source: Topics, destination: Topics) -> DataFrame:
-    """Publish what can be repaired of the source's rejected records, in the order they were sent, and list it."""
-    repaired = stack(repaired_records(rejected_records(source.read(entity), entity), entity) for entity in ENTITIES)
-    repaired = materialize(repaired, "repaired")
-    for entity in ENTITIES:
-        in_order = repaired.where(F.col("topic") == entity.name).orderBy(*SEND_ORDER, "element")
-        destination.write(entity, in_order.withColumn("publish_position", F.monotonically_increasing_id()))
-    return repaired
+class RepairedRecords(LiveTable):
+    """Publishes what can be repaired of the rejected records, and keeps a list of it.
+
+    A repaired record keeps the time at which it was first sent, so it never passes for the newest state of its
+    order. Equal elements of one array are one record. A rerun publishes only what has been rejected since; a stop
+    while a batch is being published sends that batch again.
+
+    Args:
+        destination: Where to publish, if not to the topics that the records came from.
+    """
+
+    name = "repaired_records"
+
+    def __init__(self, topics: Topics, lake: Lake, folder: str, destination: Topics | None = None):
+        super().__init__(topics, lake, folder)
+        self.destination = destination or topics
+        self._published = MergeTable(self.spark, f"{folder}/records", _SCHEMA)
+
+    def _publish(self, rows: DataFrame, batch_id: int) -> None:
+        if self._published.has_batch(batch_id):
+            return
+        with held(newest_rows(rows, ["topic", *SEND_ORDER, "record_value"], -F.col("element"))) as repaired:
+            for entity in ENTITIES:
+                in_order = repaired.where(F.col("topic") == entity.name).orderBy(*SEND_ORDER, "element")
+                self.destination.write(entity, in_order.withColumn("publish_position", F.monotonically_increasing_id()))
+            self._published.apply(batch_id, repaired)
+
+    def writer(self) -> DataStreamWriter:
+        rejected = (rejected_records(self.topics.stream(entity), entity) for entity in ENTITIES)
+        return stack(map(repaired_records, rejected, ENTITIES)).writeStream.foreachBatch(self._publish)
+
+    def read(self) -> DataFrame:
+        return self._published.read()
 
 
 @job
 def rejected_records_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish repaired versions of rejected records: unwrapped, with member names and order ids restored."""
-    return resend_repaired(FolderTopics(spark, data_dir), FolderTopics(spark, output_folder(spark, output)))
+    folder = output_folder(spark, output)
+    return RepairedRecords.over(spark, data_dir, folder, destination=FolderTopics(spark, folder)).catch_up()

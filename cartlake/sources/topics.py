@@ -1,7 +1,8 @@
 """Topics of JSON records, on a Kafka broker or in a folder that stands in for one.
 
 Both are read as rows of ``RECORD_SCHEMA``. Both are written from rows of ``record_key``,
-``record_value`` and ``publish_position``, a non-negative number that rises in publish order.
+``record_value`` and ``publish_position``, a non-negative number that rises in publish order. Records that are
+sent again also have a ``msg_time``, which they keep; all others get the present time.
 """
 
 from abc import ABC, abstractmethod
@@ -20,6 +21,10 @@ RECORD_SCHEMA = "msg_offset bigint, msg_partition bigint, msg_time timestamp, ms
 SEND_ORDER = ("msg_time", "msg_partition", "msg_offset")
 
 KAFKA_SCHEME = "kafka://"
+ARCHIVE_SCHEME = "archive:"
+
+# Spark cannot set a Kafka record's time. A record that is sent again has its first one in this header, in microseconds.
+_SENT_HEADER = "first_sent"
 
 # A backlog is read in slices of this size, so a topic with few partitions still keeps a large cluster busy.
 _RECORDS_PER_TASK = 1_000_000
@@ -105,13 +110,6 @@ class FolderTopics(Topics):
         if not storage.exists(self.spark, self._shared_path(entity) or self._own_path(entity)):
             storage.make_folder(self.spark, self._own_path(entity))
 
-    def append(self, entity: Entity, records: DataFrame) -> None:
-        """Append rows of ``RECORD_SCHEMA`` with the positions they already have."""
-        shared = self._shared_path(entity)
-        if shared:
-            records = records.withColumn("topic", F.lit(entity.name))
-        records.write.parquet(shared or self._own_path(entity), mode="append")
-
     def _next_offset(self, entity: Entity) -> int:
         if not storage.exists(self.spark, self._shared_path(entity) or self._own_path(entity)):
             return 0
@@ -122,11 +120,32 @@ class FolderTopics(Topics):
         placed = records.select(
             (F.col("publish_position") + self._next_offset(entity)).alias("msg_offset"),
             self.partition_of(entity).alias("msg_partition"),
-            F.current_timestamp().alias("msg_time"),
+            (F.col("msg_time") if "msg_time" in records.columns else F.current_timestamp()).alias("msg_time"),
             F.col("record_key").cast("binary").alias("msg_key"),
             F.col("record_value").cast("binary").alias("msg_value"),
         )
-        self.append(entity, placed)
+        shared = self._shared_path(entity)
+        placed = placed.withColumn("topic", F.lit(entity.name)) if shared else placed
+        placed.write.parquet(shared or self._own_path(entity), mode="append")
+
+
+class ArchivedTopics(Topics):
+    """The archive of all topics, to be read in their place once the broker's records have expired."""
+
+    SCHEMA = f"{RECORD_SCHEMA}, topic string, record_month date"
+
+    @staticmethod
+    def _of(records: DataFrame, entity: Entity) -> DataFrame:
+        return records.where(F.col("topic") == entity.name).drop("topic", "record_month")
+
+    def read(self, entity: Entity) -> DataFrame:
+        return self._of(self.spark.read.schema(self.SCHEMA).parquet(self.location), entity)
+
+    def stream(self, entity: Entity) -> DataFrame:
+        return self._of(stream_parquet(self.spark, self.location, self.SCHEMA, **self.options), entity)
+
+    def write(self, entity: Entity, records: DataFrame) -> None:
+        raise PermissionError("Nothing can be published to an archive.")
 
 
 class KafkaTopics(Topics):
@@ -141,13 +160,16 @@ class KafkaTopics(Topics):
         options = {
             "subscribe": entity.name,
             "startingOffsets": "earliest",
+            "includeHeaders": "true",
             "maxRecordsPerPartition": str(_RECORDS_PER_TASK),
             **self._connection(),
         }
+        header = F.get(F.filter("headers", lambda header: header["key"] == _SENT_HEADER), 0)
+        first_sent = F.timestamp_micros(header["value"].cast("string").try_cast("bigint"))
         return reader.load(format=self.connector, **options).select(
             F.col("offset").alias("msg_offset"),
             F.col("partition").cast("bigint").alias("msg_partition"),
-            F.col("timestamp").alias("msg_time"),
+            F.coalesce(first_sent, "timestamp").alias("msg_time"),
             F.col("key").alias("msg_key"),
             F.col("value").alias("msg_value"),
         )
@@ -159,15 +181,26 @@ class KafkaTopics(Topics):
         return self._open(entity, self.spark.readStream)
 
     def write(self, entity: Entity, records: DataFrame) -> None:
-        # A broker keeps the order of one sender only, so whatever must stay in order goes through one task:
-        # a whole partition for a time-ordered topic, one key otherwise.
+        """A broker keeps the order of one sender only, so what must stay in order has one sender at a time."""
         placed = records.withColumn("partition", self.partition_of(entity).cast("int"))
-        if entity.event_time:
-            count = self.partitions.get(entity.name, entity.topic_partitions)
-            placed = placed.repartitionById(count, "partition").sortWithinPartitions("publish_position")
-        elif entity.record_key:
-            placed = placed.repartition("record_key").sortWithinPartitions("publish_position")
-        outgoing = placed.select(F.col("record_key").alias("key"), F.col("record_value").alias("value"), "partition")
+        if entity.record_key and not entity.event_time:
+            self._send(entity, placed.repartition("record_key"))
+            return
+        # The whole cluster cuts the records into ranges of bounded size, which are then sent one after the other.
+        ranged = placed.repartitionByRange("publish_position").withColumn("range", F.spark_partition_id())
+        senders = self.partitions.get(entity.name, entity.topic_partitions)
+        with storage.Scratch(self.spark, "outgoing") as scratch:
+            ranged.write.parquet(scratch.path, mode="append", partitionBy="range")
+            for part in sorted(storage.entries(self.spark, scratch.path), key=lambda part: (len(part.name), part.name)):
+                stretch = self.spark.read.schema(placed.schema).parquet(part.path)
+                self._send(entity, stretch.repartitionById(senders, "partition"))
+
+    def _send(self, entity: Entity, records: DataFrame) -> None:
+        columns = [F.col("record_key").alias("key"), F.col("record_value").alias("value"), "partition"]
+        if "msg_time" in records.columns:
+            micros = F.unix_micros("msg_time").cast("string").cast("binary")
+            columns.append(F.array(F.struct(F.lit(_SENT_HEADER).alias("key"), micros.alias("value"))).alias("headers"))
+        outgoing = records.sortWithinPartitions("publish_position").select(columns)
         outgoing.write.save(format=self.connector, mode="append", topic=entity.name, **self._connection())
 
 
@@ -177,6 +210,8 @@ def open_topics(
     options: Mapping[str, str] | None = None,
     partitions: Mapping[str, int] | None = None,
 ) -> Topics:
-    """The topics at ``kafka://host:port[,host:port]`` or in a folder."""
-    kind = KafkaTopics if location.startswith(KAFKA_SCHEME) else FolderTopics
-    return kind(spark, location.removeprefix(KAFKA_SCHEME), options, partitions)
+    """The topics at ``kafka://host:port[,host:port]``, at ``archive:<folder of archived records>`` or in a folder."""
+    for scheme, kind in ((KAFKA_SCHEME, KafkaTopics), (ARCHIVE_SCHEME, ArchivedTopics)):
+        if location.startswith(scheme):
+            return kind(spark, location.removeprefix(scheme), options, partitions)
+    return FolderTopics(spark, location, options, partitions)

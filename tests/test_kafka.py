@@ -1,48 +1,86 @@
 """What the library hands to Spark's Kafka connector and makes of its rows.
 
-No broker takes part: a Python data source with the connector's columns notes down what it is given.
+No broker takes part: a Python data source with the connector's columns notes down what it is given, and streams
+that back.
 """
 
 import json
+import pickle
 import zlib
 from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
 
 from cartlake.entities import ORDERS, SELLERS
 from cartlake.plans.export.publishing import publish_export
 from cartlake.sources.topics import RECORD_SCHEMA, KafkaTopics, open_topics
-from tests.support import at, frame, rows_of
+from cartlake.streaming.ingestion import Ingestion
+from tests.support import LIKE_A_CLUSTER, assert_same_rows, at, frame, rows_of, settings
 
 SENT_AT = at("2024-01-01")
+OUTGOING = "publish_position long, record_key string, record_value string"
 
 
 @pytest.fixture
-def topics(spark, tmp_path, monkeypatch):
+def senders(tmp_path):
+    """Lists what each task has sent so far, in the order in which the tasks were started."""
+    return lambda: [pickle.loads(path.read_bytes()) for path in sorted(tmp_path.glob("task-*"))]
+
+
+@pytest.fixture
+def topics(spark, tmp_path, senders, monkeypatch):
     class Echo(DataSourceReader, DataSourceWriter):
         def __init__(self, options):
             self.options = dict(options)
 
         def read(self, partition):
-            yield b"key", json.dumps(self.options).encode(), self.options["subscribe"], 2, 40, SENT_AT, 0
+            headers = next((row.get("headers") for sender in senders() for row in sender["rows"]), None)
+            yield b"key", json.dumps(self.options).encode(), self.options["subscribe"], 2, 40, SENT_AT, 0, headers
 
         def write(self, rows):
-            sent = {"options": self.options, "rows": [row.asDict() for row in rows]}
-            Path(tmp_path, f"task-{TaskContext.get().taskAttemptId()}.json").write_text(json.dumps(sent))
+            sent = {"options": self.options, "rows": [row.asDict(recursive=True) for row in rows]}
+            Path(tmp_path, f"task-{TaskContext.get().taskAttemptId():09d}").write_bytes(pickle.dumps(sent))
             return WriterCommitMessage()
 
+    class Replay(SimpleDataSourceStreamReader):
+        def __init__(self, options):
+            self.topic = options["subscribe"]
+
+        def initialOffset(self):
+            return {"offset": 0}
+
+        def read(self, start):
+            sent = [row for sender in senders() if sender["options"]["topic"] == self.topic for row in sender["rows"]]
+            records = [
+                (None, row["value"].encode(), self.topic, row["partition"], offset, SENT_AT, 0, None)
+                for offset, row in enumerate(sent)
+            ]
+            return iter(records[start["offset"] :]), {"offset": len(records)}
+
+        def readBetweenOffsets(self, start, end):
+            return iter(list(self.read(start)[0])[: end["offset"] - start["offset"]])
+
     class Connector(DataSource):
         def schema(self):
             return (
                 "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
-                "timestampType int"
+                "timestampType int, headers array<struct<key: string, value: binary>>"
             )
 
         def reader(self, schema):
             return Echo(self.options)
 
+        def simpleStreamReader(self, schema):
+            return Replay(self.options)
+
         def writer(self, schema, overwrite):
             return Echo(self.options)
 
@@ -61,17 +99,35 @@ def test_a_topic_is_read_from_its_earliest_record(spark, topics):
         "kafka.client.id": "test",
         "subscribe": "sellers",
         "startingoffsets": "earliest",
+        "includeheaders": "true",
         "maxrecordsperpartition": "1000000",
     }
 
 
-def test_each_partition_gets_its_orders_from_one_sender_in_time_order(topics, tmp_path):
+def test_ingestion_resumes_a_topic_where_it_stopped(spark, topics, tmp_path):
+    for sellers in (["s1", "s2"], ["s3"], []):
+        records = [(n, None, json.dumps({"seller_id": seller})) for n, seller in enumerate(sellers)]
+        topics.write(SELLERS, frame(spark, records, OUTGOING))
+        lake = Ingestion(topics, str(tmp_path / "lake")).catch_up([SELLERS])
+    assert_same_rows(lake.sellers.select("seller_id"), [("s1",), ("s2",), ("s3",)])
+
+
+def test_a_record_that_is_sent_again_keeps_its_time(spark, topics):
+    first_sent = at("2020-02-02 10:00:00.000001")
+    topics.write(SELLERS, frame(spark, [(0, None, "{}", first_sent)], f"{OUTGOING}, msg_time timestamp"))
+    assert rows_of(topics.read(SELLERS).select("msg_time")) == [(first_sent,)]
+
+
+def test_each_partition_gets_its_records_in_order_from_one_sender_at_a_time(spark, topics, senders, tmp_path):
     lines = [f"o{n},c,created,2024-04-{30 - n:02d} 00:00:00" for n in range(30)]
     (tmp_path / "orders.csv").write_text("\n".join([",".join(ORDERS.columns), *lines]))
-    publish_export(str(tmp_path), topics)
-
-    senders = [json.loads(path.read_text()) for path in tmp_path.glob("task-*.json")]
-    assert {sender["options"]["topic"] for sender in senders} == {"orders"}
-    by_time = [f"o{n}" for n in reversed(range(30))]
-    expected = [[(number, key) for key in by_time if zlib.crc32(key.encode()) % 3 == number] for number in range(3)]
-    assert sorted([(row["partition"], row["key"]) for row in sender["rows"]] for sender in senders) == expected
+    (tmp_path / "sellers.csv").write_text("\n".join(["seller_id", *map(str, range(30))]))
+    with settings(spark, LIKE_A_CLUSTER | {"spark.sql.shuffle.partitions": "3"}):
+        publish_export(str(tmp_path), topics)
+
+    orders, sellers = ([one["rows"] for one in senders() if one["options"]["topic"] == t] for t in ("orders", "sellers"))
+    assert len(orders) > 3 and all(len({row["partition"] for row in rows}) <= 1 for rows in orders)
+    for number in range(3):
+        expected = [key for key in (f"o{n}" for n in reversed(range(30))) if zlib.crc32(key.encode()) % 3 == number]
+        assert [row["key"] for rows in orders for row in rows if row["partition"] == number] == expected
+    assert [int(json.loads(row["value"])["seller_id"]) for rows in sellers for row in rows] == list(range(30))

@@ -3,13 +3,15 @@
 from cartlake.operators.cleaning import pending_rows
 from cartlake.plans.export.repair import rejected_records_repair
 from cartlake.sources.topics import FolderTopics
-from tests.support import add_rows, assert_same_rows, record
+from cartlake.streaming.upserts import orders_upsert
+from tests.support import add_rows, assert_same_rows, order_record, record
 
 PAYMENTS = [
     ({"order_id": "accepted", "payment_value": "0"}, b"accepted"),
     ({"ORDER_ID": "upper", "Payment_Value": 1}, b"other"),
     ({"order_id": None, "payment_value": "2"}, b"keyed"),
     ('[{"order_id": "first", "payment_value": "3"}, {"payment_value": "4"}, {}]', b"second"),
+    ('[{"order_id": "twice", "payment_value": "6"}, {"payment_value": "6", "ORDER_ID": "twice"}]', None),
     ({"payment_value": "no id anywhere"}, None),
     ({"unrelated": "member"}, b"nothing to save"),
     ('{"order_id": "cut", "payment_value": "5', b"cut"),
@@ -17,13 +19,22 @@ PAYMENTS = [
 ]
 
 
-def test_repaired_records_are_published_and_accepted(spark, tmp_path):
+def test_repaired_records_are_published_once_and_accepted(spark, tmp_path):
     records = [record(n, payload, msg_key=key) for n, (payload, key) in enumerate(PAYMENTS)]
     data, output = add_rows(tmp_path / "data", topic_order_payments=records), str(tmp_path / "topics")
 
-    listed = rejected_records_repair(spark, data, output).select("msg_offset", "element", "record_key", "id_from_key")
-    assert_same_rows(
-        listed, [(1, 0, "upper", False), (2, 0, "keyed", True), (3, 0, "first", False), (3, 1, "second", True)]
-    )
-    ingested = pending_rows(FolderTopics(spark, output)).order_payments.select("order_id", "payment_value")
-    assert_same_rows(ingested, [("upper", 1.0), ("keyed", 2.0), ("first", 3.0), ("second", 4.0)])
+    expected = [(1, 0, "upper", False), (2, 0, "keyed", True), (3, 0, "first", False), (3, 1, "second", True)]
+    expected.append((4, 0, "twice", False))
+    for _ in range(2):
+        listed = rejected_records_repair(spark, data, output)
+        assert_same_rows(listed.select("msg_offset", "element", "record_key", "id_from_key"), expected)
+        ingested = pending_rows(FolderTopics(spark, output)).order_payments.select("order_id", "payment_value")
+        assert_same_rows(ingested, [("upper", 1.0), ("keyed", 2.0), ("first", 3.0), ("second", 4.0), ("twice", 6.0)])
+
+
+def test_a_repair_never_rolls_an_order_back(spark, tmp_path):
+    old = record(0, {"ORDER_ID": "o", "CUSTOMER_ID": "c", "ORDER_STATUS": "created"}, "2024-01-01")
+    data = add_rows(tmp_path, topic_orders=[old, order_record(1, "o", sent="2024-01-05", order_status="delivered")])
+    assert rejected_records_repair(spark, data, output=data).count() == 1
+    assert pending_rows(FolderTopics(spark, data)).orders.count() == 2
+    assert_same_rows(orders_upsert(spark, data).select("order_status"), [("delivered",)])
