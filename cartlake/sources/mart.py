@@ -41,35 +41,48 @@ class Mart:
 
     def replace(self, table: str, rows: DataFrame, key: str | None = None) -> None:
         """Replace the table. ``key`` names a text column of up to 64 characters that :meth:`upsert` will match on."""
-        staging = self._stage(table, rows, key)
-        removal = [f"DROP TABLE {table}"] if self._has(table) else []
-        self._commit(*removal, self._RENAME.format(staging, table))
+        with self._staging(table) as staging:
+            self._load(staging, rows, key)
+            removal = [f"DROP TABLE {table}"] if self._has(table) else []
+            self._commit(*removal, self._RENAME.format(staging, table))
 
     def upsert(self, table: str, rows: DataFrame, key: str) -> None:
         """Insert the rows, replacing those with the same key. Repeating it does no harm."""
-        staging = self._stage(table, rows, key)
         match = self._dialect.quoteIdentifier(key)
         columns = ", ".join(self._dialect.quoteIdentifier(name) for name in rows.columns)
-        self._commit(
-            f"DELETE FROM {table} WHERE {match} IN (SELECT {match} FROM {staging})",
-            f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}",
-            f"DROP TABLE {staging}",
-        )
+        with self._staging(table) as staging:
+            self._load(staging, rows, key)
+            self._commit(
+                f"DELETE FROM {table} WHERE {match} IN (SELECT {match} FROM {staging})",
+                f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}",
+                f"DROP TABLE {staging}",
+            )
+
+    @contextmanager
+    def _staging(self, table: str) -> Iterator[str]:
+        """A table name that no other load uses. If this load fails, the table that it made is dropped."""
+        staging = f"{table}_{uuid.uuid4().hex[:16]}"
+        try:
+            yield staging
+        except Exception:
+            if self._has(staging):
+                self._commit(f"DROP TABLE {staging}")
+            raise
 
-    def _stage(self, table: str, rows: DataFrame, key: str | None) -> str:
-        """Load the rows into the table's staging table and return its name.
+    def _load(self, staging: str, rows: DataFrame, key: str | None) -> None:
+        """Load the rows into a staging table.
 
         A task whose executor is lost just after it has committed is run again and inserts its rows
         twice. So the rows are counted, and loaded afresh if there are too many.
         """
-        staging, expected = f"{table}_staging", rows.count()
+        expected = rows.count()
         types = {"createTableColumnTypes": f"{key} VARCHAR(64)"} if key else {}
         for _ in range(_LOAD_ATTEMPTS):
             with self._turn():
                 rows.write.jdbc(self.url, staging, mode="overwrite", properties={**self.options, **types})
             if self._values(f"SELECT COUNT(*) FROM {staging}") == [str(expected)]:
-                return staging
-        raise RuntimeError(f"{staging} does not hold the {expected} rows that were sent. {table} is unchanged.")
+                return
+        raise RuntimeError(f"{staging} does not hold the {expected} rows that were sent, so it is not used.")
 
     def _has(self, table: str) -> bool:
         """Whether the table can be queried, which is the one test that works in every database."""
@@ -127,8 +140,8 @@ class _DerbyMart(Mart):
         own = "SELECT tablename FROM sys.systables JOIN sys.sysschemas USING (schemaid) WHERE schemaname = CURRENT_USER"
         self._commit(*(f"DROP TABLE {name}" for name in self._values(own)))
 
-    def _stage(self, table: str, rows: DataFrame, key: str | None) -> str:
-        return super()._stage(table, rows.replace(dict(self._STAND_INS)), key)
+    def _load(self, staging: str, rows: DataFrame, key: str | None) -> None:
+        super()._load(staging, rows.replace(dict(self._STAND_INS)), key)
 
     def _turn(self) -> AbstractContextManager:
         return self._CATALOGUE

@@ -44,9 +44,10 @@ def test_the_stages_one_by_one(spark, tmp_path, run):
     assert rows_of(spark.read.parquet(f"{tmp_path}/items").select("price")) == [(10.5,)]
 
 
-def test_all_stages_at_once(spark, tmp_path, run):
-    assert run("end-to-end @export @shop") == 0
-    assert rows_of(spark.read.parquet(f"{tmp_path}/shop/gold/kpi_revenue_by_state_category")) == REVENUE
+def test_all_stages_at_once_can_be_repeated(spark, tmp_path, run):
+    for _ in range(2):
+        assert run("end-to-end @export @shop") == 0
+        assert rows_of(spark.read.parquet(f"{tmp_path}/shop/gold/kpi_revenue_by_state_category")) == REVENUE
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,10 @@
 """The KPI tables: figures worked out by hand, both targets, and the whole way from an export."""
 
+import time
+from contextlib import nullcontext
+from unittest.mock import Mock, call
+
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -13,6 +18,7 @@ from cartlake.plans.gold.refresh import KPIS, csv_to_gold_end_to_end, refresh_go
 from cartlake.plans.gold.revenue import kpi_revenue_by_state_category, revenue_by_state_category
 from cartlake.sources.lake import Lake
 from cartlake.sources.mart import SETTING_PREFIX, Mart, embedded_mart, open_mart
+from cartlake.streaming.live_kpis import MartPayments
 from tests.support import add_rows, assert_same_rows, at, export_rows, frame, record, rows_of, settings, sql
 
 
@@ -149,6 +155,49 @@ def test_rows_that_a_repeated_task_inserted_twice_never_reach_the_table(spark, m
         assert_same_rows(mart.read("numbers"), [(0,), (1,)])
 
 
+def test_other_databases_get_the_standard_rename_in_one_transaction(spark, monkeypatch):
+    connection, loaded = Mock(), []
+    statement = connection.createStatement.return_value
+    statement.executeQuery.side_effect = lambda query: Mock(next=Mock(side_effect=[1, 0]), getString=lambda _: "2")
+    monkeypatch.setattr(Mart, "_connection", lambda mart: nullcontext(connection))
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda writer, url, table, **options: loaded.append(table))
+    # Nothing connects, so any JDBC class that can be loaded will do.
+    mart = Mart(spark, "jdbc:postgresql://mart.invalid/shop", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+    for _ in range(2):
+        connection.reset_mock()
+        mart.replace("numbers", spark.range(2))
+    steps = [step for step in connection.mock_calls if not step[0].endswith(("createStatement", "executeQuery"))]
+    assert steps == [
+        call.setAutoCommit(False),
+        call.createStatement().executeUpdate("DROP TABLE numbers"),
+        call.createStatement().executeUpdate(f"ALTER TABLE {loaded[1]} RENAME TO numbers"),
+        call.commit(),
+    ]
+    assert loaded[0] != loaded[1]
+
+
+def test_a_gold_refresh_does_not_disturb_the_payment_stream(spark, shop, tmp_path):
+    with embedded_mart(spark) as mart:
+        live = MartPayments.over(spark, shop, str(tmp_path), mart=mart)
+        query = live.start("100 milliseconds")
+        try:
+            refresh_gold(Lake.open(spark, shop), str(tmp_path / "gold"), mart)
+            add_rows(shop, topic_order_payments=[record(0, payment("on time", "card", 4.0, 3))])
+            time.sleep(0.3)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert ("AA", "card", 3, 6.01, 2.0, 2.0) in rows_of(live.read())
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_the_files_of_a_gold_table_are_in_ranked_order(spark, sample, tmp_path):
+    kpi_revenue_by_state_category(spark, sample, str(tmp_path))
+    files = sorted(tmp_path.glob("*/*.parquet"))
+    stored = [value for file in files for value in pq.read_table(file)["total_gross_revenue"].drop_null().to_pylist()]
+    assert len(files) > 1 and stored == sorted(stored, reverse=True)
+
+
 def test_the_session_can_name_the_mart_and_an_embedded_one_is_emptied(spark):
     with embedded_mart(spark) as embedded:
         with settings(spark, {f"{SETTING_PREFIX}url": embedded.url}), open_mart(spark) as configured:

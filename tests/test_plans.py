@@ -8,7 +8,7 @@ from cartlake.entities import ENTITIES
 from cartlake.operators.cleaning import clean
 from cartlake.plans.gold.delivery import DELIVERY
 from cartlake.plans.gold.payments import PAYMENTS
-from cartlake.plans.gold.revenue import REVENUE
+from cartlake.plans.gold.revenue import REVENUE, estimated_reach
 from cartlake.plans.sales.categories import leading_products
 from cartlake.sources.lake import Lake
 from cartlake.sources.storage import materialize
@@ -44,6 +44,12 @@ def test_a_kpi_reads_what_it_needs_once_and_forces_no_broadcast(
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python|SortAggregate", plan)
 
 
+def test_the_estimates_cost_no_more_scans_and_shuffles_than_the_exact_kpi(spark, sample, plan_of):
+    estimated, exact = (plan_of(plan(Lake.open(spark, sample))) for plan in (estimated_reach, REVENUE.compute))
+    assert estimated.count("ReadSchema") == 4
+    assert estimated.count("Exchange") <= exact.count("Exchange")
+
+
 @pytest.mark.parametrize("entity", ENTITIES, ids=lambda entity: entity.name)
 def test_cleaning_parses_each_payload_once_and_never_shuffles(spark, sample, plan_of, entity):
     plan = plan_of(clean(FolderTopics(spark, sample).read(entity), entity))
