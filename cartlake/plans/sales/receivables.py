@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.numbers import Money, is_finite
-from cartlake.functions.times import utc_month
+from cartlake.functions.times import month_number, utc_month
 from cartlake.jobs import job
 from cartlake.operators.joins import join_skewed
 from cartlake.plans.views import PURCHASED_AT, dated, standing_orders
 from cartlake.sources.lake import Lake
 
-# No plan runs longer than ten years. A payment that claims to, or claims no installment, is paid at once.
-MAX_INSTALLMENTS = 120
+# December 9999, the last month that dates can be exchanged for.
+_LAST_MONTH_NUMBER = 9999 * 12 + 12
 
 
 def installment_schedule(lake: Lake) -> DataFrame:
@@ -20,24 +20,28 @@ def installment_schedule(lake: Lake) -> DataFrame:
     The distinct positive payments of standing orders are split into equal whole cents, one installment per
     month from the purchase on, and the first takes the cents that are left over. Payments with the same
     month, type and length are totalled before they are spread over the months.
+
+    A payment that claims no installment is paid at once. Plans that would outlast the calendar cannot be
+    scheduled: their installments and amounts are listed under a null month.
     """
     value, length, cents = F.col("payment_value"), F.col("length"), Money.of("payment_value").cents()
-    claimed = F.col("payment_installments")
     payments = lake.order_payments.where(is_finite(value) & (value > 0)).distinct()
     plans = (
         join_skewed(payments, dated(standing_orders(lake)), "order_id")
-        .withColumn("length", F.when(claimed.between(1, MAX_INSTALLMENTS), claimed).otherwise(1))
+        .withColumn("length", F.greatest("payment_installments", F.lit(1)))
         .groupBy(utc_month(PURCHASED_AT).alias("sales_month"), "payment_type", "length")
         .agg(F.count("*").alias("payments"), F.sum(cents).alias("cents"), F.sum(cents % length).alias("left_over"))
     )
     number, left_over = F.col("number"), F.col("left_over")
     regular = (F.col("cents") - left_over) / length
+    numbers = F.when(length - 1 <= _LAST_MONTH_NUMBER - month_number("sales_month"), F.sequence(F.lit(0), length - 1))
+    due = F.when(number == 0, regular + left_over).when(number > 0, regular).otherwise(F.col("cents"))
     return (
-        plans.withColumn("number", F.explode(F.sequence(F.lit(0), length - 1)))
+        plans.withColumn("number", F.explode_outer(numbers))
         .groupBy(F.add_months("sales_month", number).alias("due_month"), "payment_type")
         .agg(
-            F.sum("payments").alias("installment_count"),
-            (F.sum(F.when(number == 0, regular + left_over).otherwise(regular)) / 100).alias("amount_due"),
+            F.sum(F.col("payments") * F.when(number.isNull(), length).otherwise(1)).alias("installment_count"),
+            (F.sum(due) / 100).alias("amount_due"),
             (F.sum(F.when(number > 0, regular).otherwise(0)) / 100).alias("from_earlier_months"),
         )
     )

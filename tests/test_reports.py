@@ -2,10 +2,14 @@
 
 from datetime import date, timedelta
 
-from cartlake.plans.quality.arrivals import ingestion_preview
+from cartlake.plans.logistics.promises import delivery_promise_calibration
+from cartlake.plans.quality.arrivals import ingestion_preview, order_part_timings
+from cartlake.plans.quality.labels import lake_label_variants
+from cartlake.plans.quality.lateness import losses_by_delay
 from cartlake.plans.quality.volume import unusual_days
 from cartlake.plans.sales.receivables import installment_receivables
-from tests.support import add_rows, assert_same_rows, at, frame, record, rows_of
+from cartlake.sources.topics import FolderTopics
+from tests.support import add_rows, assert_same_rows, at, frame, order_record, record, rows_of
 
 
 def test_a_gap_and_a_peak_are_unusual_but_a_busy_weekday_is_not(spark):
@@ -23,11 +27,61 @@ def test_installments_add_up_to_their_payment(spark, tmp_path):
         for value, installments in [(100.0, 3), (100.0, 3), (1.0, 0), (2.0, 2**31 - 1)]
     ]
     data = add_rows(tmp_path, lake_orders=[order], lake_order_payments=payments)
-    assert sorted(rows_of(installment_receivables(spark, data).drop("payment_type"))) == [
-        (date(2023, 11, 1), 3, 36.34, 0.0),
+    expected = [
+        (date(2023, 11, 1), 2, 34.34, 0.0),
         (date(2023, 12, 1), 1, 33.33, 33.33),
         (date(2024, 1, 1), 1, 33.33, 33.33),
+        (None, 2**31 - 1, 2.0, 0.0),
     ]
+    assert_same_rows(installment_receivables(spark, data).drop("payment_type"), expected)
+
+
+def test_a_long_plan_is_spread_over_all_its_months(spark, tmp_path):
+    order = {"order_id": "o", "customer_id": "c", "order_purchase_timestamp": at("2023-01-15")}
+    payment = {"order_id": "o", "payment_value": 1210.0, "payment_installments": 121}
+    due = installment_receivables(spark, add_rows(tmp_path, lake_orders=[order], lake_order_payments=[payment]))
+    expected = [(date(2023 + number // 12, number % 12 + 1, 1), 10.0) for number in range(121)]
+    assert_same_rows(due.select("due_month", "amount_due"), expected)
+
+
+def test_a_label_strays_from_its_most_frequent_spelling(spark, tmp_path):
+    states = ["AA", "AA", "aa", " AA", "BB", "bb", "CC", None]
+    data = add_rows(tmp_path, lake_sellers=[{"seller_id": "s", "seller_state": state} for state in states])
+    found = lake_label_variants(spark, data).select("label", "row_count", "usual_label", "usual_row_count")
+    assert_same_rows(found, [("aa", 1, "AA", 2), (" AA", 1, "AA", 2), ("bb", 1, "BB", 1)])
+
+
+def test_payments_are_timed_from_the_first_record_of_their_order(spark, tmp_path):
+    orders = [order_record(0, "o", sent="2024-01-02 12:00"), order_record(1, "o", sent="2024-01-01 12:00")]
+    sent = [("o", "01 11:59"), ("o", "01 12:01"), ("o", "01 12:01:01"), ("o", "09"), ("old", "01"), ("lost", "01")]
+    payments = [record(n, {"order_id": order}, f"2024-01-{time}") for n, (order, time) in enumerate(sent)]
+    lake = [{"order_id": "old", "customer_id": "c"}]
+    data = add_rows(tmp_path, topic_orders=orders, topic_order_payments=payments, lake_orders=lake)
+    timings = ["before_order", "within_a_minute", "within_an_hour", "later", "order_in_lake", "no_order"]
+    assert_same_rows(order_part_timings(spark, data), [("order_payments", timing, 1, 1 / 6) for timing in timings])
+
+
+def test_an_order_is_lost_only_if_all_its_records_are_late(spark, tmp_path):
+    purchases = [("resent", "02:00"), ("ahead", "10:00"), ("resent", "02:00"), ("just", "09:00"), ("slow", "08:59")]
+    orders = [order_record(n, order, f"2024-01-01 {time}") for n, (order, time) in enumerate(purchases)]
+    losses = losses_by_delay(FolderTopics(spark, add_rows(tmp_path, topic_orders=orders)), [1, 6, 24])
+    assert_same_rows(losses, [(1, 5, 2, 4, 1), (6, 5, 1, 4, 0), (24, 5, 0, 4, 0)])
+
+
+def test_a_promise_is_learned_from_past_deliveries_and_tried_on_later_ones(spark, tmp_path):
+    deliveries = [("2023-01-01", days) for days in range(1, 21)] + [("2023-08-01", days) for days in (5, 10, 19, 20)]
+    orders = [
+        {
+            "order_id": str(n),
+            "customer_id": "c",
+            "order_purchase_timestamp": at(day),
+            "order_delivered_customer_date": at(day) + timedelta(days),
+            "order_estimated_delivery_date": at(day) + timedelta(10),
+        }
+        for n, (day, days) in enumerate([*deliveries, ("2023-06-30", 90)])
+    ]
+    found = delivery_promise_calibration(spark, add_rows(tmp_path, lake_orders=orders))
+    assert rows_of(found) == [(None, 19, 20, 4, 10.0, 0.5, 0.75)]
 
 
 def test_every_arriving_row_is_of_one_kind(spark, tmp_path):
