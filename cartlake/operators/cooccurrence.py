@@ -1,22 +1,18 @@
-"""Which members share baskets, exactly, even if a few baskets hold a large part of all rows.
+"""Which members share baskets, exactly, even if many baskets hold a large part of all rows.
 
-The pairs of the widest baskets are not listed. Each of those baskets is one bit of a mask per
-member, members with equal masks are interchangeable, and so they are counted per mask. All other
-baskets are cut into tiles of bounded size, which tasks work through independently.
+Listing a basket's pairs costs the square of its size, so both counts here avoid that for large baskets. What has
+to be listed is cut into tiles of bounded size, which tasks work through independently.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.numbers import or_zero
 from cartlake.operators.joins import count_copies, join_skewed
 from cartlake.operators.reshape import stack
 from cartlake.sources.storage import materialize
 
 TILE_SIZE = 256
 
-_MASK_BITS = 63
-
 
 def _with_sizes(rows: DataFrame) -> DataFrame:
     return join_skewed(rows, count_copies(rows.select("basket"), "size"), "basket")
@@ -46,72 +42,57 @@ def _pairs_inside(tiles: DataFrame) -> DataFrame:
     return same_tile.unionByName(_pairs_between(visitors, tiles))
 
 
-def _shared_bits(one: str, other: str) -> Column:
-    return or_zero(F.bit_count(F.col(one).cast("bigint").bitwiseAND(F.col(other).cast("bigint"))))
-
-
 class Baskets:
     """Distinct rows of ``basket`` and ``member``, both text. ``rows`` adds the ``size`` and omits baskets of one."""
 
     def __init__(self, memberships: DataFrame, tile_size: int = TILE_SIZE):
         self.tile_size = tile_size
         self.rows = materialize(_with_sizes(memberships).where(F.col("size") > 1), "baskets")
-        oversized = self.rows.where(F.col("size") > tile_size).select("basket", "size").distinct()
-        self._widest = [row.basket for row in oversized.orderBy(F.desc("size"), "basket").take(_MASK_BITS)]
-        self._masks = self._wide_basket_masks() if self._widest else None
 
     def frequent_pairs(self, min_support: int) -> DataFrame:
-        """Members ``a`` < ``b`` that share at least ``min_support`` baskets, and that number as ``support``."""
-        listed = self._ordinary_pairs().select("a", "b", (F.col("ordinary") + F.col("wide")).alias("support"))
-        if self._masks is not None:
-            implied = self._with_wide_count(self._pairs_of_wide_baskets(min_support)).toDF("a", "b", "support")
-            listed = listed.unionByName(implied).groupBy("a", "b").agg(F.max("support").alias("support"))
-        return listed.where(F.col("support") >= min_support)
+        """Members ``a`` < ``b`` that share at least ``min_support`` baskets, and that number as ``support``.
+
+        Each member is left out of its ``min_support - 1`` largest baskets. A pair with enough support is still
+        listed, in the smallest basket it shares, and the baskets that were left out are then looked up for it.
+        """
+        place = F.row_number().over(Window.partitionBy("member").orderBy(F.desc("size"), "basket"))
+        omitted = self.rows.select("member", "basket", place.alias("place")).where(F.col("place") < min_support)
+        omitted = materialize(omitted.drop("place"), "largest-baskets")
+        listed = self._pairs_in(self.rows.drop("size").join(omitted, ["member", "basket"], "left_anti"))
+        listed = materialize(count_copies(listed, "support"), "pairs")
+
+        def unseen(one: str, other: str) -> DataFrame:
+            return join_skewed(listed, omitted.toDF(one, "basket"), one).withColumn("member", F.col(other))
+
+        found = unseen("a", "b").union(unseen("b", "a")).join(self.rows, ["member", "basket"], "left_semi")
+        counts = listed.union(found.select("a", "b", "basket").distinct().select("a", "b", F.lit(1)))
+        return counts.groupBy("a", "b").agg(F.sum("support").alias("support")).where(F.col("support") >= min_support)
 
     def neighbour_counts(self) -> DataFrame:
-        """Per ``member``, the number of different ``neighbours`` with which it shares a basket."""
-        outside_wide = self._ordinary_pairs().where(F.col("wide") == 0)
-        counts = [outside_wide.select(F.explode(F.array("a", "b")).alias("member"), F.lit(1).alias("neighbours"))]
-        if self._masks is not None:
-            sizes, links = count_copies(self._masks.select("mask"), "neighbours"), self._overlapping_masks()
-            reached = links.union(links.select("b", "a")).join(sizes.withColumnRenamed("mask", "b"), "b")
-            own = sizes.select("mask", F.col("neighbours") - 1)
-            per_mask = reached.select(F.col("a").alias("mask"), "neighbours").union(own).groupBy("mask")
-            totals = per_mask.agg(F.sum("neighbours").alias("neighbours"))
-            counts.append(join_skewed(self._masks, totals, "mask").drop("mask"))
+        """Per ``member``, the number of different ``neighbours`` with which it shares a basket.
+
+        Members of the same set of wide baskets are of one kind, and have the same neighbours there. So for wide
+        baskets only pairs of kinds are listed, and pairs from the others count unless their kinds already meet.
+        """
+        is_wide = F.col("size") > self.tile_size
+        pairs = _pairs_inside(_tiles(self.rows.where(~is_wide), self.tile_size)).distinct()
+        wide, counts = self.rows.where(is_wide), []
+        if not wide.isEmpty():
+            digest = F.concat_ws(":", *(F.bit_xor(F.xxhash64(F.lit(half), "basket")) for half in range(2)))
+            kinds = materialize(wide.groupBy("member").agg(digest.alias("kind")), "kinds")
+            sizes = count_copies(kinds.select("kind"), "neighbours")
+            present = join_skewed(wide, kinds, "member").select("basket", F.col("kind").alias("member")).distinct()
+            links = materialize(self._pairs_in(present).distinct(), "kind-pairs")
+            meeting = links.union(links.select("b", "a")).union(sizes.select("kind", "kind")).toDF("kind_a", "kind_b")
+
+            reached = join_skewed(meeting, sizes.toDF("kind_b", "neighbours"), "kind_b").groupBy("kind_a")
+            per_kind = reached.agg(F.sum("neighbours") - 1).toDF("kind", "neighbours")
+            counts.append(join_skewed(kinds, per_kind, "kind").drop("kind"))
+            for side in ("a", "b"):
+                pairs = join_skewed(pairs, kinds.toDF(side, f"kind_{side}"), side, "left")
+            pairs = join_skewed(pairs, meeting, ["kind_a", "kind_b"], "left_anti")
+        counts.append(pairs.select(F.explode(F.array("a", "b")).alias("member"), F.lit(1).alias("neighbours")))
         return stack(counts).groupBy("member").agg(F.sum("neighbours").alias("neighbours"))
 
-    def _wide_basket_masks(self) -> DataFrame:
-        """Each member of a wide basket with its ``mask``, as text so that it can serve as a basket or member itself."""
-        place = F.array_position(F.lit(self._widest), F.col("basket")).cast("int") - 1
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-        in_wide = self.rows.where(F.col("basket").isin(self._widest))
-        return materialize(in_wide.groupBy("member").agg(F.bit_or(bit).cast("string").alias("mask")), "masks")
-
-    def _with_wide_count(self, pairs: DataFrame) -> DataFrame:
-        """Add ``wide``, the number of wide baskets that hold both members."""
-        if self._masks is None:
-            return pairs.withColumn("wide", F.lit(0))
-        for side in ("a", "b"):
-            pairs = join_skewed(pairs, self._masks.toDF(side, f"mask_{side}"), side, "left")
-        return pairs.withColumn("wide", _shared_bits("mask_a", "mask_b")).drop("mask_a", "mask_b")
-
-    def _ordinary_pairs(self) -> DataFrame:
-        tiles = _tiles(self.rows.where(~F.col("basket").isin(self._widest)), self.tile_size)
-        return self._with_wide_count(count_copies(_pairs_inside(tiles), "ordinary"))
-
-    def _overlapping_masks(self) -> DataFrame:
-        """The different masks ``a`` and ``b`` that have a bit in common."""
-        bit = F.explode(F.lit([2**place for place in range(len(self._widest))])).alias("bit")
-        bits = self._masks.select("mask").distinct().select("mask", bit).where(_shared_bits("mask", "bit") > 0)
-        memberships = bits.select(F.col("bit").cast("string").alias("basket"), F.col("mask").alias("member"))
-        return _pairs_inside(_tiles(_with_sizes(memberships), self.tile_size)).distinct()
-
-    def _pairs_of_wide_baskets(self, min_support: int) -> DataFrame:
-        """The pairs that reach the support through wide baskets alone. Each belongs to the result."""
-        tiles = _tiles(_with_sizes(self._masks.withColumnRenamed("mask", "basket")), self.tile_size)
-        links = self._overlapping_masks().where(_shared_bits("a", "b") >= min_support)
-        targets = links.join(tiles.select(F.col("basket").alias("b"), "tile"), "b").withColumnRenamed("b", "basket")
-        visitors = join_skewed(tiles.select(F.col("basket").alias("a"), "members"), targets, "a")
-        alike = _pairs_inside(tiles.where(_shared_bits("basket", "basket") >= min_support))
-        return alike.unionByName(_pairs_between(visitors, tiles))
+    def _pairs_in(self, memberships: DataFrame) -> DataFrame:
+        return _pairs_inside(_tiles(_with_sizes(memberships), self.tile_size))

@@ -87,7 +87,7 @@ def test_null_safe_join_keeps_null_and_empty_labels_apart(spark):
 
 
 @pytest.mark.parametrize(("baskets", "largest", "tile_size"), [(30, 6, 50), (12, 30, 8), (90, 14, 3)])
-def test_basket_pairs_are_exact_with_none_some_or_too_many_wide_baskets(spark, baskets, largest, tile_size):
+def test_basket_pairs_are_exact_with_none_some_or_many_wide_baskets(spark, baskets, largest, tile_size):
     random = Random(baskets)
     members = [f"m{n}" for n in range(60)]
     contents = [random.sample(members, random.randint(1, largest)) for _ in range(baskets)]
@@ -96,7 +96,8 @@ def test_basket_pairs_are_exact_with_none_some_or_too_many_wide_baskets(spark, b
 
     rows = [(f"b{n}", member) for n, content in enumerate(contents) for member in content]
     found = Baskets(frame(spark, rows, "basket string, member string"), tile_size)
-    assert_same_rows(found.frequent_pairs(2), [(*pair, count) for pair, count in support.items() if count >= 2])
+    for least in (2, 3):
+        assert_same_rows(found.frequent_pairs(least), [(*pair, n) for pair, n in support.items() if n >= least])
     assert_same_rows(found.neighbour_counts(), list(Counter(member for pair in support for member in pair).items()))
 
 
@@ -108,6 +109,15 @@ def test_a_giant_basket_is_counted_without_listing_its_pairs(spark):
     assert_same_rows(found.neighbour_counts().groupBy("neighbours").count(), [(2, 1), (size, 2), (size - 1, size - 2)])
 
 
+def test_a_hundred_giant_baskets_are_counted_without_listing_their_pairs(spark):
+    size, ids = 10_000, F.col("id")
+    giants = spark.range(100 * size).select((ids % 100).cast("string"), ids.cast("string")).toDF("basket", "member")
+    found = Baskets(giants.union(frame(spark, [("b", "1"), ("b", "101"), ("b", "2")], "basket string, member string")))
+    assert rows_of(found.frequent_pairs(2)) == [("1", "101", 2)]
+    expected = [(size - 1, 100 * size - 3), (size, 2), (size + 1, 1)]
+    assert_same_rows(found.neighbour_counts().groupBy("neighbours").count(), expected)
+
+
 def test_components_of_long_chains_stars_and_cycles(spark):
     names = [f"n{n:04d}" for n in range(700)]
     Random(3).shuffle(names)
