@@ -10,9 +10,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +21,7 @@ from cartlake.entities import ORDER_ITEMS, ORDER_PAYMENTS, ORDERS
 from cartlake.functions.numbers import finite, or_zero
 from cartlake.functions.times import days_between, seconds_between, utc_date
 from cartlake.jobs import job
+from cartlake.models.linear import fit_linear
 from cartlake.operators.cleaning import pending_rows
 from cartlake.operators.joins import among, join_skewed
 from cartlake.plans.views import (
@@ -45,11 +45,10 @@ NUMBERS = ("promise", "heaviest", "sellers", "is_local", "slowest_seller")
 OUTCOMES = ("actual_delivery_days", "is_delayed")
 
 _ORDER_PARTS = (ORDER_ITEMS, ORDER_PAYMENTS)
-# Labels are hashed, so the model's size does not depend on how many there are.
-_HASHED_FEATURES = 2**13
 # A seller's own record weighs as much as the average once it has this many handovers.
 _SELLER_PRIOR = 3
-_LONGEST_PREDICTION_DAYS = 3650.0
+# The exponential of anything larger would overflow a double.
+_LARGEST_LOGARITHM = 709.0
 # Written last, into the folder that training replaces first.
 _SAVED = "sellers/_SAVED"
 
@@ -76,7 +75,7 @@ DAYS = Target(
     "predicted_days",
     lambda: _log_size(F.col("actual_delivery_days")),
     LinearRegression,
-    lambda: F.least(F.expm1(F.greatest("prediction", F.lit(0))), F.lit(_LONGEST_PREDICTION_DAYS)),
+    lambda: F.expm1(F.least(F.greatest("prediction", F.lit(0)), F.lit(_LARGEST_LOGARITHM))),
 )
 
 
@@ -141,12 +140,6 @@ def _inputs(parts: DataFrame, sellers: DataFrame, own_delay: Column) -> DataFram
     )
 
 
-def _anchors(spark: SparkSession) -> DataFrame:
-    """One all but weightless example of each outcome, so that a model can be fitted to any history, even none."""
-    examples = spark.range(2, numPartitions=1).select(F.col("id").alias("label"), F.lit(1e-6).alias("weight"))
-    return examples.withColumns({name: F.lit(0) for name in NUMBERS})
-
-
 @dataclass(frozen=True)
 class DeliveryModel:
     """A fitted model with the sellers' handover records that it reads."""
@@ -164,15 +157,8 @@ class DeliveryModel:
             F.count(delay).alias("handovers"), F.sum(delay).alias("total_delay")
         )
         sellers = overwrite(records, f"{folder}/sellers")
-        labelled = _inputs(delivered, sellers, delay).select(
-            *LABELS, *NUMBERS, target.label().alias("label"), F.lit(1.0).alias("weight")
-        )
-        with Scratch(spark, "examples") as scratch:
-            examples = scratch.hold(labelled.unionByName(_anchors(spark), allowMissingColumns=True))
-            hasher = FeatureHasher(inputCols=[*LABELS, *NUMBERS], outputCol="features", numFeatures=_HASHED_FEATURES)
-            penalty = 1 / examples.count()
-            learner = target.learner(weightCol="weight", regParam=penalty, standardization=False, maxIter=40, tol=1e-4)
-            stages = Pipeline(stages=[hasher, learner]).fit(examples)
+        examples = _inputs(delivered, sellers, delay).withColumn("label", target.label())
+        stages = fit_linear(target.learner, examples, LABELS, NUMBERS)
         stages.write().overwrite().save(f"{folder}/stages")
         touch(spark, f"{folder}/{_SAVED}")
         return cls(target, stages, sellers)

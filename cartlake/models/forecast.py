@@ -1,14 +1,14 @@
 """Forecasting each state's daily orders.
 
-A state's own days are too noisy to learn much from. The forecast is therefore the marketplace's
-weekly volume on a straight trend, split by each weekday's and each state's share of recent orders.
+A state's own days are too noisy to learn much from. The forecast is therefore the marketplace's weekly volume on
+a straight trend, adjusted by how the same weeks went a year ago, and split by each weekday's and each state's
+share of orders. Every earlier day counts, the older the less.
 """
 
 from datetime import date, timedelta
-from itertools import combinations
-from statistics import median
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.numbers import or_zero
@@ -19,32 +19,63 @@ from cartlake.sources.lake import Lake
 from cartlake.sources.storage import materialize
 
 HORIZON_DAYS = 28
-HISTORY_WEEKS = 26
 
+_FADING_DAYS = 365
+_WEEKS_PER_YEAR = 52
+# A week of last year with far fewer orders than this is mostly noise, and hardly moves the forecast.
+_SEASON_PRIOR = 100
 
-def extend_volume(history: list[int], days: int) -> list[float]:
-    """The next days' volumes after a gapless daily history.
 
-    The trend is the Theil-Sen line through the weekly totals, which a sales peak does not tilt.
+def _weight(age_in_days: Column | np.ndarray) -> Column | np.ndarray:
+    return (1 + age_in_days / _FADING_DAYS) ** -4
+
+
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    return np.quantile(values, 0.5, weights=weights, method="inverted_cdf")
+
+
+def _trend(totals: np.ndarray, weeks: int) -> np.ndarray:
+    """The next weeks on a Theil-Sen line through the weekly totals, which a sales peak does not tilt.
+
+    Slopes are taken over 1, 2, 4, ... weeks. A longer one is less noisy and weighs more, up to a year.
     """
-    weeks = [history[start : start + 7] for start in range(len(history) % 7, len(history), 7)]
-    totals = [sum(week) for week in weeks]
-    if not sum(totals):
+    ages = np.arange(len(totals), 0, -1)
+    weights, slope = _weight(7 * ages), 0.0
+    if lags := [1 << power for power in range((len(totals) - 1).bit_length())]:
+        slopes = [(totals[lag:] - totals[:-lag]) / lag for lag in lags]
+        trust = [weights[:-lag] * min(lag, _WEEKS_PER_YEAR) for lag in lags]
+        slope = _weighted_median(np.concatenate(slopes), np.concatenate(trust))
+    return np.maximum(_weighted_median(totals + slope * ages, weights) + slope * np.arange(weeks), 0)
+
+
+def _season(totals: np.ndarray, weeks: int) -> np.ndarray:
+    """A factor for each next week: up to half of how far that week strayed from its trend a year ago."""
+    factors = np.ones(weeks)
+    if len(totals) > _WEEKS_PER_YEAR:
+        happened = totals[-_WEEKS_PER_YEAR:][:weeks]
+        expected = _trend(totals[:-_WEEKS_PER_YEAR], len(happened))
+        factors[: len(happened)] += (happened - expected) / (2 * np.maximum(happened, expected) + _SEASON_PRIOR)
+    return factors
+
+
+def extend_volume(history: list[int], days: int) -> list[float]:
+    """The next days' volumes after a gapless daily history."""
+    by_weekday = np.reshape(history[len(history) % 7 :], (-1, 7))
+    totals, weeks = by_weekday.sum(axis=1), -(-days // 7)
+    if not totals.any():
         return [sum(history) / max(len(history), 1)] * days
-    slope = median([(totals[j] - totals[i]) / (j - i) for i, j in combinations(range(len(weeks)), 2)] or [0.0])
-    level = median(total - slope * week for week, total in enumerate(totals))
-    weekday_shares = [sum(weekday) / sum(totals) for weekday in zip(*weeks)]
-    return [max(level + slope * (len(weeks) + day // 7), 0.0) * weekday_shares[day % 7] for day in range(days)]
+    weekdays = _weight(7 * np.arange(len(totals), 0, -1)) @ by_weekday
+    return np.outer(_trend(totals, weeks) * _season(totals, weeks), weekdays / weekdays.sum()).ravel()[:days].tolist()
 
 
 def forecast(daily: DataFrame, start: date, days: int = HORIZON_DAYS) -> DataFrame:
     """``predicted_orders`` per state of :func:`daily_orders` and date from ``start``, learned from earlier dates."""
     age = F.datediff(F.lit(start), "sales_date")
-    is_recent = age.between(1, 7 * HISTORY_WEEKS)
-    by_age = dict(daily.where(is_recent).groupBy(age).agg(F.sum("order_count")).collect())
-    history = [by_age.get(days_ago, 0) for days_ago in range(max(by_age, default=0), 0, -1)]
+    by_age = dict(daily.where(age > 0).groupBy(age).agg(F.sum("order_count")).collect())
+    ages = np.arange(max(by_age, default=0), 0, -1)
+    history = [by_age.get(days_ago, 0) for days_ago in ages.tolist()]
 
-    share = or_zero(F.sum(F.when(is_recent, F.col("order_count")))) / max(sum(history), 1)
+    share = or_zero(F.sum(F.when(age > 0, F.col("order_count") * _weight(age)))) / float(_weight(ages) @ history or 1)
     states = daily.groupBy("customer_state").agg(share.alias("share"))
     return states.select("*", F.posexplode(F.lit(extend_volume(history, days))).alias("day", "volume")).select(
         "customer_state",

@@ -3,39 +3,32 @@
 The model is naive Bayes on the measures' logarithms, with one variance per measure. It is made of
 counts and sums, so one aggregation trains it, a missing measure simply casts no vote, and leaving a
 product out is a subtraction. Each product is predicted by the model of all other products.
+
+The model stays in a table. A product's own category is scored through a join with it, and the others one block of
+categories after the other, so there may be any number of them.
 """
 
-from typing import NamedTuple
+import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.entities import DOUBLE, PRODUCTS, UNSPECIFIED
 from cartlake.functions.numbers import finite, or_zero
 from cartlake.jobs import job
+from cartlake.operators.joins import join_skewed
 from cartlake.plans.views import merged
 from cartlake.sources.lake import Lake
 from cartlake.sources.storage import materialize
 
 MEASURES = PRODUCTS.columns_of(DOUBLE)
 
-# Every task gets the model, which has 22 numbers per category. A column with more labels is no list of categories.
-MAX_CATEGORIES = 100_000
-
 _LEAST_VARIANCE = 1e-4
 _SCORES_AT_ONCE = 2**22
-
-
-class Moments(NamedTuple):
-    """Per category: its products, and per measure the count, sum and sum of squares of their values."""
-
-    categories: list[str]
-    products: np.ndarray
-    counts: np.ndarray
-    sums: np.ndarray
-    squares: np.ndarray
+_VOTES = [f"vote_{measure}" for measure in MEASURES]
 
 
 def _points(lake: Lake) -> DataFrame:
@@ -48,66 +41,71 @@ def _points(lake: Lake) -> DataFrame:
     )
 
 
-def _train(points: DataFrame) -> Moments | None:
-    """The moments of the products whose category is known, if there are any."""
-    values = [F.col(measure) for measure in MEASURES]
-    per_category = (
-        points.dropna(subset="known_category")
-        .groupBy("known_category")
-        .agg(
-            F.count("*").alias("products"),
-            F.array(*(F.count(value) for value in values)).alias("counts"),
-            F.array(*(or_zero(F.sum(value)) for value in values)).alias("sums"),
-            F.array(*(or_zero(F.sum(value * value)) for value in values)).alias("squares"),
+def _moments(points: DataFrame) -> DataFrame:
+    """Per known category: its ``products``, and per measure the ``count``, ``mean`` and ``scatter`` of their values."""
+    per_measure = (
+        F.struct(
+            F.count(measure).alias("count"),
+            or_zero(F.avg(measure)).alias("mean"),
+            or_zero(F.var_pop(measure) * F.count(measure)).alias("scatter"),
         )
+        for measure in MEASURES
     )
-    rows = per_category.orderBy("known_category").take(MAX_CATEGORIES + 1)
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"The products have more than {MAX_CATEGORIES} different categories.")
-    if not rows:
-        return None
-    categories, *figures = zip(*rows)
-    return Moments(list(categories), *(np.array(figure, dtype=float) for figure in figures))
-
-
-def _most_likely_category(model: Moments) -> Column:
-    """The best category for a row of :func:`_points` once the row itself is taken out of the model."""
-    categories, products, counts, sums, squares = model
-    means = sums / np.maximum(counts, 1)
-    scatter = squares - sums * means
-
-    def predict(batch: pd.DataFrame) -> pd.Series:
-        has, value = batch[MEASURES].notna().to_numpy(), batch[MEASURES].fillna(0.0).to_numpy()
-        # A product without a category takes nothing out of the last one.
-        own = pd.Index(categories).get_indexer(batch["known_category"])
-        taken = has & (own >= 0)[:, None]
-        own_sums = sums[own] - taken * value
-        own_means = own_sums / np.maximum(counts[own] - taken, 1)
-        own_scatter = squares[own] - taken * value**2 - own_sums * own_means
-        own_products = products[own] - (own >= 0)
-
-        variance = (scatter.sum(axis=0) - scatter[own] + own_scatter) / np.maximum(counts.sum(axis=0) - taken, 1)
-        votes = has / (variance + _LEAST_VARIANCE)
-        scores = np.log(products) + (votes * value) @ means.T - votes @ (means**2).T / 2
-        own_score = np.log(np.maximum(own_products, 1)) + (votes * own_means * (value - own_means / 2)).sum(axis=1)
-        scores[np.arange(len(batch)), own] = np.where(own_products > 0, own_score, -np.inf)
-        best = np.array(categories, dtype=object)[scores.argmax(axis=1)]
-        return pd.Series(np.where(np.isfinite(scores.max(axis=1)), best, None))
-
-    @F.pandas_udf("string")
-    def predict_in_steps(batch: pd.DataFrame) -> pd.Series:
+    known = points.dropna(subset="known_category").groupBy("known_category")
+    return known.agg(F.count("*").alias("products"), F.array(*per_measure).alias("moments"))
+
+
+def _left_out(points: DataFrame, model: DataFrame) -> DataFrame:
+    """Take each product out of the model. Add its measures' ``_VOTES``, and as ``best`` its own category's score."""
+    votes, score = {}, F.log(F.col("products") - 1)
+    sums = (or_zero(F.sum(F.col("moments")[at][name])) for at in range(len(MEASURES)) for name in ("count", "scatter"))
+    totals = model.agg(*sums).first()
+    for at, (measure, count, scatter) in enumerate(zip(MEASURES, totals[::2], totals[1::2])):
+        value, own = F.col(measure), F.col("moments")[at]
+        mean = or_zero(F.try_divide(own["mean"] * own["count"] - value, own["count"] - 1))
+        own_scatter = (value - own["mean"]) * (value - mean)
+        variance = (scatter - or_zero(own_scatter)) / F.greatest(count - own_scatter.isNotNull().cast("int"), F.lit(1))
+        votes[_VOTES[at]] = value.isNotNull().cast("int") / (variance + _LEAST_VARIANCE)
+        score += or_zero(F.col(_VOTES[at]) * mean * (value - mean / 2))
+    best = F.when(score.isNotNull(), F.struct((-score).alias("cost"), F.col("known_category").alias("category")))
+    joined = join_skewed(points, model, "known_category", "left")
+    return joined.withColumns(votes).withColumn("best", best).drop("products", "moments")
+
+
+def _best_other(block: Sequence[Row]) -> Column:
+    """The ``category`` with the least ``cost`` among some rows of the model, a product's own excepted."""
+    categories = pd.Index([row.known_category for row in block])
+    priors = np.log([row.products for row in block])
+    means = np.array([[moments["mean"] for moments in row.moments] for row in block])
+
+    def predict(batch: pd.DataFrame) -> pd.DataFrame:
+        votes, values = batch[_VOTES].to_numpy(), batch[MEASURES].fillna(0.0).to_numpy()
+        costs = votes @ (means**2).T / 2 - (votes * values) @ means.T - priors
+        own = categories.get_indexer(batch["known_category"])
+        costs[np.flatnonzero(own >= 0), own[own >= 0]] = np.inf
+        least, cheapest = costs.min(axis=1), categories[costs.argmin(axis=1)]
+        return pd.DataFrame({"cost": least, "category": np.where(least < np.inf, cheapest, None)})
+
+    @F.pandas_udf("cost double, category string")
+    def predict_in_steps(batch: pd.DataFrame) -> pd.DataFrame:
         step = _SCORES_AT_ONCE // len(categories)
         return pd.concat([predict(batch.iloc[start : start + step]) for start in range(0, len(batch), step)])
 
-    return predict_in_steps(F.struct("known_category", *MEASURES))
+    return predict_in_steps(F.struct("known_category", *MEASURES, *_VOTES))
+
 
+def suggested_categories(lake: Lake, block_size: int = 50_000) -> DataFrame:
+    """Each product's known category, if any, and the most likely one according to the other products.
 
-def suggested_categories(lake: Lake) -> DataFrame:
-    """Each product's known category, if any, and the most likely one according to the other products."""
+    Tasks get about ``block_size`` categories at a time, which does not change the result.
+    """
     points = materialize(_points(lake), "products")
-    model = _train(points)
-    predicted = _most_likely_category(model) if model else F.lit(None).cast("string")
-    return points.select("product_id", "known_category", predicted.alias("predicted_category"))
+    model = materialize(_moments(points), "categories")
+    scored, blocks = _left_out(points, model), math.ceil(model.count() / block_size)
+    for number in range(blocks):
+        if block := sorted(model.where(F.pmod(F.xxhash64("known_category"), blocks) == number).collect()):
+            scored = scored.withColumn("best", F.least("best", _best_other(block)))
+    return scored.select("product_id", "known_category", F.col("best.category").alias("predicted_category"))
 
 
 @job

@@ -6,15 +6,19 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from cartlake.definitions import definition
-from cartlake.models import checkout, forecast
+from cartlake.models import checkout, forecast, repurchase
 from cartlake.models.imputation import product_category_imputation, suggested_categories
+from cartlake.models.linear import fit_linear
 from cartlake.models.recommendations import buyer_product_recommendations, recommendations
 from cartlake.models.segments import MEASURES, buyer_segments
+from cartlake.plans.views import buyer_orders
 from cartlake.sources.lake import Lake
-from tests.support import add_rows, assert_same_rows, at, rows_of, sql
+from tests.support import add_rows, assert_same_rows, at, frame, rows_of, sql
 
 DELIVERED_ORDERS = f"""
     SELECT order_id, order_purchase_timestamp::DATE AS purchased, order_delivered_customer_date::DATE AS delivered,
@@ -125,6 +129,11 @@ def test_leaving_a_product_out_equals_training_without_it(spark, awkward):
         assert (product, None, predicted) in rows_of(suggested_categories(unlabelled))
 
 
+def test_categories_may_be_scored_a_few_at_a_time(spark, sample):
+    lake = Lake.open(spark, sample)
+    assert_same_rows(suggested_categories(lake, block_size=15), suggested_categories(lake))
+
+
 def test_the_only_known_product_teaches_all_but_itself(spark, tmp_path):
     products = [{"product_id": "known", "product_category_name": "toys"}, {"product_id": "new"}]
     suggested = product_category_imputation(spark, add_rows(tmp_path, lake_products=products))
@@ -228,3 +237,50 @@ def test_the_forecast_copes_without_recent_history(spark, request, data):
     predicted = table(forecast.daily_order_forecast(spark, request.getfixturevalue(data)))
     assert len(predicted) == 28 * predicted.customer_state.nunique(dropna=False)
     assert predicted.predicted_orders.between(0, 1000).all()
+
+
+def test_the_forecast_learns_from_all_earlier_days(spark):
+    start = date(2024, 1, 1)
+    rows = [("steady", start - timedelta(age), 300 if 358 <= age <= 364 else 100) for age in range(1, 701)]
+    rows.append(("dormant", start - timedelta(600), 1))
+    daily = frame(spark, rows, "customer_state string, sales_date date, order_count long")
+    predicted = {(state, (day - start).days): orders for state, day, orders in rows_of(forecast.forecast(daily, start))}
+    assert predicted["steady", 0] > 130 and predicted["steady", 7] == pytest.approx(100, rel=0.001)
+    assert predicted["dormant", 0] > 0
+
+
+def test_predicted_days_are_limited_only_by_what_a_double_holds(spark):
+    fitted = frame(spark, [(np.log1p(5000),), (1e6,), (-3.0,)], "prediction double")
+    long, enormous, negative = (days for (days,) in rows_of(fitted.select(checkout.DAYS.prediction())))
+    assert long == pytest.approx(5000) and 1e300 < enormous < np.inf and negative == 0
+
+
+def test_a_fit_that_runs_out_of_steps_is_reported(spark, caplog):
+    examples = spark.range(50).selectExpr("id AS size", "double(id % 7 > 2) AS label")
+    fit_linear(LogisticRegression, examples, [], ["size"], max_steps=1)
+    assert "did not converge" in caplog.text
+
+
+def test_buyers_who_order_again_get_higher_probabilities(spark, large_sample, tmp_path):
+    scored = repurchase.buyer_repurchase_prediction(spark, large_sample, str(tmp_path)).toArrow()
+    outcomes = f"""
+        SELECT customer_unique_id, count_if(sales_date < '2023-07-01')::BIGINT AS past_orders,
+            bool_or(sales_date - DATE '2023-07-01' BETWEEN 0 AND 179)::INTEGER
+        FROM ({definition("buyer_orders")}) GROUP BY 1 HAVING past_orders > 0
+    """
+    assert_same_rows(scored.drop("probability"), sql(large_sample, outcomes))
+    buyers = scored.to_pandas()
+    assert area_under_roc(buyers.rename(columns={"probability": "risk", "ordered_again": "is_delayed"})) >= 0.75
+    assert ((buyers.probability - buyers.ordered_again) ** 2).mean() < buyers.ordered_again.var(ddof=0)
+
+    past = buyer_orders(Lake.open(spark, large_sample)).where(F.col("order_purchase_timestamp") < at("2023-07-01"))
+    saved = PipelineModel.load(f"{tmp_path}/repurchase_model")
+    for model in (saved, repurchase.train(past, date(2023, 7, 1))):
+        blind = repurchase.score_buyers(past, model, date(2023, 7, 1)).drop("ordered_again")
+        assert_same_rows(blind, scored.drop("ordered_again"), tolerance=1e-6)
+
+
+@pytest.mark.parametrize("data", ["awkward", "empty"])
+def test_every_buyer_has_a_probability_of_ordering_again(spark, request, data):
+    buyers = table(repurchase.buyer_repurchase_prediction(spark, request.getfixturevalue(data)))
+    assert buyers.probability.between(0, 1).all()
