@@ -4,15 +4,18 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from cartlake.entities import ENTITIES, EVENT_ENTITIES, REFERENCE_ENTITIES
 from cartlake.jobs import Job, all_jobs
-from cartlake.plans.export.publishing import ExportError, publish_export, republish
+from cartlake.plans.export.publishing import publish_export, republish
 from cartlake.plans.export.validation import validate_export
 from cartlake.plans.gold.refresh import export_to_gold, refresh_gold
+from cartlake.plans.gold.snapshots import GoldSnapshots
 from cartlake.session import build_session
+from cartlake.sources.csv_blocks import ExportError
 from cartlake.sources.lake import Lake
 from cartlake.sources.mart import configured_mart
 from cartlake.sources.storage import materialize, overwrite
@@ -78,6 +81,11 @@ def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     refresh_gold(Lake.open(spark, args.lake), args.gold, configured_mart(spark, args.mart))
 
 
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Put an archived snapshot of the KPI tables back into the gold folder and the mart."""
+    GoldSnapshots(spark, args.snapshots).restore(args.number, args.gold, configured_mart(spark, args.mart))
+
+
 def _end_to_end(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish an export, ingest it and compute the KPIs, all below one folder."""
     export_to_gold(spark, args.export, args.folder, configured_mart(spark, args.mart))
@@ -93,16 +101,20 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     supervise([table.start(None if args.once else args.every)], until_all_end=True)
 
 
-def _job_arguments(job: Job, args: argparse.Namespace) -> dict[str, str | int]:
-    """The job's ``output`` and the whole-number settings given with ``--set``."""
+def _job_arguments(job: Job, args: argparse.Namespace) -> dict[str, str | int | date]:
+    """The job's ``output`` and the whole numbers and dates given with ``--set``."""
     parameters = inspect.signature(job).parameters
     if args.output and "output" not in parameters:
         raise UsageError(f"{args.job} stores nothing by itself. Use --save to keep its result.")
-    settable = [name for name, parameter in parameters.items() if isinstance(parameter.default, int)]
+    readers = {int: int, date: date.fromisoformat}
+    settable = {name: readers[type(one.default)] for name, one in parameters.items() if type(one.default) in readers}
+    arguments = {"output": args.output} if args.output else {}
     for name, value in args.set:
-        if name not in settable or not value.isdecimal():
-            raise UsageError(f"Cannot set {name} to {value}. {args.job} takes whole numbers for: {settable}")
-    return {name: int(value) for name, value in args.set} | ({"output": args.output} if args.output else {})
+        try:
+            arguments[name] = settable[name](value)
+        except (KeyError, ValueError):
+            raise UsageError(f"Cannot set {name} to {value}. {args.job} has the settings {[*settable]}") from None
+    return arguments
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -124,9 +136,11 @@ def _parser() -> argparse.ArgumentParser:
     pairs = {"action": "append", "default": [], "type": _setting}
     arguments = {
         "export": {"help": "folder of CSV files"},
-        "topics": {"help": "kafka://host:port, or a folder that stands in for a broker"},
+        "topics": {"help": "kafka://host:port, archive:FOLDER, or a folder that stands in for a broker"},
         "lake": {"help": "folder of the lake tables"},
         "gold": {"help": "folder for the KPI tables"},
+        "snapshots": {"help": "folder of the archived KPI tables"},
+        "number": {"type": int, "help": "number of a snapshot"},
         "folder": {"help": "folder for everything the command stores"},
         "data": {"help": "folder with the tables that the job reads"},
         "tables": {"choices": TABLE_GROUPS},
@@ -140,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
         "--once": {"action": "store_true", "help": "process what has arrived, then stop"},
         "--mart": {"metavar": "URL", "help": "JDBC URL; other options come from spark.cartlake.mart.* settings"},
         "--output": {"help": "folder for the tables, checkpoints and models that the job stores"},
-        "--set": {**pairs, "metavar": "NAME=NUMBER", "help": "a setting of the job, such as seed or file_bytes"},
+        "--set": {**pairs, "metavar": "NAME=VALUE", "help": "a setting of the job, such as seed or cutoff"},
         "--save": {"help": "Parquet folder to overwrite with the result"},
         "--rows": {"type": int, "default": 20, "help": "rows to show"},
         "--master": {"help": "Spark master, unless spark-submit names one"},
@@ -163,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming = ("--option", "--every", "--once")
     command("ingest", _ingest, "tables", "topics", "lake", "--checkpoints", "--history", *streaming)
     command("gold", _gold, "lake", "gold", "--mart")
+    command("restore", _restore, "snapshots", "number", "gold", "--mart")
     command("end-to-end", _end_to_end, "export", "folder", "--mart")
     command("live", _live, "table", "topics", "lake", "folder", "--mart", *streaming)
     command("run", _run, "job", "data", "--output", "--set", "--save", "--rows")
