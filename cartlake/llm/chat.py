@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.llm.reply_trees import best_branches
+from cartlake.llm.tables import bind
 
 OPEN_TURN, OPEN_TEXT, CLOSE_TURN = "<turn>", "<text>", "</turn>"
 
@@ -39,7 +40,7 @@ def format_conversations(
 
     Returns:
         ``tree_id``, ``branch``, ``branch_score``, the ``formatted`` conversation, and its loss mask as
-        ``loss_spans``: for each trained turn, the code points of its text from ``start`` to before ``end``.
+        ``loss_spans``: for each trained turn, the UTF-8 bytes of its text from ``start`` to before ``end``.
     """
     role, text = (escape(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
     closing = f"{CLOSE_TURN}\n"
@@ -47,8 +48,8 @@ def format_conversations(
     turns = turns.withColumn("written", F.concat(F.lit(OPEN_TURN), role, F.lit(OPEN_TEXT), "text", F.lit(closing)))
 
     so_far = Window.partitionBy("tree_id", "branch").orderBy("turn")
-    end = F.sum(F.length("written")).over(so_far) - len(closing)
-    turns = turns.withColumn("length", F.length("text")).drop("text").withColumn("end", end)
+    end = F.sum(F.octet_length("written")).over(so_far) - len(closing)
+    turns = turns.withColumn("length", F.octet_length("text")).drop("text").withColumn("end", end)
     span = F.when(F.col("role").isin(*trained_roles), F.struct((F.col("end") - F.col("length")).alias("start"), "end"))
     ordered = F.sort_array(F.collect_list(F.struct("turn", "written", span.alias("span"))))
     conversations = turns.groupBy("tree_id", "branch", "branch_score").agg(ordered.alias("turns"))
@@ -69,7 +70,8 @@ def read_turns(formatted: Column) -> Column:
 def trained_texts(formatted: Column, loss_spans: Column) -> Column:
     """The texts under the loss mask, as they were before formatting."""
 
-    def text(span: Column) -> Column:
-        return unescape(F.substring(formatted, (span.start + 1).cast("int"), (span.end - span.start).cast("int")))
+    def text(data: Column, span: Column) -> Column:
+        start, length = span.start.cast("int"), (span.end - span.start).cast("int")
+        return unescape(F.substring(data, start + 1, length).cast("string"))
 
-    return F.transform(loss_spans, text)
+    return bind(formatted.cast("binary"), lambda data: F.transform(loss_spans, lambda span: text(data, span)))

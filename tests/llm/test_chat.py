@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartlake.llm.chat import format_conversations, read_turns, trained_texts
 from cartlake.llm.reply_trees import as_reply_chains, best_branches
 from tests.llm.corpora import with_clashes
-from tests.support import assert_same_rows, frame
+from tests.support import frame
 
 MESSAGES = "tree_id long, message_id long, parent_id int, score double, role string, text string"
 CONVERSATIONS = "conv_id long, turn long, role string, text string"
@@ -66,7 +66,7 @@ def test_the_better_answer_is_formatted_and_masked(spark):
     rows = [(1, 1, None, None, "user", "1 < 2?"), (1, 2, 1, 0.1, "assistant", "No"), (1, 3, 1, 0.9, "assistant", "Sí 🙂")]
     found = read_back(frame(spark, rows, MESSAGES))[1]
     assert found.formatted == "<turn>user<text>1 < 2?</turn>\n<turn>assistant<text>Sí 🙂</turn>\n"
-    assert [found.formatted[span.start : span.end] for span in found.loss_spans] == ["Sí 🙂"]
+    assert [found.formatted.encode()[span.start : span.end] for span in found.loss_spans] == ["Sí 🙂".encode()]
     assert found.branch_score == 0.9
 
 
