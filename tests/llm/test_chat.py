@@ -26,8 +26,8 @@ def paths_of(branches) -> dict[tuple, list[int]]:
 
 def read_back(messages) -> dict:
     text, spans = F.col("formatted"), F.col("loss_spans")
-    read = format_conversations(messages).withColumns({"turns": read_turns(text), "trained": trained_texts(text, spans)})
-    return {row.tree_id: row for row in read.collect()}
+    read = {"turns": read_turns(text), "trained": trained_texts(text, spans)}
+    return {row.tree_id: row for row in format_conversations(messages).withColumns(read).collect()}
 
 
 def test_the_best_branches_are_those_that_a_walk_of_all_paths_finds(spark):
@@ -63,8 +63,8 @@ def test_broken_trees_have_their_stated_paths(spark):
 
 
 def test_the_better_answer_is_formatted_and_masked(spark):
-    rows = [(1, 1, None, None, "user", "1 < 2?"), (1, 2, 1, 0.1, "assistant", "No"), (1, 3, 1, 0.9, "assistant", "Sí 🙂")]
-    found = read_back(frame(spark, rows, MESSAGES))[1]
+    answers = [(1, 2, 1, 0.1, "assistant", "No"), (1, 3, 1, 0.9, "assistant", "Sí 🙂")]
+    found = read_back(frame(spark, [(1, 1, None, None, "user", "1 < 2?"), *answers], MESSAGES))[1]
     assert found.formatted == "<turn>user<text>1 < 2?</turn>\n<turn>assistant<text>Sí 🙂</turn>\n"
     assert [found.formatted.encode()[span.start : span.end] for span in found.loss_spans] == ["Sí 🙂".encode()]
     assert found.branch_score == 0.9
@@ -72,7 +72,8 @@ def test_the_better_answer_is_formatted_and_masked(spark):
 
 def test_any_text_and_role_can_be_read_back(spark):
     chance = random.Random(4)
-    bits = ["<turn>", "</turn>", "<text>", "<", "turn>", "/", "&", "&lt;", "&amp;", "amp;", "lt;", "\n", "\\", "$1", "🙂"]
+    markers = ["<turn>", "</turn>", "<text>"]
+    bits = [*markers, "<", "turn>", "/", "&", "&lt;", "&amp;", "amp;", "lt;", "\n", "\\", "$1", "🙂"]
 
     def tricky() -> str:
         return "".join(chance.choices(bits, k=chance.randint(0, 8)))
@@ -84,7 +85,7 @@ def test_any_text_and_role_can_be_read_back(spark):
     for tree, own in turns.items():
         assert [tuple(turn) for turn in found[tree].turns] == own
         assert found[tree].trained == [text for role, text in own if role == "assistant"]
-        assert [found[tree].formatted.count(marker) for marker in bits[:3]] == [len(own)] * 3
+        assert [found[tree].formatted.count(marker) for marker in markers] == [len(own)] * 3
 
 
 def test_every_row_of_a_flat_conversation_becomes_a_turn(spark):

@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cartlake.llm.gru import PADDING, ByteGru
 from cartlake.llm.language import identify_language, train_language_model, with_language_spans

@@ -53,7 +53,8 @@ def test_batches_get_the_ids_of_the_tokenizer(name):
 
 
 def test_pieces_put_together_give_the_documents(spark):
-    rows = [(1, None), (2, ""), (None, "no id"), (3, " a" * 63), (4, " a" * 64), (5, prose(19, 30_000)), *[(6, "b")] * 2]
+    rows = [(1, None), (2, ""), (None, "no id"), (3, " a" * 63), (4, " a" * 64), (5, prose(19, 30_000))]
+    rows += [(6, "repeated")] * 2
     tokenizer, expected = Tokenizer.from_file(tokenizer_file()), []
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]

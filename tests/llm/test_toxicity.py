@@ -24,7 +24,8 @@ def graded_texts(seed: int, count: int) -> tuple[list[str], list[int]]:
 @pytest.fixture(scope="module")
 def model(spark):
     texts, grades = graded_texts(9, 500)
-    labels = [*enumerate(grades), *enumerate(grades[:9]), (grades.index(4), 0), (None, 4), (3, None), (500, 4), (999, 4)]
+    odd = [*enumerate(grades[:9]), (grades.index(4), 0), (None, 4), (3, None), (500, 4), (999, 4)]
+    labels = [*enumerate(grades), *odd]
     return train_severity_model(with_clashes(documents(spark, [*texts, None]), "grade"), frame(spark, labels, LABELS))
 
 
