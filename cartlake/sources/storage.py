@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from contextlib import closing
+from functools import cache
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,6 +107,11 @@ def entries(spark: SparkSession, path: str) -> list[Entry]:
     return sorted(entry for entry in found if not entry.name.startswith(("_", ".")))
 
 
+@cache
+def _local_scratch_root() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='cartlake-')}"
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -113,8 +119,7 @@ def _scratch_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cartlake-"))
-    return context.getCheckpointDir()
+    return _local_scratch_root()
 
 
 class NewFolder:

@@ -54,8 +54,8 @@ def test_curation_sets_each_removed_row_aside_and_can_be_repeated(spark, tmp_pat
     orders = [shipped, shipped, {"order_id": "o", "customer_id": "c", "order_status": "created"}]
     orders.append({"order_id": "stray", "customer_id": "unknown"})
     items = [{"order_id": order, "product_id": "p", "seller_id": "s"} for order in ("o", "stray", "stray", "stray")]
-    data = add_rows(tmp_path / "data", lake_orders=orders, lake_order_items=items, lake_customers=[{"customer_id": "c"}])
-    folder = str(tmp_path / "curated")
+    customers, folder = [{"customer_id": "c"}], str(tmp_path / "curated")
+    data = add_rows(tmp_path / "data", lake_orders=orders, lake_order_items=items, lake_customers=customers)
     for _ in range(2):
         curated = curate(spark, data, folder)
 

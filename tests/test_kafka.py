@@ -125,7 +125,9 @@ def test_each_partition_gets_its_records_in_order_from_one_sender_at_a_time(spar
     with settings(spark, LIKE_A_CLUSTER | {"spark.sql.shuffle.partitions": "3"}):
         publish_export(str(tmp_path), topics)
 
-    orders, sellers = ([one["rows"] for one in senders() if one["options"]["topic"] == t] for t in ("orders", "sellers"))
+    orders, sellers = (
+        [sender["rows"] for sender in senders() if sender["options"]["topic"] == name] for name in ("orders", "sellers")
+    )
     assert len(orders) > 3 and all(len({row["partition"] for row in rows}) <= 1 for rows in orders)
     for number in range(3):
         expected = [key for key in (f"o{n}" for n in reversed(range(30))) if zlib.crc32(key.encode()) % 3 == number]
