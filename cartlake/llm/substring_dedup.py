@@ -91,15 +91,18 @@ def _shared_segments(texts: DataFrame, window: int, width: int, work: Workspace)
         return work.hold(join_skewed(segments, uses.where(F.col("uses") > 1), "anchor", "left_semi"))
 
 
-def _with_bytes(segments: DataFrame, texts: DataFrame, block_bytes: int) -> DataFrame:
-    """Each distinct segment's ``digest``, ``anchor``, ``copies`` and ``data``, and if its anchor is ``crowded``."""
-    distinct = segments.groupBy("anchor", "digest", "length").agg(
-        F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("place")
-    )
+def _requests(segments: DataFrame, block_bytes: int, work: Workspace) -> DataFrame:
+    """One place for each distinct segment, as ``requests`` per key. Each tells if its anchor is ``crowded``."""
+    place = F.min(F.struct("key", "start")).alias("place")
+    distinct = work.hold(segments.groupBy("anchor", "digest", "length").agg(F.sum("copies").alias("copies"), place))
     loads = distinct.groupBy("anchor").agg((F.sum("length") > block_bytes).alias("crowded"))
     distinct = join_skewed(distinct, loads.where("crowded"), "anchor", "left").fillna(False, "crowded")
     request = F.struct("digest", "anchor", "copies", "crowded", "place.start", "length")
-    requests = distinct.groupBy("place.key").agg(F.collect_list(request).alias("requests"))
+    return work.hold(distinct.groupBy("place.key").agg(F.collect_list(request).alias("requests")))
+
+
+def _with_bytes(requests: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each requested segment's ``digest``, ``anchor``, ``copies``, ``crowded`` and ``data``."""
 
     def served(data: Column) -> Column:
         return F.transform("requests", lambda it: it.withField("data", F.substring(data, it.start + 1, it.length)))
@@ -150,7 +153,7 @@ def _repeated_spans(
     """For rows of ``key``, ``copies`` and ``data``: spans from ``first`` to ``stop`` over all repeated windows."""
     width, *wider = widths
     segments = _shared_segments(texts, window, width, work)
-    distinct = work.hold(_with_bytes(segments, texts, block_bytes))
+    distinct = work.hold(_with_bytes(_requests(segments, block_bytes, work), texts))
     crowded = distinct.where("crowded").select(F.col("digest").alias("key"), "copies", "data")
     if wider and not crowded.isEmpty():
         spans = _search(distinct.where(~F.col("crowded")), window, block_bytes)
