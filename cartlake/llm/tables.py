@@ -42,9 +42,11 @@ def lasting(rows: DataFrame, label: str) -> DataFrame:
 def document_key() -> Column:
     """Identifies a document by ``doc_id`` and ``text`` together, and so also where ids repeat or are null.
 
-    Keys sort by id, those without one last. Rows with equal keys are repeats of each other.
+    Keys sort by id, those without one last. Rows with equal keys are repeats of each other. All fields can be null,
+    as in a key that is read from a table; a join would otherwise cast the key and shuffle its rows once more.
     """
-    return F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id"), F.xxhash64("text").alias("digest"))
+    unnamed, digest = F.when(F.isnull("doc_id"), True), F.when(F.isnotnull("text"), F.xxhash64("text"))
+    return F.struct(unnamed.alias("unnamed"), F.col("doc_id"), digest.alias("digest"))
 
 
 def spare_name(rows: DataFrame, name: str) -> str:
