@@ -44,6 +44,11 @@ class Texts(NamedTuple):
             yield Texts(self.data[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 
+def in_range(data: np.ndarray, first: str, last: str) -> np.ndarray:
+    """Marks the bytes from one ASCII character to another."""
+    return (data >= ord(first)) & (data <= ord(last))
+
+
 def opens_run(values: np.ndarray) -> np.ndarray:
     """Marks the first of each run of equal values."""
     opens = np.ones(len(values), bool)
@@ -64,8 +69,8 @@ def count_up(lengths: np.ndarray) -> np.ndarray:
 
 def binary_column(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The stretches of ``data`` between ``bounds``, which count its elements, as a binary column."""
-    buffers = [None, pa.py_buffer(bounds.astype(np.int64) * data.itemsize), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32) * data.itemsize), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def list_column(rows: np.ndarray) -> pa.Array:
@@ -91,6 +96,12 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
     yield from waiting
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark reuses its workers, which would otherwise stay at their peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values, one to one."""
     values = values + np.uint64(_GOLDEN)

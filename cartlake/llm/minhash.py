@@ -6,13 +6,12 @@ its population count depends on the few that differ. At high similarities, two b
 as well as the samples themselves.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 
-from cartlake.llm.batches import Texts, mix, opens_run, span_hashes
+from cartlake.llm.batches import Texts, in_range, mix, opens_run, span_hashes
 
 _SHINGLES_PER_STEP = 256
 
@@ -64,21 +63,21 @@ class MinHashScheme:
             chances = agree * chances + (1 - agree) * flipped(flipped(chances))
         return int(np.searchsorted(np.cumsum(chances), 1 - self.miss_rate))
 
-    def shingle_sets(self, texts: Texts) -> Iterator[np.ndarray]:
+    def shingle_sets(self, texts: Texts) -> list[np.ndarray]:
         """Each text's distinct shingles as sorted 64-bit hashes. Too few words for a shingle make one together."""
-        for portion in texts.portions():
-            data = portion.data + (portion.data - np.uint8(ord("A")) < 26) * np.uint8(32)
-            starts, ends = portion.runs((data != 0x20) & (data - np.uint8(0x09) > 4))
-            words = span_hashes(data, starts, ends)
-            bounds = np.searchsorted(starts, portion.bounds)
-            words_left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(words))
-            shingles = words
-            for step in range(1, self.shingle_words):
-                shingles = mix(shingles) + np.roll(words, -step) * (words_left > step)
-            shingles = mix(shingles).view(np.int64)
-            for first, stop in pairwise(bounds.tolist()):
-                own = np.sort(shingles[first : max(stop - self.shingle_words + 1, min(first + 1, stop))])
-                yield own[opens_run(own)]
+        data = texts.data + in_range(texts.data, "A", "Z") * np.uint8(ord("a") - ord("A"))
+        starts, ends = texts.runs((data != ord(" ")) & ~in_range(data, "\t", "\r"))
+        words = span_hashes(data, starts, ends)
+        bounds = np.searchsorted(starts, texts.bounds)
+        words_left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(words))
+        shingles = words
+        for step in range(1, self.shingle_words):
+            shingles = mix(shingles) + np.roll(words, -step) * (words_left > step)
+        shingles, sets = mix(shingles).view(np.int64), []
+        for first, stop in pairwise(bounds.tolist()):
+            own = np.sort(shingles[first : max(stop - self.shingle_words + 1, min(first + 1, stop))])
+            sets.append(own[opens_run(own)])
+        return sets
 
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
         """A row of MinHash samples per set, each hashed together with its number."""

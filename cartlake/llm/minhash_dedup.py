@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.batches import Texts, bounds_of, list_column, matrix_of, opens_run, whole_groups
+from cartlake.llm.batches import Texts, bounds_of, list_column, matrix_of, opens_run, release_memory, whole_groups
 from cartlake.llm.links import with_group_least
 from cartlake.llm.minhash import MinHashScheme, band_keys
 from cartlake.llm.tables import Workspace, document_key, lasting, with_facts
@@ -31,26 +31,34 @@ _LEAST_LOAD = 1 << 10
 _ROWS_PER_STEP = 32
 
 
+def _sets_by_portion(
+    batches: Iterator[pa.RecordBatch], scheme: MinHashScheme
+) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """A few rows at a time, with the shingle sets of their texts."""
+    for batch in batches:
+        for portion in Texts.of(batch["text"]).portions():
+            sets = scheme.shingle_sets(portion)
+            yield batch[: len(sets)], sets
+            batch = batch[len(sets) :]
+    release_memory()
+
+
 def _signed(texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
     """Each ``key`` with its ``n_shingles``, a digest of its set as ``content``, its ``bands`` and its ``sketch``."""
     banding = scheme.banding()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for portion in Texts.of(batch["text"]).portions():
-                sets = list(scheme.shingle_sets(portion))
-                signatures = scheme.signatures(sets)
-                yield pa.record_batch(
-                    {
-                        "key": batch["key"].slice(done, len(sets)),
-                        "n_shingles": [len(shingles) for shingles in sets],
-                        "content": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
-                        "bands": list_column(band_keys(signatures, *banding)),
-                        "sketch": list_column(scheme.odd_sketches(signatures)),
-                    }
-                )
-                done += len(sets)
+        for rows, sets in _sets_by_portion(batches, scheme):
+            signatures = scheme.signatures(sets)
+            yield pa.record_batch(
+                {
+                    "key": rows["key"],
+                    "n_shingles": [len(shingles) for shingles in sets],
+                    "content": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
+                    "bands": list_column(band_keys(signatures, *banding)),
+                    "sketch": list_column(scheme.odd_sketches(signatures)),
+                }
+            )
 
     schema = texts.select("key").schema.toNullable().add("n_shingles", "long").add("content", "binary")
     return texts.mapInArrow(sign, f"{schema.toDDL()}, bands array<long>, sketch array<long>")
@@ -58,10 +66,9 @@ def _signed(texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
 
 def _shingle_sets(texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            sets = list(scheme.shingle_sets(Texts.of(batch["text"])))
+        for rows, sets in _sets_by_portion(batches, scheme):
             column = pa.ListArray.from_arrays(bounds_of([len(shingles) for shingles in sets]), np.concatenate(sets))
-            yield pa.record_batch({"node": batch["node"], "shingles": column})
+            yield pa.record_batch({"node": rows["node"], "shingles": column})
 
     return texts.select("node", "text").mapInArrow(shingle, "node long, shingles array<long>")
 

@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cartlake.llm.batches import Texts, binary_column, bounds_of, count_up, opens_run
+from cartlake.llm.batches import Texts, binary_column, bounds_of, count_up, opens_run, release_memory
 
 # In UTF-8, white space beyond ASCII starts with one of these bytes.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _WORDS_PER_CALL = 256
-_WORDS_PER_BATCH = 1 << 17
 
 
 class BatchEncoder:
@@ -53,7 +52,7 @@ class BatchEncoder:
         """The ids of the texts, end to end, and their bounds."""
         ids, counts = [], []
         for portion in texts.portions(1 << 14):
-            strings = binary_column(*portion).cast(pa.large_string()).to_pylist()
+            strings = binary_column(*portion).view(pa.string()).to_pylist()
             encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             ids.append(np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4"))
             counts += map(len, encodings)
@@ -66,16 +65,24 @@ class BatchEncoder:
         starts[spaces] = self._opens_word[data[1:][spaces]]
         return starts
 
+    def _words(self, texts: Texts) -> tuple[pa.Array, np.ndarray]:
+        """The texts cut into words, and the bounds of each text among those."""
+        cuts = self._word_starts(texts.data)
+        cuts[texts.bounds] = True
+        cuts = np.flatnonzero(cuts)
+        return binary_column(texts.data, cuts), np.searchsorted(cuts, texts.bounds)
+
     def encode(self, texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For some of the texts at a time, in order: their ids end to end, and the bounds between them."""
         if not self._by_words or not len(texts.data):
             yield from map(self._encode_each, texts.portions())
             return
-        cuts = self._word_starts(texts.data)
-        cuts[texts.bounds] = True
-        cuts = np.flatnonzero(cuts)
-        coded = binary_column(texts.data, cuts).dictionary_encode()
-        words, distinct = coded.indices.to_numpy(), Texts.of(coded.dictionary)
+        portions, text_bounds = zip(*map(self._words, texts.portions()))
+        coded = pa.chunked_array(portions).dictionary_encode()
+        distinct = Texts.of(coded.chunk(0).dictionary)
+        words = pa.chunked_array([chunk.indices for chunk in coded.chunks])
+        del portions
+        release_memory()
 
         # Words that start at a cut are encoded many to a string, and told apart again by the bytes of their tokens.
         joinable = self._word_starts(distinct.data)[distinct.bounds] & (np.diff(distinct.bounds, append=0) > 1)
@@ -83,10 +90,11 @@ class BatchEncoder:
         ids, _ = self._encode_each(Texts(distinct.data, distinct.bounds[~joinable]))
         id_bounds = np.searchsorted(bounds_of(self._widths[ids]), distinct.bounds)
 
-        for portion in Texts(words, np.searchsorted(cuts, texts.bounds)).portions(_WORDS_PER_BATCH):
-            firsts = id_bounds[portion.data]
-            counts = id_bounds[1:][portion.data] - firsts
-            yield ids[np.repeat(firsts, counts) + count_up(counts)], bounds_of(counts)[portion.bounds]
+        for bounds in text_bounds:
+            some, words = words[: bounds[-1]].to_numpy(), words[bounds[-1] :]
+            firsts = id_bounds[some]
+            counts = id_bounds[1:][some] - firsts
+            yield ids[np.repeat(firsts, counts) + count_up(counts)], bounds_of(counts)[bounds]
 
 
 def token_pieces(
@@ -129,10 +137,11 @@ def token_pieces(
                         "piece": count_up(counts).astype(np.int32),
                         "start": ends[:-1] - bounds_of(sizes)[document],
                         "length": lengths,
-                        "ids": binary_column(np.insert(ids, bounds[1:], end_id), ends).cast(pa.binary()),
+                        "ids": binary_column(np.insert(ids, bounds[1:], end_id), ends),
                     }
                 )
                 done += len(sizes)
+            release_memory()
 
     texts = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
     id_type = texts.schema[0].dataType.simpleString()

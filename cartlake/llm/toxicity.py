@@ -15,7 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.batches import Texts, bounds_of, opens_run, overlapping, span_hashes
+from cartlake.llm.batches import (
+    Texts,
+    binary_column,
+    bounds_of,
+    in_range,
+    opens_run,
+    overlapping,
+    release_memory,
+    span_hashes,
+)
 from cartlake.llm.ordinal import Examples, OrdinalModel, fit_ordinal
 from cartlake.llm.tables import Workspace, spare_name
 
@@ -27,11 +36,12 @@ _WIDE_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN]"
 
 def _features(text: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For some texts at a time: the row of every occurrence of a feature, and the feature."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(text), _WIDE_SEPARATOR, " ")
     done = 0
-    for texts in Texts.of(plain).portions():
+    for portion in Texts.of(text).portions():
+        lowered = pc.utf8_lower(binary_column(*portion).view(pa.string()))
+        texts = Texts.of(pc.replace_substring_regex(lowered, _WIDE_SEPARATOR, " "))
         data = texts.data
-        starts, ends = texts.runs((data > 127) | (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10))
+        starts, ends = texts.runs((data > 127) | in_range(data, "a", "z") | in_range(data, "0", "9"))
         counts = np.diff(np.searchsorted(starts, texts.bounds))
         rows = np.repeat(np.arange(len(counts)) + done, counts)
         owners, features = [rows], [span_hashes(data, starts, ends)]
@@ -43,6 +53,7 @@ def _features(text: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             features.append(openings << 64 - 8 * size)
         yield np.concatenate(owners), np.concatenate(features).view(np.int64)
         done += len(counts)
+    release_memory()
 
 
 def _markers_in(text: pa.Array, markers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
