@@ -10,7 +10,7 @@ A block can be described in the same terms. The few block descriptions tell each
 starts in, and from there its lines can be joined into records.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartlake.functions.csv_text import ends_inside_quotes
@@ -32,13 +32,14 @@ def _quote_is_open(order: WindowSpec, at_start: Column) -> Column:
     return (opened - opened_before_reset) % 2 == 1
 
 
-def _described_lines(physical: DataFrame) -> DataFrame:
-    """The lines with ``opens`` and ``resets``. They are stored, so that their row numbers stay fixed."""
-    text = F.col("value")
+def _described_lines(physical: DataFrame) -> tuple[DataFrame, bool]:
+    """The lines with ``opens`` and ``resets``, and whether any opens. They are stored, so their numbers stay fixed."""
+    text, seen = F.col("value"), Observation()
     if_closed = ends_inside_quotes(text)
     if_open = ~text.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), text))
     described = physical.withColumns({"opens": if_closed.cast("int"), "resets": if_closed == if_open})
-    return materialize(described, "csv-lines")
+    lines = materialize(described.observe(seen, F.max("opens").alias("opens")), "csv-lines")
+    return lines, bool(seen.get["opens"])
 
 
 def _block_states(lines: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def _block_states(lines: DataFrame) -> DataFrame:
         )
     )
     starts_open = _quote_is_open(Window.partitionBy("part_start").orderBy("block"), F.lit(0))
-    return materialize(blocks.select(*_BLOCK, "first_row", starts_open.cast("int").alias("starts_open")), "csv-blocks")
+    return blocks.select(*_BLOCK, "first_row", starts_open.cast("int").alias("starts_open"))
 
 
 def _joined_lines(lines: DataFrame, max_record_bytes: int) -> DataFrame:
@@ -86,10 +87,10 @@ def join_records(physical: DataFrame, max_record_bytes: int) -> DataFrame:
             which its ``block`` starts, and a ``row`` number that counts up within the block.
         max_record_bytes: A record over several lines that is longer raises an error before it is put together.
     """
-    lines = _described_lines(physical)
-    has_quoted_breaks = not lines.where(F.col("opens") == 1).isEmpty()
+    lines, has_quoted_breaks = _described_lines(physical)
+    blocks = _block_states(lines) if has_quoted_breaks else lines.groupBy(*_BLOCK).agg(F.min("row").alias("first_row"))
     position = F.col("block") + F.col("row") - F.col("first_row")
-    lines = lines.join(_block_states(lines), _BLOCK).withColumn("position", position)
+    lines = lines.join(materialize(blocks, "csv-blocks"), _BLOCK).withColumn("position", position)
     records = _joined_lines(lines, max_record_bytes) if has_quoted_breaks else lines
     text = F.when(F.col("value").endswith("\r"), F.regexp_replace("value", r"\r\z", "")).otherwise(F.col("value"))
     return records.select("part_start", "position", text.alias("line_text"))

@@ -77,8 +77,9 @@ def test_a_large_file_is_read_in_blocks_that_may_start_inside_quotes(spark, tmp_
         "a,b,c\n1,2,SP\r\n3,4,RJ\r\n",
         'a,b,c\n2,"p" ,q\n1,"x"y,z\n',
         "a,b,c",
+        "",
     ],
-    ids=["CRLF header", "CRLF records", "text after a quote", "no records"],
+    ids=["CRLF header", "CRLF records", "text after a quote", "no records", "no bytes"],
 )
 def test_publishing_and_validation_read_the_records_that_pythons_reader_does(spark, tmp_path, text):
     export, topics = write_files(tmp_path / "export", sellers=text), FolderTopics(spark, str(tmp_path))
