@@ -4,6 +4,9 @@ Commas separate fields. Double quotes enclose commas, line breaks and doubled qu
 are ordinary and nothing is trimmed. Unlike ``from_csv``, these tell an empty field from a missing one.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,3 +31,10 @@ def field_value(fields: Column, index: Column | int) -> Column:
 def ends_inside_quotes(text: Column) -> Column:
     """Whether text that starts a record stops in a quoted field which is still open."""
     return text.contains('"') & text.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
+
+
+def consists_of(line: Column, values: Sequence[str]) -> Column:
+    """Whether a line, which may end in a carriage return, has exactly these fields, each bare or in quotes."""
+    quoted = ('"' + value.replace('"', '""') + '"' for value in values)
+    fields = (f"(?:{re.escape(bare)}|{re.escape(enclosed)})" for bare, enclosed in zip(values, quoted))
+    return line.rlike(rf"\A{','.join(fields)}\r?\z")

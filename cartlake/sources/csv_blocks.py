@@ -32,65 +32,96 @@ def _quote_is_open(order: WindowSpec, at_start: Column) -> Column:
     return (opened - opened_before_reset) % 2 == 1
 
 
-def _described_lines(physical: DataFrame) -> tuple[DataFrame, bool]:
-    """The lines with ``opens`` and ``resets``, and whether any opens. They are stored, so their numbers stay fixed."""
-    text, seen = F.col("value"), Observation()
-    if_closed = ends_inside_quotes(text)
-    if_open = ~text.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), text))
-    described = physical.withColumns({"opens": if_closed.cast("int"), "resets": if_closed == if_open})
-    lines = materialize(described.observe(seen, F.max("opens").alias("opens")), "csv-lines")
-    return lines, bool(seen.get["opens"])
+def _stored(rows: DataFrame, *figures: Column) -> tuple:
+    """The rows as a stored table, followed by some aggregates that were computed while it was written."""
+    seen = Observation()
+    named = (figure.alias(str(number)) for number, figure in enumerate(figures))
+    stored = materialize(rows.observe(seen, *named), "csv")
+    return stored, *(seen.get[str(number)] for number in range(len(figures)))
+
+
+def _first_rows(lines: DataFrame, *finer: Column) -> DataFrame:
+    """Per block: its ``first_row``, its first that reads like the ``header``, and its last that is a ``reset``."""
+    row = F.col("row")
+    return lines.groupBy(*_BLOCK, *finer).agg(
+        F.min(row).alias("first_row"),
+        F.min(F.when(F.col("like_header"), row)).alias("header"),
+        F.max(F.when(F.col("resets"), row)).alias("reset"),
+    )
 
 
 def _block_states(lines: DataFrame) -> DataFrame:
-    """Each block's ``first_row`` and if it ``starts_open``. Only the lines that open a quote are shuffled singly."""
-    row, opener = F.col("row"), F.col("opener")
+    """:func:`_first_rows` and whether the block ``starts_open``. Only lines that open a quote are shuffled singly."""
     blocks = (
-        lines.groupBy(*_BLOCK, F.when(F.col("opens") == 1, row).alias("opener"))
-        .agg(F.max(F.when(F.col("resets"), row)).alias("reset"), F.min(row).alias("first_row"))
+        _first_rows(lines, F.when(F.col("opens") == 1, F.col("row")).alias("opener"))
         .withColumn("reset", F.max("reset").over(Window.partitionBy(*_BLOCK)))
         .groupBy(*_BLOCK)
         .agg(
-            F.min("first_row").alias("first_row"),
-            F.count_if(opener >= or_zero("reset")).alias("opens"),
+            *(F.min(name).alias(name) for name in ("first_row", "header")),
+            F.count_if(F.col("opener") >= or_zero("reset")).alias("opens"),
             (F.count("reset") > 0).alias("resets"),
         )
     )
     starts_open = _quote_is_open(Window.partitionBy("part_start").orderBy("block"), F.lit(0))
-    return blocks.select(*_BLOCK, "first_row", starts_open.cast("int").alias("starts_open"))
+    return blocks.select(*_BLOCK, "first_row", "header", starts_open.cast("int").alias("starts_open"))
+
+
+def _in_order(place: str) -> Column:
+    """Aggregate: the values as one text of several lines."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(place, "value")))["value"], "\n").alias("value")
 
 
-def _joined_lines(lines: DataFrame, max_record_bytes: int) -> DataFrame:
-    """One ``value`` per record, at the ``position`` of its first line."""
+def _joined_within_blocks(lines: DataFrame) -> DataFrame:
+    """One row per record and block. What continues a record of an earlier block has no ``position``."""
     in_block = Window.partitionBy(*_BLOCK).orderBy("row")
     marked = lines.withColumn("continues", _quote_is_open(in_block, F.col("starts_open")))
-    began = F.max(F.when(~F.col("continues"), F.col("position"))).over(in_block).alias("began")
-    is_whole = (~F.col("continues") & (F.col("opens") == 0)).alias("is_whole")
-    marked = materialize(marked.select(*_BLOCK, "position", "value", began, is_whole), "csv-lines")
+    marked = marked.withColumn("position", F.max(F.when(~F.col("continues"), F.col("position"))).over(in_block))
+    is_whole = ~F.col("continues") & (F.col("opens") == 0)
+    joined = marked.where(~is_whole).groupBy(*_BLOCK, "position").agg(_in_order("row"))
+    return marked.where(is_whole).select(joined.columns).union(joined)
 
-    # Lines before a block's first record belong to the last record that an earlier block began.
-    pieces, earlier = marked.where(~F.col("is_whole")), Window.partitionBy("part_start").orderBy("block")
-    carried = F.max(F.max("began")).over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("carried")
-    pieces = pieces.join(pieces.groupBy(*_BLOCK).agg(carried), _BLOCK)
-    records = pieces.groupBy("part_start", F.coalesce("began", "carried").alias("start"))
-    if not records.agg(F.sum(F.octet_length("value") + 1).alias("size")).where(f"size > {max_record_bytes}").isEmpty():
-        raise ExportError(f"A quoted field runs on for more than {max_record_bytes} bytes. Is a quote left open?")
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("position", "value")))["value"], "\n")
-    return marked.where("is_whole").select("part_start", "position", "value").union(records.agg(text))
+
+def _joined_across_blocks(records: DataFrame) -> tuple[DataFrame, int]:
+    """The records with their continuations in later blocks, and the size of the longest one that this makes."""
+    earlier = Window.partitionBy("part_start").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    begun = records.groupBy(*_BLOCK).agg(F.max(F.max("position")).over(earlier).alias("position"))
+    rests = records.where(F.isnull("position")).drop("position").join(begun, _BLOCK)
+    rests, start = materialize(rests, "csv"), ["part_start", "position"]
+    pieces = records.join(rests, start, "left_semi").unionByName(rests).groupBy(start)
+    longest = pieces.agg(F.sum(F.octet_length("value")).alias("size")).agg(F.max("size")).first()[0]
+    unbroken = records.dropna(subset="position").join(rests, start, "left_anti")
+    return unbroken.drop("block").unionByName(pieces.agg(_in_order("block"))), longest
 
 
 def join_records(physical: DataFrame, max_record_bytes: int) -> DataFrame:
-    """The ``part_start``, ``position`` and ``line_text`` of every record and empty line. Headers have position 0.
+    """``line_id`` and ``line_text`` of every record and empty line after each part's header.
+
+    Steps that the file gives no occasion for are left out, which never changes a row.
 
     Args:
-        physical: The text between line breaks as ``value``, with its part's ``part_start``, the byte at
-            which its ``block`` starts, and a ``row`` number that counts up within the block.
-        max_record_bytes: A record over several lines that is longer raises an error before it is put together.
+        physical: The text between line breaks as ``value``, whether it reads ``like_header``, its part's
+            ``part_start``, the byte at which its ``block`` starts, and a ``row`` number that counts up in the block.
+        max_record_bytes: A record over several lines that is longer is an error. Its blocks are never put together.
     """
-    lines, has_quoted_breaks = _described_lines(physical)
-    blocks = _block_states(lines) if has_quoted_breaks else lines.groupBy(*_BLOCK).agg(F.min("row").alias("first_row"))
-    position = F.col("block") + F.col("row") - F.col("first_row")
-    lines = lines.join(materialize(blocks, "csv-blocks"), _BLOCK).withColumn("position", position)
-    records = _joined_lines(lines, max_record_bytes) if has_quoted_breaks else lines
-    text = F.when(F.col("value").endswith("\r"), F.regexp_replace("value", r"\r\z", "")).otherwise(F.col("value"))
-    return records.select("part_start", "position", text.alias("line_text"))
+    text = F.col("value")
+    if_closed = ends_inside_quotes(text)
+    if_open = ~text.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), text))
+    lines = physical.withColumns({"opens": if_closed.cast("int"), "resets": if_closed == if_open})
+    lines, has_quoted_breaks = _stored(lines, F.max("opens"))
+
+    has_other_header = (F.col("block") == 0) & ~F.col("header").eqNullSafe(F.col("first_row"))
+    blocks = _block_states(lines) if has_quoted_breaks else _first_rows(lines)
+    blocks, odd_parts = _stored(blocks, F.count_if(has_other_header))
+    if odd_parts:
+        raise ExportError(f"{odd_parts} of the parts have another header than the first.")
+
+    records = lines.join(blocks, _BLOCK).withColumn("position", F.col("block") + F.col("row") - F.col("first_row"))
+    if has_quoted_breaks:
+        size = F.max(F.when(text.contains("\n"), F.octet_length(text)).otherwise(0))
+        records, longest, broken = _stored(_joined_within_blocks(records), size, F.count_if(F.isnull("position")))
+        records, longest_across = _joined_across_blocks(records) if broken else (records, 0)
+        if max(longest, longest_across) > max_record_bytes:
+            raise ExportError(f"A quoted field runs on for more than {max_record_bytes} bytes. Is a quote left open?")
+    bare = F.when(text.endswith("\r"), F.regexp_replace(text, r"\r\z", "")).otherwise(text)
+    line_id = F.col("part_start") + F.col("position")
+    return records.where(F.col("position") > 0).select(line_id.alias("line_id"), bare.alias("line_text"))

@@ -12,9 +12,11 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartlake.entities import ENTITIES, Entity
-from cartlake.functions.csv_text import ends_inside_quotes, field_value, raw_fields
+from cartlake.functions.csv_text import consists_of, ends_inside_quotes, field_value, raw_fields
+from cartlake.operators.reshape import no_rows
 from cartlake.session import side_by_side
 from cartlake.sources import storage
 from cartlake.sources.csv_blocks import ExportError, join_records
@@ -69,20 +71,19 @@ class CsvFile:
 
     def lines(self) -> DataFrame:
         """``line_id`` and ``line_text`` of every record and empty line. Raises if the parts' headers differ."""
+        if not self.parts:
+            return no_rows(self.spark, StructType.fromDDL(LINES_SCHEMA)).drop("file_name")
         physical = self.spark.read.text(self.path, lineSep="\n").withColumns(
-            {"block": F.col("_metadata.file_block_start"), "row": _row_in_task()}
+            {
+                "block": F.col("_metadata.file_block_start"),
+                "row": _row_in_task(),
+                "like_header": consists_of(F.col("value"), self.header) | (len(self.parts) == 1),
+            }
         )
-        records = join_records(self._with_part_start(physical), self.max_record_bytes)
-        if len(self.parts) > 1:
-            self._check_headers(records.where(F.col("position") == 0))
-        line_id = (F.col("part_start") + F.col("position")).alias("line_id")
-        return records.where(F.col("position") > 0).select(line_id, "line_text")
-
-    def _check_headers(self, headers: DataFrame) -> None:
-        fields = raw_fields(F.col("line_text"))
-        names = F.transform(fields, lambda _, at: field_value(fields, at))
-        if other := headers.where(names != F.lit(self.header)).first():
-            raise ExportError(f"A part of {self.path} has another header than the first: {other.line_text[:200]!r}")
+        try:
+            return join_records(self._with_part_start(physical), self.max_record_bytes)
+        except ExportError as error:
+            raise ExportError(f"{self.path}: {error}") from None
 
     def _with_part_start(self, scanned: DataFrame) -> DataFrame:
         """Add ``part_start``, the bytes in all parts before the row's own."""

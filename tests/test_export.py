@@ -92,13 +92,15 @@ def test_publishing_and_validation_read_the_records_that_pythons_reader_does(spa
 def test_parts_must_have_the_same_header(spark, tmp_path):
     folder = write_files(tmp_path / "any.csv", p1="a,b\n1,2\n", p2='\ufeff"a",b\r\n3,4\n')
     assert CsvFile(spark, folder).rows().count() == 2
-    with pytest.raises(ExportError, match="another header than the first: 'b,a'"):
+    with pytest.raises(ExportError, match="any.csv: 1 of the parts have another header"):
         CsvFile(spark, write_files(tmp_path / "any.csv", p3="b,a\n5,6\n")).rows()
 
 
-def test_a_quote_that_is_left_open_does_not_gather_a_large_file(spark, tmp_path):
+@pytest.mark.parametrize("block_bytes", ["500", "1m"])
+def test_a_quote_that_is_left_open_does_not_gather_a_large_file(spark, tmp_path, block_bytes):
     folder = write_files(tmp_path, any='a,b\n1,"open\n' + "2,3\n" * 1000)
-    with pytest.raises(ExportError, match="quote left open"):
+    blocks = {"spark.sql.files.maxPartitionBytes": block_bytes}
+    with settings(spark, blocks), pytest.raises(ExportError, match="quote left open"):
         CsvFile(spark, f"{folder}/any.csv", max_record_bytes=2000).rows()
 
 
