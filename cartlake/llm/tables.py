@@ -59,10 +59,11 @@ def with_facts(
 ) -> tuple[DataFrame, str]:
     """Join each row, or with ``once`` one row per key, with the row of ``facts`` whose column ``key`` is its key.
 
-    Returns the rows with one more column, a struct of the facts, and that column's name.
+    Returns the rows with one more column, a struct of the facts, and that column's name. The facts grow with the
+    corpus and are never broadcast: Spark would judge them by their compressed size, a twentieth of the real one.
     """
     own, found = spare_name(rows, "key"), spare_name(rows, "facts")
-    keyed, packed = rows.withColumn(own, key), facts.select(F.struct("*").alias(found))
+    keyed, packed = rows.withColumn(own, key), facts.select(F.struct("*").alias(found)).hint("merge")
     keyed = keyed.dropDuplicates([own]) if once else keyed
     return keyed.join(packed, F.col(own) == F.col(found)["key"], how).drop(own), found
 
