@@ -61,8 +61,9 @@ def _positions_by_broadcast(documents: DataFrame, boilerplate: DataFrame) -> tup
         positions = (hits - np.repeat(bounds[:-1], np.diff(per_text))).astype(np.int32)
         return pa.StructArray.from_arrays([pa.ListArray.from_arrays(per_text, positions)], ["positions"])
 
-    name = spare_name(documents, "removal")
-    return documents.withColumn(name, find(F.transform(F.split("text", "\n"), _line_hash))), name
+    # Marked like this, it is not computed a second time for a filter on the result.
+    name, find_once = spare_name(documents, "removal"), find.asNondeterministic()
+    return documents.withColumn(name, find_once(F.transform(F.split("text", "\n"), _line_hash))), name
 
 
 def _positions_by_join(documents: DataFrame, boilerplate: DataFrame) -> tuple[DataFrame, str]:
