@@ -10,7 +10,7 @@ A block can be described in the same terms. The few block descriptions tell each
 starts in, and from there its lines can be joined into records.
 """
 
-from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartlake.functions.csv_text import ends_inside_quotes
@@ -33,11 +33,9 @@ def _quote_is_open(order: WindowSpec, at_start: Column) -> Column:
 
 
 def _stored(rows: DataFrame, *figures: Column) -> tuple:
-    """The rows as a stored table, followed by some aggregates that were computed while it was written."""
-    seen = Observation()
-    named = (figure.alias(str(number)) for number, figure in enumerate(figures))
-    stored = materialize(rows.observe(seen, *named), "csv")
-    return stored, *(seen.get[str(number)] for number in range(len(figures)))
+    """The rows as a stored table, followed by the values of some aggregates over it."""
+    stored = materialize(rows, "csv")
+    return stored, *stored.agg(*figures).first()
 
 
 def _first_rows(lines: DataFrame, *finer: Column) -> DataFrame:

@@ -17,6 +17,7 @@ from cartlake.models.linear import fit_linear
 from cartlake.models.recommendations import buyer_product_recommendations, recommendations
 from cartlake.models.segments import MEASURES, buyer_segments
 from cartlake.plans.views import buyer_orders
+from cartlake.sources.csv_export import CsvFile
 from cartlake.sources.lake import Lake
 from tests.support import add_rows, assert_same_rows, at, frame, rows_of, sql
 
@@ -255,6 +256,14 @@ def test_predicted_days_are_limited_only_by_what_a_double_holds(spark):
     assert long == pytest.approx(5000) and 1e300 < enormous < np.inf and negative == 0
 
 
+def test_reading_an_export_leaves_the_session_fit_for_models(spark, tmp_path):
+    # A fitted model carries its session into tasks, and some features of Spark make a session unserialisable.
+    (tmp_path / "any.csv").write_text("a\n1\n")
+    CsvFile(spark, str(tmp_path / "any.csv")).rows()
+    examples = spark.range(10).selectExpr("id AS size", "double(id > 4) AS label")
+    assert len(fit_linear(LogisticRegression, examples, [], ["size"]).transform(examples).collect()) == 10
+
+
 def test_a_fit_that_runs_out_of_steps_is_reported(spark, caplog):
     examples = spark.range(50).selectExpr("id AS size", "double(id % 7 > 2) AS label")
     fit_linear(LogisticRegression, examples, [], ["size"], max_steps=1)
