@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.batches import bounds_of
-from cartlake.llm.tables import Workspace, bind, document_key, lasting, spare_name, with_facts
+from cartlake.llm.tables import WORD, Workspace, bind, document_key, lasting, spare_name, with_facts
 from cartlake.operators.joins import join_skewed
 
 _PADDING = b" \t\x0b\x0c\r"
@@ -82,7 +82,12 @@ def _without_lines(text: Column, positions: Column) -> Column:
 
 
 def remove_boilerplate(
-    documents: DataFrame, site: str = "source", min_sites: int = 10, precision: int = 12, max_broadcast: int = 1 << 23
+    documents: DataFrame,
+    site: str = "source",
+    min_sites: int = 10,
+    precision: int = 12,
+    max_broadcast: int = 1 << 23,
+    article_bytes: int | None = None,
 ) -> DataFrame:
     """Remove from every text the lines that occur on at least ``min_sites`` different sites.
 
@@ -97,6 +102,8 @@ def remove_boilerplate(
         min_sites: On how many sites a line becomes boilerplate.
         precision: The sketches have ``2 ** precision`` registers. With fewer, more lines are counted exactly.
         max_broadcast: The most hashes, of 8 bytes each, that are sent to every task. It does not change the result.
+        article_bytes: If given, a text of at least this size that would lose all its lines stays as it is. It is an
+            article that many sites carry whole, and near-dedup can then keep one copy of it.
 
     Returns:
         Every row with all its columns, the new ``text``, and ``n_lines_removed``, which replaces a column of
@@ -108,9 +115,14 @@ def remove_boilerplate(
         locate = _positions_by_broadcast if boilerplate.count() <= max_broadcast else _positions_by_join
         joined, removal = locate(documents, boilerplate)
 
-    positions = F.col(removal)["positions"]
+    positions, rest = F.col(removal)["positions"], spare_name(joined, "rest")
+    shortened = F.when(F.array_size(positions) > 0, _without_lines(F.col("text"), positions))
+    changes = F.isnotnull(rest)
+    if article_bytes is not None:
+        changes &= (F.octet_length("text") < article_bytes) | F.col(rest).rlike(WORD)
     cleaned = {
-        "text": F.when(F.array_size(positions) > 0, _without_lines(F.col("text"), positions)).otherwise(F.col("text")),
-        "n_lines_removed": F.coalesce(F.array_size(positions), F.lit(0)).cast("long"),
+        "text": F.when(changes, F.col(rest)).otherwise(F.col("text")),
+        "n_lines_removed": F.when(changes, F.array_size(positions)).otherwise(0).cast("long"),
     }
-    return joined.withColumns(cleaned).drop(removal)
+    # Filters are not pushed below a generator. Below a projection, each would shorten the text again.
+    return joined.withColumn(rest, F.explode(F.array(shortened))).withColumns(cleaned).drop(removal, rest)

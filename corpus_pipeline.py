@@ -32,8 +32,11 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more sources share, and drop the documents that consisted of nothing else."""
-    cleaned = remove_boilerplate(docs.select(COLUMNS))
+    """Remove the lines that ten or more sources share, and drop the short documents that held nothing else.
+
+    From 400 bytes on, such a document is a widely copied article. It stays whole, and the next stage keeps one copy.
+    """
+    cleaned = remove_boilerplate(docs.select(COLUMNS), article_bytes=400)
     remaining = cleaned.where((F.col("n_lines_removed") == 0) | F.col("text").rlike(WORD))
     return remaining.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 

@@ -58,5 +58,15 @@ def test_odd_rows_have_their_stated_results(spark, like_a_cluster, max_broadcast
     assert_clashes_untouched(found)
 
 
+@pytest.mark.parametrize("max_broadcast", [100, 0], ids=["broadcast", "joined"])
+def test_an_article_that_many_sites_carry_whole_can_be_spared(spark, max_broadcast):
+    article = "Menu\nA widely copied story.\n"
+    cases = [(article, article, 0)] * 3 + [("Menu\n", "", 1), (f"{article}Own words", "Own words", 2), (None, None, 0)]
+    rows = [(doc_id, text, f"site{doc_id}") for doc_id, (text, _, _) in enumerate(cases)]
+    options = {"min_sites": 3, "max_broadcast": max_broadcast, "article_bytes": len(article)}
+    cleaned = remove_boilerplate(frame(spark, rows, PAGES), **options)
+    assert_same_rows(cleaned.select("text", "n_lines_removed"), [case[1:] for case in cases])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_boilerplate(frame(spark, [], PAGES)).collect() == []

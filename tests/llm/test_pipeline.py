@@ -54,6 +54,14 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert sequence_count(pieces, 2048) < len(pieces) / 2
 
 
+def test_one_copy_stays_of_an_article_that_every_source_carries(spark, tmp_path):
+    article = prose(1, 200)
+    rows = [(doc_id, article, None, f"s{doc_id}", None) for doc_id in range(12)]
+    trimmed = corpus_pipeline.without_boilerplate(spark, frame(spark, rows, SCHEMA), str(tmp_path))
+    distinct = corpus_pipeline.without_near_duplicates(spark, overwrite(trimmed, f"{tmp_path}/trimmed"), str(tmp_path))
+    assert [(row.doc_id, row.text) for row in distinct.collect()] == [(0, article)]
+
+
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], []))
     assert pieces.collect() == []
