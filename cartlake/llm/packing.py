@@ -25,7 +25,7 @@ _TAKEN = "array<struct<piece: long, length: long>>"
 
 def _range_sorted(rows: DataFrame) -> DataFrame:
     """Pieces and gaps in sweep order, each with its ``range`` and a ``row`` number that counts up within it."""
-    order = [F.desc("size"), "is_piece", "id"]
+    order = [F.desc("size"), "is_piece", F.xxhash64("id"), "id"]
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     return ranged.withColumns({"range": F.spark_partition_id(), "row": F.monotonically_increasing_id()})
 
@@ -107,7 +107,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Place pieces into few sequences of at most ``capacity`` tokens, without cutting any.
 
     Only lengths take part in the passes; the other columns are stored once and joined back. Every row is a piece
-    of its own, also a repeated one, and pieces of equal length rank in the order in which they were read. A piece
+    of its own, also a repeated one. Pieces of equal length rank by a hash of their place in the input, so the copies
+    that a mix makes of a document are spread among all pieces of that length and do not fill one sequence. A piece
     whose length is null, not positive or above the capacity gets no place. An empty table stays empty.
 
     Args:
@@ -129,3 +130,24 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     placed = placed.unionByName(stored.where(F.isnull("size") | ~partial).withColumns(alone))
     row = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
     return placed.select(row.alias("row")).select("row.*")
+
+
+def assemble_sequences(placed: DataFrame) -> DataFrame:
+    """Put the ids of placed pieces together, as one row per sequence for a training job to read.
+
+    A sequence has no more pieces than its capacity, so every group is small. Pieces without a place or without ids
+    are left out, other columns are ignored, and an empty table stays empty.
+
+    Args:
+        placed: The rows of ``token_pieces`` after ``pack_pieces``.
+
+    Returns:
+        ``sequence_id``, its ``length`` and its ``ids`` without padding, and its ``pieces`` in order, each with its
+        ``offset``, ``doc_id`` and ``start``. The offsets are where attention and positions should start anew.
+    """
+    usable = placed.select("sequence_id", "offset", "doc_id", "start", "length", "ids")
+    usable = usable.dropna(subset=["sequence_id", "ids"])
+    parts = F.sort_array(F.collect_list(F.struct(F.struct("offset", "doc_id", "start").alias("piece"), "ids")))
+    sequences = usable.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts.alias("parts"))
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    return sequences.select("sequence_id", "length", ids.alias("ids"), F.col("parts.piece").alias("pieces"))

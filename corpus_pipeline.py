@@ -3,7 +3,7 @@
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
 return the columns of ``documents``. What a stage does with nulls, repeats and the like is told by its operator.
 
-    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR [--sequences]
 """
 
 import argparse
@@ -15,7 +15,7 @@ from cartlake.llm.line_dedup import remove_boilerplate
 from cartlake.llm.minhash import MinHashScheme
 from cartlake.llm.minhash_dedup import drop_near_duplicates
 from cartlake.llm.mixing import cyclic_weights, mix_sources
-from cartlake.llm.packing import pack_pieces
+from cartlake.llm.packing import assemble_sequences, pack_pieces
 from cartlake.llm.queries import SOURCE_WEIGHTS, severity_model
 from cartlake.llm.tables import WORD, read_table
 from cartlake.llm.tokenization import token_pieces
@@ -85,8 +85,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("--sequences", action="store_true", help="write one row per sequence, not one per piece")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output)
+    pieces = run(build_session("corpus-pipeline"), arguments.data_dir)
+    (assemble_sequences(pieces) if arguments.sequences else pieces).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":

@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from cartlake.llm.batches import Texts
-from cartlake.llm.packing import pack_pieces
+from cartlake.llm.packing import assemble_sequences, pack_pieces
 from cartlake.llm.tokenization import BatchEncoder, token_pieces
 from tests.llm.corpora import DOCUMENTS, assert_clashes_untouched, prose, with_clashes
 from tests.support import frame
@@ -87,6 +87,13 @@ def test_packing_is_about_as_tight_as_sequential_best_fit(spark, like_a_cluster,
     assert sequence_count(packed, 256) <= 1.01 * sequential_best_fit(lengths, 256)
 
 
+def test_rows_that_were_read_together_are_spread_over_sequences(spark):
+    copies = frame(spark, [(number // 3, 30) for number in range(3000)], "doc_id long, length long")
+    packed = pack_pieces(copies, 90).collect()
+    assert sequence_count(packed, 90) == 1000
+    assert len({(row.sequence_id, row.doc_id) for row in packed}) > 0.99 * len(packed)
+
+
 def test_odd_rows_have_their_stated_places(spark):
     rows = frame(spark, [(length,) for length in (None, 0, -1, 11, 10, 10, 5, 5)], "length int")
     packed = pack_pieces(with_clashes(rows, "offset", "size"), 10).collect()
@@ -95,5 +102,20 @@ def test_odd_rows_have_their_stated_places(spark):
     assert_clashes_untouched(packed)
 
 
+def test_sequences_hold_the_ids_of_their_pieces_in_order(spark):
+    def ids(*numbers: int) -> bytes:
+        return np.array(numbers, "<u4").tobytes()
+
+    rows = [(7, 2, None, 0, 1, ids(0)), (7, 0, 1, 4, 2, ids(50_000, 0)), (9, 0, 1, 0, 4, ids(255, 1, 2, 3))]
+    rows += [(None, None, 2, 0, 5, ids(1, 2, 3, 4, 0)), (8, 0, 3, 0, 1, None)]
+    placed = frame(spark, rows, "sequence_id long, offset long, doc_id long, start long, length long, ids binary")
+    sequences = assemble_sequences(with_clashes(placed, "parts", "pieces").repartition(3)).collect()
+    assert sorted(map(tuple, sequences)) == [
+        (7, 3, ids(50_000, 0, 0), [(0, 1, 4), (2, None, 0)]),
+        (9, 4, ids(255, 1, 2, 3), [(0, 1, 0)]),
+    ]
+
+
 def test_an_empty_table_stays_empty(spark):
-    assert pack_pieces(token_pieces(frame(spark, [], DOCUMENTS))).collect() == []
+    placed = pack_pieces(token_pieces(frame(spark, [], DOCUMENTS)))
+    assert placed.collect() == assemble_sequences(placed).collect() == []
