@@ -10,11 +10,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.llm.batches import Texts, count_up, list_column, opens_run
 from cartlake.llm.gru import PADDING, ByteGru, train_network
+from cartlake.llm.model_files import load_arrays, save_arrays
 from cartlake.llm.tables import spare_name
 
 UNDETERMINED = "und"
@@ -44,6 +45,16 @@ class LanguageModel:
     network: ByteGru
     window: int
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder, for use on corpora without labels."""
+        save_arrays(spark, path, languages=self.languages, window=self.window, **self.network._asdict())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        arrays = load_arrays(spark, path)
+        network = ByteGru(*map(arrays.get, ByteGru._fields))
+        return cls(tuple(arrays["languages"].tolist()), network, int(arrays["window"]))
+
     def pooled(self, texts: Texts) -> np.ndarray:
         """Probabilities by (text, language): the mean over ASCII letters and all bytes beyond ASCII."""
         sums = np.zeros((len(texts.bounds) - 1, len(self.languages)))

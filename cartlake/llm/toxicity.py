@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.llm.batches import (
@@ -25,6 +25,7 @@ from cartlake.llm.batches import (
     release_memory,
     span_hashes,
 )
+from cartlake.llm.model_files import load_arrays, save_arrays
 from cartlake.llm.ordinal import Examples, OrdinalModel, fit_ordinal
 from cartlake.llm.tables import Workspace, spare_name
 
@@ -77,6 +78,15 @@ class SeverityModel:
     regression: OrdinalModel
     grades: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder, so that later corpora are graded by the same measure."""
+        save_arrays(spark, path, markers=self.markers, grades=self.grades, **self.regression._asdict())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SeverityModel":
+        arrays = load_arrays(spark, path)
+        return cls(arrays["markers"], OrdinalModel(*map(arrays.get, OrdinalModel._fields)), arrays["grades"])
+
     def grade_chances(self, text: pa.Array) -> np.ndarray:
         """By (text, grade)."""
         above = self.regression.chances_above(self.regression.scores(*_markers_in(text, self.markers), len(text)))

@@ -2,9 +2,9 @@ import numpy as np
 import pytest
 
 from cartlake.llm.gru import PADDING, ByteGru
-from cartlake.llm.language import identify_language, train_language_model, with_language_spans
+from cartlake.llm.language import LanguageModel, identify_language, train_language_model, with_language_spans
 from tests.llm.corpora import DOCUMENTS, assert_clashes_untouched, documents, plan_of, prose, with_clashes
-from tests.support import frame
+from tests.support import assert_same_rows, frame
 
 LABELLED = "text string, lang string"
 
@@ -61,6 +61,12 @@ def test_a_position_sees_both_ways_but_no_padding():
         assert network.probabilities(other)[3, :, 1] != pytest.approx(before[3, :, 1])
 
 
+def test_a_saved_model_predicts_alike(spark, model, tmp_path):
+    path, texts = f"{tmp_path}/model", documents(spark, [speak(language, 800, 30) for language in SYLLABLES])
+    model.save(spark, path)
+    assert_same_rows(identify_language(texts, LanguageModel.load(spark, path)), identify_language(texts, model))
+
+
 def test_odd_rows_have_their_stated_languages(spark, model):
     cases = [
         *[(1, speak("up", 900, 5), "up")] * 2,

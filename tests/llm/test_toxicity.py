@@ -2,11 +2,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from cartlake.llm.ordinal import Examples, fit_ordinal
-from cartlake.llm.toxicity import drop_toxic, grade_toxicity, train_severity_model
+from cartlake.llm.toxicity import SeverityModel, drop_toxic, grade_toxicity, train_severity_model
 from tests.llm.corpora import DOCUMENTS, assert_clashes_untouched, documents, plan_of, prose, with_clashes
-from tests.support import frame
+from tests.support import assert_same_rows, frame
 
 LABELS = "doc_id long, grade int"
 
@@ -46,6 +47,14 @@ def test_held_out_texts_get_their_grades(spark, model):
     assert [row.toxic for row in found] == [grade > 0 for grade in grades]
 
 
+def test_a_saved_model_grades_alike_and_is_not_replaced(spark, model, tmp_path):
+    path, texts = f"{tmp_path}/model", documents(spark, graded_texts(13, 20)[0])
+    model.save(spark, path)
+    assert_same_rows(grade_toxicity(texts, SeverityModel.load(spark, path)), grade_toxicity(texts, model))
+    with pytest.raises(AnalysisException, match="already exists"):
+        model.save(spark, path)
+
+
 def test_odd_rows_have_their_stated_grades(spark, model):
     long = prose(12, 100_000)
     cases = [
