@@ -137,3 +137,13 @@ class Sequences:
         across = Window.partitionBy(*self.keys).orderBy(_RANGE)
         far = [scan.along(F.col(name), across).alias(f"_far_{name}") for name, scan in scans.items()]
         return summaries.select(_RANGE, *self.keys, *far)
+
+
+def with_positions(rows: DataFrame, order: Sequence[str], name: str, scratch: Scratch) -> DataFrame:
+    """Number all rows from 1 by ``order``. Without groups that takes one shuffle, where a scan takes two."""
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = scratch.hold(ranged.withColumns({_RANGE: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+    ranges = ranged.groupBy(_RANGE).agg(F.count("*").alias("size"), F.max(name).alias("last"))
+    shifts = ranges.select(_RANGE, (F.sum("size").over(Window.orderBy(_RANGE)) - F.col("last")).alias("_shift"))
+    shifted = ranged.join(F.broadcast(shifts), _RANGE).withColumn(name, F.col(name) + F.col("_shift"))
+    return shifted.drop(_RANGE, "_shift")

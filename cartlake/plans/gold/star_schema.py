@@ -1,20 +1,23 @@
 """An item fact table with customer, product and seller dimensions, whose integer keys survive later loads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS, Entity
 from cartlake.functions.numbers import or_zero
 from cartlake.jobs import job
 from cartlake.operators.cleaning import clean, pending_rows
-from cartlake.operators.joins import join_skewed
-from cartlake.operators.reshape import newest_rows, stack
-from cartlake.operators.sequences import Sequences, position
-from cartlake.plans.views import PURCHASED_AT, item_price, merged
+from cartlake.operators.codes import unique_code
+from cartlake.operators.joins import count_copies, join_skewed
+from cartlake.operators.reshape import stack
+from cartlake.operators.sequences import with_positions
+from cartlake.plans.views import PURCHASED_AT, item_price
 from cartlake.session import side_by_side
 from cartlake.sources.lake import Lake
 from cartlake.sources.merge_table import MergeTable
-from cartlake.sources.storage import Scratch, output_folder
+from cartlake.sources.storage import COMPACT, Scratch, output_folder
 from cartlake.sources.topics import SEND_ORDER, FolderTopics, Topics
 
 # Each dimension's entity, and the attribute by which dashboards label a member.
@@ -29,13 +32,34 @@ _FACTS = (
     "product_key long, seller_key long, shipping_limit_date timestamp, price double, freight_value double"
 )
 
+_ORDER_COLUMNS = ("customer_id", "order_status", PURCHASED_AT)
+
+# An order with more item rows than this is too large for one task.
+GIANT_ORDER = 1 << 19
 
-def _current(lake: Lake, topics: Topics | None, entity: Entity) -> DataFrame:
-    """One row per id: its newest record if it has one, else its merged rows in the lake."""
+
+def _versions(lake: Lake, topics: Topics | None, entity: Entity, columns: Sequence[str]) -> DataFrame:
+    """Each id's rows in the lake, and its topic records, which have the columns in ``record``."""
+    rows = lake.table(entity).select(entity.id_column, *columns, F.lit(True).alias("in_lake"))
     if topics is None:
-        return merged(lake, entity)
-    versions = stack([clean(topics.read(entity), entity, SEND_ORDER), merged(lake, entity)], allow_missing=True)
-    return newest_rows(versions, [entity.id_column], F.struct(*SEND_ORDER)).select(*entity.columns)
+        return rows
+    record = F.struct(F.struct(*SEND_ORDER).alias("sent"), F.struct(*columns).alias("values")).alias("record")
+    return stack([rows, clean(topics.read(entity), entity, SEND_ORDER).select(entity.id_column, record)], True)
+
+
+def _current(versions: DataFrame, columns: Sequence[str]) -> Column:
+    """Aggregate: the columns of an id's newest record if it has one, else of its merged rows in the lake, else null."""
+    newest = [F.max("record")["values"]] if "record" in versions.columns else []
+    greatest = F.struct(*(F.max(name).alias(name) for name in columns))
+    return F.coalesce(*newest, F.when(F.max("in_lake"), greatest)).alias("current")
+
+
+def _orders_of(items: DataFrame, lake: Lake, topics: Topics | None) -> DataFrame:
+    """One row per order id of the items: the number of its ``items``, whether it ``is_known``, and its columns."""
+    versions = _versions(lake, topics, ORDERS, _ORDER_COLUMNS)
+    orders = versions.groupBy("order_id").agg(_current(versions, _ORDER_COLUMNS))
+    matched = count_copies(items.select("order_id"), "items").join(orders, "order_id", "left")
+    return matched.select("order_id", "items", F.isnotnull("current").alias("is_known"), "current.*")
 
 
 class StarSchema:
@@ -48,60 +72,87 @@ class StarSchema:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.facts = MergeTable(spark, f"{folder}/item_facts", _FACTS)
+        self.facts = MergeTable(spark, f"{folder}/item_facts", _FACTS, rebalance=False)
 
     def dimension(self, name: str) -> MergeTable:
         schema = DIMENSIONS[name][0].schema.add("member_key", "long").add("first_load", "integer")
-        return MergeTable(self.spark, f"{self.folder}/{name}_dimension", schema.add("is_placeholder", "boolean"))
+        schema = schema.add("is_placeholder", "boolean")
+        return MergeTable(self.spark, f"{self.folder}/{name}_dimension", schema, rebalance=False)
 
     def load(self, number: int, lake: Lake, topics: Topics | None = None) -> None:
         """Cover the lake and the topics. Numbers rise from 1, and a load that has been done changes nothing."""
         if self.facts.has_batch(number):
             return
-        items = (lake.plus(pending_rows(topics)) if topics else lake).table(ORDER_ITEMS).distinct()
-        orders = _current(lake, topics, ORDERS).select("order_id", "customer_id", "order_status", PURCHASED_AT)
-        with Scratch(self.spark, "star") as scratch:
-            facts = scratch.hold(join_skewed(items, orders, "order_id"))
+        with Scratch(self.spark, "star", COMPACT) as scratch:
+            covered = lake.plus(pending_rows(topics).held_in(scratch, ORDER_ITEMS)) if topics else lake
+            items = covered.order_items.dropna(subset="order_id")
+            wanted = scratch.hold(_orders_of(items, lake, topics))
+            orders, unknown = wanted.where("is_known"), wanted.where(~F.col("is_known")).select("order_id")
+            sold = join_skewed(items, scratch.hold(unknown), "order_id", "left_anti")
 
             def extend(name: str) -> None:
-                own_rows = _current(lake, topics, DIMENSIONS[name][0])
+                entity = DIMENSIONS[name][0]
+                versions = _versions(lake, topics, entity, entity.attributes)
+                used = orders if entity is CUSTOMERS else sold
                 if not self.dimension(name).has_batch(number):
-                    self.dimension(name).replace(number, self._members(name, number, own_rows, facts, scratch))
+                    self.dimension(name).replace(number, self._members(name, number, versions, used, scratch))
 
             side_by_side(self.spark, extend, list(DIMENSIONS))
-            self.facts.replace(number, self._with_checked_keys(facts, scratch))
+            self.facts.replace(number, self._keyed_facts(items, orders, wanted), self._check_keys)
 
-    def _members(self, name: str, number: int, own_rows: DataFrame, facts: DataFrame, scratch: Scratch) -> DataFrame:
+    def _members(self, name: str, number: int, versions: DataFrame, used: DataFrame, scratch: Scratch) -> DataFrame:
         """The stored members with their current attributes, and the new ones with the next keys."""
         entity, stored = DIMENSIONS[name][0], self.dimension(name).read()
+        earlier = F.when(~F.col("is_placeholder"), F.struct(*entity.attributes)).alias("earlier")
         sources = [
-            facts.select(entity.id_column, F.lit(True).alias("is_placeholder")).distinct(),
-            stored,
-            own_rows.withColumn("is_placeholder", F.lit(False)),
+            versions,
+            stored.select(entity.id_column, earlier, "member_key", "first_load"),
+            used.select(entity.id_column),
         ]
-        versions = stack((rows.withColumn("trust", F.lit(trust)) for trust, rows in enumerate(sources)), True)
-        members = versions.groupBy(entity.id_column).agg(
-            F.max_by(F.struct(*entity.attributes, "is_placeholder"), "trust").alias("best"),
+        members = stack(sources, True).groupBy(entity.id_column)
+        members = members.agg(
+            F.coalesce(_current(versions, entity.attributes), F.max("earlier")).alias("best"),
             F.max("member_key").alias("member_key"),
             F.coalesce(F.max("first_load"), F.lit(number)).alias("first_load"),
         )
-        members = scratch.hold(members.select("*", "best.*").drop("best"))
-        new = Sequences.of(members.where(F.isnull("member_key")), [], [entity.id_column], scratch).scan(nth=position())
+        members = scratch.hold(members.select("*", "best.*", F.isnull("best").alias("is_placeholder")).drop("best"))
+        new = with_positions(members.where(F.isnull("member_key")), [entity.id_column], "nth", scratch)
         next_key = or_zero(members.agg(F.max("member_key")).scalar()) + F.col("nth")
-        return members.dropna(subset="member_key").unionByName(new.rows.withColumn("member_key", next_key).drop("nth"))
-
-    def _with_checked_keys(self, facts: DataFrame, scratch: Scratch) -> DataFrame:
-        """The facts with keys for their ids. Raises unless every key has exactly one member."""
-        for name, (entity, _) in DIMENSIONS.items():
-            keys = self.dimension(name).read().select(entity.id_column, F.col("member_key").alias(f"{name}_key"))
-            facts = join_skewed(facts, keys, entity.id_column, "left")
-        facts = scratch.hold(facts.select(self.facts.schema.names))
-        for name in DIMENSIONS:
+        return members.dropna(subset="member_key").unionByName(new.withColumn("member_key", next_key).drop("nth"))
+
+    def _keyed_facts(self, items: DataFrame, orders: DataFrame, order_ids: DataFrame) -> DataFrame:
+        """The distinct items of the orders, with keys for their ids. ``order_ids`` are those of all items.
+
+        Ids make up most of an item, so it is shuffled with codes in their place and meets its order last.
+        """
+        members = {name: self.dimension(name).read() for name in DIMENSIONS}
+        tables = {"order": order_ids, **members}
+        codes = side_by_side(self.spark, lambda name: unique_code(tables[name], f"{name}_id"), list(tables))
+        codes = {name: code.alias(f"{name}_code") for name, code in zip(tables, codes)}
+
+        def keyed(rows: DataFrame, *names: str) -> DataFrame:
+            rows = rows.select("*", codes["order"], *(codes[name] for name in names))
+            for name in names:
+                keys = members[name].select(codes[name], F.col("member_key").alias(f"{name}_key"))
+                rows = join_skewed(rows, keys, f"{name}_code", "left").drop(f"{name}_id", f"{name}_code")
+            return rows
+
+        has_giant = not orders.where(F.col("items") > GIANT_ORDER).isEmpty()
+        items, orders = keyed(items, "product", "seller").drop("order_id"), keyed(orders, "customer")
+        if has_giant:
+            return join_skewed(items.distinct(), orders, "order_code")
+        return items.repartition("order_code").distinct().join(orders, "order_code")
+
+    def _check_keys(self, facts: DataFrame) -> None:
+        """Raise unless every key in the facts has exactly one member."""
+
+        def check(name: str) -> None:
             unique = self.dimension(name).read().groupBy("member_key").count().where(F.col("count") == 1)
             used = facts.select(F.col(f"{name}_key").alias("member_key")).distinct()
             if not used.join(unique, "member_key", "left_anti").isEmpty():
                 raise RuntimeError(f"Some facts do not have exactly one {name}. The stored facts are unchanged.")
-        return facts
+
+        side_by_side(self.spark, check, list(DIMENSIONS))
 
     def member_totals(self) -> DataFrame:
         """Every member of every dimension with the items and revenue of its facts."""

@@ -1,6 +1,8 @@
 import os
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cartlake.session import build_session
 from tests.awkward import awkward_tables
@@ -29,6 +31,21 @@ def like_a_cluster(spark):
         yield
 
 
+@pytest.fixture
+def shuffles(spark, monkeypatch, like_a_cluster) -> list[tuple[set[str], str]]:
+    """Gathers the columns and the arguments of each shuffle in the plans of the tables that are written."""
+    found, write = [], DataFrameWriter.parquet
+
+    def noted(writer, *args, **options):
+        plan = spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted")
+        for columns, arguments in re.findall(r"\) Exchange\nInput (.*)\nArguments: (.*)", plan):
+            found.append((set(re.findall(r"(\w+)#", columns)), arguments))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return found
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

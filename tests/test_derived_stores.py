@@ -3,11 +3,14 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartlake.cli import main
 from cartlake.definitions import definition
 from cartlake.entities import ENTITIES, ORDER_ITEMS, ORDERS, SELLERS
+from cartlake.operators import codes
 from cartlake.operators.cleaning import pending_rows
+from cartlake.plans.gold import star_schema
 from cartlake.plans.gold.revenue import REVENUE
 from cartlake.plans.gold.snapshots import GoldSnapshots, gold_snapshot_history
 from cartlake.plans.gold.star_schema import StarSchema, mart_star_schema_load
@@ -110,3 +113,39 @@ def test_members_keep_their_keys_and_later_ones_get_higher_keys(spark, request,
     keys = sorted((dimension, load, key) for dimension, _, key, load, *_ in rows_of(members))
     assert all(one[0] != other[0] or one[2] < other[2] for one, other in zip(keys, keys[1:]))
     assert_same_rows(mart_star_schema_load(spark, folder, str(tmp_path)), members)
+
+
+@pytest.mark.parametrize("giant_order", [2, 100])
+def test_facts_are_exact_though_items_are_shuffled_without_their_ids(
+    spark, tmp_path, monkeypatch, shuffles, giant_order
+):
+    def item(order: str, product: str, price: float) -> dict:
+        return {"order_id": order, "product_id": product, "seller_id": "s", "price": price}
+
+    # The first attempt deliberately gives all ids one code.
+    monkeypatch.setattr(codes, "_hashed", lambda column, attempt: F.xxhash64(column) if attempt else F.lit(0))
+    monkeypatch.setattr(star_schema, "GIANT_ORDER", giant_order)
+    data = add_rows(
+        tmp_path / "data",
+        lake_orders=[{"order_id": f"o{n}", "customer_id": f"c{n}"} for n in (1, 2, 3)],
+        lake_order_items=[item("o1", "b", 1.0)] * 2 + [item("o1", "c", 1.0), item("o2", "b", 1.0), item("x", "a", 5.0)],
+    )
+    star = StarSchema(spark, f"{tmp_path}/star")
+    star.load(1, Lake.open(spark, data))
+    facts = star.facts.read().select("order_id", "customer_key", "product_key", "seller_key", "price")
+    assert_same_rows(facts, [("o1", 1, 1, 1, 1.0), ("o1", 1, 2, 1, 1.0), ("o2", 2, 1, 1, 1.0)])
+    of_items = [columns for columns, _ in shuffles if "price" in columns]
+    assert of_items and not any(columns & {"order_id", "product_id", "seller_id"} for columns in of_items)
+
+
+def test_a_key_with_two_members_leaves_the_stored_facts(spark, tmp_path):
+    items = [{"order_id": "o", "product_id": "p", "seller_id": seller} for seller in "ab"]
+    data = add_rows(tmp_path / "data", lake_orders=[{"order_id": "o", "customer_id": "c"}], lake_order_items=items)
+    star = StarSchema(spark, f"{tmp_path}/star")
+    star.load(1, Lake.open(spark, data))
+    sellers = star.dimension("seller")
+    sellers.replace(2, sellers.read().withColumn("member_key", F.lit(7).cast("long")))
+    with pytest.raises(RuntimeError, match="exactly one seller"):
+        star.load(2, Lake.open(spark, data))
+    assert not star.facts.has_batch(2)
+    assert_same_rows(star.facts.read().select("seller_key"), [(1,), (2,)])
