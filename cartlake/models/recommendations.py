@@ -28,6 +28,9 @@ CATEGORY_LOYALTY = 0.5
 
 BUYER = "customer_unique_id"
 
+# Candidates compress so well that Spark, which sizes tasks by shuffled bytes, would give one task many millions.
+CANDIDATES_PER_TASK = 1 << 18
+
 _EVERYTHING = "everything"
 
 
@@ -84,24 +87,32 @@ def recommendations(
     """Each buyer's ``count`` best products that are new to them, learned from the orders purchased before ``until``."""
     purchases = _shelved_purchases(lake, until)
     places = materialize(_places(purchases, 2 * count), "places")
-    pages = _pages(places)
+    pages, shown = _pages(places), materialize(_open_pages(purchases, places, count), "open-pages")
 
     score = loyalty * F.col("interest") * F.col("share") + (1 - loyalty) * F.col("overall_share")
     # The best new products of a page cannot lie further down than by the number that are owned.
     within_reach = F.slice("offers", 1, count + or_zero(F.array_size("owned")))
-    candidates = (
-        join_skewed(_open_pages(purchases, places, count), pages, ["shelf", "page"])
-        .select(BUYER, "interest", "owned", F.inline(within_reach))
-        .where(F.col("owned").isNull() | ~F.array_contains("owned", F.col("product_id")))
-        .select(BUYER, "product_id", score.alias("score"))
-    )
+
+    def offered(opened: DataFrame, contents: DataFrame) -> DataFrame:
+        return (
+            join_skewed(opened, contents, ["shelf", "page"])
+            .select(BUYER, "interest", "owned", F.inline(within_reach))
+            .where(F.col("owned").isNull() | ~F.array_contains("owned", F.col("product_id")))
+            .select(BUYER, "product_id", score.alias("score"))
+        )
 
     def best(rows: DataFrame, limit: int) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(BUYER).orderBy(F.desc("score"), "product_id"))
         return rows.withColumn("recommendation_rank", rank).where(F.col("recommendation_rank") <= limit)
 
+    # All buyers open the same few first pages. Stored apart, these can be sent to the buyers instead of the reverse.
+    is_first = F.col("page") == 0
+    first = offered(shown.where(is_first), materialize(pages.where(is_first), "first-pages"))
     # A product may come from two shelves, so twice as many are kept until those are merged.
-    merged = best(candidates, 2 * count).groupBy(BUYER, "product_id").agg(F.max("score").alias("score"))
+    later = best(offered(shown.where(~is_first), pages), 2 * count).drop("recommendation_rank")
+    tasks = max(shown.count() * count // CANDIDATES_PER_TASK + 1, shown.sparkSession.sparkContext.defaultParallelism)
+    candidates = first.unionByName(later).repartition(tasks, BUYER)
+    merged = candidates.groupBy(BUYER, "product_id").agg(F.max("score").alias("score"))
     return best(merged, count).select(BUYER, "recommendation_rank", "product_id", "score")
 
 

@@ -193,6 +193,20 @@ def test_recommendations_are_the_best_of_all_products(spark, request, data, coun
         assert [scores.pop(product) for _, product, _ in found[buyer]] == pytest.approx(best)
 
 
+def test_more_buyers_are_ranked_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cartlake.models.recommendations.CANDIDATES_PER_TASK", 1000)
+    buyers, bought = [str(n) for n in range(2000)], {"order_purchase_timestamp": at("2023-01-01")}
+    data = add_rows(
+        tmp_path,
+        lake_orders=[{"order_id": buyer, "customer_id": buyer, **bought} for buyer in buyers],
+        lake_customers=[{"customer_id": buyer, "customer_unique_id": buyer} for buyer in buyers],
+        lake_order_items=[{"order_id": buyer, "product_id": buyer[-2:], "seller_id": "s"} for buyer in buyers],
+    )
+    per_task = Counter(rows_of(recommendations(Lake.open(spark, data)).select(F.spark_partition_id())))
+    assert per_task.total() == 10 * len(buyers)
+    assert max(per_task.values()) <= 1000
+
+
 def test_recommendations_beat_the_bestseller_list(spark, large_sample):
     owned, later, _ = purchases(large_sample)
     buyers = Counter(product for products in owned.values() for product in products)
