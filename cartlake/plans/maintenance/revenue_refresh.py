@@ -2,9 +2,14 @@
 
 Every figure is a sum over orders. So a refresh finds the orders that new rows can affect, withdraws
 what they contributed before, and adds what they contribute now. It never reads the lake for that: the few
-columns it needs are kept in a table of their own, filed under the ids by which they are looked up.
+columns it needs are kept in a table of their own, filed under hashes of the ids by which they are looked up.
+
+Figures are computed from the ids themselves. If two ids share a hash, a refresh merely takes in an order that it
+need not have, and adds for it just what it withdraws.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +19,7 @@ from cartlake.operators.reshape import add_up, newest_rows, no_rows, stack
 from cartlake.plans.gold.revenue import AMOUNTS, FIGURES, GROUP, order_contributions, rounded_figures
 from cartlake.sources.lake import Lake
 from cartlake.sources.merge_table import SEED, MergeTable
-from cartlake.sources.storage import Scratch
+from cartlake.sources.storage import COMPACT, Scratch
 
 # The columns that the KPI is made of.
 INPUTS = {
@@ -74,32 +79,39 @@ def by_table(rows: DataFrame) -> Lake:
     return Lake(lambda entity: rows.where(F.col("table") == entity.name)).narrowed(INPUTS)
 
 
-def _own_rows(entity: Entity) -> Column:
+def _key(entity: Entity) -> Column:
     """The key under which the rows with an id are filed. An order's items are filed with the order."""
-    return F.concat(F.lit(f"{entity.id_column} "), entity.id_column).alias("key")
+    return F.xxhash64(entity.id_column)
 
 
-def _orders_using(entity: Entity) -> Column:
-    """The key under which the ids of the orders that refer to a customer or product are filed."""
-    return F.concat(F.lit(f"orders with {entity.id_column} "), entity.id_column).alias("key")
+def _uses_of(entity: Entity) -> str:
+    """The ``table`` that has, under the key of a customer or product, the ``order_key`` of each order with it."""
+    return f"orders with {entity.id_column}"
 
 
 def _filed(lake: Lake) -> DataFrame:
-    key = F.coalesce(*(F.when(F.col("table") == entity.name, _own_rows(entity)) for entity in INPUTS))
-    uses = (lake.table(entity).select(_orders_using(used), "order_id") for entity, used in _REFERENCES.items())
+    key = F.coalesce(*(F.when(F.col("table") == entity.name, _key(entity)) for entity in INPUTS))
+    uses = (
+        lake.table(entity).select(F.lit(_uses_of(used)), _key(used), _key(ORDERS)).toDF("table", "key", "order_key")
+        for entity, used in _REFERENCES.items()
+    )
     return stack([in_one_table(lake).withColumn("key", key), *uses], allow_missing=True)
 
 
 def _affected_rows(known: MergeTable, arrivals: Lake, scratch: Scratch) -> Lake:
     """The known rows that make up the figures of every order that the arrivals can change."""
 
-    def looked_up(*keys: DataFrame) -> DataFrame:
-        return scratch.hold(known.lookup(stack(keys)))
+    def looked_up(tables: list[str], keys: Iterable[DataFrame]) -> DataFrame:
+        return known.lookup(stack(rows.toDF("key") for rows in keys), F.col("table").isin(tables)).drop("key")
 
-    using = looked_up(*(arrivals.table(used).select(_orders_using(used)) for used in _REFERENCES.values()))
-    orders = looked_up(*(rows.select(_own_rows(ORDERS)) for rows in (using, arrivals.orders, arrivals.order_items)))
+    referred = _REFERENCES.values()
+    new_keys = (arrivals.table(used).select(_key(used)) for used in referred)
+    using = scratch.hold(looked_up([_uses_of(used) for used in referred], new_keys).select("order_key"))
+    order_keys = (rows.select(_key(ORDERS)) for rows in (arrivals.orders, arrivals.order_items))
+    orders = scratch.hold(looked_up([ORDERS.name, ORDER_ITEMS.name], [using, *order_keys]))
     both = by_table(orders).plus(arrivals)
-    used_rows = looked_up(*(both.table(entity).select(_own_rows(used)) for entity, used in _REFERENCES.items()))
+    used_keys = (both.table(entity).select(_key(used)) for entity, used in _REFERENCES.items())
+    used_rows = scratch.hold(looked_up([used.name for used in referred], used_keys))
     return by_table(orders.union(used_rows))
 
 
@@ -135,7 +147,7 @@ class StoredRevenue:
         """
         arrivals = arrivals.narrowed(INPUTS)
         if not self._totals.has_batch(refresh_id):
-            with Scratch(self.spark, "affected") as scratch:
+            with Scratch(self.spark, "affected", COMPACT) as scratch:
                 before = _affected_rows(self._known, arrivals, scratch)
                 difference = _signed_totals(before.plus(arrivals), 1).unionByName(_signed_totals(before, -1))
                 self._totals.apply(refresh_id, difference)

@@ -5,15 +5,17 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartlake.definitions import definition
 from cartlake.plans.gold.revenue import revenue_by_state_category
+from cartlake.plans.maintenance import revenue_refresh
 from cartlake.plans.maintenance.addresses import order_address_at_purchase
 from cartlake.plans.maintenance.compaction import compact_orders, read_compacted
 from cartlake.plans.maintenance.daily_sales import DailySales, daily_sales, daily_sales_partition_refresh
 from cartlake.plans.maintenance.revenue_refresh import StoredRevenue
 from cartlake.plans.maintenance.sampling import draw_orders, order_sample_by_state
-from cartlake.sources import storage
+from cartlake.sources import merge_table, storage
 from cartlake.sources.lake import Lake
 from tests.support import add_rows, assert_same_rows, at, order_record, record, rows_of, sql
 
@@ -96,6 +98,47 @@ def test_late_rows_move_revenue_between_groups(spark, tmp_path):
     assert_same_rows(table.read().drop("change_kind"), revenue_by_state_category(lake.plus(first).plus(second)))
 
 
+@pytest.fixture
+def lake_and_arrivals(spark, tmp_path) -> list[Lake]:
+    """Two sets of orders, each with half of the customers and products that both refer to."""
+
+    def part(odd: int) -> Lake:
+        orders, ids = range(40 * odd, 40 * odd + 40), range(odd, 30, 2)
+        items = [{"order_id": f"o{n}", "product_id": str(n % 29), "seller_id": "s", "price": n + 0.5} for n in orders]
+        folder = add_rows(
+            tmp_path / f"part{odd}",
+            lake_orders=[{"order_id": f"o{n}", "customer_id": str(n % 30), "order_status": "paid"} for n in orders],
+            lake_order_items=items,
+            lake_customers=[{"customer_id": str(n), "customer_state": f"state{n % 3}"} for n in ids],
+            lake_products=[{"product_id": str(n), "product_category_name": f"category{n % 5}"} for n in ids],
+        )
+        return Lake.open(spark, folder)
+
+    return [part(0), part(1)]
+
+
+def test_a_refresh_joins_no_more_known_rows_than_there_are(spark, tmp_path, monkeypatch, lake_and_arrivals):
+    def counted(rows, *others):
+        joined.append(rows.count())
+        return among(rows, *others)
+
+    (lake, arrivals), among, joined = lake_and_arrivals, merge_table.among, []
+    table = StoredRevenue(spark, str(tmp_path / "gold"))
+    table.start(lake)
+    known = spark.read.parquet(f"{tmp_path}/gold/rows").count()
+    monkeypatch.setattr(merge_table, "among", counted)
+    table.refresh(0, arrivals)
+    assert 0 < sum(joined) <= known
+
+
+def test_ids_that_are_filed_under_one_key_stay_apart(spark, tmp_path, monkeypatch, lake_and_arrivals):
+    monkeypatch.setattr(revenue_refresh, "_key", lambda entity: F.pmod(F.xxhash64(entity.id_column), 50))
+    (lake, arrivals), table = lake_and_arrivals, StoredRevenue(spark, str(tmp_path / "gold"))
+    table.start(lake)
+    table.refresh(0, arrivals)
+    assert_same_rows(table.read().drop("change_kind"), revenue_by_state_category(lake.plus(arrivals)))
+
+
 def test_only_changed_months_are_rewritten(spark, tmp_path):
     months = {
         "untouched": "2023-01-31",
