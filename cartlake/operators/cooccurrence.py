@@ -43,7 +43,7 @@ def _pairs_inside(tiles: DataFrame) -> DataFrame:
 
 
 class Baskets:
-    """Distinct rows of ``basket`` and ``member``, both text. ``rows`` adds the ``size`` and omits baskets of one."""
+    """Distinct rows of ``basket`` and ``member``, text or integers. ``rows`` adds ``size`` and omits baskets of one."""
 
     def __init__(self, memberships: DataFrame, tile_size: int = TILE_SIZE):
         self.tile_size = tile_size

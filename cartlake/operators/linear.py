@@ -2,39 +2,82 @@
 
 Products interact through the baskets they share, and states through the sellers that serve them. The
 matrix of such a system is never formed: a pass sums values into the hubs and back, so it costs one
-row per link however many unknowns a hub has.
+row per link however many unknowns a hub has. Only values travel in a pass; the links stay where they are.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import join_skewed
-from cartlake.sources.storage import Scratch
+from cartlake.operators.joins import count_copies
+from cartlake.sources.storage import COMPACT, Scratch
 
 MAX_PASSES = 200
 
+# A node or hub with more links than this is crowded: it is not left to one task.
+CROWD = 1 << 16
+
 # The share of one pass's least solution that the next pass is expected to stay above.
 _FLOOR_SHARE = 0.9
 
+Spread = Callable[[DataFrame], DataFrame]
+
+
+@contextmanager
+def _spreading(links: DataFrame, source: str, target: str) -> Iterator[Spread]:
+    """A function that sums each ``source``'s ``value`` along the links into their ``target``.
+
+    The links are partitioned and sorted once for all its calls. Those of crowded sources stay spread as they came,
+    and their values are broadcast, which are at most one for every ``CROWD`` links. A few links are simply joined.
+    """
+
+    def summed(carried: DataFrame) -> DataFrame:
+        return carried.groupBy(target).agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
+
+    if links.count() <= CROWD:
+        yield lambda values: summed(links.join(values, source))
+        return
+    spark = links.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with Scratch(spark, "crowded") as scratch:
+        crowded = scratch.hold(count_copies(links.select(source), "links").where(F.col("links") > CROWD).drop("links"))
+        crowded, has_crowds = F.broadcast(crowded), not crowded.isEmpty()
+        placed = links.select(source, target, "weight").join(crowded, source, "left_anti")
+        placed = placed.repartition(partitions, source).sortWithinPartitions(source).persist(StorageLevel.DISK_ONLY)
 
-def _spread(values: DataFrame, links: DataFrame, source: str, target: str) -> DataFrame:
-    carried = join_skewed(links, values, source)
-    return carried.groupBy(target).agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
+        def spread(values: DataFrame) -> DataFrame:
+            carried = placed.hint("merge").join(values, source)
+            if has_crowds:
+                from_crowds = links.join(F.broadcast(values.join(crowded, source, "left_semi")), source)
+                carried = carried.union(from_crowds.select(carried.columns))
+            return summed(carried)
 
+        try:
+            # Spark knows how the stored links are partitioned only once they have been computed.
+            placed.count()
+            yield spread
+        finally:
+            placed.unpersist()
 
-def _with_image(state: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``guide``, the preconditioned residual, and ``image``, the matrix applied to it."""
-    state = state.withColumn("guide", F.col("residual") / F.col("scale"))
-    at_hubs = _spread(state.select("node", F.col("guide").alias("value")), links, "node", "hub")
-    returned = state.join(_spread(at_hubs, links, "hub", "node"), "node")
-    return returned.withColumn("image", F.col("diagonal") * F.col("guide") - F.col("value")).drop("value")
+
+def _guide() -> Column:
+    """The preconditioned residual."""
+    return F.col("residual") / F.col("scale")
+
+
+def _with_image(state: DataFrame, to_hubs: Spread, to_nodes: Spread) -> DataFrame:
+    """Add ``image``, the matrix applied to the guide."""
+    returned = to_nodes(to_hubs(state.select("node", _guide().alias("value"))))
+    image = F.col("diagonal") * _guide() - F.col("value")
+    return state.join(returned, "node").withColumn("image", image).drop("value")
 
 
 def _advanced(state: DataFrame, turn: float, step: float) -> DataFrame:
     """Head along the guide plus ``turn`` times the last heading, and move the solution ``step`` along that."""
-    heading = F.col("guide") + turn * F.col("heading")
+    heading = _guide() + turn * F.col("heading")
     heading_image = F.col("image") + turn * F.col("heading_image")
     return state.withColumns(
         {
@@ -60,10 +103,20 @@ def solve_through_hubs(
         links: The entries of L, as ``node``, ``hub`` and ``weight``.
         tolerance: The largest residual to accept in a row, given a size that no entry of ``x`` is below.
     """
-    guide, image, residual = F.col("guide"), F.col("image"), F.col("residual")
+    with _spreading(links, "node", "hub") as to_hubs, _spreading(links, "hub", "node") as to_nodes:
+        return _solved(nodes, lambda state: _with_image(state, to_hubs, to_nodes), tolerance, max_passes)
+
+
+def _solved(
+    nodes: DataFrame,
+    with_image: Callable[[DataFrame], DataFrame],
+    tolerance: Callable[[float], Column],
+    max_passes: int,
+) -> DataFrame:
+    guide, image, residual = _guide(), F.col("image"), F.col("residual")
     start = dict.fromkeys(("solution", "heading", "heading_image"), F.lit(0.0))
-    scratch = Scratch(nodes.sparkSession, "gradients")
-    state = scratch.hold(_with_image(nodes.withColumns({**start, "residual": F.col("target")}), links))
+    scratch = Scratch(nodes.sparkSession, "gradients", COMPACT)
+    state = scratch.hold(with_image(nodes.withColumns({**start, "residual": F.col("target")})))
 
     floor, last_progress, step = 0.0, None, 1.0
     for _ in range(max_passes):
@@ -80,6 +133,6 @@ def solve_through_hubs(
             turn = progress / last_progress if last_progress else 0.0
             step, last_progress = progress / (curvature - turn * progress / step), progress
             with scratch:
-                scratch = Scratch(nodes.sparkSession, "gradients")
-                state = scratch.hold(_with_image(_advanced(state, turn, step), links))
+                scratch = Scratch(nodes.sparkSession, "gradients", COMPACT)
+                state = scratch.hold(with_image(_advanced(state, turn, step)))
     raise ArithmeticError(f"The system was not solved within {max_passes} passes.")

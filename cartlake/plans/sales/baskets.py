@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.jobs import job
+from cartlake.operators.codes import unique_code
 from cartlake.operators.cooccurrence import Baskets
 from cartlake.operators.joins import count_copies, join_skewed
 from cartlake.operators.linear import solve_through_hubs
@@ -14,14 +15,14 @@ DAMPING = 0.85
 SCORE_ACCURACY = 0.0008
 
 
-def _memberships(items: DataFrame) -> DataFrame:
+def _entries(items: DataFrame) -> DataFrame:
     identified = items.where((F.col("order_id") != "") & (F.col("product_id") != ""))
-    return identified.select(F.col("order_id").alias("basket"), F.col("product_id").alias("member")).distinct()
+    return identified.select(F.col("order_id").alias("basket"), F.col("product_id").alias("member"))
 
 
 def product_pairs(items: DataFrame, min_orders: int = 2) -> DataFrame:
     """The pairs of products that share at least ``min_orders`` baskets, with their lift over independence."""
-    memberships = materialize(_memberships(items), "memberships")
+    memberships = materialize(_entries(items).distinct(), "memberships")
     # A product that is in fewer baskets than that cannot be part of any such pair.
     frequent = count_copies(memberships.select("member"), "orders").where(F.col("orders") >= min_orders)
     frequent = materialize(frequent, "frequent")
@@ -50,7 +51,10 @@ def copurchase_rank(items: DataFrame, damping: float = DAMPING, accuracy: float
     no negative entry, maps ``restart`` to ``x`` and ``(1 - damping) * weight`` to 1, and so turns the
     residuals that are accepted below into errors of at most ``accuracy / 2 * (x + min(x))``.
     """
-    baskets = Baskets(_memberships(items))
+    entries = _entries(items)
+    ids = materialize(entries.select("member").distinct(), "product-ids")
+    basket, member = unique_code(entries.select("basket").distinct(), "basket"), unique_code(ids, "member")
+    baskets = Baskets(entries.select(basket, member).toDF("basket", "member").distinct())
     total_weight = F.sum(F.col("size") - 1)
     # The restart term is scaled by the number of products here, and the scores are scaled back below.
     products = baskets.rows.groupBy("member").agg(
@@ -68,7 +72,8 @@ def copurchase_rank(items: DataFrame, damping: float = DAMPING, accuracy: float
     solved = solve_through_hubs(products.drop("member"), links, tolerance).select("node", "solution")
     score = F.col("solution") * F.col("scale") / products.agg(F.count("*")).scalar()
     ranked = products.join(solved, "node").join(baskets.neighbour_counts(), "member")
-    return ranked.select("member", "neighbours", score).toDF("product_id", "neighbour_count", "score")
+    named = ranked.join(ids.select(member, "member").toDF("member", "product_id"), "member")
+    return named.select("product_id", "neighbours", score).toDF("product_id", "neighbour_count", "score")
 
 
 @job

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cartlake.operators import linear
 from cartlake.operators.components import component_roots
 from cartlake.operators.cooccurrence import Baskets
 from cartlake.operators.joins import join_null_safe, join_skewed
@@ -149,6 +150,29 @@ def test_conjugate_gradients_find_the_solution(system):
     assert dict(rows_of(solved.select("node", "solution"))) == pytest.approx(expected, abs=1e-8)
 
 
+def test_no_pass_shuffles_the_links_of_a_large_system(system, shuffles, monkeypatch):
+    monkeypatch.setattr(linear, "CROWD", 10)
+    nodes, links, _ = system
+    solve_through_hubs(nodes, links, lambda _: F.lit(1e-9))
+    for_joins = [columns for columns, arguments in shuffles if "ENSURE_REQUIREMENTS" in arguments]
+    assert for_joins and not any("weight" in columns for columns in for_joins)
+
+
+def test_crowded_nodes_and_hubs_count_like_the_others(spark, monkeypatch):
+    monkeypatch.setattr(linear, "CROWD", 2)
+    weights = np.array([[1.0, 2, 1], [1, 0, 0], [2, 1, 0], [1, 0, 3]])
+    diagonal, target = (weights @ weights.T).sum(axis=1) + 1, np.arange(4.0)
+    nodes = list(zip("abcd", diagonal, diagonal, target))
+    links = [("abcd"[n], hub, weight) for (n, hub), weight in np.ndenumerate(weights) if weight]
+    solved = solve_through_hubs(
+        frame(spark, nodes, "node string, diagonal double, scale double, target double"),
+        frame(spark, links, "node string, hub long, weight double"),
+        lambda _: F.lit(1e-9),
+    )
+    expected = dict(zip("abcd", np.linalg.solve(np.diag(diagonal) - weights @ weights.T, target)))
+    assert dict(rows_of(solved.select("node", "solution"))) == pytest.approx(expected, abs=1e-8)
+
+
 def test_an_unfinished_solution_is_never_returned(system):
     nodes, links, _ = system
     with pytest.raises(ArithmeticError):
