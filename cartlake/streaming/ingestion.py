@@ -87,7 +87,7 @@ class Ingestion:
             history = table_path(self.spark, self.history_folder, entity)
             rows = rows.unionByName(stream_parquet(self.spark, history, entity.schema))
         writer = with_watermark(rows, entity).writeStream.format("parquet").outputMode("append").option("path", path)
-        return start_query(writer, entity.name, checkpoint, interval)
+        return start_query(self.spark, writer, entity.name, checkpoint, interval)
 
     def _check_continuable(self, path: str, checkpoint: str) -> None:
         """A table with rows needs its log and its checkpoint, or Spark would hide old rows or skip new ones."""

@@ -75,6 +75,27 @@ def test_readers_never_see_an_uncommitted_batch(spark, tmp_path):
     assert_same_rows(stream_clean_orders(spark, str(data), str(lake)).select("order_id"), [("first",), ("second",)])
 
 
+def test_a_stream_that_was_stopped_while_noting_its_first_offsets_starts_again(spark, tmp_path):
+    data, lake = add_rows(tmp_path / "data", topic_orders=[order_record(0, "first")]), tmp_path / "lake"
+    offsets = lake / "checkpoints/orders/offsets"
+    offsets.mkdir(parents=True)
+    (offsets / ".0.unfinished.tmp").touch()
+    before = spark.conf.getAll
+    for _ in range(2):
+        assert rows_of(stream_clean_orders(spark, data, str(lake)).select("order_id")) == [("first",)]
+    assert spark.conf.getAll == before
+
+
+def test_a_checkpoint_that_has_commits_but_lost_its_offsets_is_refused(spark, tmp_path):
+    data, lake = add_rows(tmp_path / "data", topic_orders=[order_record(0, "first")]), tmp_path / "lake"
+    for name, text in {"offsets/.0.unfinished.tmp": "", "commits/0": 'v1\n{"nextBatchWatermarkMs":0}'}.items():
+        file = lake / "checkpoints/orders" / name
+        file.parent.mkdir(parents=True)
+        file.write_text(text)
+    with pytest.raises(StreamingQueryException, match="CHECKPOINT_LOCATION_NOT_EMPTY"):
+        stream_clean_orders(spark, data, str(lake))
+
+
 def test_a_table_is_not_continued_from_another_checkpoint(spark, tmp_path):
     history = [{"order_id": "o0", "customer_id": "c"}]
     data = add_rows(tmp_path / "data", topic_orders=[order_record(0, "o1")], lake_orders=history)
